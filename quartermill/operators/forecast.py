@@ -90,12 +90,12 @@ def project_scenarios(
             for scenario in scenarios
         )
     )
-    drift = F.abs("slope_per_quarter_pp") * F.col("step") * F.col("drift")
-    rate, band = F.col("rate"), F.col("width") * F.col("margin")
+    drift = F.abs("slope_per_quarter_pp") * F.col("step") * F.col("_scenario.drift")
+    rate, band = F.col("_rate"), F.col("_scenario.width") * F.col("margin")
     return (
         project(models, horizon)
-        .select("*", F.inline(variants))
-        .withColumn("rate", clamp(F.col("projected") + drift, PERCENTAGE))
+        .withColumn("_scenario", F.explode(variants))
+        .withColumn("_rate", clamp(F.col("projected") + drift, PERCENTAGE))
         .select(
             *series,
             "date",
@@ -104,7 +104,7 @@ def project_scenarios(
             round_to(clamp(rate + band, PERCENTAGE), 2).alias("projected_rate_upper"),
             round_to(clamp(rate - band, PERCENTAGE), 2).alias("projected_rate_lower"),
             F.lit(True).alias("is_projection"),
-            F.col("name").alias("scenario"),
+            F.col("_scenario.name").alias("scenario"),
         )
     )
 
