@@ -129,7 +129,8 @@ def balance_matrices(
 
     def as_rows(part: DataFrame) -> DataFrame:
         rows = part.groupBy(*matrix, "row").agg(collect_map("column", "value").alias("cells"))
-        return rows.join(row_targets, [*matrix, "row"], "left")
+        # There are as many targets as rows, however small their files make them look.
+        return rows.join(row_targets.hint("merge"), [*matrix, "row"], "left")
 
     def across_tasks(part: DataFrame) -> DataFrame:
         targets = column_targets.join(part.select(matrix).distinct(), matrix, "left_semi")

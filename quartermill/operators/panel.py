@@ -20,10 +20,10 @@ def rows_back(value: str, rows: int, series: list[str], date: str = "quarter_sta
     return F.lag(value, rows).over(Window.partitionBy(*series).orderBy(date))
 
 
-def periods_back(value: str, periods: int, series: list[str], period: Column | str) -> Column:
+def periods_back(value: str, periods: int, series: list[str], period: Column) -> Column:
     """Give the value exactly so many numbered periods earlier; null if that one has no row."""
     that_period = Window.partitionBy(*series).orderBy(period).rangeBetween(-periods, -periods)
-    return F.max(value).over(that_period)
+    return F.first(value).over(that_period)
 
 
 def quarters_back(value: str, quarters: int, series: list[str]) -> Column:
@@ -78,21 +78,28 @@ def with_sector_metrics(panel: DataFrame, scope: list[str], value: str, date: st
     the sector's rows; tied sectors get the average of their places, rounded down. A scope is one
     release or one province, so sectors times quarters bound it.
     """
-    sector = [*scope, "sector"]
+    # Functions that share a partitioning and an order are computed in one pass.
     largest_first = Window.partitionBy(*scope, date).orderBy(F.desc(value))
-    first_place, last_place = F.rank().over(largest_first), F.count("*").over(largest_first)
+    in_time = Window.partitionBy(*scope, "sector").orderBy(date)
+    all_rows = (Window.unboundedPreceding, Window.unboundedFollowing)
     is_latest = F.col(date) == F.max(date).over(Window.partitionBy(*scope))
+    places = F.rank().over(largest_first) + F.count("*").over(largest_first)
     return (
-        panel.repartition(*scope)
-        .withColumn("_rank", F.when(is_latest, F.floor((first_place + last_place) / 2)))
-        .withColumn("_share", share_within(value, [*scope, date]))
-        .withColumn("_base", rows_back(value, QUARTERS_PER_YEAR, sector, date))
+        panel.withColumn("_is_latest", is_latest)
         .withColumns(
             {
-                "employed_yoy_growth": growth_pct(F.col(value), F.col("_base")),
-                "sector_share_pct": F.col("_share"),
-                "rank_by_employment": F.max("_rank").over(Window.partitionBy(*sector)).cast("int"),
+                "_rank": F.when(F.col("_is_latest"), F.floor(places / 2).cast("int")),
+                "_total": F.sum(value).over(largest_first.rowsBetween(*all_rows)),
             }
         )
-        .drop("_rank", "_share", "_base")
+        .withColumns(
+            {
+                "employed_yoy_growth": growth_pct(
+                    F.col(value), F.lag(value, QUARTERS_PER_YEAR).over(in_time)
+                ),
+                "sector_share_pct": percent(F.col(value), F.col("_total")),
+                "rank_by_employment": F.max("_rank").over(in_time.rowsBetween(*all_rows)),
+            }
+        )
+        .drop("_is_latest", "_rank", "_total")
     )

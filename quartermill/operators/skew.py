@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quartermill.storage import pin
 
 # The most rows of one group that a single task is asked to sort.
-MAX_GROUP_ROWS = 500_000
+MAX_GROUP_ROWS = 100_000
 
 _MAX_BROADCAST_GROUPS = 100_000
 _SALTS = 16

@@ -27,7 +27,7 @@ from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.operators.skew import join_summary
 from quartermill.plans.dashboard.overview import latest_employment
 from quartermill.plans.dashboard.provinces import RANK_PLACES
-from quartermill.sources.reports import Reports
+from quartermill.sources.reports import BY_SECTOR, Reports, has_employment
 from quartermill.storage import pin
 
 BASE_YEAR = 2012
@@ -37,13 +37,12 @@ def sector_trend(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Give each territory's employment per sector and quarter, with its share of the quarter."""
-    return (
-        Reports(spark, data_dir, selection)
-        .industry()
-        .groupBy(SECTOR_QUARTER)
-        .agg(F.count("employed").alias("provinces"), F.sum("employed").alias("employed"))
-        .withColumn("share_pct", share_within("employed", TERRITORY_QUARTER))
+    bundles = Reports(spark, data_dir, selection).industry_bundles()
+    totals = BY_SECTOR.aggregate(
+        bundles, TERRITORY_QUARTER, "employed", provinces=F.count, employed=F.sum
     )
+    share = share_within("employed", TERRITORY_QUARTER)
+    return totals.select(*SECTOR_QUARTER, "provinces", "employed", share.alias("share_pct"))
 
 
 def sector_growth_ranking(
@@ -102,7 +101,8 @@ def employment_slicer_totals(
     reported = sum(F.isnotnull(name).cast("bigint") for name in names)
     return (
         Reports(spark, data_dir, selection)
-        .employment_deliveries()
+        .industry_deliveries()
+        .where(has_employment())
         .withColumns({"year": F.year("quarter_start"), "quarter": F.quarter("quarter_start")})
         .groupBy(*SERIES, "year")
         .agg(*spread("quarter", quarters, "employed"))
@@ -130,8 +130,8 @@ def sector_change_since(
     quarter, change = F.col("quarter_start"), F.col("change")
     changes = pin(
         Reports(spark, data_dir, selection)
-        .employment_deliveries()
-        .where(quarter >= datetime.date(base_year, 1, 1))
+        .industry_deliveries()
+        .where(has_employment() & (quarter >= datetime.date(base_year, 1, 1)))
         .groupBy(SERIES)
         .agg(
             F.min(quarter).alias("base_quarter"),
@@ -158,9 +158,9 @@ def sector_growth_consistency(
     """Count the years in which each sector grew and shrank, to find those that always grew."""
     level = "employed_thousands"
     yearly = annual_means(Reports(spark, data_dir, selection).sector_totals(), SECTOR, [level])
-    change = F.col("change")
+    year_before, change = periods_back(level, 1, SECTOR, F.col("year")), F.col("change")
     return (
-        yearly.withColumn("change", round_to(F.col(level) - periods_back(level, 1, SECTOR, "year"), 6))
+        yearly.withColumn("change", round_to(F.col(level) - year_before, 6))
         .where(change.isNotNull())
         .groupBy(SECTOR)
         .agg(

@@ -67,7 +67,7 @@ def _economic_phases(reports: Reports) -> DataFrame:
     gdp = "constant_price_rand"
     return (
         reports.gdp([gdp])
-        .withColumn("change", F.col(gdp) - periods_back(gdp, 1, PROVINCE, "gdp_year"))
+        .withColumn("change", F.col(gdp) - periods_back(gdp, 1, PROVINCE, F.col("gdp_year")))
         .where(F.isnotnull("change"))
         .groupBy(*TERRITORY, F.col("gdp_year").alias("year"))
         .agg(

@@ -7,7 +7,8 @@ from quartermill.model import SERIES_QUARTER
 from quartermill.operators.names import flag_official, resolve_aliases
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.corrections import CORRECTION_SCHEMA, lines_of_folder, parse_corrections
-from quartermill.sources.tables import SCHEMAS, read_table
+from quartermill.sources.reports import Reports
+from quartermill.sources.tables import SCHEMAS
 from quartermill.storage import stage, write_parquet
 
 _BEFORE_ANY_FILE = -(2**63)
@@ -58,15 +59,15 @@ def apply_corrections(
     line, so applying a file again changes nothing. ``action`` tells whether a row was ``kept``
     as reported, ``updated`` or ``inserted``.
     """
-    table = industry_table(spark, store_dir)
+    reports, table = Reports(spark, data_dir), industry_table(spark, store_dir)
     if not table.is_started():
         reported = {"file_id": F.lit(None).cast("bigint"), "was_reported": F.lit(True)}
-        table.upsert(read_table(spark, data_dir, "industry_reports").withColumns(reported))
+        table.upsert(reports.industry().withColumns(reported), is_unique=True)
 
     lines = parse_corrections(lines_of_folder(spark, correction_dir))
-    named = resolve_aliases(lines, read_table(spark, data_dir, "province_aliases"))
+    named = resolve_aliases(lines, reports.table("province_aliases"))
     unofficial = F.when(~F.col("is_official"), "the province is not official")
-    checked = flag_official(named, read_table(spark, data_dir, "provinces")).withColumn(
+    checked = flag_official(named, reports.table("provinces")).withColumn(
         "reason", F.coalesce("reason", unofficial)
     )
     table.upsert(

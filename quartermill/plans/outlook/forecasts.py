@@ -18,7 +18,7 @@ from quartermill.operators.ordered import with_position
 from quartermill.operators.trend import fit_lines, training_points
 from quartermill.plans.facts.catalog import export_fact
 from quartermill.plans.outlook.trends import rate_models, rate_points
-from quartermill.sources.reports import Reports
+from quartermill.sources.reports import Reports, has_employment
 from quartermill.storage import pin
 
 
@@ -72,7 +72,8 @@ def sector_employment_forecast(
     spark: SparkSession, data_dir: str, horizon: int = TWO_YEARS
 ) -> DataFrame:
     """Project employment in every sector of every province, with 95% prediction intervals."""
-    points = training_points(Reports(spark, data_dir).employment(), SERIES, "employed")
+    employment = Reports(spark, data_dir).industry(has_employment(), by_province=True)
+    points = training_points(employment, SERIES, "employed")
     projected, margin = F.col("projected"), F.col("margin")
     return project(fit_lines(points, SERIES), horizon, NON_NEGATIVE).select(
         *SERIES,

@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import percent
-from quartermill.model import PROVINCE, SERIES, TERRITORY_QUARTER
+from quartermill.model import PROVINCE, SERIES_QUARTER, TERRITORY_QUARTER
 from quartermill.operators.balancing import balance_matrices
+from quartermill.operators.bundles import UNUSUAL
 from quartermill.operators.panel import QUARTERS_PER_YEAR, quarters_back, with_sector_metrics
-from quartermill.sources.reports import Reports
+from quartermill.sources.reports import BY_SECTOR, Reports, has_employment
 
 
 def same_period_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every series' employment with the same calendar quarter a year earlier."""
-    last_year = F.col("employed_last_year")
-    return (
-        Reports(spark, data_dir)
-        .industry()
-        .withColumn("employed_last_year", quarters_back("employed", QUARTERS_PER_YEAR, SERIES))
-        .withColumn("change", F.col("employed") - last_year)
-        .withColumn("growth_pct", percent(F.col("change"), last_year))
+    bundles = Reports(spark, data_dir).industry_bundles()
+    earlier = quarters_back("employed", QUARTERS_PER_YEAR, [*PROVINCE, UNUSUAL])
+    paired = bundles.withColumn("employed_last_year", earlier)
+    change = F.col("employed") - F.col("employed_last_year")
+    return BY_SECTOR.unpack(paired, "employed", "employed_last_year").select(
+        *SERIES_QUARTER,
+        "employed",
+        "employed_last_year",
+        change.alias("change"),
+        percent(change, F.col("employed_last_year")).alias("growth_pct"),
     )
 
 
 def province_sector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every province's sectors their yearly growth, share of the quarter and latest rank."""
-    employment = Reports(spark, data_dir).employment()
+    employment = Reports(spark, data_dir).industry(has_employment(), by_province=True)
     panel = employment.select(*PROVINCE, "sector", "quarter_start", "employed")
     return with_sector_metrics(panel, PROVINCE, "employed", "quarter_start")
 
@@ -39,7 +43,7 @@ def sector_matrix_balancing(spark: SparkSession, data_dir: str, sweeps: int = 10
     matrix = TERRITORY_QUARTER
     row, column = F.col("province").alias("row"), F.col("sector").alias("column")
     employed = F.col("employed")
-    positive = reports.employment_deliveries().where(employed > 0)
+    positive = reports.industry_deliveries().where(employed > 0)
     balanced = balance_matrices(
         cells=positive.select(*matrix, row, column, employed.alias("value")),
         row_targets=reports.labour().select(*matrix, row, employed.alias("target")),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import collect_map
 from quartermill.functions.numbers import array_sum
-from quartermill.model import PROVINCE, SERIES
+from quartermill.model import PROVINCE
 from quartermill.operators.clustering import cluster_profiles
-from quartermill.sources.reports import Reports
+from quartermill.sources.reports import BY_SECTOR, Reports
 from quartermill.storage import pin, scratch_folder, write_parquet
 
 
@@ -19,15 +19,9 @@ def province_sector_clusters(
     ``distance`` says how typical a province is of its group. Each group's mean share per sector
     is stored in ``output_dir/cluster_means``.
     """
-    mixes = pin(
-        Reports(spark, data_dir)
-        .employment()
-        .where(F.col("employed") > 0)
-        .groupBy(SERIES)
-        .agg(F.avg("employed").alias("level"))
-        .groupBy(PROVINCE)
-        .agg(collect_map("sector", "level").alias("mix"))
-    )
+    bundles = Reports(spark, data_dir).industry_bundles(F.col("employed") > 0)
+    mean_levels = BY_SECTOR.aggregate(bundles, PROVINCE, "employed", level=F.avg)
+    mixes = pin(mean_levels.groupBy(PROVINCE).agg(collect_map("sector", "level").alias("mix")))
     # The sectors are the model's dimensions: a short vocabulary, whatever the number of provinces.
     vocabulary = mixes.select(F.explode(F.map_keys("mix"))).distinct().collect()
     sectors = F.lit(sorted(name for (name,) in vocabulary)).cast("array<string>")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import percent, round_to
 from quartermill.functions.text import trim
-from quartermill.model import ALL_PROVINCES, PROVINCE_QUARTER, SECTOR_QUARTER
+from quartermill.model import ALL_PROVINCES, PROVINCE_QUARTER, SECTOR_QUARTER, TERRITORY_QUARTER
 from quartermill.operators.names import flag_official, resolve_aliases
-from quartermill.sources.reports import Reports
+from quartermill.sources.reports import BY_SECTOR, Reports, has_employment
 
 # Printed figures are rounded, so an identity may be off by this much.
 IDENTITY_TOLERANCE = 0.5
@@ -80,7 +80,8 @@ def sector_totals_reconciliation(
 ) -> DataFrame:
     """Check that the provinces' employment adds up to each published sector total."""
     reports = Reports(spark, data_dir)
-    sums = reports.employment().groupBy(SECTOR_QUARTER).agg(F.sum("employed").alias("provincial_sum"))
+    bundles = reports.industry_bundles(has_employment())
+    sums = BY_SECTOR.aggregate(bundles, TERRITORY_QUARTER, "employed", provincial_sum=F.sum)
     totals = reports.sector_totals().withColumnRenamed("employed_thousands", "published_total")
     allowed = tolerance * F.abs("published_total") + 10.0**-_PLACES
     status = (

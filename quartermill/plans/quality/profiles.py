@@ -7,7 +7,7 @@ from quartermill.functions.periods import quarter_index
 from quartermill.model import PROVINCE, SERIES, TERRITORY
 from quartermill.operators.skew import join_summary
 from quartermill.operators.trend import MIN_POINTS, TRAINING_START
-from quartermill.sources.reports import Reports
+from quartermill.sources.reports import Reports, has_employment
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -56,7 +56,7 @@ def employment_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     sketch = F.percentile_approx("employed", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         Reports(spark, data_dir)
-        .employment()
+        .industry(has_employment())
         .groupBy("sector", F.year("quarter_start").alias("year"))
         .agg(
             F.count("*").alias("observations"),
@@ -75,7 +75,8 @@ def series_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = {"territories": TERRITORY, "provinces": PROVINCE, "series": SERIES}
     return (
         Reports(spark, data_dir)
-        .employment_deliveries()
+        .industry_deliveries()
+        .where(has_employment())
         .groupBy(F.year("quarter_start").alias("year"))
         .agg(
             *(

@@ -38,7 +38,7 @@ class ReleasePanel:
         coverage = self._coverage()
         coverage.upsert(printed)
         counts = (
-            coverage.read(matching=printed.select(TERRITORY).distinct())
+            coverage.read_matching(printed.select(TERRITORY).distinct())
             .groupBy(_PANEL_KEY)
             .agg(F.count("*").alias("release_count"))
         )

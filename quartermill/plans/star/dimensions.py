@@ -72,21 +72,20 @@ def star_slice(spark: SparkSession, data_dir: str, selection: Selection = SHOCK_
     another's measure. Province names are taken as they were sent.
     """
     reports = Reports(spark, data_dir, selection)
+    rates = reports.labour().select(*PROVINCE_QUARTER, "unemployment_rate")
     neet = (
         reports.table("indicator_reports")
         .where(F.col("metric") == "neet_thousands")
         .withColumnsRenamed({"category": "province", "amount": "neet_thousands"})
-        .drop("metric")
     )
     return (
-        reports.labour()
-        .unionByName(reports.industry(), allowMissingColumns=True)
+        rates.unionByName(reports.industry(), allowMissingColumns=True)
         .unionByName(reports.selected(neet), allowMissingColumns=True)
         .groupBy(PROVINCE_QUARTER)
         .agg(
             quarter_label("quarter_start").alias("quarter_label"),
             F.max("unemployment_rate").alias("unemployment_rate"),
-            F.sum(F.when(F.isnotnull("sector"), F.col("employed"))).alias("sector_employed"),
+            F.sum("employed").alias("sector_employed"),
             F.max("neet_thousands").alias("neet_thousands"),
         )
     )

@@ -2,16 +2,36 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import newest, spread
 from quartermill.functions.text import trim
-from quartermill.model import GDP_METRICS, LABOUR_METRICS, PROVINCE, PROVINCE_QUARTER
+from quartermill.model import (
+    GDP_METRICS,
+    LABOUR_METRICS,
+    PROVINCE,
+    PROVINCE_QUARTER,
+    SECTORS,
+    SERIES_QUARTER,
+)
+from quartermill.operators.bundles import Bundling
 from quartermill.operators.names import keep_official, resolve_aliases
 from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.sources.tables import read_table
 
+BY_SECTOR = Bundling("sector", SECTORS)
+
+
+def bundle_industry(rows: DataFrame) -> DataFrame:
+    """Bundle rows of ``industry_reports`` per province and quarter, which removes repeats."""
+    return BY_SECTOR.pack(rows, PROVINCE_QUARTER, "employed")
+
+
+def has_employment() -> Column:
+    """Tell whether an industry row holds a figure rather than withholding it."""
+    return F.isnotnull("employed")
+
 
 @dataclass(frozen=True)
 class Reports:
@@ -47,17 +67,24 @@ class Reports:
         rates = self.labour().select(*PROVINCE_QUARTER, "unemployment_rate")
         return rates.where(F.isnotnull("unemployment_rate"))
 
-    def industry(self) -> DataFrame:
-        """Give employment by sector, province and quarter; withheld figures are null."""
-        return self.selected(self.table("industry_reports")).distinct()
+    def industry_deliveries(self) -> DataFrame:
+        """Give the industry rows *with* their repeats, for steps that absorb them anyway."""
+        return self.selected(self.table("industry_reports"))
+
+    def industry_bundles(self, where: Column | None = None) -> DataFrame:
+        """Give the industry rows that meet a condition, bundled per province and quarter."""
+        rows = self.industry_deliveries()
+        return bundle_industry(rows if where is None else rows.where(where))
 
-    def employment_deliveries(self) -> DataFrame:
-        """Give the non-null employment rows *with* their repeats, for steps that absorb them."""
-        return self.selected(self.table("industry_reports")).where(F.isnotnull("employed"))
+    def industry(self, where: Column | None = None, by_province: bool = False) -> DataFrame:
+        """Give employment by sector, province and quarter; withheld figures are null.
 
-    def employment(self) -> DataFrame:
-        """Give employment by sector, province and quarter, without the withheld figures."""
-        return self.employment_deliveries().distinct()
+        ``by_province`` brings each province's rows together while they are still bundled, after
+        which windows and groupings within a province need no shuffle.
+        """
+        bundles = self.industry_bundles(where)
+        placed = bundles.repartition(*PROVINCE) if by_province else bundles
+        return BY_SECTOR.unpack(placed, "employed").select(*SERIES_QUARTER, "employed")
 
     def ages(self) -> DataFrame:
         """Give each territory's labour status by age group and quarter."""
@@ -76,8 +103,9 @@ class Reports:
 
         Senders' spellings are resolved; where several report one quarter, they are averaged.
         """
-        sent = self._indicator("neet_thousands", "province").withColumn("province", trim("province"))
-        named = resolve_aliases(sent, self.table("province_aliases"))
+        sent = self._indicator("neet_thousands", "province")
+        trimmed = sent.withColumn("province", trim("province"))
+        named = resolve_aliases(trimmed, self.table("province_aliases"))
         return (
             self.selected(keep_official(named, self.table("provinces")))
             .groupBy(PROVINCE_QUARTER)

@@ -1,8 +1,4 @@
-"""Live totals over rows that may be delivered again but never change.
-
-Spark's state store remembers the keys seen and the running totals, so a batch costs as much as
-its own rows, and only the totals that it changed are written.
-"""
+"""Live totals over rows that may be delivered again but never change."""
 
 from collections.abc import Mapping
 
@@ -10,32 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.periods import add_quarters
-from quartermill.model import SECTOR_QUARTER, SERIES_QUARTER
+from quartermill.model import SECTOR_QUARTER
+from quartermill.operators.bundles import BUNDLE_COLUMNS, UNUSUAL
+from quartermill.sinks.keyed_table import KeyedTable
+from quartermill.sources.reports import BY_SECTOR, bundle_industry
 from quartermill.sources.tables import SCHEMAS
-from quartermill.streaming.live_table import LiveSummary
+from quartermill.streaming.live_table import LiveSummary, RecomputedSummary
 
 # A report that comes more than this many days after its quarter is late.
 DUE_DAYS = 90
 
 
-class _RunningTotals(LiveSummary):
-    def settings(self) -> Mapping[str, str]:
-        # The keys seen grow without limit, so they are kept on disk rather than on the heap.
-        return {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._restate(batch, batch_id)
-
+class LiveSectorTotals(RecomputedSummary):
+    """Each territory's employment per sector and quarter, from files of ``industry_reports``.
 
-class LiveSectorTotals(_RunningTotals):
-    """Each territory's employment per sector and quarter, from files of ``industry_reports``."""
+    Every row ever seen must be remembered. For this, the largest feed, a table of bundles is far
+    smaller and faster than a state store entry per row.
+    """
 
+    group = ["quarter_start", "territory_id"]
     result_key = SECTOR_QUARTER
     result_schema = (
         "territory_id bigint, sector string, quarter_start date, provinces bigint, "
@@ -43,9 +32,26 @@ class LiveSectorTotals(_RunningTotals):
     )
 
     def updates(self) -> DataFrame:
+        return self._arrivals(SCHEMAS["industry_reports"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(bundle_industry(batch), batch_id)
+
+    def figures(self) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.store_dir}/figures",
+            schema=(
+                "territory_id bigint, province string, quarter_start date, "
+                f"{BUNDLE_COLUMNS}, employed array<double>"
+            ),
+            key=[*self.group, "province", UNUSUAL],
+            merge=BY_SECTOR.aggregates("employed", employed=F.max),
+        )
+
+    def summarise(self, figures: DataFrame) -> DataFrame:
         return (
-            self._arrivals(SCHEMAS["industry_reports"])
-            .dropDuplicates(SERIES_QUARTER)
+            BY_SECTOR.unpack(figures, "employed")
             .groupBy(self.result_key)
             .agg(
                 F.count("*").alias("provinces"),
@@ -55,8 +61,12 @@ class LiveSectorTotals(_RunningTotals):
         )
 
 
-class LiveArrivalMonitor(_RunningTotals):
-    """How many reports each territory sends a month and how late, from ``labour_reports`` files."""
+class LiveArrivalMonitor(LiveSummary):
+    """How many reports each territory sends a month and how late, from ``labour_reports`` files.
+
+    Spark's state store remembers the report ids and the running counts, and only the months that
+    a batch changed are written.
+    """
 
     result_key = ["territory_id", "month_start"]
     result_schema = (
@@ -64,6 +74,16 @@ class LiveArrivalMonitor(_RunningTotals):
         "max_lag_days int"
     )
 
+    def settings(self) -> Mapping[str, str]:
+        # The ids seen grow without limit, so they are kept on disk rather than on the heap.
+        return {
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        }
+
     def updates(self) -> DataFrame:
         received_on = F.col("received_at").cast("date")
         lag = F.datediff(received_on, add_quarters("quarter_start", 1))
@@ -83,3 +103,6 @@ class LiveArrivalMonitor(_RunningTotals):
                 F.max("lag").alias("max_lag_days"),
             )
         )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._restate(batch, batch_id)

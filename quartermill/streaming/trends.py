@@ -1,11 +1,4 @@
-"""Live results over labour reports, which later reports revise.
-
-A revision has to take back what the earlier report contributed, which a streaming aggregate cannot
-do. So the current figures are kept in a stored table, and each batch recomputes from it just the
-groups that it touches. Nothing is ever subtracted, so no rounding error builds up.
-"""
-
-from abc import abstractmethod
+"""Live results over labour reports, in which a higher report id revises a lower one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,52 +12,46 @@ from quartermill.plans.outlook.trends import rate_models
 from quartermill.plans.revisions.labour import REPORT_IDENTITY
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.tables import SCHEMAS, doubles
-from quartermill.streaming.live_table import LiveSummary
+from quartermill.streaming.live_table import RecomputedSummary
 
 
-class _RevisedSummary(LiveSummary):
+class _LabourSummary(RecomputedSummary):
     metrics: list[str]
 
-    @abstractmethod
-    def summarise(self, labour: DataFrame) -> DataFrame:
-        """Compute result rows from the current figures of whole groups."""
-
     def updates(self) -> DataFrame:
         reports = self._arrivals(SCHEMAS["labour_reports"])
         return reports.select(*PROVINCE_QUARTER, "report_id", *self.metrics)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        figures = KeyedTable(
+    def figures(self) -> KeyedTable:
+        return KeyedTable(
             self.spark,
             f"{self.store_dir}/figures",
             schema=f"{REPORT_IDENTITY}, {doubles(self.metrics)}",
-            key=PROVINCE_QUARTER,
+            key=[*self.group, *(column for column in PROVINCE_QUARTER if column not in self.group)],
             merge=newest("report_id", self.metrics),
         )
-        touched = figures.upsert(batch).select(self.result_key).distinct()
-        summaries = self.summarise(figures.read(matching=touched))
-        # A group that no longer has a summary is restated as nulls, which withdraws its old one.
-        self._restate(touched.join(summaries, self.result_key, "left"), batch_id)
 
 
-class LiveNationalTrend(_RevisedSummary):
+class LiveNationalTrend(_LabourSummary):
     """Each territory's quarterly unemployment rate, as a ratio of its provinces' sums."""
 
     metrics = ["unemployed", "labour_force", "unemployment_rate"]
+    group = ["quarter_start", "territory_id"]
     result_key = TERRITORY_QUARTER
     result_schema = (
         "territory_id bigint, quarter_start date, provinces bigint, unemployed double, "
         "labour_force double, unemployment_rate double"
     )
 
-    def summarise(self, labour: DataFrame) -> DataFrame:
-        return national_totals(labour).withColumnRenamed("pooled_rate", "unemployment_rate")
+    def summarise(self, figures: DataFrame) -> DataFrame:
+        return national_totals(figures).withColumnRenamed("pooled_rate", "unemployment_rate")
 
 
-class LiveProvinceTrends(_RevisedSummary):
+class LiveProvinceTrends(_LabourSummary):
     """Each province's trend and two-year outlook, for as long as it has enough recent rates."""
 
     metrics = ["unemployment_rate"]
+    group = PROVINCE
     result_key = PROVINCE
     result_schema = (
         "territory_id bigint, province string, data_points_used int, last_quarter date, "
@@ -74,10 +61,12 @@ class LiveProvinceTrends(_RevisedSummary):
     def updates(self) -> DataFrame:
         return super().updates().where(F.col("quarter_start") >= TRAINING_START)
 
-    def summarise(self, labour: DataFrame) -> DataFrame:
-        return rate_models(labour).withColumns(
+    def summarise(self, figures: DataFrame) -> DataFrame:
+        trends = rate_models(figures).withColumns(
             {"data_points_used": F.col("n"), "projected_rate_2yrs": projected_at(TWO_YEARS)}
         )
+        # A province that cannot be fitted is restated as nulls, which withdraws its old trend.
+        return figures.select(PROVINCE).distinct().join(trends, PROVINCE, "left")
 
     def read(self) -> DataFrame:
         fitted = super().read().where(F.isnotnull("data_points_used"))

@@ -71,7 +71,7 @@ def test_upserts_in_any_order_give_the_newest_rows_from_few_segments(spark, tmp_
     table = keyed(spark, tmp_path)
     expected = {row[0]: row for row in sorted(sent, key=lambda row: row[:2])}
     assert values(table.read()) == list(expected.values())
-    assert values(table.read(matching=frame(spark, "key int", [(3,), (3,)]))) == [expected[3]]
+    assert values(table.read_matching(frame(spark, "key int", [(3,), (3,)]))) == [expected[3]]
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     obsolete = {Path(folder).name for folder in table.obsolete_folders()}
     assert len(in_use) <= 4
