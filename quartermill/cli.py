@@ -17,7 +17,8 @@ from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sources.layout import standard_layout
 from quartermill.sources.tables import SCHEMAS
 from quartermill.storage import write_parquet
-from quartermill.streaming.totals import LiveArrivalMonitor, LiveSectorTotals
+from quartermill.streaming.arrivals import LiveArrivalMonitor
+from quartermill.streaming.totals import LiveSectorTotals
 from quartermill.streaming.trends import LiveNationalTrend, LiveProvinceTrends
 from quartermill.streaming.workbooks import LiveLabourFact
 

@@ -27,7 +27,7 @@ class Bundling:
     usual: list[str]
 
     def pack(self, rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-        """Bundle rows by ``keys``; ``value`` becomes an array. Rows with equal keys must be copies."""
+        """Bundle rows by ``keys``; ``value`` becomes an array. Repeats must be exact copies."""
         slot, figure = F.col("_slot"), F.col(value)
         return (
             rows.withColumn("_slot", F.array_position(F.lit(self.usual), F.col(self.member)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import Bounds, clamp, round_to
 from quartermill.functions.periods import add_quarters, calendar_columns, quarter_index
 from quartermill.functions.student_t import t_critical
-from quartermill.operators.trend import DAYS_PER_QUARTER, MIN_POINTS
+from quartermill.operators.trend import DAYS_PER_QUARTER, fit_running_lines
 
 TWO_YEARS = 8
 
@@ -55,6 +55,23 @@ def trend_direction() -> Column:
     )
 
 
+def _with_error_scale(models: DataFrame) -> DataFrame:
+    """Add the part of the margin that is the same for all steps of a model."""
+    return models.withColumn("margin", t_critical(F.col("n") - 2) * F.col("residual_se"))
+
+
+def _at_step(steps: DataFrame, bounds: Bounds) -> DataFrame:
+    step = F.col("step")
+    leverage = 1 / F.col("n") + F.pow(_x_at(step) - F.col("mean_x"), 2) / F.col("sxx")
+    return steps.withColumns(
+        {
+            "date": add_quarters("last_quarter", step),
+            "projected": projected_at(step, bounds),
+            "margin": F.col("margin") * F.sqrt(1 + leverage),
+        }
+    )
+
+
 def project(models: DataFrame, horizon: int = TWO_YEARS, bounds: Bounds = PERCENTAGE) -> DataFrame:
     """Give each model a row per ``step``, with its ``date``, ``projected`` value and ``margin``.
 
@@ -62,19 +79,8 @@ def project(models: DataFrame, horizon: int = TWO_YEARS, bounds: Bounds = PERCEN
     """
     if horizon < 1:
         raise ValueError(f"the horizon must be at least one quarter, not {horizon}")
-    step, n = F.col("step"), F.col("n")
-    leverage = 1 / n + F.pow(_x_at(step) - F.col("mean_x"), 2) / F.col("sxx")
-    return (
-        models.withColumn("margin", t_critical(n - 2) * F.col("residual_se"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumns(
-            {
-                "date": add_quarters("last_quarter", step),
-                "projected": projected_at(step, bounds),
-                "margin": F.col("margin") * F.sqrt(1 + leverage),
-            }
-        )
-    )
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    return _at_step(_with_error_scale(models).withColumn("step", steps), bounds)
 
 
 def project_scenarios(
@@ -125,47 +131,22 @@ def summarise_trends(models: DataFrame, series: list[str]) -> DataFrame:
 
 
 def replay_forecasts(
-    points: DataFrame,
-    series: list[str],
-    horizon: int = TWO_YEARS,
-    bounds: Bounds = PERCENTAGE,
-    min_points: int = MIN_POINTS,
+    points: DataFrame, series: list[str], horizon: int = TWO_YEARS, bounds: Bounds = PERCENTAGE
 ) -> DataFrame:
     """Forecast from every past point, using only what was known then.
 
-    Running sums refit the line at each origin in one pass over the series. The result has a row
-    per origin (``date``, ``value``) and ``step`` whose outcome is known: ``forecast``, ``actual``.
+    Gives the rows of `project` for each origin and step whose outcome is known, with ``actual``.
+    The next points are looked up within the series' window, so there is no self-join.
     """
     in_order = Window.partitionBy(*series).orderBy("date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day = F.col("day")
-    origins = points.withColumns(
-        {
-            "day": F.unix_date("date"),
-            "outcome": F.struct(quarter_index("date").alias("index"), "value"),
-        }
-    ).withColumns(
-        {
-            "n": F.row_number().over(in_order),
-            "slope": F.regr_slope("value", day).over(so_far),
-            "intercept": F.regr_intercept("value", day).over(so_far),
-            "outcomes": F.array(
-                *(F.lead("outcome", rows).over(in_order) for rows in range(1, horizon + 1))
-            ),
-        }
+    next_points = F.array(*(F.lead("point", n).over(in_order) for n in range(1, horizon + 1)))
+    with_future = points.withColumn("point", F.struct("date", "value")).withColumn(
+        "future", next_points
     )
-    line = F.col("intercept") + F.col("slope") * (day + F.col("step") * DAYS_PER_QUARTER)
-    return (
-        origins.where(F.col("n") >= min_points)
-        .withColumn("later", F.explode("outcomes"))
-        .withColumn("step", F.col("later.index") - F.col("outcome.index"))
+    scored = (
+        _with_error_scale(fit_running_lines(with_future, series, carry=["future"]))
+        .withColumn("future", F.explode("future"))
+        .withColumn("step", quarter_index("future.date") - quarter_index("last_quarter"))
         .where(F.col("step") <= horizon)
-        .select(
-            *series,
-            "date",
-            "value",
-            "step",
-            clamp(line, bounds).alias("forecast"),
-            F.col("later.value").alias("actual"),
-        )
     )
+    return _at_step(scored, bounds).withColumn("actual", F.col("future.value")).drop("future")

@@ -8,8 +8,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.names import keep_official
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -33,8 +31,8 @@ class Selection:
         """Lift the date slicers, for measures that look at other periods than the selected ones."""
         return replace(self, first_year=None, last_year=None, quarters=None)
 
-    def apply(self, fact: DataFrame, official: DataFrame | None = None) -> DataFrame:
-        """Filter a fact. ``official`` is the province list, needed only for ``official_only``."""
+    def filter(self, fact: DataFrame) -> DataFrame:
+        """Apply every slicer but ``official_only``, which takes a join with the province list."""
         columns = set(fact.columns)
         members = {
             "territory_id": self.territories,
@@ -50,10 +48,6 @@ class Selection:
             fact = self._by_date(fact, column)
         if "gdp_year" in columns:
             fact = self._by_year(fact, "gdp_year")
-        if self.official_only and "province" in columns:
-            if official is None:
-                raise ValueError("selecting the official provinces needs their list")
-            fact = keep_official(fact, official)
         return fact
 
     def _by_date(self, fact: DataFrame, date: str) -> DataFrame:

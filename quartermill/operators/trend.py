@@ -5,9 +5,9 @@ The regressor is the number of days since the series' first point.
 """
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import spread
@@ -32,22 +32,26 @@ def training_points(
     return points.where((F.col("date") >= since) & F.isnotnull("value"))
 
 
-def _moments(points: DataFrame, group: list[Column | str]) -> DataFrame:
-    """Summarise each group by its span, means and centred sums of squares and products."""
+def _moments(window: WindowSpec | None = None) -> list[Column]:
+    """Summarise a group or window by its span, means and centred sums of squares and products."""
+
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
     day = F.unix_date("date")
     # Merging partial aggregates leaves rounding noise, which must not tilt a constant series.
-    varies = (F.min("value") < F.max("value")).cast("double")
-    return points.groupBy(*group).agg(
-        F.count("*").cast("int").alias("n"),
-        F.min("date").alias("first_quarter"),
-        F.max("date").alias("last_quarter"),
-        F.max_by("value", "date").alias("last_value"),
-        F.avg(day).alias("mean_day"),
-        F.avg("value").alias("mean_value"),
-        F.regr_sxx("value", day).alias("sxx"),
-        (F.regr_sxy("value", day) * varies + 0.0).alias("sxy"),
-        (F.regr_syy("value", day) * varies).alias("syy"),
-    )
+    varies = (over(F.min("value")) < over(F.max("value"))).cast("double")
+    return [
+        over(F.count("*")).cast("int").alias("n"),
+        over(F.min("date")).alias("first_quarter"),
+        over(F.max("date")).alias("last_quarter"),
+        over(F.max_by("value", "date")).alias("last_value"),
+        over(F.avg(day)).alias("mean_day"),
+        over(F.avg("value")).alias("mean_value"),
+        over(F.regr_sxx("value", day)).alias("sxx"),
+        (over(F.regr_sxy("value", day)) * varies + 0.0).alias("sxy"),
+        (over(F.regr_syy("value", day)) * varies).alias("syy"),
+    ]
 
 
 def _slope() -> Column:
@@ -60,34 +64,47 @@ def _residual_se(parameters: int) -> Column:
     return F.when(dof > 0, F.sqrt(squared_residuals / dof))
 
 
+def _lines(moments: DataFrame, keep: list[str], min_points: int) -> DataFrame:
+    slope = _slope()
+    mean_x = F.col("mean_day") - F.unix_date("first_quarter")
+    explained = F.try_divide(slope * F.col("sxy"), F.col("syy"))
+    return moments.where(F.col("n") >= min_points).select(
+        *keep,
+        "first_quarter",
+        "last_quarter",
+        "n",
+        (F.col("mean_value") - slope * mean_x).alias("intercept"),
+        slope.alias("slope_per_day"),
+        (slope * DAYS_PER_QUARTER).alias("slope_per_quarter_pp"),
+        mean_x.alias("mean_x"),
+        "sxx",
+        # ``least`` skips the null that a constant series has for its explained share.
+        F.least(explained, F.lit(1.0)).alias("r_squared"),
+        _residual_se(parameters=2).alias("residual_se"),
+        "mean_value",
+        "last_value",
+    )
+
+
 def fit_lines(points: DataFrame, series: list[str], min_points: int = MIN_POINTS) -> DataFrame:
     """Fit a least-squares line to each series with enough points, in a single aggregate.
 
     The result is the *model table*: one row per series with all that a forecast needs. A constant
     series has slope 0, ``r_squared`` 1 and ``residual_se`` 0.
     """
-    slope = _slope()
-    mean_x = F.col("mean_day") - F.unix_date("first_quarter")
-    explained = F.try_divide(slope * F.col("sxy"), F.col("syy"))
-    return (
-        _moments(points, series)
-        .where(F.col("n") >= min_points)
-        .select(
-            *series,
-            "first_quarter",
-            "last_quarter",
-            "n",
-            (F.col("mean_value") - slope * mean_x).alias("intercept"),
-            slope.alias("slope_per_day"),
-            (slope * DAYS_PER_QUARTER).alias("slope_per_quarter_pp"),
-            mean_x.alias("mean_x"),
-            "sxx",
-            F.least(explained, F.lit(1.0)).alias("r_squared"),
-            _residual_se(parameters=2).alias("residual_se"),
-            "mean_value",
-            "last_value",
-        )
-    )
+    return _lines(points.groupBy(series).agg(*_moments()), series, min_points)
+
+
+def fit_running_lines(
+    points: DataFrame, series: list[str], carry: Sequence[str] = (), min_points: int = MIN_POINTS
+) -> DataFrame:
+    """Give the model table as it stood after every point, with that point's ``carry`` columns.
+
+    Running sums refit the line in one pass over the series.
+    """
+    in_order = Window.partitionBy(*series).orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _lines(points.select(*series, *carry, *_moments(so_far)), [*series, *carry], min_points)
 
 
 def fit_seasonal_lines(points: DataFrame, series: list[str], min_per_season: int = 2) -> DataFrame:
@@ -98,7 +115,8 @@ def fit_seasonal_lines(points: DataFrame, series: list[str], min_per_season: int
     """
     seasons = range(1, 5)
     pooled = (
-        _moments(points, [*series, F.quarter("date").alias("season")])
+        points.groupBy(*series, F.quarter("date").alias("season"))
+        .agg(*_moments())
         .groupBy(series)
         .agg(
             F.count_if(F.col("n") >= min_per_season).alias("full_seasons"),

@@ -36,7 +36,7 @@ def rate_line(spark: SparkSession, data_dir: str, selection: Selection) -> DataF
     """
     trend = overview.national_trend(spark, data_dir, selection.over_all_time())
     rate = F.col("mean_rate")
-    return selection.apply(
+    return selection.filter(
         trend.withColumns(
             {
                 "previous_quarter_rate": quarters_back("mean_rate", 1, TERRITORY),

@@ -53,7 +53,7 @@ def sector_growth_ranking(
     # The base of the growth may lie before the selected dates.
     history = Reports(spark, data_dir, selection.over_all_time()).sector_totals()
     base = rows_back(level, QUARTERS_PER_YEAR, SECTOR)
-    growth = selection.apply(history.withColumn("growth_pct", growth_pct(F.col(level), base)))
+    growth = selection.filter(history.withColumn("growth_pct", growth_pct(F.col(level), base)))
     # After the grouping a territory has one row per sector, so its window is small.
     territory = Window.partitionBy(*TERRITORY)
     fastest_first = territory.orderBy(round_to(F.col("growth_pct"), RANK_PLACES).desc())

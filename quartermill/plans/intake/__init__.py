@@ -1 +1,4 @@
-"""Jobs that take in folders of files. None stops for a bad file: it is set aside with a reason."""
+"""Jobs that take in files. None stops for a bad file: it is set aside with a reason.
+
+An input folder may also be the matching upload table; see `quartermill.sources.folders`.
+"""

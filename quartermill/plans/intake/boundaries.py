@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quartermill.model import PROVINCE
 from quartermill.operators.names import reconcile_keys
 from quartermill.sources import geojson
-from quartermill.sources.folders import read_boundary_folder
+from quartermill.sources.folders import read_maps
 from quartermill.storage import stage, write_parquet
 
 
@@ -19,7 +19,7 @@ def _features(split: DataFrame, output_dir: str) -> DataFrame:
 
 def scan_boundaries(spark: SparkSession, boundary_dir: str, output_dir: str) -> DataFrame:
     """Store one row per map feature, with its geometry and extent, in ``output_dir/boundaries``."""
-    split = geojson.split_features(read_boundary_folder(spark, boundary_dir))
+    split = geojson.split_features(read_maps(spark, boundary_dir))
     boundaries = geojson.with_extent(_features(split, output_dir))
     return write_parquet(boundaries, f"{output_dir}/boundaries")
 
@@ -32,7 +32,7 @@ def check_boundary_names(
     A map that misnames a province leaves a hole in the dashboard, but spoils no figure. So the
     differences are stored in ``output_dir/map_name_mismatches`` and nothing is raised.
     """
-    split = geojson.split_features(read_boundary_folder(spark, boundary_dir))
+    split = geojson.split_features(read_maps(spark, boundary_dir))
     features = _features(split.drop("geometry", "geometry_type"), output_dir)
     drawn = features.withColumn("province", F.coalesce("name", F.lit("")))
     mismatches = reconcile_keys(drawn, provinces, PROVINCE)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quartermill.model import SERIES_QUARTER
 from quartermill.operators.names import flag_official, resolve_aliases
 from quartermill.sinks.keyed_table import KeyedTable
-from quartermill.sources.corrections import CORRECTION_SCHEMA, lines_of_folder, parse_corrections
+from quartermill.sources.corrections import CORRECTION_SCHEMA, parse_corrections, read_lines
 from quartermill.sources.reports import Reports
 from quartermill.sources.tables import SCHEMAS
 from quartermill.storage import stage, write_parquet
@@ -29,7 +29,7 @@ def scan_corrections(spark: SparkSession, correction_dir: str, output_dir: str)
 
     Rejected files and lines go to ``output_dir/rejected_corrections``, each with its reason.
     """
-    lines = parse_corrections(lines_of_folder(spark, correction_dir))
+    lines = parse_corrections(read_lines(spark, correction_dir))
     return _accepted(lines, output_dir).select("file_id", "territory_id", *CORRECTION_SCHEMA)
 
 
@@ -64,7 +64,7 @@ def apply_corrections(
         reported = {"file_id": F.lit(None).cast("bigint"), "was_reported": F.lit(True)}
         table.upsert(reports.industry().withColumns(reported), is_unique=True)
 
-    lines = parse_corrections(lines_of_folder(spark, correction_dir))
+    lines = parse_corrections(read_lines(spark, correction_dir))
     named = resolve_aliases(lines, reports.table("province_aliases"))
     unofficial = F.when(~F.col("is_official"), "the province is not official")
     checked = flag_official(named, reports.table("provinces")).withColumn(

@@ -1,22 +1,3 @@
-WITH points AS (${rate_points}),
-origins AS (
-    SELECT
-        o.series, o.date, o.y,
-        regr_slope(known.y, known.date - o.date) AS slope,
-        regr_intercept(known.y, known.date - o.date) AS level
-    FROM points o JOIN points known ON known.series = o.series AND known.date <= o.date
-    GROUP BY ALL
-    HAVING count(*) >= 8
-),
-scored AS (
-    SELECT
-        o.series.territory_id,
-        date_diff('quarter', o.date, later.date)::INTEGER AS step,
-        least(greatest(level + slope * 91 * step, 0), 100) - later.y AS miss,
-        o.y - later.y AS naive_miss
-    FROM origins o JOIN points later ON later.series = o.series
-    WHERE step BETWEEN 1 AND 8
-)
 SELECT
     territory_id, step,
     count(*) AS forecasts,
@@ -24,5 +5,5 @@ SELECT
     avg(abs(miss)) AS mae,
     sqrt(avg(miss ^ 2)) AS rmse,
     avg(abs(naive_miss)) AS naive_mae
-FROM scored
+FROM (${replayed_forecasts})
 GROUP BY ALL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.numbers import clamp
+from quartermill.functions.numbers import clamp, percent
 from quartermill.model import PROVINCE, SERIES, TERRITORY
 from quartermill.operators.forecast import (
     BASELINE,
@@ -21,6 +21,9 @@ from quartermill.plans.outlook.trends import rate_models, rate_points
 from quartermill.sources.reports import Reports, has_employment
 from quartermill.storage import pin
 
+# A constant series has a band of no width, which rounding noise alone must not breach.
+_BAND_SLACK = 1e-9
+
 
 def fact_projections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = TWO_YEARS
@@ -90,7 +93,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = TWO_YEA
 
     ``naive_mae`` is the error of assuming no change, which a useful forecast should beat.
     """
-    error = F.col("forecast") - F.col("actual")
+    error = F.col("projected") - F.col("actual")
     return (
         replay_forecasts(rate_points(Reports(spark, data_dir).labour()), PROVINCE, horizon)
         .groupBy(*TERRITORY, "step")
@@ -99,6 +102,28 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = TWO_YEA
             F.avg(error).alias("bias"),
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.avg(F.abs(F.col("value") - F.col("actual"))).alias("naive_mae"),
+            F.avg(F.abs(F.col("last_value") - F.col("actual"))).alias("naive_mae"),
+        )
+    )
+
+
+def forecast_band_coverage(
+    spark: SparkSession, data_dir: str, horizon: int = TWO_YEARS
+) -> DataFrame:
+    """Measure how often past rates fell inside the 95% bands, by territory and step.
+
+    The bands assume independent errors around a straight line. Coverage well below 95 shows that
+    they promise more than they keep, and ``above`` and ``below`` show on which side they fail.
+    """
+    miss, margin = F.col("actual") - F.col("projected"), F.col("margin") + _BAND_SLACK
+    return (
+        replay_forecasts(rate_points(Reports(spark, data_dir).labour()), PROVINCE, horizon)
+        .groupBy(*TERRITORY, "step")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.count_if(miss > margin).alias("above"),
+            F.count_if(miss < -margin).alias("below"),
+            percent(F.count_if(F.abs(miss) <= margin), F.count("*")).alias("coverage_pct"),
+            F.avg("margin").alias("mean_margin"),
         )
     )

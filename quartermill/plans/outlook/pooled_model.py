@@ -29,7 +29,7 @@ _LAGS = {f"rate_{lag}_back": lag for lag in range(1, QUARTERS_PER_YEAR + 1)}
 
 def rate_examples(rates: DataFrame) -> DataFrame:
     """Give the rates whose four previous calendar quarters are all known, with those rates."""
-    earlier = {name: quarters_back("unemployment_rate", lag, PROVINCE) for name, lag in _LAGS.items()}
+    earlier = {name: quarters_back("unemployment_rate", n, PROVINCE) for name, n in _LAGS.items()}
     in_order = F.sort_array(F.array(*_LAGS))
     return (
         rates.withColumns(earlier)

@@ -31,7 +31,7 @@ def panel_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the labour panel to calendar years. Head counts are levels, so they are not summed."""
+    """Average the labour panel to calendar years. Head counts are levels and are never summed."""
     return annual_means(Reports(spark, data_dir).labour(), PROVINCE, ANNUAL_METRICS)
 
 

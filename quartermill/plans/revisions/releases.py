@@ -1,7 +1,5 @@
 """Revisions between workbook releases, which overlap and restate recent quarters."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,54 +13,47 @@ from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.archive import read_archive
 from quartermill.sources.layout import LABOUR_SHEET
 from quartermill.sources.tables import doubles, read_table
-from quartermill.storage import pin, scratch_folder, stage
+from quartermill.storage import pin, scratch_folder
 
 _PANEL_KEY = [*PROVINCE, "date"]
-_COVERAGE_COLUMNS = "territory_id bigint, province string, date date, release_id bigint"
+_PANEL_SCHEMA = (
+    f"territory_id bigint, province string, date date, release_id bigint, {doubles(LABOUR_METRICS)}"
+)
 
 
-@dataclass(frozen=True)
 class ReleasePanel:
-    """A stored labour panel that holds, per province and quarter, the newest release's figures."""
+    """A stored labour panel that holds, per province and quarter, the newest release's figures.
 
-    spark: SparkSession
-    store_dir: str
+    Beside it lie the *vintages*: the figures as each release printed them. Releases are counted
+    from those rather than by a running counter, which a repeated merge would inflate.
+    """
 
-    def merge(self, tabs: CrossTabs, provinces: DataFrame) -> None:
-        """Merge releases in. Their order does not matter, and merging one again changes nothing.
-
-        Releases are counted from a table of which release covers what, not by adding to a
-        counter. That is what makes a repeat, or a rerun after a stop, harmless.
-        """
-        printed = stage(name_provinces(province_blocks(tabs), provinces), "releases")
-        coverage = self._coverage()
-        coverage.upsert(printed)
-        counts = (
-            coverage.read_matching(printed.select(TERRITORY).distinct())
-            .groupBy(_PANEL_KEY)
-            .agg(F.count("*").alias("release_count"))
+    def __init__(self, spark: SparkSession, store_dir: str) -> None:
+        self.vintages = KeyedTable(
+            spark,
+            f"{store_dir}/release_vintages",
+            _PANEL_SCHEMA,
+            key=[*_PANEL_KEY, "release_id"],
+            merge=[F.max(metric).alias(metric) for metric in LABOUR_METRICS],
+        )
+        self.newest = KeyedTable(
+            spark,
+            f"{store_dir}/release_panel",
+            _PANEL_SCHEMA,
+            key=_PANEL_KEY,
+            merge=newest("release_id", LABOUR_METRICS),
         )
-        self._panel().upsert(printed.unionByName(counts, allowMissingColumns=True))
+
+    def merge(self, tabs: CrossTabs, provinces: DataFrame) -> None:
+        """Merge releases in. Their order does not matter, and merging one again changes nothing."""
+        printed = name_provinces(province_blocks(tabs), provinces)
+        self.newest.upsert(self.vintages.upsert(printed, is_unique=True))
 
     def read(self) -> DataFrame:
         """Give the panel, with the number of releases that cover each row."""
-        return self._panel().read()
-
-    def _coverage(self) -> KeyedTable:
-        folder = f"{self.store_dir}/release_coverage"
-        return KeyedTable(self.spark, folder, _COVERAGE_COLUMNS, key=[*_PANEL_KEY, "release_id"])
-
-    def _panel(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.store_dir}/release_panel",
-            schema=f"{_COVERAGE_COLUMNS}, release_count bigint, {doubles(LABOUR_METRICS)}",
-            key=_PANEL_KEY,
-            merge=[
-                *newest("release_id", LABOUR_METRICS),
-                F.max("release_count").alias("release_count"),
-            ],
-        )
+        counts = self.vintages.read().groupBy(_PANEL_KEY).agg(F.count("*").alias("release_count"))
+        panel = self.newest.read().join(counts, _PANEL_KEY)
+        return panel.select(*_PANEL_KEY, "release_id", "release_count", *LABOUR_METRICS)
 
 
 def release_merge(

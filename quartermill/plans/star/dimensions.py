@@ -1,5 +1,6 @@
 """The date and province dimensions, and slicing several facts through them."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ SHOCK_YEARS = Selection(first_year=2020, last_year=2022, official_only=True)
 
 def dim_date(spark: SparkSession, data_dir: str, horizon: int = TWO_YEARS) -> DataFrame:
     """List every quarter from the first report to the end of the forecast, with a sort key."""
-    dates = (read_table(spark, data_dir, name).select("quarter_start") for name in _QUARTERLY_TABLES)
+    tables = (read_table(spark, data_dir, name) for name in _QUARTERLY_TABLES)
+    dates = (table.select("quarter_start") for table in tables)
     steps = F.sequence(F.lit(0), quarter_index("last") - quarter_index("first") + horizon)
     return (
         reduce(DataFrame.union, dates)
@@ -71,14 +73,15 @@ def star_slice(spark: SparkSession, data_dir: str, selection: Selection = SHOCK_
     The facts are stacked and grouped rather than joined, so that one's rows cannot multiply
     another's measure. Province names are taken as they were sent.
     """
-    reports = Reports(spark, data_dir, selection)
+    # The official list is joined once, after the grouping, rather than to each fact.
+    reports = Reports(spark, data_dir, replace(selection, official_only=False))
     rates = reports.labour().select(*PROVINCE_QUARTER, "unemployment_rate")
     neet = (
         reports.table("indicator_reports")
         .where(F.col("metric") == "neet_thousands")
         .withColumnsRenamed({"category": "province", "amount": "neet_thousands"})
     )
-    return (
+    return Reports(spark, data_dir, selection).selected(
         rates.unionByName(reports.industry(), allowMissingColumns=True)
         .unionByName(reports.selected(neet), allowMissingColumns=True)
         .groupBy(PROVINCE_QUARTER)

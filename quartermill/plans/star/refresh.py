@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,15 +97,19 @@ def check_integrity(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Non
         raise IntegrityError("; ".join(problems))
 
 
-def _register(spark: SparkSession, database: str, name: str, folder: str, schema: StructType):
-    table = f"{database}.{name}"
-    # The table is external, so dropping it forgets the name and leaves the files.
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+def _register(table: str, folder: str, rows: DataFrame) -> None:
+    """Make a name in the catalog stand for a stored folder, under the rows' schema."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        # Dropping an external table only forgets its name; any other kind is not ours to drop.
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=rows.schema)
 
 
 def _audit(name: str, rows: DataFrame) -> DataFrame:
-    date: Column = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
+    date = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
     return rows.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
@@ -135,5 +139,5 @@ def star_schema_refresh(
     check_integrity(spark, stored)
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
     for name, rows in stored.items():
-        _register(spark, database, name, f"{output_dir}/{name}", rows.schema)
+        _register(f"{database}.{name}", f"{output_dir}/{name}", rows)
     return reduce(DataFrame.unionByName, (_audit(name, rows) for name, rows in stored.items()))

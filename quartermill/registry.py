@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quartermill.plans.dashboard import measures, overview, provinces, sectors, youth
+from quartermill.plans.dashboard import insights, measures, overview, provinces, sectors, youth
 from quartermill.plans.facts import archive, handoff
 from quartermill.plans.intake import workbooks
 from quartermill.plans.outlook import forecasts, pooled_model, trends
@@ -90,6 +90,7 @@ GROUPS: dict[str, list[Report]] = {
         sectors.employment_slicer_totals,
         sectors.sector_change_since,
         sectors.sector_growth_consistency,
+        insights.key_findings,
         measures.dashboard_measures_under_selection,
     ],
     "Trends and forecasts": [
@@ -99,6 +100,7 @@ GROUPS: dict[str, list[Report]] = {
         forecasts.actual_and_forecast,
         forecasts.sector_employment_forecast,
         forecasts.forecast_backtest,
+        forecasts.forecast_band_coverage,
         trends.trend_fit,
         trends.trend_significance,
         trends.seasonal_trend_fit,

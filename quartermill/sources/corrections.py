@@ -12,9 +12,11 @@ from quartermill.sources.folders import (
     EMPTY,
     MISNAMED,
     files_without_rows,
+    is_upload_table,
     source_file,
     text_file_ids,
 )
+from quartermill.sources.tables import SCHEMAS
 from quartermill.storage import stage
 
 CORRECTION_SCHEMA = {"sector": "string", "province": "string", "date": "date", "employed": "double"}
@@ -75,6 +77,13 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read the lines of a folder of CSV files, or of the ``csv_files`` table."""
+    if is_upload_table(location):
+        return lines_of_uploads(spark.read.schema(SCHEMAS["csv_files"]).parquet(location))
+    return lines_of_folder(spark, location)
+
+
 def _without_line_end(line: str) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 

@@ -50,17 +50,16 @@ class Reports:
         return read_table(self.spark, self.data_dir, name)
 
     def selected(self, fact: DataFrame) -> DataFrame:
-        """Apply the selection to a fact."""
-        official = self.table("provinces") if self.selection.official_only else None
-        return self.selection.apply(fact, official)
+        """Apply the selection to a fact. Filters on its keys find their own way to the scan."""
+        fact = self.selection.filter(fact)
+        if self.selection.official_only and "province" in fact.columns:
+            return keep_official(fact, self.table("provinces"))
+        return fact
 
     def labour(self) -> DataFrame:
         """Give each province and quarter's newest report; a revision replaces the whole row."""
-        return (
-            self.selected(self.table("labour_reports"))
-            .groupBy(PROVINCE_QUARTER)
-            .agg(*newest("report_id", LABOUR_METRICS))
-        )
+        figures = self.table("labour_reports").groupBy(PROVINCE_QUARTER)
+        return self.selected(figures.agg(*newest("report_id", LABOUR_METRICS)))
 
     def rates(self) -> DataFrame:
         """Give the current unemployment rates, without the quarters whose rate is withheld."""
@@ -73,8 +72,8 @@ class Reports:
 
     def industry_bundles(self, where: Column | None = None) -> DataFrame:
         """Give the industry rows that meet a condition, bundled per province and quarter."""
-        rows = self.industry_deliveries()
-        return bundle_industry(rows if where is None else rows.where(where))
+        rows = self.selection.filter(self.table("industry_reports"))
+        return self.selected(bundle_industry(rows if where is None else rows.where(where)))
 
     def industry(self, where: Column | None = None, by_province: bool = False) -> DataFrame:
         """Give employment by sector, province and quarter; withheld figures are null.
@@ -88,7 +87,7 @@ class Reports:
 
     def ages(self) -> DataFrame:
         """Give each territory's labour status by age group and quarter."""
-        return self.selected(self.table("age_reports")).distinct()
+        return self.selected(self.table("age_reports").distinct())
 
     def gender_rates(self) -> DataFrame:
         """Give each territory's unemployment rate by gender and quarter."""
@@ -114,8 +113,8 @@ class Reports:
 
     def gdp(self, metrics: list[str] = GDP_METRICS) -> DataFrame:
         """Give GDP by province and ``gdp_year``, a column per metric; estimates are averaged."""
-        return (
-            self.selected(self.table("gdp_reports"))
+        return self.selected(
+            self.table("gdp_reports")
             .where(F.col("metric").isin(metrics) & F.isnotnull("amount"))
             .groupBy(*PROVINCE, "gdp_year")
             .agg(*spread("metric", metrics, "amount", F.avg))

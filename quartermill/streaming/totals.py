@@ -1,20 +1,16 @@
-"""Live totals over rows that may be delivered again but never change."""
+"""Live totals over employment rows that may be delivered again but never change."""
 
-from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.periods import add_quarters
 from quartermill.model import SECTOR_QUARTER
 from quartermill.operators.bundles import BUNDLE_COLUMNS, UNUSUAL
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.reports import BY_SECTOR, bundle_industry
 from quartermill.sources.tables import SCHEMAS
-from quartermill.streaming.live_table import LiveSummary, RecomputedSummary
-
-# A report that comes more than this many days after its quarter is late.
-DUE_DAYS = 90
+from quartermill.streaming.live_table import RecomputedSummary
 
 
 class LiveSectorTotals(RecomputedSummary):
@@ -37,6 +33,7 @@ class LiveSectorTotals(RecomputedSummary):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(bundle_industry(batch), batch_id)
 
+    @cached_property
     def figures(self) -> KeyedTable:
         return KeyedTable(
             self.spark,
@@ -59,50 +56,3 @@ class LiveSectorTotals(RecomputedSummary):
                 F.sum("employed").alias("employed"),
             )
         )
-
-
-class LiveArrivalMonitor(LiveSummary):
-    """How many reports each territory sends a month and how late, from ``labour_reports`` files.
-
-    Spark's state store remembers the report ids and the running counts, and only the months that
-    a batch changed are written.
-    """
-
-    result_key = ["territory_id", "month_start"]
-    result_schema = (
-        "territory_id bigint, month_start date, reports bigint, late_reports bigint, "
-        "max_lag_days int"
-    )
-
-    def settings(self) -> Mapping[str, str]:
-        # The ids seen grow without limit, so they are kept on disk rather than on the heap.
-        return {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
-
-    def updates(self) -> DataFrame:
-        received_on = F.col("received_at").cast("date")
-        lag = F.datediff(received_on, add_quarters("quarter_start", 1))
-        return (
-            self._arrivals(SCHEMAS["labour_reports"])
-            .select(
-                "report_id",
-                "territory_id",
-                F.trunc(received_on, "month").alias("month_start"),
-                lag.alias("lag"),
-            )
-            .dropDuplicates(["report_id"])
-            .groupBy(self.result_key)
-            .agg(
-                F.count("*").alias("reports"),
-                F.count_if(F.col("lag") > DUE_DAYS).alias("late_reports"),
-                F.max("lag").alias("max_lag_days"),
-            )
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._restate(batch, batch_id)

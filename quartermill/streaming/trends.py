@@ -1,5 +1,7 @@
 """Live results over labour reports, in which a higher report id revises a lower one."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ class _LabourSummary(RecomputedSummary):
         reports = self._arrivals(SCHEMAS["labour_reports"])
         return reports.select(*PROVINCE_QUARTER, "report_id", *self.metrics)
 
+    @cached_property
     def figures(self) -> KeyedTable:
         return KeyedTable(
             self.spark,

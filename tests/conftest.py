@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from quartermill.operators import balancing, skew
-from tests.support.session import local_session, session_settings
+from quartermill.session import session_settings
+from tests.support.session import local_session
 
 
 @pytest.fixture(scope="session")

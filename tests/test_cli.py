@@ -4,9 +4,9 @@ import pytest
 
 from quartermill.cli import main
 from quartermill.registry import REPORTS
+from quartermill.session import session_settings
 from quartermill.sources.corrections import HEADER
 from tests.support.bulletins import bulletin, write_files
-from tests.support.session import session_settings
 from tests.support.tables import labour_report, quarter, values, write_tables
 
 

@@ -1,6 +1,7 @@
 """Reading and applying CSV corrections. The files and their faults are made up for the tests."""
 
 from quartermill.plans.intake import corrections
+from quartermill.session import session_settings
 from quartermill.sources import folders
 from quartermill.sources.corrections import (
     HEADER,
@@ -10,7 +11,6 @@ from quartermill.sources.corrections import (
 )
 from quartermill.sources.tables import SCHEMAS
 from tests.support.bulletins import write_files
-from tests.support.session import session_settings
 from tests.support.tables import frame, quarter, values, write_tables
 
 Q1 = quarter(2020, 1)

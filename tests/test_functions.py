@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import numbers, periods, text
 from quartermill.functions.student_t import t_critical
-from tests.support.session import session_settings
+from quartermill.session import session_settings
 from tests.support.tables import frame, quarter
 
 

@@ -25,7 +25,8 @@ def test_tied_sectors_take_their_average_rank_rounded_down(spark):
     levels = dict(zip("abcdef", [9.0, 9.0, 9.0, 5.0, 5.0, 1.0], strict=True))
     rows = [(1, sector, quarter(2020, 2), level) for sector, level in levels.items()]
     rows += [(1, "f", quarter(2020, 1), 75.0), (1, "gone", quarter(2020, 1), 25.0)]
-    ranked = panel.with_sector_metrics(frame(spark, PANEL, rows), ["scope"], "level", "quarter_start")
+    sectors = frame(spark, PANEL, rows)
+    ranked = panel.with_sector_metrics(sectors, ["scope"], "level", "quarter_start")
     ranks = [rank for _, rank in values(ranked, "sector", "rank_by_employment")]
     assert ranks == [2, 2, 2, 4, 4, 6, 6, None]
     assert values(ranked.where("level > 10"), "sector_share_pct") == [(25.0,), (75.0,)]

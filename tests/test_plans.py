@@ -7,10 +7,10 @@ import pytest
 from quartermill.operators.selection import Selection
 from quartermill.plans.facts import sheets
 from quartermill.registry import REPORTS
+from quartermill.session import session_settings
 from quartermill.sources.archive import read_archive
 from quartermill.sources.tables import read_table
 from tests.support.plans import plan
-from tests.support.session import session_settings
 
 
 def shuffles(text):

@@ -9,10 +9,10 @@ import pytest
 
 from quartermill.functions.aggregates import newest
 from quartermill.plans.facts.handoff import fact_csv_export
+from quartermill.session import session_settings
 from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sinks.keyed_table import KeyedTable
 from tests.support.bulletins import write_files
-from tests.support.session import session_settings
 from tests.support.tables import frame, quarter, values, write_tables
 
 

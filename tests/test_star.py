@@ -1,5 +1,7 @@
 """The stored star schema, and the dashboard under a selection."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,9 +59,7 @@ def test_a_slicer_filters_only_the_facts_it_is_related_to(spark, tmp_path):
             for province, start in (("a", 10), ("b", 50), ("unlisted", 70))
             for n, date in enumerate(dates)
         ],
-        industry_reports=[
-            (1, sector, province, date, 4.0) for sector in "xy" for province in "ab" for date in dates
-        ],
+        industry_reports=[(1, *cell, 4.0) for cell in product("xy", "ab", dates)],
         indicator_reports=[(1, "unemployment_rate", "Women", date, 30.0) for date in dates],
     )
     selection = Selection(

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from quartermill.sources import folders
 from quartermill.sources.layout import standard_layout
 from quartermill.sources.tables import SCHEMAS
-from quartermill.streaming.totals import LiveArrivalMonitor, LiveSectorTotals
+from quartermill.streaming.arrivals import STATE_SETTINGS, LiveArrivalMonitor
+from quartermill.streaming.totals import LiveSectorTotals
 from quartermill.streaming.trends import LiveNationalTrend, LiveProvinceTrends
 from quartermill.streaming.workbooks import LiveLabourFact
 from tests.support.bulletins import PROVINCES, bulletin, write_files
@@ -85,7 +86,6 @@ def test_a_row_counts_once_however_often_and_late_it_comes(spark, places):
         (1, "Mining", quarter(2008), 1, 1, None),
         (1, "Mining", Q1, 3, 1, 5.0),
     ]
-    assert all(spark.conf.get(name, None) is None for name in live.settings())
 
 
 def test_arrivals_are_counted_by_the_month_written_on_them(spark, places):
@@ -99,7 +99,9 @@ def test_arrivals_are_counted_by_the_month_written_on_them(spark, places):
         query.processAllAvailable()
     finally:
         query.stop()
-    deliver(live, [arrival(1, 2020, 7, 1, 0, 0), arrival(3, 2020, 3, 30)])
+    deliver(live, [arrival(1, 2020, 7, 1, 0, 0), arrival(3, 2020, 3, 30)] * 3)
+    stop_before_the_checkpoint(live)
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert values(live.catch_up().drop("territory_id")) == [
         (datetime.date(2020, 3, 1), 1, 0, -2),
         (datetime.date(2020, 6, 1), 1, 0, 90),

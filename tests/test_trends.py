@@ -89,7 +89,7 @@ def test_scenarios_drift_from_the_clamped_line(spark):
 def test_bands_enclose_the_rate_and_widen_with_the_scenario(spark):
     last = forecast.project_scenarios(fitted(spark, a=Y), KEY).where("date = '2024-04-01'")
     rows = {row.scenario: row for row in last.collect()}
-    widths = {name: row.projected_rate_upper - row.projected_rate_lower for name, row in rows.items()}
+    widths = {name: r.projected_rate_upper - r.projected_rate_lower for name, r in rows.items()}
     assert widths["Optimistic"] == pytest.approx(0.7 * widths["Baseline"], abs=0.02)
     assert widths["Pessimistic"] == pytest.approx(1.3 * widths["Baseline"], abs=0.02)
     for row in rows.values():
