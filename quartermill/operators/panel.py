@@ -48,13 +48,17 @@ def annual_means(
 def latest_snapshot(
     panel: DataFrame, scope: list[str], members: list[str], value: str
 ) -> DataFrame:
-    """Keep each scope's rows of its latest ``quarter_start``: one quarter for all its members.
+    """Keep each scope's values of its latest ``quarter_start`` that has any.
 
-    Series are cut down to their own last row before anything is shuffled, which also makes
-    repeated rows harmless. The first of ``members`` should be the one with the most values.
+    That is one quarter for all its members, not each one's own. Series are cut down to their last
+    row before anything is shuffled, which also makes repeated rows harmless. The first of
+    ``members`` should be the one with the most values.
     """
-    last_rows = panel.groupBy(*scope, *members).agg(*newest("quarter_start", [value]))
-    latest = panel.groupBy(scope).agg(F.max("quarter_start").alias("quarter_start"))
+    known = panel.where(F.isnotnull(value))
+    last_rows = known.groupBy(*scope, *members).agg(*newest("quarter_start", [value]))
+    # Naming the value keeps it from being pruned here, so both sides share one scan and shuffle.
+    quarter = F.when(F.isnotnull(value), F.col("quarter_start"))
+    latest = last_rows.groupBy(scope).agg(F.max(quarter).alias("quarter_start"))
     return join_summary(last_rows, latest, [*scope, "quarter_start"], salt_by=members[0])
 
 
@@ -75,8 +79,8 @@ def with_sector_metrics(panel: DataFrame, scope: list[str], value: str, date: st
     """Add each sector's yearly growth, share of the quarter and latest rank within a scope.
 
     Growth looks four rows back. The rank is taken at the scope's latest date and repeated on all
-    the sector's rows; tied sectors get the average of their places, rounded down. A scope is one
-    release or one province, so sectors times quarters bound it.
+    the sector's rows; tied sectors get the average of their places, rounded down. A scope has
+    one row per sector and quarter, which bounds its window.
     """
     # Functions that share a partitioning and an order are computed in one pass.
     largest_first = Window.partitionBy(*scope, date).orderBy(F.desc(value))

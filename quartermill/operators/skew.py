@@ -15,7 +15,9 @@ from quartermill.storage import pin
 MAX_GROUP_ROWS = 100_000
 
 _MAX_BROADCAST_GROUPS = 100_000
-_SALTS = 16
+
+# Four bits of a hash, which makes sixteen salts.
+_SALT_MASK = 0b1111
 
 type Step = Callable[[DataFrame], DataFrame]
 
@@ -27,8 +29,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], salt_by: st
     does not split skewed partitions of such a join. The salt spreads each group by ``salt_by`` and
     gives both sides a shuffle of their own, which adaptive execution can then split further.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), _SALTS))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.hash(salt_by).bitwiseAND(_SALT_MASK))
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALT_MASK))))
     return salted.join(copies, [*on, "_salt"]).drop("_salt")
 
 

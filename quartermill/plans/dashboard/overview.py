@@ -7,7 +7,7 @@ from quartermill.functions.numbers import percent
 from quartermill.model import SECTOR_QUARTER, TERRITORY, TERRITORY_QUARTER
 from quartermill.operators.panel import latest_snapshot, share_within
 from quartermill.operators.selection import EVERYTHING, Selection
-from quartermill.sources.reports import Reports, has_employment
+from quartermill.sources.reports import Reports
 
 
 def national_totals(labour: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def kpi_cards(spark: SparkSession, data_dir: str, selection: Selection = EVERYTH
 
 def latest_employment(reports: Reports) -> DataFrame:
     """Give employment by province and sector in each territory's latest quarter with a figure."""
-    deliveries = reports.industry_deliveries().where(has_employment())
+    deliveries = reports.industry_deliveries()
     return latest_snapshot(deliveries, TERRITORY, ["province", "sector"], "employed")
 
 

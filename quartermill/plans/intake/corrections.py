@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quartermill.model import SERIES_QUARTER
 from quartermill.operators.names import flag_official, resolve_aliases
@@ -11,17 +12,19 @@ from quartermill.sources.reports import Reports
 from quartermill.sources.tables import SCHEMAS
 from quartermill.storage import stage, write_parquet
 
+REJECTED_SCHEMA = (
+    "file_id bigint, territory_id bigint, file_name string, line_no bigint, line string, "
+    "reason string"
+)
+
 _BEFORE_ANY_FILE = -(2**63)
 
 
-def _accepted(checked: DataFrame, output_dir: str) -> DataFrame:
-    """Store the rows with a ``reason`` in ``rejected_corrections`` and return the others."""
+def _sorted_out(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check the lines once, and give those without and those with a ``reason`` for rejection."""
     checked = stage(checked, "corrections")
-    rejected = checked.where(F.isnotnull("reason")).select(
-        "file_id", "territory_id", "file_name", "line_no", "line", "reason"
-    )
-    write_parquet(rejected.hint("rebalance"), f"{output_dir}/rejected_corrections")
-    return checked.where(F.isnull("reason"))
+    rejected = checked.where(F.isnotnull("reason")).to(StructType.fromDDL(REJECTED_SCHEMA))
+    return checked.where(F.isnull("reason")), rejected
 
 
 def scan_corrections(spark: SparkSession, correction_dir: str, output_dir: str) -> DataFrame:
@@ -29,8 +32,15 @@ def scan_corrections(spark: SparkSession, correction_dir: str, output_dir: str)
 
     Rejected files and lines go to ``output_dir/rejected_corrections``, each with its reason.
     """
-    lines = parse_corrections(read_lines(spark, correction_dir))
-    return _accepted(lines, output_dir).select("file_id", "territory_id", *CORRECTION_SCHEMA)
+    valid, rejected = _sorted_out(parse_corrections(read_lines(spark, correction_dir)))
+    write_parquet(rejected.hint("rebalance"), f"{output_dir}/rejected_corrections")
+    return valid.select("file_id", "territory_id", *CORRECTION_SCHEMA)
+
+
+def quarantine_table(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """Open the table of the files and lines that any run of `apply_corrections` rejected."""
+    columns = StructType.fromDDL(REJECTED_SCHEMA).names
+    return KeyedTable(spark, f"{store_dir}/quarantine", REJECTED_SCHEMA, key=columns)
 
 
 def industry_table(spark: SparkSession, store_dir: str) -> KeyedTable:
@@ -54,8 +64,8 @@ def apply_corrections(
 ) -> DataFrame:
     """Upsert a folder of corrections into the stored industry table, and return the whole table.
 
-    The first run starts the table from ``industry_reports``. Aliases are resolved, and lines for
-    any other than an official province are rejected. The latest file wins, and in it the last
+    The first run starts the table from ``industry_reports``. Aliases are resolved, and lines that
+    name no official province join the `quarantine_table`. The latest file wins, and in it the last
     line, so applying a file again changes nothing. ``action`` tells whether a row was ``kept``
     as reported, ``updated`` or ``inserted``.
     """
@@ -70,9 +80,10 @@ def apply_corrections(
     checked = flag_official(named, reports.table("provinces")).withColumn(
         "reason", F.coalesce("reason", unofficial)
     )
+    accepted, rejected = _sorted_out(checked)
+    quarantine_table(spark, store_dir).upsert(rejected)
     table.upsert(
-        _accepted(checked, store_dir)
-        .withColumnRenamed("date", "quarter_start")
+        accepted.withColumnRenamed("date", "quarter_start")
         .groupBy(*SERIES_QUARTER, "file_id")
         .agg(F.max_by("employed", "line_no").alias("employed"))
         .withColumn("was_reported", F.lit(False))

@@ -10,6 +10,16 @@ from quartermill.operators.clustering import cluster_profiles
 from quartermill.sources.reports import BY_SECTOR, Reports
 from quartermill.storage import pin, scratch_folder, write_parquet
 
+# Sectors are the model's dimensions. Even the finest industry classifications stay below this.
+MAX_SECTORS = 10_000
+
+
+def _sectors_in(mixes: DataFrame) -> list[str]:
+    names = mixes.select(F.explode(F.map_keys("mix"))).distinct().take(MAX_SECTORS + 1)
+    if len(names) > MAX_SECTORS:
+        raise ValueError(f"the reports name more than {MAX_SECTORS} sectors; check that column")
+    return sorted(name for (name,) in names)
+
 
 def province_sector_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5
@@ -22,9 +32,7 @@ def province_sector_clusters(
     bundles = Reports(spark, data_dir).industry_bundles(F.col("employed") > 0)
     mean_levels = BY_SECTOR.aggregate(bundles, PROVINCE, "employed", level=F.avg)
     mixes = pin(mean_levels.groupBy(PROVINCE).agg(collect_map("sector", "level").alias("mix")))
-    # The sectors are the model's dimensions: a short vocabulary, whatever the number of provinces.
-    vocabulary = mixes.select(F.explode(F.map_keys("mix"))).distinct().collect()
-    sectors = F.lit(sorted(name for (name,) in vocabulary)).cast("array<string>")
+    sectors = F.lit(_sectors_in(mixes)).cast("array<string>")
 
     levels = F.transform(sectors, lambda sector: F.coalesce(F.col("mix")[sector], F.lit(0.0)))
     profiles = (

@@ -12,7 +12,13 @@ def local_session(warehouse: Path) -> SparkSession:
     spark = SparkSession.getActiveSession() or build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
+            # Many tiny queries run fastest with quick compilation and small buffers.
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Asuncion",
             "spark.sql.warehouse.dir": str(warehouse),

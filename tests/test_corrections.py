@@ -76,7 +76,7 @@ def test_the_latest_file_and_its_last_line_win_whenever_they_are_applied(spark,
         provinces=[(1, 1, "North")],
         province_aliases=[(1, "Nord", "North")],
     )
-    later = ["b,North,2020-01-01,7", "b,Nord,2020-01-01,.", "d,North,2020-01-01,8"]
+    later = ["b,North,2020-01-01,7", "b,Nord,2020-01-01,.", "d,North,2020-01-01,8", "end"]
     earlier = ["b,North,2020-01-01,1", "c,North,2020-01-01,5", "a,All provinces,2020-01-01,9"]
     for file_id, lines in [(2, later), (1, earlier), (1, earlier)]:
         file = {f"1_{file_id}.csv": "\n".join([HEADER, *lines])}
@@ -89,5 +89,8 @@ def test_the_latest_file_and_its_last_line_win_whenever_they_are_applied(spark,
         ("c", 5.0, 1, "updated"),
         ("d", 8.0, 2, "inserted"),
     ]
-    rejected = spark.read.parquet(f"{tmp_path}/store/rejected_corrections")
-    assert values(rejected, "line", "reason") == [(earlier[-1], "the province is not official")]
+    rejected = corrections.quarantine_table(spark, f"{tmp_path}/store").read()
+    assert values(rejected, "line", "reason") == [
+        (earlier[-1], "the province is not official"),
+        (later[-1], "the number of fields is wrong"),
+    ]

@@ -10,7 +10,7 @@ from quartermill.registry import REPORTS
 from quartermill.session import session_settings
 from quartermill.sources.archive import read_archive
 from quartermill.sources.tables import read_table
-from tests.support.plans import plan
+from tests.support.plans import final_plan, plan
 
 
 def shuffles(text):
@@ -71,3 +71,9 @@ def test_slicers_reach_the_scan(spark, sample_dir):
 def test_no_table_that_grows_is_forced_into_a_broadcast(spark, sample_dir, name):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan(REPORTS[name](spark, sample_dir))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_latest_quarter_is_found_without_a_second_scan(spark, sample_dir, threshold):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert final_plan(REPORTS["industry_composition"](spark, sample_dir)).count("FileScan") == 1

@@ -10,9 +10,11 @@ import pytest
 from quartermill.functions.aggregates import newest
 from quartermill.plans.facts.handoff import fact_csv_export
 from quartermill.session import session_settings
+from quartermill.sinks import keyed_table
 from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sinks.keyed_table import KeyedTable
 from tests.support.bulletins import write_files
+from tests.support.plans import plan
 from tests.support.tables import frame, quarter, values, write_tables
 
 
@@ -88,3 +90,28 @@ def test_writes_that_were_stopped_do_not_count(spark, tmp_path):
     table.upsert(frame(spark, SCHEMA, [(1, 2, None), (2, 1, 5.0)]))
     assert values(table.read()) == [(1, 2, None), (2, 1, 5.0)]
     assert [Path(folder).name for folder in table.obsolete_folders()] == unfinished
+
+
+def test_a_few_changes_are_merged_without_shuffling_the_bulk(spark, tmp_path, monkeypatch):
+    bulk = [(None, 1, 0.5), *((key, 5, key / 7) for key in range(5_000))]
+    table = keyed(spark, tmp_path)
+    table.upsert(frame(spark, SCHEMA, bulk), is_unique=True)
+    table.upsert(frame(spark, SCHEMA, [(None, 2, 1.5), (0, 9, None), (1, 1, 9.0), (5_000, 1, 2.0)]))
+    expected = [(None, 2, 1.5), (0, 9, None), *bulk[2:], (5_000, 1, 2.0)]
+
+    assert "LeftAnti, BuildRight" in plan(table.read())
+    assert values(table.read()) == expected
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 3)
+    assert "Broadcast" not in plan(table.read())
+    assert values(table.read()) == expected
+
+
+def test_matching_keys_reach_the_scan_while_they_are_few(spark, tmp_path, monkeypatch):
+    table = keyed(spark, tmp_path)
+    table.upsert(frame(spark, SCHEMA, [(key, 1, None) for key in range(9)]))
+    keys = frame(spark, "key int", [(2,), (7,)])
+    for limit, is_pushed in ((2, True), (1, False)):
+        monkeypatch.setattr(keyed_table, "MAX_PUSHED_VALUES", limit)
+        rows = table.read_matching(keys)
+        assert ("In(key" in plan(rows, "formatted")) == is_pushed
+        assert values(rows, "key") == [(2,), (7,)]

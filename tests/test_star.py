@@ -24,6 +24,14 @@ def test_a_refresh_replaces_the_tables_behind_their_names(spark, tmp_path):
     assert (counts["dim_date"], counts["fact_projections"], len(counts)) == (16, 24, 10)
 
 
+def test_a_refresh_never_drops_a_table_that_owns_its_files(spark, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.dim_date")
+    with pytest.raises(ValueError, match="not an external table"):
+        refresh.star_schema_refresh(spark, write_tables(tmp_path), database="taken")
+    assert spark.table("taken.dim_date").count() == 3
+
+
 def test_repeated_and_missing_dimension_keys_are_reported(spark):
     province = "territory_id bigint, province string"
     tables = {

@@ -1,6 +1,7 @@
 """Live tables: revisions, repeats, late rows, and stopping at the worst moment."""
 
 import datetime
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -28,7 +29,9 @@ def places(tmp_path):
 
 
 def deliver(live, rows, table="labour_reports"):
-    pq.write_table(arrow_table(SCHEMAS[table], rows), f"{live.landing_dir}/{uuid.uuid4()}.parquet")
+    path = f"{live.landing_dir}/{uuid.uuid4()}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
+    return path
 
 
 def stop_before_the_checkpoint(live):
@@ -81,7 +84,8 @@ def test_a_row_counts_once_however_often_and_late_it_comes(spark, places):
     deliver(live, [(1, "Mining", "b", Q1, 3.0), (1, "Mining", "c", Q1, None)], "industry_reports")
     stop_before_the_checkpoint(live)
     deliver(live, [first], "industry_reports")
-    deliver(live, [ancient], "industry_reports")
+    long_ago = datetime.datetime(2008, 6, 1).timestamp()
+    os.utime(deliver(live, [ancient], "industry_reports"), (long_ago, long_ago))
     assert values(live.catch_up()) == [
         (1, "Mining", quarter(2008), 1, 1, None),
         (1, "Mining", Q1, 3, 1, 5.0),
