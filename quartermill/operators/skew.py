@@ -14,7 +14,8 @@ from quartermill.storage import pin
 # The most rows of one group that a single task is asked to sort.
 MAX_GROUP_ROWS = 100_000
 
-_MAX_BROADCAST_GROUPS = 100_000
+# The most group keys that are broadcast, after counting them.
+MAX_BROADCAST_GROUPS = 200_000
 
 # Four bits of a hash, which makes sixteen salts.
 _SALT_MASK = 0b1111
@@ -34,6 +35,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], salt_by: st
     return salted.join(copies, [*on, "_salt"]).drop("_salt")
 
 
+def keep_groups(rows: DataFrame, groups: DataFrame, salt_by: str) -> DataFrame:
+    """Keep the rows of some groups, named by pinned unique keys: broadcast if few, else salted."""
+    if groups.count() <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), groups.columns, "left_semi")
+    return join_summary(rows, groups, groups.columns, salt_by)
+
+
 def by_group_size(
     rows: DataFrame, group: list[str], limit: int, ordinary: Step, crowded: Step
 ) -> DataFrame:
@@ -46,7 +54,7 @@ def by_group_size(
     large_groups = large.count()
     if large_groups == 0:
         return ordinary(rows)
-    if large_groups <= _MAX_BROADCAST_GROUPS:
+    if large_groups <= MAX_BROADCAST_GROUPS:
         large = F.broadcast(large)
     return ordinary(rows.join(large, group, "left_anti")).unionByName(
         crowded(rows.join(large, group, "left_semi"))

@@ -127,6 +127,9 @@ def all_facts(
     tabs: CrossTabs, provinces: DataFrame, horizon: int = TWO_YEARS
 ) -> dict[str, DataFrame]:
     """Give all ten facts by name, with projections ``horizon`` quarters ahead."""
+    # Stored by sheet once, so that each fact reads only its own cells.
+    cells = stage(tabs.sheets(*layout.SHEETS).cells, "cells", partition_by=["sheet"])
+    tabs = CrossTabs(cells, tabs.layout)
     trends = stage(rate_trends(tabs, provinces), "trends")
     return {
         "fact_labour_status": labour_status(tabs, provinces),

@@ -18,6 +18,11 @@ from quartermill.plans.star.dimensions import dim_date, dim_province
 from quartermill.sources.reports import Reports
 from quartermill.storage import pin, scratch_folder, write_parquet
 
+DATABASE = "labour_market"
+
+# A refresh into a scratch folder must not point the real names at files that will vanish.
+TRIAL_DATABASE = "labour_market_trial"
+
 DIMENSION_KEYS = {"dim_date": ["date"], "dim_province": PROVINCE}
 DIMENSION_SCHEMAS = {
     "dim_date": (
@@ -122,13 +127,14 @@ def star_schema_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    database: str = "labour_market",
+    database: str | None = None,
 ) -> DataFrame:
     """Store the dashboard's ten tables, check them, and make them queryable in ``database``.
 
     Each table replaces its predecessor under ``output_dir``, so a stopped refresh is simply run
     again. Returns the audit: every stored table's row count and span of quarters.
     """
+    database = database or (DATABASE if output_dir else TRIAL_DATABASE)
     output_dir = output_dir or scratch_folder(spark, "star")
     tables = star_tables(spark, data_dir)
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark clear its checkpoints away once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Uploads are a few kilobytes each. At the default cost a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "128k",
     # Recording the Python call site of every column expression triples the time to build a plan.

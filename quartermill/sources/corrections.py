@@ -17,7 +17,7 @@ from quartermill.sources.folders import (
     text_file_ids,
 )
 from quartermill.sources.tables import SCHEMAS
-from quartermill.storage import stage
+from quartermill.storage import pin, stage
 
 CORRECTION_SCHEMA = {"sector": "string", "province": "string", "date": "date", "employed": "double"}
 HEADER = ",".join(CORRECTION_SCHEMA)
@@ -31,12 +31,27 @@ _QUARTER_START = r"\A(?!0000)[0-9]{4}-(?:01|04|07|10)-01\z"
 _FILE = ["file_id", "territory_id", "file_name"]
 
 
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _file_problem(first_line: Column) -> Column:
+    """Say why a file is rejected whole, if it is. An empty file has no first line."""
+    has_header = _without_line_end(first_line).isin(HEADER, _BYTE_ORDER_MARK + HEADER)
+    return (
+        F.when(F.isnull("file_id") | F.isnull("territory_id"), MISNAMED)
+        .when(first_line.isNull(), EMPTY)
+        .when(~has_header, f"the header is not {HEADER}")
+        .alias("file_problem")
+    )
+
+
 def lines_of_uploads(files: DataFrame) -> DataFrame:
-    """Split rows like those of ``csv_files`` into numbered lines, each with its file's header."""
-    lines = F.split(F.nullif("file_text", F.lit("")), "\n")
+    """Split rows like those of ``csv_files`` into numbered lines, each with its file's problem."""
     return (
-        files.withColumn("header", F.substring_index("file_text", "\n", 1))
-        .select(*_FILE, "header", F.posexplode_outer(lines).alias("line_no", "line"))
+        files.withColumn("lines", F.split(F.nullif("file_text", F.lit("")), "\n"))
+        .select(*_FILE, _file_problem(F.get("lines", 0)), "lines")
+        .select(*_FILE, "file_problem", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
     )
 
@@ -45,7 +60,7 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder like `lines_of_uploads`, splitting large files over many tasks.
 
     A task knows only the order of lines within its block. A summary with one row per block
-    supplies the count of lines before it and the file's first line.
+    supplies the count of lines before it and the verdict on the file's first line.
     """
     scan = spark.read.schema("line string").text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = stage(
@@ -57,23 +72,27 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "lines",
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.min(F.struct("serial", "line")).alias("first"))
-        .select(
-            "file_name",
-            "block",
-            F.first("first.line").over(in_file).alias("header"),
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first.serial")).alias("shift"),
+    blocks = pin(
+        lines.groupBy("file_name", "block").agg(
+            F.count("*").alias("lines"),
+            F.min("serial").alias("first_serial"),
+            F.min_by("line", "serial").alias("first_line"),
         )
     )
-    return (
-        lines.join(blocks, ["file_name", "block"])
-        .withColumn("line_no", F.col("serial") + F.col("shift") + 1)
-        .unionByName(files_without_rows(scan, blocks), allowMissingColumns=True)
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    described = (
+        blocks.unionByName(files_without_rows(scan, blocks), allowMissingColumns=True)
         .withColumns(text_file_ids())
-        .select(*_FILE, "header", "line_no", "line")
+        .withColumns({"header": F.first("first_line").over(in_file), "before": lines_before})
+        .select(*_FILE, "block", _file_problem(F.col("header")), "before", "first_serial")
+    )
+    # Every line has its block; the outer join only keeps the lines from being the broadcast side.
+    return (
+        lines.join(described, ["file_name", "block"], "left")
+        .withColumn("line_no", F.col("before") + F.col("serial") - F.col("first_serial") + 1)
+        .unionByName(described.where(F.isnull("block")), allowMissingColumns=True)
+        .select(*_FILE, "file_problem", "line_no", "line")
     )
 
 
@@ -84,10 +103,6 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines_of_folder(spark, location)
 
 
-def _without_line_end(line: str) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
-
-
 def _field_text(index: int) -> Column:
     field = F.get("fields", index)
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -99,14 +114,6 @@ def parse_corrections(lines: DataFrame) -> DataFrame:
 
     A file that is rejected whole keeps a single row, with a null ``line_no``.
     """
-    file_problem = (
-        F.when(F.isnull("file_id") | F.isnull("territory_id"), MISNAMED)
-        .when(F.isnull("line_no"), EMPTY)
-        .when(
-            ~_without_line_end("header").isin(HEADER, _BYTE_ORDER_MARK + HEADER),
-            f"the header is not {HEADER}",
-        )
-    )
     is_data_line = (F.col("line_no") > 1) & (F.col("line") != "")
     stands_for_file = F.isnull("line_no") | (F.col("line_no") == 1)
     accepted_file = F.isnull("file_problem")
@@ -130,7 +137,7 @@ def parse_corrections(lines: DataFrame) -> DataFrame:
     )
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return (
-        lines.withColumns({"file_problem": file_problem, "line": _without_line_end("line")})
+        lines.withColumn("line", _without_line_end(F.col("line")))
         .where(F.when(accepted_file, is_data_line).otherwise(stands_for_file))
         .withColumn("fields", fields)
         .withColumns({name: _field_text(index) for index, name in enumerate(CORRECTION_SCHEMA)})

@@ -72,6 +72,7 @@ class Reports:
 
     def industry_bundles(self, where: Column | None = None) -> DataFrame:
         """Give the industry rows that meet a condition, bundled per province and quarter."""
+        # Sectors can be filtered only before bundling; the official list is best joined after it.
         rows = self.selection.filter(self.table("industry_reports"))
         return self.selected(bundle_industry(rows if where is None else rows.where(where)))
 

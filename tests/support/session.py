@@ -12,11 +12,9 @@ def local_session(warehouse: Path) -> SparkSession:
     spark = SparkSession.getActiveSession() or build_session(
         {
             "spark.master": "local[*]",
-            # Many tiny queries run fastest with quick compilation and small buffers.
+            # Many tiny queries run fastest with a simple collector and small buffers.
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from quartermill.functions.aggregates import newest
+from quartermill.operators import skew
 from quartermill.plans.facts.handoff import fact_csv_export
 from quartermill.session import session_settings
 from quartermill.sinks import keyed_table
@@ -109,9 +110,11 @@ def test_a_few_changes_are_merged_without_shuffling_the_bulk(spark, tmp_path, mo
 def test_matching_keys_reach_the_scan_while_they_are_few(spark, tmp_path, monkeypatch):
     table = keyed(spark, tmp_path)
     table.upsert(frame(spark, SCHEMA, [(key, 1, None) for key in range(9)]))
-    keys = frame(spark, "key int", [(2,), (7,)])
+    keys = frame(spark, "key int", [(2,), (7,), (7,)])
     for limit, is_pushed in ((2, True), (1, False)):
         monkeypatch.setattr(keyed_table, "MAX_PUSHED_VALUES", limit)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", limit)
         rows = table.read_matching(keys)
+        assert ("_salt" in plan(rows)) != is_pushed
         assert ("In(key" in plan(rows, "formatted")) == is_pushed
         assert values(rows, "key") == [(2,), (7,)]
