@@ -15,7 +15,7 @@ from quartermill.registry import GROUPS, REPORTS
 from quartermill.session import build_session
 from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sources.layout import standard_layout
-from quartermill.sources.tables import SCHEMAS
+from quartermill.sources.tables import SCHEMAS, read_table
 from quartermill.storage import write_parquet
 from quartermill.streaming.arrivals import LiveArrivalMonitor
 from quartermill.streaming.totals import LiveSectorTotals
@@ -87,6 +87,14 @@ def _build_outlooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_csv(rows, f"{args.output}/outlooks")
 
 
+def _build_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn a folder of workbooks into input tables for reports, in OUTPUT/workbook_tables."""
+    data_dir = pipeline.build_tables(
+        spark, args.workbooks, args.maps, output_dir=args.output, **_form(spark, args)
+    )
+    return read_table(spark, data_dir, "labour_reports")
+
+
 def _scan_workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a folder of workbooks into a table of cells."""
     return workbooks.scan_workbooks(spark, args.workbooks, args.output)
@@ -167,8 +175,11 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     form, pace = ("--workbooks", "--provinces", "--layout"), ("--every", "--files-per-batch")
-    build = add("build-facts", _build_facts, *form, "--horizon")
-    build.add_argument("--maps", help="folder of GeoJSON files whose names are to be checked")
+    for build in (
+        add("build-facts", _build_facts, *form, "--horizon"),
+        add("build-tables", _build_tables, *form),
+    ):
+        build.add_argument("--maps", help="folder of GeoJSON files, if there are any")
     add("build-outlooks", _build_outlooks, *form)
     add("scan-workbooks", _scan_workbooks, "--workbooks")
     add("scan-maps", _scan_maps, "--maps")

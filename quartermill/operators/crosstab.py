@@ -26,6 +26,9 @@ SECTION = ["sheet", "header_row"]
 # The ``province_no`` of layout rows that cover a whole territory.
 WHOLE_TERRITORY = 0
 
+# A layout describes a printed form: a few hundred rows, however many releases there are.
+MAX_LAYOUT_ROWS = 100_000
+
 type Parser = Callable[[Column], Column]
 
 
@@ -44,8 +47,6 @@ class CrossTabs:
     """The cells of any number of releases, with the layout that says where figures stand.
 
     ``cells`` and ``layout`` have the columns of the ``sheet_cells`` and ``sheet_layouts`` tables.
-    The layout describes a printed form: it has a few hundred rows however many releases there
-    are, and is therefore broadcast.
     """
 
     cells: DataFrame
@@ -60,12 +61,18 @@ class CrossTabs:
         """Narrow to the layout rows that meet a condition; other cells are never shuffled."""
         return type(self)(self.cells, self.layout.where(condition))
 
+    def form(self) -> DataFrame:
+        """Give the layout fit to broadcast: in one partition, and failing if it is oversized."""
+        within_bound = F.monotonically_increasing_id() < MAX_LAYOUT_ROWS
+        checked = F.assert_true(within_bound, f"the layout has over {MAX_LAYOUT_ROWS} rows")
+        return self.layout.coalesce(1).where(checked.isNull())
+
     def headers(self) -> DataFrame:
         """Give every header cell with its ``axis``, its ``period_start`` and its ``status``.
 
         The status is ``unparsed``, ``out_of_range``, ``repeated`` or ``used``.
         """
-        sections = self._form().select(*SECTION, "axis", "first_col", "last_col").distinct()
+        sections = self.form().select(*SECTION, "axis", "first_col", "last_col").distinct()
         status = (
             F.when(F.col("period_start").isNull(), "unparsed")
             .when(~_in_range(), "out_of_range")
@@ -87,7 +94,7 @@ class CrossTabs:
 
         ``value`` is the cell's text after ``parse``, and null where there is no cell.
         """
-        rows = self.layout.select(*SECTION, "row_no", "province_no", "category", "metric")
+        rows = self.form().select(*SECTION, "row_no", "province_no", "category", "metric")
         return (
             self._period_columns(parse)
             .join(F.broadcast(rows), SECTION)
@@ -102,7 +109,7 @@ class CrossTabs:
         """
         wanted = self.rows(F.col("metric").isin(metrics))
         blocks = (
-            wanted._form()
+            wanted.form()
             .groupBy(*SECTION, "province_no", "category")
             .agg(*spread("metric", metrics, "row_no"))
         )
@@ -118,14 +125,10 @@ class CrossTabs:
             )
         )
 
-    def _form(self) -> DataFrame:
-        """Give the layout as one partition, so that grouping it needs no shuffle."""
-        return self.layout.coalesce(1)
-
     def _period_columns(self, parse: Parser) -> DataFrame:
         """Give one row per period column, with ``values`` mapping row numbers to parsed cells."""
         rows_to_read = (
-            self._form()
+            self.form()
             .withColumn("row_no", F.explode(F.array("header_row", "row_no")))
             .select(*SECTION, "row_no", "axis", "first_col", "last_col")
             .distinct()

@@ -61,7 +61,7 @@ def layout_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
         collect_map("row_no", trim("cell_text"), where=F.col("col_no") == 1).alias("labels")
     )
     labelled_rows = (
-        labels.join(F.broadcast(tabs.layout.select("sheet", "row_no", "province_no")), "sheet")
+        labels.join(F.broadcast(tabs.form().select("sheet", "row_no", "province_no")), "sheet")
         .withColumn("province", F.try_element_at("labels", "row_no"))
         .drop("labels")
     )

@@ -29,7 +29,7 @@ _PROVINCE_FLAGS = {
     "has_gdp": "gdp_reports",
 }
 
-# The view that the dashboard opens on: the shock of 2020 and the recovery.
+# The default slice: the shock of 2020 and the two years after it.
 SHOCK_YEARS = Selection(first_year=2020, last_year=2022, official_only=True)
 
 

@@ -11,7 +11,7 @@ from quartermill.plans.outlook import forecasts, pooled_model, trends
 from quartermill.plans.panels import industry, labour, peers
 from quartermill.plans.quality import consistency, profiles, sheets
 from quartermill.plans.revisions import labour as labour_revisions
-from quartermill.plans.revisions import releases
+from quartermill.plans.revisions import best_known, releases
 from quartermill.plans.star import dimensions, refresh
 
 type Report = Callable[..., DataFrame]
@@ -49,6 +49,7 @@ GROUPS: dict[str, list[Report]] = {
         labour_revisions.labour_revision_history,
         releases.release_merge,
         releases.release_diff,
+        best_known.best_known_figures,
     ],
     "Panels": [
         labour.previous_quarter,

@@ -41,6 +41,7 @@ def run(spark, tmp_path, capsys):
     [
         ("build-facts --workbooks @books --provinces @provinces.csv --horizon 37", " 111|"),
         ("build-outlooks --workbooks @books --provinces @data/provinces.parquet", "Worsening"),
+        ("build-tables --workbooks @books --provinces @provinces.csv", "North"),
         ("scan-workbooks --workbooks @books", "Jan-Mar 2008"),
         ("scan-maps --maps @maps", "Nowhere"),
         ("check-maps --maps @maps --provinces @provinces.csv", "missing"),
