@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.model import SERIES
 from quartermill.sinks.csv import export_csv
@@ -16,18 +15,10 @@ log = logging.getLogger(__name__)
 def fact_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export reported industry employment as sorted CSV, and return it as it reads back.
 
-    The files replace those in ``output_dir/industry_employment``. The row count is taken during
-    the write and logged.
+    The files replace those in ``output_dir/industry_employment``, and their row count is logged.
     """
     folder = f"{output_dir or scratch_folder(spark, 'export')}/industry_employment"
-    written = Observation()
-    rows = (
-        Reports(spark, data_dir)
-        .industry()
-        .withColumnRenamed("quarter_start", "date")
-        .orderBy(*SERIES, "date")
-        .observe(written, F.count("*").alias("rows"))
-    )
-    exported = export_csv(rows, folder)
-    log.info("wrote %d rows to %s", written.get["rows"], folder)
+    rows = Reports(spark, data_dir).industry().withColumnRenamed("quarter_start", "date")
+    exported = export_csv(rows, folder, order=[*SERIES, "date"])
+    log.info("wrote %d rows to %s", exported.count(), folder)
     return exported

@@ -11,7 +11,17 @@ COLLECTION_SCHEMA = "struct<features: array<string>>"
 FEATURE_SCHEMA = "struct<properties: string, geometry: string>"
 PROPERTIES_SCHEMA = "struct<name: string>"
 GEOMETRY_SCHEMA = "struct<type: string, coordinates: string>"
-POLYGON_SCHEMA = "array<array<array<double>>>"
+MULTIPOLYGON_SCHEMA = "array<array<array<array<double>>>>"
+
+# How many levels of nesting each geometry's coordinates are short of a multipolygon's.
+_LEVELS_SHORT = {
+    "MultiPolygon": 0,
+    "Polygon": 1,
+    "MultiLineString": 1,
+    "LineString": 2,
+    "MultiPoint": 2,
+    "Point": 3,
+}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -69,10 +79,10 @@ def unreadable_only(split: DataFrame) -> DataFrame:
 def with_extent(features: DataFrame) -> DataFrame:
     """Add each feature's ``point_count`` and bounding box."""
     coordinates = F.from_json("geometry", GEOMETRY_SCHEMA)["coordinates"]
-    as_multipolygon = F.when(
-        F.col("geometry_type") == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
-    ).otherwise(coordinates)
-    polygons = F.from_json(as_multipolygon, f"array<{POLYGON_SCHEMA}>")
+    levels = F.create_map(*(F.lit(item) for pair in _LEVELS_SHORT.items() for item in pair))
+    short = F.try_element_at(levels, "geometry_type")
+    nested = F.concat(F.repeat(F.lit("["), short), coordinates, F.repeat(F.lit("]"), short))
+    polygons = F.from_json(nested, MULTIPOLYGON_SCHEMA)
     return (
         features.withColumn("points", F.flatten(F.flatten(polygons)))
         .withColumns(

@@ -26,18 +26,47 @@ SHEETS = [
     GDP_SHEET,
 ]
 
-# Where things are printed. Rows and columns count from 1; province 0 is the whole territory.
+# The extent of the form. Rows and columns count from 1.
 PROVINCE_COUNT = 9
 QUARTER_HEADER_ROW = 2
 QUARTER_COLUMNS = (2, 74)
 YEAR_COLUMNS = (2, 13)
-ROWS_BELOW_BLOCK_HEADING = [1, 2, 3, 4, 5, 7, 8, 9, 11]
+
+# How many rows below a labour status block's heading each metric is printed.
+ROWS_BELOW_HEADING = {
+    "working_age_population": 1,
+    "labour_force": 2,
+    "employed": 3,
+    "unemployed": 4,
+    "outside_labour_force": 5,
+    "participation_rate": 7,
+    "absorption_rate": 8,
+    "inactivity_rate": 9,
+    "unemployment_rate": 11,
+}
+
+# The heading rows of those blocks: the whole territory, then provinces 1 to 9; and the age groups.
 PROVINCE_HEADINGS = [5, 21, 69, 133, 149, 205, 253, 269, 349, 365]
 AGE_HEADINGS = {"15-64": 5, "15-24": 21, "25-34": 37, "35-44": 53, "45-54": 69, "55-64": 85}
-SECTOR_HEADINGS = [5, 16, 27, 38, 49, 66, 77, 88, 99, 110]
-SECTOR_TOTALS_HEADING = 5
-NEET_HEADING = 15
+
+# The rows of the rates by gender, and the first rows of the sector and NEET lists.
 GENDER_RATE_ROWS = {"Women": 50, "Men": 75}
+FIRST_SECTOR_TOTAL_ROW = 6
+FIRST_NEET_ROW = 16
+
+# The heading rows under which the provinces are listed, per sector and per GDP measure.
+SECTOR_HEADINGS = {
+    "Agriculture": 5,
+    "Mining": 16,
+    "Manufacturing": 27,
+    "Utilities": 38,
+    "Construction": 49,
+    "Trade": 66,
+    "Transport": 77,
+    "Finance": 88,
+    "Community and social services": 99,
+    "Private households": 110,
+}
 GDP_HEADINGS = {
     "current_price_rand": 3,
     "current_price_pct": 16,
@@ -69,13 +98,13 @@ def _row(
 
 
 def _metric_block(sheet: str, heading: int, metrics: list[str], **subject) -> Iterator[dict]:
-    for offset, metric in zip(ROWS_BELOW_BLOCK_HEADING, metrics, strict=True):
+    for offset, metric in zip(ROWS_BELOW_HEADING.values(), metrics, strict=True):
         yield _row(sheet, heading + offset, metric, **subject)
 
 
-def _province_list(sheet: str, heading: int, metric: str, **details) -> Iterator[dict]:
-    for number in range(1, PROVINCE_COUNT + 1):
-        yield _row(sheet, heading + number, metric, province_no=number, **details)
+def _province_list(sheet: str, first_row: int, metric: str, **details) -> Iterator[dict]:
+    for index in range(PROVINCE_COUNT):
+        yield _row(sheet, first_row + index, metric, province_no=index + 1, **details)
 
 
 def _standard_rows() -> Iterator[dict]:
@@ -83,15 +112,15 @@ def _standard_rows() -> Iterator[dict]:
         yield from _metric_block(LABOUR_SHEET, heading, LABOUR_METRICS, province_no=number)
     for age_group, heading in AGE_HEADINGS.items():
         yield from _metric_block(AGE_SHEET, heading, AGE_METRICS, category=age_group)
-    for sector, heading in zip(SECTORS, SECTOR_HEADINGS, strict=True):
-        yield from _province_list(INDUSTRY_SHEET, heading, "employed", category=sector)
-    for row_no, sector in enumerate(SECTORS, start=SECTOR_TOTALS_HEADING + 1):
+    for sector, heading in SECTOR_HEADINGS.items():
+        yield from _province_list(INDUSTRY_SHEET, heading + 1, "employed", category=sector)
+    for row_no, sector in enumerate(SECTORS, start=FIRST_SECTOR_TOTAL_ROW):
         yield _row(SECTOR_SHEET, row_no, "employed_thousands", sector)
     for gender, row_no in GENDER_RATE_ROWS.items():
         yield _row(GENDER_SHEET, row_no, "unemployment_rate", gender)
-    yield from _province_list(NEET_SHEET, NEET_HEADING, "neet_thousands")
+    yield from _province_list(NEET_SHEET, FIRST_NEET_ROW, "neet_thousands")
     for metric, heading in GDP_HEADINGS.items():
-        yield from _province_list(GDP_SHEET, heading, metric, year_header=heading)
+        yield from _province_list(GDP_SHEET, heading + 1, metric, year_header=heading)
 
 
 def standard_layout(spark: SparkSession) -> DataFrame:

@@ -36,6 +36,13 @@ def test_features_keep_their_position_name_and_extent(spark, tmp_path):
     assert shapes == [POLYGON, MULTIPOLYGON, None, None, None]
 
 
+def test_markers_and_lines_have_an_extent_too(spark, tmp_path):
+    shapes = [{"type": "Point", "coordinates": [4, 5]}, {"type": "LineString", "coordinates": RING}]
+    files = {"1_7.geojson": collection(*(named("a", shape) for shape in shapes))}
+    table = boundaries.scan_boundaries(spark, write_files(tmp_path / "in", files), f"{tmp_path}/o")
+    assert values(table, "point_count", "max_lon", "min_lat") == [(1, 4.0, 5.0), (4, 10.0, -1.0)]
+
+
 def test_only_an_object_with_a_features_array_is_readable(spark, tmp_path):
     good = collection(named("a", POLYGON), named("b"))
     bad = ["", good[:-1], good[:-40], good + "x", good + good, good + "]", f"[{good}]", "null"]

@@ -28,6 +28,7 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert values(export_csv(table, f"{tmp_path}/out")) == rows
 
 
+# The malformed files are made up for the test.
 @pytest.mark.parametrize("text", ["a,b\n1,x\n", "a,b\n1\n", "a,b\n1,2,3\n", "b,a\n1,2\n"])
 def test_reading_an_export_fails_on_a_malformed_file(spark, tmp_path, text):
     folder = write_files(tmp_path, {"part.csv": text})

@@ -88,3 +88,12 @@ def test_a_slicer_filters_only_the_facts_it_is_related_to(spark, tmp_path):
     assert ("forecast_lines", "projected_rate") not in shown
     # Gender figures have no province or sector.
     assert shown["gender_lines", "women_rate"] == 30.0
+
+
+def test_gender_scenario_and_territory_slicers(spark, sample_dir):
+    selection = Selection(territories=[1], genders=["Men"], scenarios=["Optimistic"])
+    rows = measures.dashboard_measures_under_selection(spark, sample_dir, selection)
+    shown = rows.where(F.isnotnull("value")).toPandas()
+    assert set(shown["territory_id"]) == {1}
+    assert set(shown["scenario"].dropna()) == {"Optimistic"}
+    assert set(shown.loc[shown["visual"] == "gender_lines", "measure"]) == {"men_rate"}
