@@ -30,8 +30,8 @@ class LiveSectorTotals(RecomputedSummary):
     def updates(self) -> DataFrame:
         return self._arrivals(SCHEMAS["industry_reports"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(bundle_industry(batch), batch_id)
+    def record(self, batch: DataFrame) -> DataFrame:
+        return self.figures.upsert(bundle_industry(batch), is_unique=True)
 
     @cached_property
     def figures(self) -> KeyedTable:
