@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """Spell a location as a full URI, which means the same on every machine."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     filesystem, path = _locate(spark, pattern)
