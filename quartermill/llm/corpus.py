@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.llm.shuffles import broadcast_if_few, materialise
 from quartermill.sources.tables import table_path
 from quartermill.storage import size_in_bytes
 
@@ -59,6 +60,13 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Keep `one_per_id` of the documents whose doc_id is not unwanted, with all their columns."""
+    ids = broadcast_if_few(materialise(unwanted.select("doc_id").distinct(), "unwanted"))
+    docs = one_per_id(docs)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def fingerprint(value: Column | str) -> Column:
     """A 128-bit digest, wide enough to stand for a text among trillions."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import in_slices, lists, offsets_of, ranges
-from quartermill.llm.corpus import one_per_id, texts_of, whole_text
+from quartermill.llm.corpus import one_per_id, texts_of, whole_text, without
 from quartermill.llm.shuffles import materialise, salted_join, with_totals
 from quartermill.llm.tiling import GAP, greedy_tiles
 from quartermill.llm.words import NOT_LETTERS_OR_DIGITS, Words, hash_strings
@@ -190,6 +190,4 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Keep the documents that have none of the `benchmark_matches`, with all their columns."""
-    found = materialise(matches.select("doc_id").distinct(), "contaminated")
-    kept = one_per_id(docs)
-    return kept.join(found, kept["doc_id"] == found["doc_id"], "left_anti")
+    return without(docs, matches)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.block_product import multiply
 from quartermill.llm.components import connected_components
-from quartermill.llm.corpus import one_per_id
+from quartermill.llm.corpus import one_per_id, without
 from quartermill.llm.incidence import incidence_rows
 from quartermill.llm.shuffles import materialise, salted_join, with_totals
 
@@ -168,7 +168,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns."""
     groups = near_duplicate_groups(docs, width, min_percent)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = one_per_id(docs)
-    later = materialise(later, "near-duplicates")
-    return kept.join(later, kept["doc_id"] == later["doc_id"], "left_anti")
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))

@@ -13,6 +13,8 @@ _STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SALT = "_salt"
 
+MAX_BROADCAST_ITEMS = 1_000_000
+
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Store rows in shared storage, and free the shuffle files that led to them.
@@ -26,6 +28,15 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_few(stored: DataFrame, items: str | None = None) -> DataFrame:
+    """Count a stored table's rows, or its array's ``items``, and broadcast it if they are few.
+
+    Texts joined to it then stay where they are. Beyond the bound they are shuffled by doc_id.
+    """
+    count = stored.agg(F.sum(F.size(items)) if items else F.count("*")).first()[0] or 0
+    return F.broadcast(stored) if count <= MAX_BROADCAST_ITEMS else stored
+
+
 def pieces_for(rows: DataFrame, total: int, per_piece: int) -> int:
     """Into how many pieces to cut ``total`` units of work: small enough, and one for each core."""
     return max(-(-total // per_piece), rows.sparkSession.sparkContext.defaultParallelism)

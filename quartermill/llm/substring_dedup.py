@@ -24,7 +24,14 @@ from quartermill.llm.arrays import in_slices, offsets_of, packed, ranges, raw_by
 from quartermill.llm.corpus import fingerprint, one_per_id, texts_of
 from quartermill.llm.disk_queue import blocks, disk_array
 from quartermill.llm.induced_sort import sort_suffixes
-from quartermill.llm.shuffles import materialise, merge_spans, pieces_for, salted_join, with_totals
+from quartermill.llm.shuffles import (
+    broadcast_if_few,
+    materialise,
+    merge_spans,
+    pieces_for,
+    salted_join,
+    with_totals,
+)
 from quartermill.llm.words import GOLDEN
 
 MIN_BYTES = 200
@@ -271,7 +278,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = texts_of(one_per_id(docs)).withColumn("text", F.col("text").cast("binary"))
     spans = materialise(_repeated_spans(texts, min_bytes), "repeated-spans")
     return (
-        texts.join(spans, "doc_id", "left")
+        texts.join(broadcast_if_few(spans, "spans"), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("n_bytes", F.length("text").cast("long"))
         .mapInArrow(
