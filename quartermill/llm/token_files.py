@@ -5,11 +5,12 @@ manifest that lists the files of the attempts that succeeded. Readers go by the
 file of a lost or speculative task is never read.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from quartermill.storage import qualified
 
 TEXT_BYTES_PER_FILE = 64 << 20
 IDS_PER_BATCH = 1 << 21
+PIECES_PER_CALL = 2048
 # Every byte with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
@@ -48,6 +50,8 @@ class TextEncoder:
     """Encodes texts with a tokenizer; word by word, through a cache, where that is the same."""
 
     def __init__(self, definition: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -57,8 +61,9 @@ class TextEncoder:
         self._encode_pieces = PieceEncoder(self._encode_each)
 
     def _encode_each(self, pieces: list[str]) -> Iterator[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return (encoding.ids for encoding in encodings)
+        for some in batched(pieces, PIECES_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts in a row, and the offsets between the texts."""
