@@ -29,8 +29,6 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 UNSURE_CHARS = 3
 IDS_PER_SLICE = 1 << 20
 
-_ENCODED = "doc_id long, ids array<int>"
-
 
 def stitch(chunks: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
     """Give the pre-token boundaries of a text from its chunks' starts and piece lengths.
@@ -87,14 +85,42 @@ def _stitched_pieces(batch: pa.RecordBatch) -> Iterator[list[str]]:
         yield [text[first:last] for first, last in pairwise(cuts.tolist())]
 
 
-def _encode_pieces(ranks, pieces_of, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Decoder:
+    """Turns arrays of ids into bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array(map(by_id.get, range(self._unknown + 1)), pa.binary())
+
+    def __call__(self, sequences: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(sequences).fill_null(0).to_numpy()
+        parts = [
+            self._concatenate(sequences[first:last], offsets_of(sizes[first:last]))
+            for first, last in groups_of_size(sizes, IDS_PER_SLICE)
+        ]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _concatenate(self, sequences: pa.Array, bounds: np.ndarray) -> pa.Array:
+        ids = sequences.flatten().fill_null(self._unknown).to_numpy()
+        found = self._tokens.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids))
+        data, offsets = raw_bytes(found.fill_null(b""))
+        n_unknown = np.diff(np.searchsorted(np.flatnonzero(found.is_null()), bounds))
+        valid = np.asarray(sequences.is_valid()) & (n_unknown == 0)
+        return pc.if_else(valid, packed(data, offsets[bounds]), None)
+
+
+def _encode_pieces(
+    ranks: dict[bytes, int], decoder: _Decoder | None, pieces_of, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     merger = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
     encoder = PieceEncoder(partial(map, merger.encode_ordinary))
     for batch in in_slices(batches):
         pieces = list(pieces_of(batch))
         ids, offsets = encoder(pa.array(list(chain.from_iterable(pieces)), pa.large_string()))
         per_text = offsets[offsets_of([len(each) for each in pieces])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists(ids, per_text)})
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": lists(ids, per_text)})
+        yield encoded.append_column("decoded", decoder(encoded["ids"])) if decoder else encoded
 
 
 def encode(
@@ -102,18 +128,22 @@ def encode(
     ranks_file: str = DEFAULT_RANKS,
     chunk_chars: int = 1 << 15,
     overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Encode every document without special tokens: doc_id and ids.
 
+    ``round_trip`` adds ``decoded``, as `decode` gives it, while the ids are still in the task.
     The ids do not depend on the chunk sizes. A null or empty text has none. Rows without an id
     are left out, and rows that share one count once (see `one_per_id`).
     """
     if not 2 * UNSURE_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"the overlap must exceed {2 * UNSURE_CHARS} characters and fit in a chunk")
-    encode_with = partial(_encode_pieces, read_ranks(ranks_file))
+    ranks = read_ranks(ranks_file)
+    encode_with = partial(_encode_pieces, ranks, _Decoder(ranks) if round_trip else None)
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
     texts = texts_of(one_per_id(docs))
     fits = F.octet_length("text") <= chunk_chars
-    short = texts.where(fits).mapInArrow(partial(encode_with, _whole_pieces), _ENCODED)
+    short = texts.where(fits).mapInArrow(partial(encode_with, _whole_pieces), schema)
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "text", "lengths")))
     long = (
@@ -127,7 +157,7 @@ def encode(
             F.array_join("chunks.text", "").alias("text"),
             F.transform("chunks", lambda chunk: chunk.dropFields("text")).alias("chunks"),
         )
-        .mapInArrow(partial(encode_with, _stitched_pieces), _ENCODED)
+        .mapInArrow(partial(encode_with, _stitched_pieces), schema)
     )
     return short.unionByName(long)
 
@@ -138,26 +168,10 @@ def decode(ids: Column | str, ranks_file: str = DEFAULT_RANKS) -> Column:
     The result is binary, since a part of a sequence may end inside a character. It is null if the
     array is null or holds a null or unknown id.
     """
-    by_id = {rank: token for token, rank in read_ranks(ranks_file).items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def concatenate(sequences: pa.Array, sizes: np.ndarray) -> pa.Array:
-        flat = sequences.flatten().fill_null(unknown).to_numpy()
-        found = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        data, offsets = raw_bytes(found.fill_null(b""))
-        bounds = offsets_of(sizes)
-        n_unknown = np.diff(np.searchsorted(np.flatnonzero(found.is_null()), bounds))
-        valid = np.asarray(sequences.is_valid()) & (n_unknown == 0)
-        return pc.if_else(valid, packed(data, offsets[bounds]), None)
+    decoder = _Decoder(read_ranks(ranks_file))
 
     @F.arrow_udf("binary")
     def token_bytes(sequences: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(sequences).fill_null(0).to_numpy()
-        parts = [
-            concatenate(sequences[first:last], sizes[first:last])
-            for first, last in groups_of_size(sizes, IDS_PER_SLICE)
-        ]
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+        return decoder(sequences)
 
     return token_bytes(ids)

@@ -69,20 +69,20 @@ def line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return edited.select("doc_id", "n_lines", "n_removed_lines", n_runs, "text")
 
 
-def with_round_trip(encoded: DataFrame) -> DataFrame:
-    """Add to (doc_id, ids) the number of ids, their digest, and the digest of what they decode to."""
-    return encoded.select(
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """Give each document's BPE ids with their number, their digest and that of their bytes."""
+    return byte_bpe.encode(docs, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    return with_round_trip(byte_bpe.encode(read_documents(spark, data_dir))).drop("ids")
+    return encode_with_digests(read_documents(spark, data_dir)).drop("ids")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
