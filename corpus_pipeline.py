@@ -7,12 +7,11 @@ From the second stage on, rows without a doc_id are left out and rows that share
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.llm import byte_bpe
 from quartermill.llm.corpus import read_benchmark, read_documents
 from quartermill.llm.decontamination import benchmark_matches, drop_contaminated
 from quartermill.llm.jaccard_join import drop_near_duplicates
 from quartermill.llm.line_dedup import drop_repeated_lines, repeated_runs
-from quartermill.llm.queries import toxicity_model, with_round_trip
+from quartermill.llm.queries import encode_with_digests, toxicity_model
 from quartermill.llm.shuffles import materialise
 from quartermill.llm.toxicity import drop_toxic
 
@@ -39,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ids, with digests of the ids and of the bytes they decode to."""
-    return with_round_trip(byte_bpe.encode(docs))
+    return encode_with_digests(docs)
 
 
 STAGES = [
