@@ -30,23 +30,23 @@ UNSURE_CHARS = 3
 IDS_PER_SLICE = 1 << 20
 
 
-def stitch(chunks: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+def stitch(chunks: Iterable[tuple[int, np.ndarray]], n_chars: int) -> np.ndarray:
     """Give the pre-token boundaries of a text from its chunks' starts and piece lengths.
 
     Each chunk takes over at the first boundary that it shares with the one before. If they share
     none, one pre-token spans the whole overlap, and the chunk's first sure boundary is its end.
     """
-    settled, pending = [[0]], np.zeros(0, np.int64)
-    sure_until = end = 0
+    settled, pending, sure_until = [[0]], np.zeros(0, np.int64), 0
     for start, lengths in chunks:
         pending = pending[pending <= sure_until]
         own = start + np.cumsum(lengths, dtype=np.int64)
         shared = np.intersect1d(pending, own)
         seam = shared[0] if len(shared) else sure_until
         settled.append(pending[pending <= seam])
-        pending, end = own[own > seam], own[-1]
-        sure_until = end - UNSURE_CHARS
-    return np.concatenate([*settled, pending[pending < end], [end]])
+        pending, sure_until = own[own > seam], own[-1] - UNSURE_CHARS
+        if own[-1] == n_chars:
+            break
+    return np.concatenate([*settled, pending])
 
 
 def _cut_into_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
@@ -81,8 +81,8 @@ def _whole_pieces(batch: pa.RecordBatch) -> Iterator[list[str]]:
 
 def _stitched_pieces(batch: pa.RecordBatch) -> Iterator[list[str]]:
     for text, chunks in zip(batch["text"].to_pylist(), batch["chunks"], strict=True):
-        cuts = stitch((each["start"].as_py(), each["lengths"].values.to_numpy()) for each in chunks)
-        yield [text[first:last] for first, last in pairwise(cuts.tolist())]
+        parts = ((chunk["start"].as_py(), chunk["lengths"].values.to_numpy()) for chunk in chunks)
+        yield [text[first:last] for first, last in pairwise(stitch(parts, len(text)).tolist())]
 
 
 class _Decoder:

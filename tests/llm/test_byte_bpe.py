@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quartermill.llm.byte_bpe import DEFAULT_RANKS, PRE_TOKEN, decode, encode, stitch
@@ -30,13 +30,14 @@ runs = st.tuples(st.sampled_from([*"als'1. \n", "'ll", "'s", "'re"]), st.sampled
 
 @settings(max_examples=2000, deadline=None)
 @given(st.lists(runs, min_size=1, max_size=20), st.integers(7, 12))
+@example([("'ll", 2), ("a", 2)], 7)
 def test_stitched_chunks_have_the_boundaries_of_the_whole_text(parts, chunk):
     text = "".join(part * times for part, times in parts)
     chunks = (
         (start, np.array(piece_lengths(text[start : start + chunk + 7])))
         for start in range(0, len(text), chunk)
     )
-    assert stitch(chunks).tolist() == list(accumulate(piece_lengths(text), initial=0))
+    assert stitch(chunks, len(text)).tolist() == list(accumulate(piece_lengths(text), initial=0))
 
 
 @pytest.mark.parametrize("sizes", [{}, {"chunk_chars": 11, "overlap_chars": 7}])
