@@ -20,6 +20,7 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 LEGAL_WORD = r"(?i)licen[sc]|copyright|rights reserved|warrant|released (under|into)"
+CLAUSE_BREAK = r"(?<=\.) +(?=[A-Z])| (?=(?:licen[sc]ed|released) under)"
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 
 _OWN_LENGTH = -1
@@ -28,7 +29,7 @@ _OWN_LENGTH = -1
 def _passages(files: DataFrame) -> DataFrame:
     """Give each file's passages that have a legal word, wherever in the text they stand.
 
-    These are a licence file as a whole, a header comment, and every paragraph, line and sentence.
+    These are a licence file as a whole, a header comment, and every paragraph, line and clause.
     """
 
     def legal(parts: Column) -> Column:
@@ -39,7 +40,7 @@ def _passages(files: DataFrame) -> DataFrame:
 
     whole = F.when(F.col("is_license_file"), F.col("text"))
     outer = legal(F.array(whole, F.regexp_extract("text", HEADER_COMMENT, 1)))
-    passages = F.concat(outer, "paragraphs", "lines", finer("lines", r"(?<=\.) +(?=[A-Z])"))
+    passages = F.concat(outer, "paragraphs", "lines", finer("lines", CLAUSE_BREAK))
     return (
         files.where(F.col("text").rlike(LEGAL_WORD))
         .withColumn("paragraphs", legal(F.split("text", r"\n\s*\n")))
