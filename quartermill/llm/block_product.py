@@ -13,6 +13,8 @@ from quartermill.llm.arrays import offsets_of, ranges, unpacked
 MAX_SPARSE_PAIRS = 128
 PANEL_COLUMNS = 2048
 
+LINKS = "doc_id long, other long, n_links long"
+
 
 class Block(NamedTuple):
     """Some documents, and their cells as ``rows`` within the block and hashed ``columns``."""
@@ -83,7 +85,8 @@ def _links(left: Block, right: Block | None, min_percent: int) -> np.ndarray:
     doc_ids, n_links = left.doc_ids, linked @ right.copies
     if not within:
         targets += len(doc_ids)
-        doc_ids, n_links = np.append(doc_ids, right.doc_ids), np.append(n_links, left.copies @ linked)
+        doc_ids = np.append(doc_ids, right.doc_ids)
+        n_links = np.append(n_links, left.copies @ linked)
     ordered, nodes = np.unique(doc_ids, return_inverse=True)
     others = ordered[_lowest_reachable(len(nodes), nodes[sources], nodes[targets])[nodes]]
     return np.array([doc_ids, others, n_links])[:, n_links > 0]

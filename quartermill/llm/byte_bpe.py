@@ -137,7 +137,7 @@ def encode(
     are left out, and rows that share one count once (see `one_per_id`).
     """
     if not 2 * UNSURE_CHARS < overlap_chars <= chunk_chars:
-        raise ValueError(f"the overlap must exceed {2 * UNSURE_CHARS} characters and fit in a chunk")
+        raise ValueError(f"the overlap must be above {2 * UNSURE_CHARS} and fit in a chunk")
     ranks = read_ranks(ranks_file)
     encode_with = partial(_encode_pieces, ranks, _Decoder(ranks) if round_trip else None)
     schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")

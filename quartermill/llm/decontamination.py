@@ -103,10 +103,12 @@ def _telling_seeds(items: DataFrame, min_match: int, min_percent: int) -> DataFr
     n_tokens = F.size("seeds") + min_match - 1
 
     def most_uses(token):
-        return F.array_max(F.array(*(F.get("seeds", token - back).uses for back in range(min_match))))
+        covering = (F.get("seeds", token - back) for back in range(min_match))
+        return F.array_max(F.array(*(seed.uses for seed in covering)))
 
     per_token = F.sort_array(F.transform(F.sequence(F.lit(0), n_tokens - 1), most_uses), False)
     limit = F.element_at(per_token, F.ceil(n_tokens * float(min_percent) / 100).cast("int"))
+    # As a lambda's argument the limit is worked out once per item, not once per seed.
     telling = F.transform(
         F.array(limit), lambda most: F.filter("seeds", lambda seed: seed.uses <= most).seed
     )

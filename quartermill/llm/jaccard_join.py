@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.llm.block_product import multiply
+from quartermill.llm.block_product import LINKS, multiply
 from quartermill.llm.components import connected_components
 from quartermill.llm.corpus import one_per_id, without
 from quartermill.llm.incidence import incidence_rows
@@ -67,7 +67,7 @@ def _into_blocks(rows: DataFrame) -> DataFrame:
 
 def _candidate_pairs(blocks: DataFrame, min_percent: int) -> DataFrame:
     """Pair the blocks that could hold a link, except for those that lie in one crowd."""
-    side = F.struct(F.col("crowd").isNull().alias("alone"), F.coalesce("crowd", "block").alias("id"))
+    side = F.struct(F.isnull("crowd").alias("alone"), F.coalesce("crowd", "block").alias("id"))
     postings = blocks.select(
         F.explode("prefix").alias("column"), side.alias("side"), "block", "least", "most"
     )
@@ -92,7 +92,7 @@ def _product(blocks: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame
     between = pairs.join(contents, "block").join(contents.toDF("partner", "partners"), "partner")
     within = blocks.where(F.col("crowd").isNull() & (F.size("members") > 1)).select("members")
     factors = between.select("members", "partners").unionByName(within, allowMissingColumns=True)
-    return factors.mapInArrow(partial(multiply, min_percent), "doc_id long, other long, n_links long")
+    return factors.mapInArrow(partial(multiply, min_percent), LINKS)
 
 
 def _blocks_with_crowds(originals: DataFrame, min_percent: int) -> DataFrame:

@@ -117,13 +117,11 @@ def with_intervals(suffixes: DataFrame, depths: dict[str, int]) -> DataFrame:
     """
     opening = {name: F.when(F.col("lcp") < depth, F.col("place")) for name, depth in depths.items()}
     earlier_tasks = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    last_opened = (F.max(name).over(earlier_tasks).alias(name) for name in depths)
     still_open = (
         suffixes.groupBy("task")
         .agg(*(F.max(place).alias(name) for name, place in opening.items()))
-        .select(
-            "task",
-            F.struct(*(F.max(name).over(earlier_tasks).alias(name) for name in depths)).alias("open"),
-        )
+        .select("task", F.struct(*last_opened).alias("open"))
     )
     so_far = Window.partitionBy("task").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     intervals = {

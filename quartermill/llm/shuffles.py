@@ -83,7 +83,7 @@ def with_totals(
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """Merge each document's (start, stop) rows into ``spans``: sorted, and apart from each other."""
+    """Merge each document's (start, stop) rows into ``spans``, sorted and with gaps between."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))

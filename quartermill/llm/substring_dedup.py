@@ -207,7 +207,8 @@ def _search_shard(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             firsts = n_symbols + offsets[:-1] + np.arange(len(batch))
             n_windows = (np.diff(offsets) - length + 1) * (batch["copies"].to_numpy() == 1)
             symbol_file.write(symbols)
-            segment_file.write(np.column_stack([firsts, n_windows, batch["doc_id"], batch["start"]]))
+            places = batch["doc_id"], batch["start"]
+            segment_file.write(np.column_stack([firsts, n_windows, *places]))
             n_symbols += len(symbols)
         symbol_file.write(np.uint16(_END))
         symbol_file.flush()

@@ -26,7 +26,7 @@ class _Tokens:
 
     def __init__(self, tokens: Sequence[int], powers: list[int]):
         self._tokens, self._powers = tokens, powers
-        self._prefixes = list(accumulate(tokens, lambda a, b: (a * _BASE + b) % _MODULUS, initial=0))
+        self._prefixes = list(accumulate([0, *tokens], lambda a, b: (a * _BASE + b) % _MODULUS))
         self._taken = bytearray([*(token == GAP for token in tokens), True])
 
     def hash(self, start: int, length: int) -> int:

@@ -114,7 +114,7 @@ class ToxicityModel:
         return errors.sum(), slopes
 
     def score(self) -> Column:
-        """The probability that a row's ``text`` is toxic. A null or empty text has the bias only."""
+        """The probability that a row's ``text`` is toxic. Without words it has only the bias."""
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

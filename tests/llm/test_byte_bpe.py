@@ -25,7 +25,9 @@ def piece_lengths(text):
     return [len(piece) for piece in regex.findall(PRE_TOKEN, text)]
 
 
-runs = st.tuples(st.sampled_from([*"als'1. \n", "'ll", "'s", "'re"]), st.sampled_from([1, 1, 2, 9, 30]))
+runs = st.tuples(
+    st.sampled_from([*"als'1. \n", "'ll", "'s", "'re"]), st.sampled_from([1, 1, 2, 9, 30])
+)
 
 
 @settings(max_examples=2000, deadline=None)

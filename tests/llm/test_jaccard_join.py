@@ -57,7 +57,7 @@ def test_links_and_components_equal_brute_force(spark, texts, small_blocks):
     assert sorted(found.collect()) == brute_force(texts)
 
 
-def test_skipping_the_links_within_a_crowd_changes_no_group(spark, texts, small_blocks, monkeypatch):
+def test_skipping_links_within_a_crowd_changes_no_group(spark, texts, small_blocks, monkeypatch):
     crowded_blocks, pair_up = [], jaccard_join._candidate_pairs
 
     def watched(blocks, min_percent):

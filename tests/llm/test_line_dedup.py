@@ -59,7 +59,8 @@ def test_maximal_runs_long_lines_and_odd_rows(spark):
     }
     docs = untidy_documents(spark, [*edits, "y" * 40]).withColumn("n_chars", F.lit(-1))
     runs = repeated_runs(docs)
-    assert sorted(runs.where("doc_id = 1").collect()) == [(1, 2, 3, 2, (0, 0)), (1, 3, 2, 2, (0, 1))]
+    run_and_its_tail = [(1, 2, 3, 2, (0, 0)), (1, 3, 2, 2, (0, 1))]
+    assert sorted(runs.where("doc_id = 1").collect()) == run_and_its_tail
     kept = drop_repeated_lines(docs, runs)
     assert kept.dtypes == docs.dtypes
     rows = by_id(kept)

@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -12,7 +13,7 @@ FOOTER = "This footer stands under many of the documents."
 
 def write_corpus(folder, docs, toxic):
     docs.write.parquet(str(folder / "documents.parquet"))
-    labels = {"doc_id": pa.array(range(len(toxic)), pa.int64()), "toxic": pa.array(toxic, pa.int32())}
+    labels = {"doc_id": np.arange(len(toxic)), "toxic": np.array(toxic, np.int32)}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
     return str(folder)

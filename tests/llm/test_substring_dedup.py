@@ -9,7 +9,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quartermill.llm import disk_queue, substring_dedup
@@ -40,6 +40,7 @@ def brute_force(texts, length):
     st.integers(1, 20),
     st.sampled_from([2, 7, 1000]),
 )
+@example([2] * 300 + [1] + [2] * 200 + [3], 2, 20, 1000)
 def test_suffixes_and_prefixes_equal_a_plain_sort(period, repeats, max_prefix, block):
     text = [*period * repeats, 0]
     order = sorted(range(len(text)), key=lambda start: text[start:])
