@@ -59,9 +59,10 @@ SECTORS = [
     "Private households",
 ]
 
-# The age groups that together are "youth", and the name of the merged group.
+# The age groups that together are "youth", the name of the merged group and what adds up in it.
 YOUTH_AGE_GROUPS = ["15-24", "25-34"]
 YOUTH_COHORT = "15-34"
+YOUTH_COUNTS = ["population", "labour_force", "employed", "unemployed"]
 
 # What senders write in place of a province for their territory's total.
 ALL_PROVINCES = "All provinces"

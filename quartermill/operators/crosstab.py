@@ -4,12 +4,12 @@ A sheet prints periods across and subjects down. The cells under one header are
 into a single row, which removes repeats before the shuffle and is bounded by the layout. The
 layout is then laid over these period columns, so a blank cell still yields a reading.
 
-Provinces travel as positions and get their names last, in `name_provinces`, which keeps long
-names out of the shuffles.
+A territory's province names join its period columns as one small map, before these are expanded,
+so no reading is ever shuffled by territory.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from quartermill.functions.aggregates import collect_map, spread
 from quartermill.functions.periods import period_from_label
 from quartermill.functions.text import to_number
-from quartermill.model import RELEASE
+from quartermill.model import RELEASE, TERRITORY
+from quartermill.operators.skew import join_summary
 
 # A section is the part of a sheet that one header row governs.
 SECTION = ["sheet", "header_row"]
+_EXTENT = ["axis", "first_col", "last_col"]
 
 # The ``province_no`` of layout rows that cover a whole territory.
 WHOLE_TERRITORY = 0
 
-# A layout describes a printed form: a few hundred rows, however many releases there are.
-MAX_LAYOUT_ROWS = 100_000
+# A layout describes a printed form, usually in a few hundred rows. A larger one is shuffled.
+MAX_BROADCAST_LAYOUT_ROWS = 100_000
 
 type Parser = Callable[[Column], Column]
 
@@ -51,28 +53,55 @@ class CrossTabs:
 
     cells: DataFrame
     layout: DataFrame
+    provinces: DataFrame | None = None
+    keeps_totals: bool = False
+    has_small_layout: bool | None = None
+
+    def __post_init__(self) -> None:
+        if self.has_small_layout is None:
+            rows = self.layout.select().take(MAX_BROADCAST_LAYOUT_ROWS + 1)
+            object.__setattr__(self, "has_small_layout", len(rows) <= MAX_BROADCAST_LAYOUT_ROWS)
 
     def sheets(self, *names: str) -> Self:
         """Narrow to some sheets; the filter reaches the scan of the cells."""
         wanted = F.col("sheet").isin(*names)
-        return type(self)(self.cells.where(wanted), self.layout.where(wanted))
+        return replace(self, cells=self.cells.where(wanted), layout=self.layout.where(wanted))
 
     def rows(self, condition: Column) -> Self:
         """Narrow to the layout rows that meet a condition; other cells are never shuffled."""
-        return type(self)(self.cells, self.layout.where(condition))
+        return replace(self, layout=self.layout.where(condition))
+
+    def named(self, provinces: DataFrame, keep_totals: bool = False) -> Self:
+        """Give readings and records their ``province``, dropping positions a territory lacks.
 
-    def form(self) -> DataFrame:
-        """Give the layout fit to broadcast: in one partition, and failing if it is oversized."""
-        within_bound = F.monotonically_increasing_id() < MAX_LAYOUT_ROWS
-        checked = F.assert_true(within_bound, f"the layout has over {MAX_LAYOUT_ROWS} rows")
-        return self.layout.coalesce(1).where(checked.isNull())
+        Territory totals go too, unless ``keep_totals`` keeps them with a null province.
+        """
+        return replace(self, provinces=provinces, keeps_totals=keep_totals)
+
+    def form(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Reshape the layout for a join: in one task and broadcast, if it was counted as small."""
+        if self.has_small_layout:
+            return F.broadcast(reshape(self.layout.coalesce(1)))
+        return reshape(self.layout)
+
+    def printed(self, provinces: DataFrame) -> DataFrame:
+        """Keep the provinces whose position the layout prints."""
+        positions = self.form(lambda layout: layout.select("province_no"))
+        listed = provinces.where(F.col("province_no") != WHOLE_TERRITORY)
+        return listed.join(positions, "province_no", "left_semi")
+
+    def with_names(self, rows: DataFrame, provinces: DataFrame) -> DataFrame:
+        """Give rows of releases ``names``: a map from the printed positions to official names."""
+        names = collect_map("province_no", "province").alias("names")
+        per_territory = self.printed(provinces).groupBy(TERRITORY).agg(names)
+        return join_summary(rows, per_territory, TERRITORY, salt_by="release_id", how="left")
 
     def headers(self) -> DataFrame:
         """Give every header cell with its ``axis``, its ``period_start`` and its ``status``.
 
         The status is ``unparsed``, ``out_of_range``, ``repeated`` or ``used``.
         """
-        sections = self.form().select(*SECTION, "axis", "first_col", "last_col").distinct()
+        sections = self.form(lambda layout: layout.select(*SECTION, *_EXTENT).distinct())
         status = (
             F.when(F.col("period_start").isNull(), "unparsed")
             .when(~_in_range(), "out_of_range")
@@ -82,7 +111,7 @@ class CrossTabs:
         return (
             self.cells.where(F.col("col_no") > 1)
             .withColumnRenamed("row_no", "header_row")
-            .join(F.broadcast(sections), SECTION)
+            .join(sections, SECTION)
             .distinct()
             .withColumn("period_start", period_from_label(F.col("cell_text"), F.col("axis")))
             .withColumn("status", status)
@@ -94,10 +123,9 @@ class CrossTabs:
 
         ``value`` is the cell's text after ``parse``, and null where there is no cell.
         """
-        rows = self.form().select(*SECTION, "row_no", "province_no", "category", "metric")
+        rows = self.form(lambda layout: layout.drop(*_EXTENT))
         return (
-            self._period_columns(parse)
-            .join(F.broadcast(rows), SECTION)
+            self._look_up_names(self._period_columns(parse).join(rows, SECTION))
             .withColumn("value", F.try_element_at("values", "row_no"))
             .drop("values", "header_row")
         )
@@ -108,34 +136,31 @@ class CrossTabs:
         A block is the layout rows of one section that share ``province_no`` and ``category``.
         """
         wanted = self.rows(F.col("metric").isin(metrics))
-        blocks = (
-            wanted.form()
-            .groupBy(*SECTION, "province_no", "category")
-            .agg(*spread("metric", metrics, "row_no"))
-        )
+        block, rows = [*SECTION, "province_no", "category"], spread("metric", metrics, "row_no")
+        blocks = wanted.form(lambda layout: layout.groupBy(block).agg(*rows))
         return (
-            wanted._period_columns(to_number)
-            .join(F.broadcast(blocks), SECTION)
-            .select(
-                *RELEASE,
-                "province_no",
-                "category",
-                F.col("period_start").alias("date"),
-                *(F.try_element_at("values", metric).alias(metric) for metric in metrics),
-            )
+            self._look_up_names(wanted._period_columns(to_number).join(blocks, SECTION))
+            .withColumns({metric: F.try_element_at("values", metric) for metric in metrics})
+            .withColumnRenamed("period_start", "date")
+            .drop(*SECTION, "col_no", "values")
         )
 
+    def _look_up_names(self, rows: DataFrame) -> DataFrame:
+        if self.provinces is None:
+            return rows
+        kept = F.isnotnull("province")
+        if self.keeps_totals:
+            kept |= F.col("province_no") == WHOLE_TERRITORY
+        named = rows.withColumn("province", F.try_element_at("names", "province_no"))
+        return named.where(kept).drop("names")
+
     def _period_columns(self, parse: Parser) -> DataFrame:
         """Give one row per period column, with ``values`` mapping row numbers to parsed cells."""
-        rows_to_read = (
-            self.form()
-            .withColumn("row_no", F.explode(F.array("header_row", "row_no")))
-            .select(*SECTION, "row_no", "axis", "first_col", "last_col")
-            .distinct()
-        )
+        row_no = F.explode(F.array("header_row", "row_no")).alias("row_no")
+        to_read = self.form(lambda layout: layout.select(*SECTION, row_no, *_EXTENT).distinct())
         is_header, text = F.col("row_no") == F.col("header_row"), F.col("cell_text")
-        return (
-            self.cells.join(F.broadcast(rows_to_read), ["sheet", "row_no"])
+        columns = (
+            self.cells.join(to_read, ["sheet", "row_no"])
             .where(_in_range())
             .withColumns(
                 {
@@ -149,22 +174,14 @@ class CrossTabs:
                 collect_map("row_no", "value").alias("values"),
             )
             .where(F.col("period_start").isNotNull())
-            # What is left of a release is bounded by the layout. Keeping it together lets every
-            # later window and grouping within a release run without another shuffle.
-            .repartition(*RELEASE)
+        )
+        if self.provinces is not None:
+            columns = self.with_names(columns, self.provinces)
+        # What is left of a release is bounded by the layout. Keeping it together lets every later
+        # window and grouping within a release run without another shuffle.
+        return (
+            columns.repartition(*RELEASE)
             .withColumn("replaced", _reprinted_further_right(F.col("col_no")))
             .where(~F.col("replaced"))
             .drop("replaced", "axis")
         )
-
-
-def name_provinces(rows: DataFrame, provinces: DataFrame, keep_totals: bool = False) -> DataFrame:
-    """Replace ``province_no`` by the official name, dropping positions that a territory lacks.
-
-    Territory totals go too, unless ``keep_totals`` keeps them with a null province.
-    """
-    named = rows.join(provinces, ["territory_id", "province_no"], "left")
-    kept = F.col("province").isNotNull()
-    if keep_totals:
-        kept |= F.col("province_no") == WHOLE_TERRITORY
-    return named.where(kept).drop("province_no")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.aggregates import means, newest
 from quartermill.functions.numbers import growth_pct, percent
 from quartermill.functions.periods import add_quarters, quarter_index
+from quartermill.model import YOUTH_AGE_GROUPS, YOUTH_COHORT, YOUTH_COUNTS
 from quartermill.operators.skew import join_summary
 
 QUARTERS_PER_YEAR = 4
@@ -107,3 +108,18 @@ def with_sector_metrics(panel: DataFrame, scope: list[str], value: str, date: st
         )
         .drop("_is_latest", "_rank", "_total")
     )
+
+
+def youth_cohort(ages: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the two youngest age groups. The rate is a ratio of the sums, and a *fraction*."""
+    return (
+        ages.where(F.col("age_group").isin(YOUTH_AGE_GROUPS))
+        .groupBy(keys)
+        .agg(*(F.coalesce(F.sum(count), F.lit(0.0)).alias(count) for count in YOUTH_COUNTS))
+        .withColumns(
+            {
+                "unemployment_rate": F.try_divide("unemployed", "labour_force"),
+                "age_group": F.lit(YOUTH_COHORT),
+            }
+        )
+    )

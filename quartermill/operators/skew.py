@@ -6,7 +6,7 @@ province's quarters. Groups that grow with the data go through these helpers.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.storage import pin
@@ -23,8 +23,10 @@ _SALT_MASK = 0b1111
 type Step = Callable[[DataFrame], DataFrame]
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], salt_by: str) -> DataFrame:
-    """Inner-join a one-row-per-group summary back onto the group's rows.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: list[str], salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join a one-row-per-group summary back onto the group's rows.
 
     A summary fresh from ``groupBy`` is already partitioned on the join key, and adaptive execution
     does not split skewed partitions of such a join. The salt spreads each group by ``salt_by`` and
@@ -32,7 +34,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], salt_by: st
     """
     salted = rows.withColumn("_salt", F.hash(salt_by).bitwiseAND(_SALT_MASK))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALT_MASK))))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def keep_groups(rows: DataFrame, groups: DataFrame, salt_by: str) -> DataFrame:

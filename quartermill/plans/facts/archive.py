@@ -4,16 +4,18 @@ Each ``fact_*`` job exports its table as CSV to ``output_dir/<name>``, replacing
 and returns the rows as they read back.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.model import RELEASE
-from quartermill.operators.crosstab import name_provinces
 from quartermill.operators.forecast import TWO_YEARS, project_scenarios, summarise_trends
 from quartermill.plans.facts import sheets
 from quartermill.plans.facts.catalog import export_and_count, export_fact
 from quartermill.sources.archive import read_archive
+from quartermill.sources.layout import SHEETS
 from quartermill.sources.tables import read_table
-from quartermill.storage import scratch_folder
+from quartermill.storage import scratch_folder, stage
 
 
 def _provinces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +24,8 @@ def _provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all sheets of all releases into one long table of observations, blanks included."""
-    readings = read_archive(spark, data_dir).readings()
-    return name_provinces(readings, _provinces(spark, data_dir), keep_totals=True).select(
+    tabs = read_archive(spark, data_dir).named(_provinces(spark, data_dir), keep_totals=True)
+    return tabs.readings().select(
         *RELEASE,
         "sheet",
         "row_no",
@@ -123,8 +125,9 @@ def export_row_counts(
 ) -> DataFrame:
     """Export all ten facts of the archive and count each release's rows in the written files."""
     tabs = read_archive(spark, data_dir)
+    by_sheet = stage(tabs.sheets(*SHEETS).cells, "cells", partition_by=["sheet"])
     return export_and_count(
-        sheets.all_facts(tabs, _provinces(spark, data_dir)),
+        sheets.all_facts(replace(tabs, cells=by_sheet), _provinces(spark, data_dir)),
         releases=tabs.cells.select(RELEASE).distinct(),
         output_dir=output_dir or scratch_folder(spark, "facts"),
     )

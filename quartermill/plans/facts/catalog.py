@@ -1,7 +1,8 @@
 """The declared shape of the ten fact tables, and writing and reading them as CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,22 +88,25 @@ def read_fact(
 
 
 def export_and_count(
-    facts: Mapping[str, DataFrame], releases: DataFrame, output_dir: str
+    steps: Iterable[Callable[[], Mapping[str, DataFrame]]], releases: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Export facts side by side, then count each release's rows in the written files.
+    """Build and export facts side by side, then count each release's rows in the written files.
 
     Every release in ``releases`` gets a ``row_count`` for every ``table_name``, if only zero.
     """
+    spark = releases.sparkSession
 
-    def export(name: str) -> DataFrame:
-        written = export_fact(name, facts[name], output_dir)
+    def export(fact: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = fact
+        written = export_fact(name, rows, output_dir)
         return written.select(*RELEASE, F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
 
+    exported = run_each(spark, lambda step: run_each(spark, export, step().items()), steps)
     expected = releases.select(
-        *RELEASE, F.explode(F.lit(list(facts))).alias("table_name"), F.lit(0).alias("rows")
+        *RELEASE, F.explode(F.lit(list(FACTS))).alias("table_name"), F.lit(0).alias("rows")
     )
     return (
-        reduce(DataFrame.unionByName, run_each(releases.sparkSession, export, facts), expected)
+        reduce(DataFrame.unionByName, chain.from_iterable(exported), expected)
         .groupBy(*RELEASE, "table_name")
         .agg(F.sum("rows").alias("row_count"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.model import SERIES
 from quartermill.sinks.csv import export_csv
 from quartermill.sources.reports import Reports
-from quartermill.storage import scratch_folder
+from quartermill.storage import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +19,7 @@ def fact_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = f"{output_dir or scratch_folder(spark, 'export')}/industry_employment"
     rows = Reports(spark, data_dir).industry().withColumnRenamed("quarter_start", "date")
-    exported = export_csv(rows, folder, order=[*SERIES, "date"])
+    # A global sort reads its input twice, the first time to sample it.
+    exported = export_csv(stage(rows, "industry"), folder, order=[*SERIES, "date"])
     log.info("wrote %d rows to %s", exported.count(), folder)
     return exported

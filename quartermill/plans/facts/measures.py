@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.periods import calendar_columns
-from quartermill.model import YOUTH_AGE_GROUPS, YOUTH_COHORT
 from quartermill.operators.panel import QUARTERS_PER_YEAR, rows_back
 
-YOUTH_COUNTS = ["population", "labour_force", "employed", "unemployed"]
-
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the year, quarter and label of ``date``."""
@@ -26,21 +23,6 @@ def with_rate_changes(labour: DataFrame, series: list[str]) -> DataFrame:
     )
 
 
-def youth_cohort(ages: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge the two youngest age groups. The rate is a ratio of the sums, and a *fraction*."""
-    return (
-        ages.where(F.col("age_group").isin(YOUTH_AGE_GROUPS))
-        .groupBy(keys)
-        .agg(*(F.coalesce(F.sum(count), F.lit(0.0)).alias(count) for count in YOUTH_COUNTS))
-        .withColumns(
-            {
-                "unemployment_rate": F.try_divide("unemployed", "labour_force"),
-                "age_group": F.lit(YOUTH_COHORT),
-            }
-        )
-    )
-
-
 def with_gdp_per_worker(annual: DataFrame) -> DataFrame:
     """Add real GDP per employed person; GDP comes in millions and people in thousands."""
     per_thousand = F.try_divide(F.col("constant_price_rand") * 1_000_000, F.col("employed"))

@@ -3,6 +3,8 @@
 Releases never mix: every fact carries ``territory_id`` and ``release_id``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,13 @@ from quartermill.model import (
     LABOUR_METRICS,
     RELEASE,
     YOUTH_AGE_GROUPS,
+    YOUTH_COUNTS,
 )
-from quartermill.operators.crosstab import WHOLE_TERRITORY, CrossTabs, Parser, name_provinces
+from quartermill.operators.crosstab import WHOLE_TERRITORY, CrossTabs, Parser
 from quartermill.operators.forecast import TWO_YEARS, project_scenarios, summarise_trends
-from quartermill.operators.panel import annual_means, with_sector_metrics
+from quartermill.operators.panel import annual_means, with_sector_metrics, youth_cohort
 from quartermill.operators.trend import fit_lines, training_points
-from quartermill.plans.facts.measures import (
-    YOUTH_COUNTS,
-    with_calendar,
-    with_gdp_per_worker,
-    with_rate_changes,
-    youth_cohort,
-)
+from quartermill.plans.facts.measures import with_calendar, with_gdp_per_worker, with_rate_changes
 from quartermill.sources import layout
 from quartermill.storage import stage
 
@@ -48,8 +45,8 @@ def province_blocks(tabs: CrossTabs, metrics: list[str] = LABOUR_METRICS) -> Dat
 
 def labour_status(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     """Give each province's quarterly labour status with its rate changes."""
-    changes = with_rate_changes(province_blocks(tabs), _RELEASE_POSITION)
-    return with_calendar(name_provinces(changes, provinces))
+    blocks = province_blocks(tabs.named(provinces))
+    return with_calendar(with_rate_changes(blocks, _RELEASE_POSITION))
 
 
 def age_groups(tabs: CrossTabs, metrics: list[str] = AGE_METRICS) -> DataFrame:
@@ -66,31 +63,29 @@ def youth_national(tabs: CrossTabs) -> DataFrame:
 
 def industry_employment(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     """Give the full grid of sectors, provinces and quarters; missing figures stay as nulls."""
-    grid = tabs.sheets(layout.INDUSTRY_SHEET).readings()
-    return name_provinces(grid, provinces).withColumnsRenamed(
+    grid = tabs.sheets(layout.INDUSTRY_SHEET).named(provinces).readings()
+    return grid.withColumnsRenamed(
         {"category": "sector", "period_start": "date", "value": "employed"}
     )
 
 
-def _gdp_by_position(tabs: CrossTabs) -> DataFrame:
+def provincial_gdp(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
+    """Give the four GDP sections side by side; a year that is printed twice is averaged."""
     return (
-        _printed_figures(tabs, layout.GDP_SHEET)
-        .groupBy(*_RELEASE_POSITION, F.year("date").alias("year"))
+        _printed_figures(tabs.named(provinces), layout.GDP_SHEET)
+        .groupBy(*_RELEASE_POSITION, "province", F.year("date").alias("year"))
         .agg(*spread("metric", GDP_METRICS, "value", F.avg))
     )
 
 
-def provincial_gdp(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
-    """Give the four GDP sections side by side; a year that is printed twice is averaged."""
-    return name_provinces(_gdp_by_position(tabs), provinces)
+def _beside_gdp(quarterly: DataFrame, gdp: DataFrame) -> DataFrame:
+    labour = annual_means(quarterly, _RELEASE_POSITION, ANNUAL_METRICS, "date")
+    return with_gdp_per_worker(labour.join(gdp, [*_RELEASE_POSITION, "year"]))
 
 
 def unemployment_gdp_annual(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     """Give yearly labour means beside GDP, for the years that both cover."""
-    quarterly = province_blocks(tabs, ANNUAL_METRICS)
-    labour = annual_means(quarterly, _RELEASE_POSITION, ANNUAL_METRICS, "date")
-    both = labour.join(_gdp_by_position(tabs), [*_RELEASE_POSITION, "year"])
-    return with_gdp_per_worker(name_provinces(both, provinces))
+    return _beside_gdp(province_blocks(tabs, ANNUAL_METRICS), provincial_gdp(tabs, provinces))
 
 
 def gender_unemployment(tabs: CrossTabs) -> DataFrame:
@@ -103,9 +98,8 @@ def gender_unemployment(tabs: CrossTabs) -> DataFrame:
 
 def neet_by_province(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     """Give young people not in employment, education or training, where they are printed."""
-    levels = _printed_figures(tabs, layout.NEET_SHEET, to_spaced_number)
-    named = name_provinces(levels.withColumnRenamed("value", "neet_thousands"), provinces)
-    return with_calendar(named)
+    levels = _printed_figures(tabs.named(provinces), layout.NEET_SHEET, to_spaced_number)
+    return with_calendar(levels.withColumnRenamed("value", "neet_thousands"))
 
 
 def national_sector_totals(tabs: CrossTabs) -> DataFrame:
@@ -116,30 +110,41 @@ def national_sector_totals(tabs: CrossTabs) -> DataFrame:
     return with_calendar(with_sector_metrics(totals, RELEASE, "employed_thousands", "date"))
 
 
+def _trends(labour: DataFrame) -> DataFrame:
+    points = training_points(labour, RELEASE_PROVINCE, "unemployment_rate", "date")
+    return fit_lines(points, RELEASE_PROVINCE)
+
+
 def rate_trends(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     """Fit the unemployment trend of every province as each release prints it."""
-    rates = province_blocks(tabs, ["unemployment_rate"])
-    points = training_points(rates, _RELEASE_POSITION, "unemployment_rate", "date")
-    return name_provinces(fit_lines(points, _RELEASE_POSITION), provinces)
+    return _trends(province_blocks(tabs.named(provinces), ["unemployment_rate"]))
 
 
 def all_facts(
     tabs: CrossTabs, provinces: DataFrame, horizon: int = TWO_YEARS
-) -> dict[str, DataFrame]:
-    """Give all ten facts by name, with projections ``horizon`` quarters ahead."""
-    # Stored by sheet once, so that each fact reads only its own cells.
-    cells = stage(tabs.sheets(*layout.SHEETS).cells, "cells", partition_by=["sheet"])
-    tabs = CrossTabs(cells, tabs.layout)
-    trends = stage(rate_trends(tabs, provinces), "trends")
-    return {
-        "fact_labour_status": labour_status(tabs, provinces),
-        "fact_youth_national": youth_national(tabs),
-        "fact_industry_employment": industry_employment(tabs, provinces),
-        "fact_provincial_gdp": provincial_gdp(tabs, provinces),
-        "fact_unemployment_gdp_annual": unemployment_gdp_annual(tabs, provinces),
-        "fact_gender_unemployment": gender_unemployment(tabs),
-        "fact_neet_by_province": neet_by_province(tabs, provinces),
-        "fact_national_sector_totals": national_sector_totals(tabs),
-        "fact_projections": project_scenarios(trends, RELEASE_PROVINCE, horizon),
-        "fact_trend_summary": summarise_trends(trends, RELEASE_PROVINCE),
-    }
+) -> list[Callable[[], dict[str, DataFrame]]]:
+    """Give independent steps that together build all ten facts by name.
+
+    The cells should be stored by sheet, so that each step reads only its own. The labour sheet is
+    read once, for four facts. Projections reach ``horizon`` quarters ahead.
+    """
+
+    def from_the_labour_sheet() -> dict[str, DataFrame]:
+        labour = stage(labour_status(tabs, provinces), "labour")
+        trends = _trends(labour)
+        return {
+            "fact_labour_status": labour,
+            "fact_unemployment_gdp_annual": _beside_gdp(labour, provincial_gdp(tabs, provinces)),
+            "fact_projections": project_scenarios(trends, RELEASE_PROVINCE, horizon),
+            "fact_trend_summary": summarise_trends(trends, RELEASE_PROVINCE),
+        }
+
+    return [
+        from_the_labour_sheet,
+        lambda: {"fact_youth_national": youth_national(tabs)},
+        lambda: {"fact_industry_employment": industry_employment(tabs, provinces)},
+        lambda: {"fact_provincial_gdp": provincial_gdp(tabs, provinces)},
+        lambda: {"fact_gender_unemployment": gender_unemployment(tabs)},
+        lambda: {"fact_neet_by_province": neet_by_province(tabs, provinces)},
+        lambda: {"fact_national_sector_totals": national_sector_totals(tabs)},
+    ]

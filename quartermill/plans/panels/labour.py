@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.model import ANNUAL_METRICS, PROVINCE, PROVINCE_QUARTER, TERRITORY_QUARTER
+from quartermill.model import ANNUAL_METRICS, PROVINCE, PROVINCE_QUARTER
 from quartermill.operators.panel import annual_means, carry_forward, quarters_back
-from quartermill.plans.facts.measures import with_gdp_per_worker, youth_cohort
+from quartermill.plans.facts.measures import with_gdp_per_worker
 from quartermill.sources.reports import Reports
 
 
@@ -48,4 +48,4 @@ def annual_gdp_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def youth_cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the reported age groups 15-24 and 25-34 into one series; its rate is a fraction."""
-    return youth_cohort(Reports(spark, data_dir).ages(), TERRITORY_QUARTER)
+    return Reports(spark, data_dir).youth()

@@ -1,16 +1,19 @@
 """Checks on archived sheets. Figures are read by position, so a changed sheet fails in silence."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import collect_map
 from quartermill.functions.text import CELL_CLASSES, cell_class, trim
-from quartermill.model import RELEASE
-from quartermill.operators.crosstab import name_provinces
-from quartermill.operators.names import resolve_aliases
+from quartermill.model import PROVINCE, RELEASE, TERRITORY
+from quartermill.operators.crosstab import CrossTabs
+from quartermill.operators.skew import join_summary
 from quartermill.sources.archive import read_archive
-from quartermill.sources.layout import GDP_SHEET, INDUSTRY_SHEET, NEET_SHEET
+from quartermill.sources.layout import GDP_SHEET, INDUSTRY_SHEET, NEET_SHEET, printed_number
 from quartermill.sources.tables import read_table
+from quartermill.storage import stage
 
 # The sheets whose figure rows carry a province's name in their first column.
 LABELLED_SHEETS = [INDUSTRY_SHEET, NEET_SHEET, GDP_SHEET]
@@ -37,43 +40,113 @@ def period_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per release and sheet, the expected figures that are usable, blank, marked or junk."""
     kind = F.coalesce("value", F.lit("blank"))
-    counts = {"readings": F.count("*")} | {
-        f"{name}_cells": F.count_if(kind == name) for name in CELL_CLASSES
-    }
-    # Counted per position first, so that only the counts meet the province list.
-    by_position = (
+    return (
         read_archive(spark, data_dir)
+        .named(read_table(spark, data_dir, "provinces"), keep_totals=True)
         .readings(cell_class)
-        .groupBy(*_RELEASE_SHEET, "province_no")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    return (
-        name_provinces(by_position, read_table(spark, data_dir, "provinces"), keep_totals=True)
         .groupBy(_RELEASE_SHEET)
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(
+            F.count("*").alias("readings"),
+            *(F.count_if(kind == name).alias(f"{name}_cells") for name in CELL_CLASSES),
+        )
     )
 
 
+def _with_position_named(labels: DataFrame, provinces: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``named``: the position of the province that ``label`` spells, itself or as an alias.
+
+    The join is salted, since all releases of a territory print the same few labels.
+    """
+    aliases = aliases.withColumnRenamed("alias_name", "label")
+    spelling = [*TERRITORY, "label"]
+    official = provinces.withColumn("label", F.col("province")).join(aliases, spelling, "left_anti")
+    spellings = official.unionByName(aliases.join(provinces, PROVINCE))
+    spellings = spellings.select(*spelling, F.col("province_no").alias("named"))
+    return join_summary(labels, spellings, spelling, salt_by="release_id", how="left")
+
+
 def layout_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sheets whose rows have shifted, by comparing row labels with the expected provinces."""
     tabs = read_archive(spark, data_dir).sheets(*LABELLED_SHEETS)
+    provinces = read_table(spark, data_dir, "provinces")
     labels = tabs.cells.groupBy(_RELEASE_SHEET).agg(
         collect_map("row_no", trim("cell_text"), where=F.col("col_no") == 1).alias("labels")
     )
-    labelled_rows = (
-        labels.join(F.broadcast(tabs.form().select("sheet", "row_no", "province_no")), "sheet")
-        .withColumn("province", F.try_element_at("labels", "row_no"))
-        .drop("labels")
+    rows = (
+        tabs.with_names(labels, provinces)
+        .join(tabs.form(lambda layout: layout.select("sheet", "row_no", "province_no")), "sheet")
+        .withColumn("label", F.try_element_at("labels", "row_no"))
+        .withColumn("is_listed", F.try_element_at("names", "province_no").isNotNull())
     )
-    expected = read_table(spark, data_dir, "provinces").withColumnRenamed("province", "expected")
-    is_wrong = F.isnotnull("expected") & ~F.col("expected").eqNullSafe(F.col("province"))
+    aliases = read_table(spark, data_dir, "province_aliases")
+    is_wrong = F.col("is_listed") & ~F.col("named").eqNullSafe(F.col("province_no"))
     return (
-        resolve_aliases(labelled_rows, read_table(spark, data_dir, "province_aliases"))
-        .join(expected, ["territory_id", "province_no"], "left")
+        _with_position_named(rows, tabs.printed(provinces), aliases)
         .groupBy(_RELEASE_SHEET)
         .agg(
-            F.count("expected").alias("rows_checked"),
+            F.count_if("is_listed").alias("rows_checked"),
             F.count_if(is_wrong).alias("rows_wrong"),
             F.min(F.when(is_wrong, F.col("row_no"))).alias("first_wrong_row"),
         )
     )
+
+
+def _source_rows(tabs: CrossTabs, provinces: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Find for each layout row the nearest sheet row with its province under its category."""
+    labels = (
+        tabs.cells.where(F.col("col_no") == 1)
+        .withColumnRenamed("row_no", "source_row")
+        .select(*_RELEASE_SHEET, "source_row", trim("cell_text").alias("label"))
+        .distinct()
+    )
+    headings = tabs.sheets(INDUSTRY_SHEET).form(
+        lambda layout: layout.select(F.col("category").alias("label"), "category").distinct()
+    )
+    in_sheet = Window.partitionBy(*_RELEASE_SHEET).orderBy("source_row")
+    above = F.last("category", True).over(in_sheet.rowsBetween(Window.unboundedPreceding, -1))
+    subject = ["sheet", "category", "province_no"]
+    distance = F.abs(F.col("source_row") - F.col("row_no"))
+    return (
+        _with_position_named(labels, tabs.printed(provinces), aliases)
+        .join(headings, "label", "left")
+        .where(F.isnotnull("named") | F.isnotnull("category"))
+        .withColumn("category", F.when(F.col("sheet") == NEET_SHEET, "All").otherwise(above))
+        .withColumnRenamed("named", "province_no")
+        .join(tabs.form(lambda layout: layout.select(*subject, "row_no")), subject)
+        .groupBy(*_RELEASE_SHEET, "row_no")
+        .agg(F.min_by("source_row", F.struct(distance, "source_row")).alias("source_row"))
+    )
+
+
+def shifted_sheet_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover sector and NEET figures from sheets whose rows have moved, going by row labels.
+
+    The labelled rows are moved back to where the layout expects them, and then read as usual. Of
+    several rows with one label the nearest counts, then the upper. Where there is none, the
+    reading stays, with a null ``source_row`` and ``value``.
+    """
+    tabs = read_archive(spark, data_dir).sheets(INDUSTRY_SHEET, NEET_SHEET)
+    provinces = read_table(spark, data_dir, "provinces")
+    aliases = read_table(spark, data_dir, "province_aliases")
+    sources = stage(_source_rows(tabs, provinces, aliases), "source-rows")
+
+    header_row = F.col("header_row").alias("row_no")
+    header_rows = tabs.form(lambda layout: layout.select("sheet", header_row))
+    headers = tabs.cells.join(header_rows, ["sheet", "row_no"], "left_semi")
+    found = tabs.cells.withColumnRenamed("row_no", "source_row")
+    moved_back = found.join(sources, [*_RELEASE_SHEET, "source_row"]).drop("source_row")
+    return (
+        replace(tabs, cells=headers.unionByName(moved_back))
+        .named(provinces, keep_totals=True)
+        .readings(printed_number)
+        .join(sources, [*_RELEASE_SHEET, "row_no"], "left")
+        .select(
+            *_RELEASE_SHEET,
+            "category",
+            "province",
+            F.col("period_start").alias("date"),
+            "source_row",
+            (F.col("source_row") - F.col("row_no")).alias("row_shift"),
+            "value",
+        )
+    )

@@ -1,11 +1,10 @@
 """Restating workbook releases as typed reports, so that every report and dashboard can use them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.functions.aggregates import newest, spread
-from quartermill.functions.text import to_number, to_spaced_number
 from quartermill.model import (
     AGE_METRICS,
     LABOUR_METRICS,
@@ -14,7 +13,7 @@ from quartermill.model import (
     TERRITORY,
     TERRITORY_QUARTER,
 )
-from quartermill.operators.crosstab import CrossTabs, name_provinces
+from quartermill.operators.crosstab import CrossTabs
 from quartermill.sources import layout
 from quartermill.sources.archive import read_archive
 from quartermill.sources.tables import SCHEMAS, read_table
@@ -23,24 +22,18 @@ _SUBJECT = ["category", "metric", "period_start"]
 _INDICATOR_SHEETS = [layout.GENDER_SHEET, layout.SECTOR_SHEET, layout.NEET_SHEET]
 
 
-def _as_the_facts_read_it(text: Column) -> Column:
-    allows_spaces = F.col("sheet").isin(layout.GENDER_SHEET, layout.NEET_SHEET)
-    return F.when(allows_spaces, to_spaced_number(text)).otherwise(to_number(text))
-
-
 def newest_figures(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     """Give every figure as the newest release that prints its period has it, blank or not."""
-    figure = ["sheet", "province_no", *_SUBJECT]
-    latest = (
-        tabs.readings(_as_the_facts_read_it)
+    figure = ["sheet", "province", *_SUBJECT]
+    return (
+        tabs.named(provinces, keep_totals=True)
+        .readings(layout.printed_number)
         # A year that one release prints twice is averaged.
         .groupBy(*RELEASE, *figure)
         .agg(F.avg("value").alias("value"))
         .groupBy(*TERRITORY, *figure)
         .agg(*newest("release_id", ["value"]))
     )
-    named = name_provinces(latest, provinces, keep_totals=True)
-    return named.select(*TERRITORY, "sheet", "province", *_SUBJECT, "release_id", "value")
 
 
 def best_known_figures(spark: SparkSession, data_dir: str) -> DataFrame:

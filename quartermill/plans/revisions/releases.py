@@ -1,12 +1,14 @@
 """Revisions between workbook releases, which overlap and restate recent quarters."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import newest
 from quartermill.model import LABOUR_METRICS, PROVINCE, RELEASE, TERRITORY
 from quartermill.operators.batches import split_in_order
-from quartermill.operators.crosstab import CrossTabs, name_provinces
+from quartermill.operators.crosstab import CrossTabs
 from quartermill.operators.ordered import Preceding, with_preceding
 from quartermill.plans.facts.sheets import province_blocks
 from quartermill.sinks.keyed_table import KeyedTable
@@ -46,7 +48,7 @@ class ReleasePanel:
 
     def merge(self, tabs: CrossTabs, provinces: DataFrame) -> None:
         """Merge releases in. Their order does not matter, and merging one again changes nothing."""
-        printed = name_provinces(province_blocks(tabs), provinces)
+        printed = province_blocks(tabs.named(provinces))
         self.newest.upsert(self.vintages.upsert(printed, is_unique=True))
 
     def read(self) -> DataFrame:
@@ -67,7 +69,7 @@ def release_merge(
     tabs = read_archive(spark, data_dir).sheets(LABOUR_SHEET)
     provinces = read_table(spark, data_dir, "provinces")
     for cells in split_in_order(tabs.cells, "release_id", batches):
-        panel.merge(CrossTabs(cells, tabs.layout), provinces)
+        panel.merge(replace(tabs, cells=cells), provinces)
     return panel.read()
 
 
@@ -84,12 +86,13 @@ def _comparisons(releases: DataFrame) -> DataFrame:
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quarterly figures that each release added, removed or revised."""
-    tabs = read_archive(spark, data_dir)
+    provinces = read_table(spark, data_dir, "provinces")
+    tabs = read_archive(spark, data_dir).named(provinces, keep_totals=True)
     figures = tabs.rows(F.col("axis") == "quarter").readings().where(F.isnotnull("value"))
     old, new = F.col("old_value"), F.col("new_value")
     differences = (
         figures.join(_comparisons(tabs.cells.select(RELEASE).distinct()), RELEASE)
-        .groupBy("territory_id", "older", "newer", "sheet", "row_no", "province_no", "period_start")
+        .groupBy("territory_id", "older", "newer", "sheet", "row_no", "period_start")
         .agg(
             F.max(F.when(F.col("release_id") == F.col("older"), F.col("value"))).alias("old_value"),
             F.max(F.when(F.col("release_id") == F.col("newer"), F.col("value"))).alias("new_value"),
@@ -97,8 +100,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~old.eqNullSafe(new))
     )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised")
-    provinces = read_table(spark, data_dir, "provinces")
-    return name_provinces(differences, provinces, keep_totals=True).select(
+    return differences.select(
         "territory_id",
         F.col("newer").alias("release_id"),
         "sheet",

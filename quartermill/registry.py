@@ -37,6 +37,7 @@ GROUPS: dict[str, list[Report]] = {
         sheets.period_header_audit,
         sheets.cell_quality_profile,
         sheets.layout_label_check,
+        sheets.shifted_sheet_repair,
         consistency.canonicalize_names,
         consistency.labour_identity_check,
         consistency.sector_totals_reconciliation,

@@ -3,8 +3,10 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quartermill.functions.text import to_number, to_spaced_number
 from quartermill.model import AGE_METRICS, LABOUR_METRICS, SECTORS
 from quartermill.sources.tables import SCHEMAS
 
@@ -75,6 +77,12 @@ GDP_HEADINGS = {
 }
 
 
+def printed_number(text: Column) -> Column:
+    """Read a cell as its ``sheet`` prints numbers: two sheets put spaces between thousands."""
+    allows_spaces = F.col("sheet").isin(GENDER_SHEET, NEET_SHEET)
+    return F.when(allows_spaces, to_spaced_number(text)).otherwise(to_number(text))
+
+
 def _row(
     sheet: str,
     row_no: int,
@@ -123,7 +131,8 @@ def _standard_rows() -> Iterator[dict]:
         yield from _province_list(GDP_SHEET, heading + 1, metric, year_header=heading)
 
 
-def standard_layout(spark: SparkSession) -> DataFrame:
-    """Give the standard form as a ``sheet_layouts`` table."""
-    rows = pa.Table.from_pylist(list(_standard_rows()))
-    return spark.createDataFrame(rows, SCHEMAS["sheet_layouts"])
+def standard_layout(spark: SparkSession, more_quarters: int = 0, more_years: int = 0) -> DataFrame:
+    """Give the standard form as a ``sheet_layouts`` table, widened by so many period columns."""
+    more = {"quarter": more_quarters, "year": more_years}
+    rows = [row | {"last_col": row["last_col"] + more[row["axis"]]} for row in _standard_rows()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), SCHEMAS["sheet_layouts"])

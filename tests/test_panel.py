@@ -4,7 +4,8 @@ import pytest
 
 from quartermill.operators import names, panel
 from quartermill.operators.batches import split_in_order
-from quartermill.plans.facts.measures import with_gdp_per_worker, youth_cohort
+from quartermill.operators.panel import youth_cohort
+from quartermill.plans.facts.measures import with_gdp_per_worker
 from quartermill.sources.tables import SCHEMAS
 from tests.support.tables import frame, quarter, values
 

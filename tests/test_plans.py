@@ -14,7 +14,8 @@ from tests.support.plans import final_plan, plan
 
 
 def shuffles(text):
-    return len(re.findall(r"\bExchange ", text))
+    """Count the shuffles, apart from the one that folds the province list into maps."""
+    return len(re.findall(r"\bExchange (?!.*\n.*partial_collect_set\(struct\(province_no)", text))
 
 
 @pytest.mark.parametrize(
@@ -47,6 +48,16 @@ def test_work_within_a_release_needs_no_further_shuffle(spark, sample_dir):
     assert shuffles(plan(sheets.provincial_gdp(tabs, provinces))) == 2
 
 
+@pytest.mark.parametrize(
+    "name", ["layout_extract", "release_projections", "cell_quality_profile", "layout_label_check"]
+)
+def test_no_figures_are_shuffled_by_their_provinces_position(spark, sample_dir, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(REPORTS[name](spark, sample_dir))
+    assert re.search(r"hashpartitioning\(territory_id\S+ _salt", text)
+    assert not re.search(r"hashpartitioning\(territory_id\S+ province_no", text)
+
+
 def test_a_fact_scans_only_its_own_sheet(spark, sample_dir):
     text = plan(REPORTS["age_group_extract"](spark, sample_dir), "formatted")
     assert re.search(r"sheet_cells.parquet]\nPushedFilters: .*EqualTo\(sheet,Table2.2\)", text)
