@@ -1,5 +1,7 @@
 """From GeoJSON files to one row per feature, with Spark's own JSON parser."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _features(text: Column) -> Column:
     """Give a file's features as JSON texts; null unless it is one object with a features array."""
     # The parser stops after the first value. Making the file the first of two array items forces
-    # it to read to the end, so that trailing garbage is noticed.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.from_json(framed, f"array<{COLLECTION_SCHEMA}>", _STRICT_JSON)
-    return F.when(F.size(items) == 2, F.get(items, 0)["features"])
+    # it to read on, and it has reached the end only if the second is a marker that no file knows.
+    marker = uuid.uuid4().hex
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"features":["{marker}"]}}]'))
+    items = F.from_json(framed, f"array<{COLLECTION_SCHEMA}>", _STRICT_JSON)["features"]
+
+    def first_if_whole(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1) == F.lit([marker]))
+        return F.when(is_whole, F.get(parsed, 0))
+
+    # As a lambda's argument the text is parsed once, however often the result is used.
+    return F.transform(F.array(items), first_if_whole)[0]
 
 
 def split_features(files: DataFrame) -> DataFrame:

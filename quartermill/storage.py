@@ -6,9 +6,10 @@ that all its machines share.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,12 +32,40 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Give the ``uri`` of every file in a scan's listing, which never leaves the JVM for it."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(java.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
+    table = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Add up the sizes of the files under a folder."""
     filesystem, path = _locate(spark, folder)
     return filesystem.getContentSummary(path).getLength()
 
 
+class OwnFolders:
+    """Remembers the folders that this run has written. No other folder is ever deleted."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def write(self, writer: DataFrameWriter, folder: str) -> None:
+        """Write Parquet files into a folder that must not exist yet."""
+        writer.parquet(folder, mode="errorifexists")
+        self._made.add(folder)
+
+    def delete_except(self, spark: SparkSession, in_use: Iterable[str]) -> None:
+        """Delete the folders written so far that are no longer in use."""
+        for folder in self._made.difference(in_use):
+            filesystem, path = _locate(spark, folder)
+            filesystem.delete(path, True)
+            self._made.remove(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that the context checkpoints somewhere."""
     context = spark.sparkContext
@@ -63,6 +92,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block, leaving nothing in shared storage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `pin`, but as Parquet: readers can prune it, and the planner knows its true size."""
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)

@@ -47,6 +47,7 @@ def test_only_an_object_with_a_features_array_is_readable(spark, tmp_path):
     good = collection(named("a", POLYGON), named("b"))
     bad = ["", good[:-1], good[:-40], good + "x", good + good, good + "]", f"[{good}]", "null"]
     bad += ["{}", '{"features": 3}', good.replace('"', "'"), '{"features": [], "n": NaN}']
+    bad += [good + ",null] junk", good + ',{"features": ["x"]}] junk']
     files = {f"1_{number}.geojson": text for number, text in enumerate(bad)}
     files |= {"1_100.geojson": collection(), "1_101.geojson": f"\n{good}\n", "map.geojson": good}
     table = boundaries.scan_boundaries(spark, write_files(tmp_path / "in", files), f"{tmp_path}/o")
