@@ -1,57 +1,23 @@
 """Watching how promptly territories send their labour reports."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quartermill.functions.periods import add_quarters
-from quartermill.session import session_settings
+from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.tables import SCHEMAS
-from quartermill.streaming.live_table import LiveSummary
+from quartermill.streaming.live_table import RecomputedSummary
 
 # A report that comes more than this many days after its quarter is late.
 DUE_DAYS = 90
 
-# The ids seen grow without limit, so they are kept on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+class LiveArrivalMonitor(RecomputedSummary):
+    """How many reports each territory sends a month and how late, from ``labour_reports`` files."""
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch.
-
-    On a stream ``dropDuplicates`` has no map-side step, so a row that is sent very often would
-    reach one task with all its copies.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
-@dataclass(frozen=True)
-class LiveArrivalMonitor(LiveSummary):
-    """How many reports each territory sends a month and how late, from ``labour_reports`` files.
-
-    Spark's state store remembers the report ids and the running counts, and only the months that
-    a batch changed are written. The first run fixes the number of ``state_partitions``, which by
-    default is the session's number of shuffle partitions.
-    """
-
-    state_partitions: int | None = None
-
+    group = ["month_start", "territory_id"]
     result_key = ["territory_id", "month_start"]
     result_schema = (
         "territory_id bigint, month_start date, reports bigint, late_reports bigint, "
@@ -60,30 +26,25 @@ class LiveArrivalMonitor(LiveSummary):
 
     def updates(self) -> DataFrame:
         received_on = F.col("received_at").cast("date")
-        arrivals = self._arrivals(SCHEMAS["labour_reports"]).select(
+        return self._arrivals(SCHEMAS["labour_reports"]).select(
             "report_id",
             "territory_id",
             F.trunc(received_on, "month").alias("month_start"),
             F.datediff(received_on, add_quarters("quarter_start", 1)).alias("lag"),
         )
-        return (
-            _thin_out_copies(arrivals)
-            .dropDuplicates(["report_id"])
-            .groupBy(self.result_key)
-            .agg(
-                F.count("*").alias("reports"),
-                F.count_if(F.col("lag") > DUE_DAYS).alias("late_reports"),
-                F.max("lag").alias("max_lag_days"),
-            )
-        )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._restate(batch, batch_id)
+    @cached_property
+    def figures(self) -> KeyedTable:
+        return self._table(
+            "figures",
+            schema="report_id bigint, territory_id bigint, month_start date, lag int",
+            key=[*self.group, "report_id"],
+            merge=[F.max("lag").alias("lag")],
+        )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        settings = dict(STATE_SETTINGS)
-        if self.state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A stream takes its own copy of the settings as it starts.
-        with session_settings(self.spark, settings):
-            return super().start(every)
+    def summarise(self, figures: DataFrame) -> DataFrame:
+        return figures.groupBy(self.result_key).agg(
+            F.count("*").alias("reports"),
+            F.count_if(F.col("lag") > DUE_DAYS).alias("late_reports"),
+            F.max("lag").alias("max_lag_days"),
+        )

@@ -35,9 +35,8 @@ class LiveSectorTotals(RecomputedSummary):
 
     @cached_property
     def figures(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.store_dir}/figures",
+        return self._table(
+            "figures",
             schema=(
                 "territory_id bigint, province string, quarter_start date, "
                 f"{BUNDLE_COLUMNS}, employed array<double>"

@@ -19,6 +19,7 @@ from quartermill.streaming.live_table import RecomputedSummary
 
 class _LabourSummary(RecomputedSummary):
     metrics: list[str]
+    bucket_by: list[str]
 
     def updates(self) -> DataFrame:
         reports = self._arrivals(SCHEMAS["labour_reports"])
@@ -26,12 +27,12 @@ class _LabourSummary(RecomputedSummary):
 
     @cached_property
     def figures(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.store_dir}/figures",
+        return self._table(
+            "figures",
             schema=f"{REPORT_IDENTITY}, {doubles(self.metrics)}",
             key=[*self.group, *(column for column in PROVINCE_QUARTER if column not in self.group)],
             merge=newest("report_id", self.metrics),
+            bucket_by=self.bucket_by,
         )
 
 
@@ -40,6 +41,7 @@ class LiveNationalTrend(_LabourSummary):
 
     metrics = ["unemployed", "labour_force", "unemployment_rate"]
     group = ["quarter_start", "territory_id"]
+    bucket_by = ["quarter_start"]
     result_key = TERRITORY_QUARTER
     result_schema = (
         "territory_id bigint, quarter_start date, provinces bigint, unemployed double, "
@@ -54,7 +56,7 @@ class LiveProvinceTrends(_LabourSummary):
     """Each province's trend and two-year outlook, for as long as it has enough recent rates."""
 
     metrics = ["unemployment_rate"]
-    group = PROVINCE
+    group = bucket_by = PROVINCE
     result_key = PROVINCE
     result_schema = (
         "territory_id bigint, province string, data_points_used int, last_quarter date, "

@@ -3,6 +3,7 @@
 import csv
 import logging
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -119,3 +120,28 @@ def test_matching_keys_reach_the_scan_while_they_are_few(spark, tmp_path, monkey
         assert ("_salt" in plan(rows)) != is_pushed
         assert ("In(key" in plan(rows, "formatted")) == is_pushed
         assert values(rows, "key") == [(2,), (7,)]
+
+
+def test_a_lookup_of_many_keys_reads_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(keyed_table, "MAX_BUCKETS", 128)
+    table = keyed(spark, tmp_path)
+    table.upsert(frame(spark, SCHEMA, [(key, 1, None) for key in range(2_000)]))
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1 << 20)
+    table.upsert(frame(spark, SCHEMA, [(0, 2, 0.5)]))
+
+    touched = keyed_table.MAX_PUSHED_VALUES + 1
+    rows = table.read_matching(frame(spark, "key bigint", [(key,) for key in range(touched)]))
+    assert values(rows) == [(0, 2, 0.5), *((key, 1, None) for key in range(1, touched))]
+    assert len(rows.inputFiles()) < 0.7 * len(table.read().inputFiles())
+    assert table.read().count() == 2_000
+
+
+def test_expiry_deletes_only_the_folded_segments_of_its_own_run(spark, tmp_path):
+    keyed(spark, tmp_path).upsert(frame(spark, SCHEMA, [(0, 0, 0.0)]))
+    table = replace(keyed(spark, tmp_path), expire_folded=True)
+    for version in range(1, 8):
+        assert table.upsert(frame(spark, SCHEMA, [(version % 2, version, 1.0)])).count() == 1
+    assert values(table.read()) == [(0, 6, 1.0), (1, 7, 1.0)]
+    (left_over,) = table.obsolete_folders()
+    assert Path(left_over).name == "upserts-00000001-00000001"

@@ -3,6 +3,7 @@
 import datetime
 import os
 import uuid
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 from quartermill.sources import folders
 from quartermill.sources.layout import standard_layout
 from quartermill.sources.tables import SCHEMAS
-from quartermill.streaming.arrivals import STATE_SETTINGS, LiveArrivalMonitor
+from quartermill.storage import scratch_folder
+from quartermill.streaming.arrivals import LiveArrivalMonitor
 from quartermill.streaming.totals import LiveSectorTotals
 from quartermill.streaming.trends import LiveNationalTrend, LiveProvinceTrends
 from quartermill.streaming.workbooks import LiveLabourFact
 from tests.support.bulletins import PROVINCES, bulletin, write_files
+from tests.support.plans import plan
 from tests.support.tables import arrow_table, frame, labour_report, quarter, values
 from tests.support.xlsx import workbook
 
@@ -23,9 +26,13 @@ Q1 = quarter(2020, 1)
 
 
 @pytest.fixture
-def places(tmp_path):
+def places(spark, tmp_path):
+    """Give a landing folder and a store, and see that no batch leaves anything anywhere else."""
     (tmp_path / "landing").mkdir()
-    return str(tmp_path / "landing"), str(tmp_path / "store")
+    shared = os.path.dirname(urlparse(scratch_folder(spark, "probe")).path)
+    before = set(os.listdir(shared))
+    yield str(tmp_path / "landing"), str(tmp_path / "store")
+    assert set(os.listdir(shared)) <= before
 
 
 def deliver(live, rows, table="labour_reports"):
@@ -105,7 +112,7 @@ def test_arrivals_are_counted_by_the_month_written_on_them(spark, places):
         query.stop()
     deliver(live, [arrival(1, 2020, 7, 1, 0, 0), arrival(3, 2020, 3, 30)] * 3)
     stop_before_the_checkpoint(live)
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert "Arrow" not in plan(live.updates())
     assert values(live.catch_up().drop("territory_id")) == [
         (datetime.date(2020, 3, 1), 1, 0, -2),
         (datetime.date(2020, 6, 1), 1, 0, 90),
