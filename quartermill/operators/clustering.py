@@ -1,83 +1,165 @@
-"""K-means over profile arrays, on MLlib."""
+"""K-means over sparse profiles, with several starts advancing together in each pass.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+A profile is the arrays ``entries`` (distinct column numbers) and ``shares`` (non-zero values).
+Only the centres leave the cluster; every pass reads all profiles and shuffles partial sums.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.concurrency import run_each
-from quartermill.functions.numbers import array_sum
-from quartermill.storage import pin
+from quartermill.storage import stage
+
+# The passes travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One start ends in a poor local optimum about one time in four, so the best of several is kept.
-STARTS = 8
+STARTS = 16
+MAX_PASSES = 200
+# A start has settled once a pass lowers its cost by less than this share.
+TOLERANCE = 1e-4
+ROWS_AT_ONCE = 1024
 
 
-def _best_assignment(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
+class _Profiles(NamedTuple):
+    """The cells of some profiles, in a row."""
 
-    def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-5, predictionCol="cluster").fit(
-            vectors
+    batch: pa.RecordBatch
+    owners: np.ndarray
+    firsts: np.ndarray
+    entries: np.ndarray
+    shares: np.ndarray
+
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        """Give one column per centre. A profile that equals a centre is at exactly 0."""
+        own = centres.T[self.entries]
+        within, covered, met = (
+            np.add.reduceat(cells, self.firsts)
+            for cells in ((own - self.shares[:, None]) ** 2, own**2, (own != 0).astype(int))
         )
+        beyond = np.maximum((centres**2).sum(axis=1) - covered, 0)
+        return within + beyond * (met < np.count_nonzero(centres, axis=1))
 
-    models = run_each(profiles.sparkSession, fit, range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
 
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[_Profiles]:
+    for whole in batches:
+        for batch in pa.table(whole).to_batches(ROWS_AT_ONCE):
+            sizes = batch["entries"].value_lengths().to_numpy()
+            owners, firsts = np.repeat(np.arange(len(batch)), sizes), np.cumsum(sizes) - sizes
+            cells = (batch[name].flatten().to_numpy() for name in ("entries", "shares"))
+            yield _Profiles(batch, owners, firsts, *cells)
 
-def cluster_means(assigned: DataFrame) -> DataFrame:
-    """Give each cluster's ``mean`` profile, its ``members`` and whether they differ at all."""
-    return (
-        assigned.select("cluster", F.posexplode("profile").alias("entry", "value"))
-        .groupBy("cluster", "entry")
-        .agg(
-            F.count("*").alias("members"),
-            F.avg("value").alias("mean"),
-            (F.min("value") < F.max("value")).alias("is_mixed"),
-        )
-        .groupBy("cluster")
-        .agg(
-            F.max("members").alias("members"),
-            F.sort_array(F.collect_list(F.struct("entry", "mean")))["mean"].alias("mean"),
-            F.bool_or("is_mixed").alias("is_mixed"),
+
+def _draw(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Race the profiles: each start's winner is drawn in proportion to its squared distance."""
+    for profiles in _profiles(batches):
+        luck = profiles.batch["luck"].flatten().to_numpy().reshape(-1, len(centres)).T
+        weights = [profiles.squared_distances(own).min(axis=1, initial=2) for own in centres]
+        speeds = weights / -np.log((luck + 2.0**31 + 0.5) / 2.0**32)
+        winners = profiles.batch.select(["entries", "shares"]).take(speeds.argmax(axis=1))
+        winners = winners.append_column("start", pa.array(range(len(centres))))
+        yield winners.append_column("speed", pa.array(speeds.max(axis=1)))
+
+
+def _seed(profiles: DataFrame, width: int, clusters: int, starts: int) -> np.ndarray:
+    """Choose centres by k-means++; fewer than ``clusters`` if the distinct profiles run out."""
+    centres = np.zeros((starts, clusters, width))
+    for cluster in range(clusters):
+        luck = F.array(*(F.hash("serial", F.lit([cluster, start])) for start in range(starts)))
+        winners = (
+            profiles.select("entries", "shares", luck.alias("luck"))
+            .mapInArrow(
+                partial(_draw, centres[:, :cluster].copy()),
+                "entries array<int>, shares array<double>, start bigint, speed double",
+            )
+            .where(F.col("speed") > 0)
+            .groupBy("start")
+            .agg(F.max_by(F.struct("entries", "shares"), "speed"))
+            .collect()
         )
-    )
+        if len(winners) < starts:
+            return centres[:, :cluster]
+        for start, (entries, shares) in winners:
+            centres[start, cluster, entries] = shares
+    return centres
+
 
+def _add_up(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each cluster's profiles, followed by two more columns: its members and its cost."""
+    totals = np.zeros((*centres.shape[:2], centres.shape[2] + 2))
+    for profiles in _profiles(batches):
+        for own, sums in zip(centres, totals, strict=True):
+            distances = profiles.squared_distances(own)
+            nearest = distances.argmin(axis=1)
+            np.add.at(sums, (nearest[profiles.owners], profiles.entries), profiles.shares)
+            sums[:, -2] += np.bincount(nearest, minlength=len(own))
+            sums[:, -1] += np.bincount(nearest, distances.min(axis=1), len(own))
+    cells = np.flatnonzero(totals)
+    yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
 
-def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
-    # One row per cluster, so the broadcast is bounded.
-    return (
-        assigned.join(F.broadcast(means.select("cluster", "mean")), "cluster")
-        .withColumn("distance", F.sqrt(array_sum(squares)))
-        .drop("mean")
-    )
+
+class Clustering(NamedTuple):
+    """The ``centres`` that assign profiles, and the ``means`` and ``members`` of what they get."""
+
+    cost: float
+    centres: np.ndarray
+    means: np.ndarray
+    members: np.ndarray
+
+
+def _improve(profiles: DataFrame, centres: np.ndarray) -> list[Clustering | None]:
+    """Take one step of every start. A start that would leave a cluster empty gives None."""
+    found = profiles.mapInArrow(partial(_add_up, centres), "cell bigint, total double")
+    found = found.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros((*centres.shape[:2], centres.shape[2] + 2))
+    totals.put(found["cell"].to_numpy(), found["total"].to_numpy())
+    return [
+        Clustering(sums[:, -1].sum(), own, sums[:, :-2] / sums[:, -2:-1], sums[:, -2].astype(int))
+        if sums[:, -2].all()
+        else None
+        for own, sums in zip(centres, totals, strict=True)
+    ]
+
+
+def _best_clustering(profiles: DataFrame, centres: np.ndarray) -> Clustering:
+    """Run Lloyd's passes. Every seed is a profile, so the first step leaves no cluster empty."""
+    best, costs = None, [np.inf] * len(centres)
+    for _ in range(MAX_PASSES):
+        steps = [step for step in zip(_improve(profiles, centres), costs) if step[0]]
+        best = min(filter(None, [best, *(now for now, _ in steps)]), key=lambda each: each.cost)
+        moving = [now for now, before in steps if now.cost < (1 - TOLERANCE) * before]
+        if not moving:
+            break
+        centres, costs = np.array([each.means for each in moving]), [each.cost for each in moving]
+    return best
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int, starts: int = STARTS
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows by their ``profile`` array; return them and the table of `cluster_means`.
+    profiles: DataFrame, width: int, clusters: int, starts: int = STARTS
+) -> tuple[DataFrame, Clustering]:
+    """Split rows whose ``shares`` add up to 1 and whose ``entries`` lie below ``width``.
 
-    Each row gains its ``cluster`` and its ``distance`` from that cluster's mean. No cluster stays
-    empty while another holds differing profiles.
+    Each row gains its ``cluster`` and its ``distance`` from that cluster's mean. There are fewer
+    clusters than asked for only if there are fewer distinct profiles.
     """
-    profiles = pin(profiles)
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        assigned = _best_assignment(profiles, clusters, starts)
-    while True:
-        means = pin(cluster_means(assigned))
-        measured = _with_distance(assigned, means)
-        is_mixed = dict(means.select("cluster", "is_mixed").collect())
-        vacant = [number for number in range(clusters) if number not in is_mixed]
-        mixed = [number for number in is_mixed if is_mixed[number]]
-        if not vacant or not mixed:
-            return measured, means
-        # Seeding can miss rare profiles. The one furthest from its mean founds a new cluster.
-        candidates = measured.where(F.col("cluster").isin(mixed))
-        outlier = candidates.agg(F.max_by("profile", "distance")).first()[0]
-        moved = F.when(F.col("profile") == F.lit(outlier), vacant[0]).otherwise(F.col("cluster"))
-        assigned = assigned.withColumn("cluster", moved)
+    profiles = stage(profiles, "profiles")
+    cells = profiles.select("entries", "shares", F.xxhash64("*").alias("serial"))
+    seeds = _seed(cells, width, clusters, starts)
+    best = _best_clustering(cells.drop("serial"), seeds)
+
+    def assign(batches):
+        for part in _profiles(batches):
+            nearest = part.squared_distances(best.centres).argmin(axis=1)
+            squares = part.squared_distances(best.means)[np.arange(len(nearest)), nearest]
+            assigned = part.batch.append_column("cluster", pa.array(nearest, pa.int32()))
+            yield assigned.append_column("distance", pa.array(np.sqrt(squares)))
+
+    schema = f"{profiles.schema.toDDL()}, cluster int, distance double"
+    return profiles.mapInArrow(assign, schema), best

@@ -1,24 +1,31 @@
 """Peer groups: provinces, of any territory, whose economies are made up alike."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.functions.aggregates import collect_map
 from quartermill.functions.numbers import array_sum
 from quartermill.model import PROVINCE
-from quartermill.operators.clustering import cluster_profiles
+from quartermill.operators.clustering import Clustering, cluster_profiles
+from quartermill.operators.ordered import with_rank
+from quartermill.operators.skew import join_summary
 from quartermill.sources.reports import BY_SECTOR, Reports
-from quartermill.storage import pin, scratch_folder, write_parquet
-
-# Sectors are the model's dimensions. Even the finest industry classifications stay below this.
-MAX_SECTORS = 10_000
-
-
-def _sectors_in(mixes: DataFrame) -> list[str]:
-    names = mixes.select(F.explode(F.map_keys("mix"))).distinct().take(MAX_SECTORS + 1)
-    if len(names) > MAX_SECTORS:
-        raise ValueError(f"the reports name more than {MAX_SECTORS} sectors; check that column")
-    return sorted(name for (name,) in names)
+from quartermill.storage import scratch_folder, stage, write_parquet
+
+
+def _mean_shares(found: Clustering, sectors: DataFrame) -> DataFrame:
+    cluster, entry = np.indices(found.means.shape, np.int32).reshape(2, -1)
+    cells = pa.table(
+        {
+            "cluster": cluster,
+            "provinces": found.members[cluster],
+            "entry": entry,
+            "mean_share": found.means.ravel(),
+        }
+    )
+    named = sectors.sparkSession.createDataFrame(cells).join(sectors, "entry")
+    return named.select("cluster", "provinces", "sector", "mean_share")
 
 
 def province_sector_clusters(
@@ -27,26 +34,25 @@ def province_sector_clusters(
     """Group provinces by their sectors' shares of mean employment.
 
     ``distance`` says how typical a province is of its group. Each group's mean share per sector
-    is stored in ``output_dir/cluster_means``.
+    is stored in ``output_dir/cluster_means``. There may be any number of sectors.
     """
     bundles = Reports(spark, data_dir).industry_bundles(F.col("employed") > 0)
-    mean_levels = BY_SECTOR.aggregate(bundles, PROVINCE, "employed", level=F.avg)
-    mixes = pin(mean_levels.groupBy(PROVINCE).agg(collect_map("sector", "level").alias("mix")))
-    sectors = F.lit(_sectors_in(mixes)).cast("array<string>")
-
-    levels = F.transform(sectors, lambda sector: F.coalesce(F.col("mix")[sector], F.lit(0.0)))
+    levels = stage(BY_SECTOR.aggregate(bundles, PROVINCE, "employed", level=F.avg), "levels")
+    sectors = with_rank(levels.select("sector").distinct(), [], "sector", "entry")
+    sectors = stage(sectors.withColumn("entry", F.col("entry").cast("int") - 1), "sectors")
     profiles = (
-        mixes.withColumn("levels", levels)
-        .withColumn("total", array_sum(F.col("levels")))
-        .select(*PROVINCE, F.transform("levels", lambda v: v / F.col("total")).alias("profile"))
-    )
-    assigned, means = cluster_profiles(profiles, clusters)
-
-    shares = F.explode(F.map_from_arrays(sectors, "mean")).alias("sector", "mean_share")
-    write_parquet(
-        means.select("cluster", F.col("members").alias("provinces"), shares),
-        f"{output_dir or scratch_folder(spark, 'clusters')}/cluster_means",
-    )
-    return assigned.select(
-        *PROVINCE, F.array_max("profile").alias("top_share"), "cluster", "distance"
+        join_summary(levels, sectors, ["sector"], salt_by=F.struct(*PROVINCE))
+        .groupBy(PROVINCE)
+        .agg(F.sort_array(F.collect_list(F.struct("entry", "level"))).alias("mix"))
+        .withColumn("total", array_sum(F.col("mix.level")))
+        .select(
+            *PROVINCE,
+            (F.array_max("mix.level") / F.col("total")).alias("top_share"),
+            F.col("mix.entry").alias("entries"),
+            F.transform("mix.level", lambda level: level / F.col("total")).alias("shares"),
+        )
     )
+    assigned, found = cluster_profiles(profiles, sectors.count(), clusters)
+    folder = output_dir or scratch_folder(spark, "clusters")
+    write_parquet(_mean_shares(found, sectors), f"{folder}/cluster_means")
+    return assigned.drop("entries", "shares")
