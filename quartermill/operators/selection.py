@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,8 @@ class Selection:
     """What a dashboard user has picked. A slicer left at ``None`` lets everything through.
 
     As in a star schema, a slicer touches only the facts that have its column: picking provinces
-    leaves the territory-wide youth and gender figures as they are.
+    leaves the territory-wide youth and gender figures as they are. ``provinces`` picks names in any
+    territory. ``areas`` picks pairs of a territory and a province, or None for all of it.
     """
 
     first_year: int | None = None
@@ -22,6 +23,7 @@ class Selection:
     quarters: Sequence[int] | None = None
     territories: Sequence[int] | None = None
     provinces: Sequence[str] | None = None
+    areas: Sequence[tuple[int, str | None]] | None = None
     official_only: bool = False
     sectors: Sequence[str] | None = None
     genders: Sequence[str] | None = None
@@ -31,6 +33,10 @@ class Selection:
         """Lift the date slicers, for measures that look at other periods than the selected ones."""
         return replace(self, first_year=None, last_year=None, quarters=None)
 
+    def places_only(self) -> Self:
+        """Lift every slicer but those that name territories and provinces."""
+        return type(self)(territories=self.territories, provinces=self.provinces, areas=self.areas)
+
     def filter(self, fact: DataFrame) -> DataFrame:
         """Apply every slicer but ``official_only``, which takes a join with the province list."""
         columns = set(fact.columns)
@@ -44,21 +50,35 @@ class Selection:
         for column, picked in members.items():
             if picked is not None and column in columns:
                 fact = fact.where(F.col(column).isin(list(picked)))
+        if self.areas is not None:
+            fact = fact.where(self._in_areas("province" in columns))
         for column in columns & {"quarter_start", "date"}:
-            fact = self._by_date(fact, column)
+            fact = fact.where(self.shows(F.col(column)))
         if "gdp_year" in columns:
             fact = self._by_year(fact, "gdp_year")
         return fact
 
-    def _by_date(self, fact: DataFrame, date: str) -> DataFrame:
+    def shows(self, date: Column) -> Column:
+        """Tell whether a date passes the date slicers."""
         # Bounds on the date itself reach the Parquet scan; a test of its year would not.
+        passes = F.lit(True)
         if self.first_year is not None:
-            fact = fact.where(F.col(date) >= datetime.date(self.first_year, 1, 1))
+            passes &= date >= datetime.date(self.first_year, 1, 1)
         if self.last_year is not None:
-            fact = fact.where(F.col(date) <= datetime.date(self.last_year, 12, 31))
+            passes &= date <= datetime.date(self.last_year, 12, 31)
         if self.quarters is not None:
-            fact = fact.where(F.quarter(date).isin(list(self.quarters)))
-        return fact
+            passes &= F.quarter(date).isin(list(self.quarters))
+        return passes
+
+    def _in_areas(self, has_province: bool) -> Column:
+        territory = F.col("territory_id")
+        touched = territory.isin([area[0] for area in self.areas])
+        if not has_province:
+            return touched
+        whole = [number for number, province in self.areas if province is None]
+        parts = [f"{number}:{province}" for number, province in self.areas if province is not None]
+        is_picked_part = F.concat_ws(":", territory, "province").isin(parts)
+        return touched & (territory.isin(whole) | is_picked_part)
 
     def _by_year(self, fact: DataFrame, year: str) -> DataFrame:
         if self.first_year is not None:

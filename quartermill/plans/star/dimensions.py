@@ -1,5 +1,6 @@
 """The date and province dimensions, and slicing several facts through them."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
@@ -17,7 +18,6 @@ from quartermill.model import PROVINCE, PROVINCE_QUARTER
 from quartermill.operators.forecast import TWO_YEARS
 from quartermill.operators.selection import Selection
 from quartermill.sources.reports import Reports
-from quartermill.sources.tables import read_table
 
 _QUARTERLY_TABLES = ["labour_reports", "industry_reports", "age_reports", "indicator_reports"]
 
@@ -32,11 +32,18 @@ _PROVINCE_FLAGS = {
 # The default slice: the shock of 2020 and the two years after it.
 SHOCK_YEARS = Selection(first_year=2020, last_year=2022, official_only=True)
 
+# Gives an input table by name, or anything smaller that has the same provinces and span of dates.
+type KeySource = Callable[[str], DataFrame]
+
 
 def dim_date(spark: SparkSession, data_dir: str, horizon: int = TWO_YEARS) -> DataFrame:
     """List every quarter from the first report to the end of the forecast, with a sort key."""
-    tables = (read_table(spark, data_dir, name) for name in _QUARTERLY_TABLES)
-    dates = (table.select("quarter_start") for table in tables)
+    return date_dimension(Reports(spark, data_dir).table, horizon)
+
+
+def date_dimension(keys_of: KeySource, horizon: int = TWO_YEARS) -> DataFrame:
+    """Build `dim_date` from the keys of the input tables."""
+    dates = (keys_of(name).select("quarter_start") for name in _QUARTERLY_TABLES)
     steps = F.sequence(F.lit(0), quarter_index("last") - quarter_index("first") + horizon)
     return (
         reduce(DataFrame.union, dates)
@@ -53,9 +60,14 @@ def dim_date(spark: SparkSession, data_dir: str, horizon: int = TWO_YEARS) -> Da
 
 def dim_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every province name that is official or reports anything, and where it occurs."""
+    return province_dimension(Reports(spark, data_dir).table)
+
+
+def province_dimension(keys_of: KeySource) -> DataFrame:
+    """Build `dim_province` from the keys of the input tables."""
 
     def occurrences(flag: str) -> DataFrame:
-        rows = read_table(spark, data_dir, _PROVINCE_FLAGS[flag])
+        rows = keys_of(_PROVINCE_FLAGS[flag])
         number = F.col("province_no") if flag == "is_official" else F.lit(None).cast("int")
         flags = (F.lit(name == flag).alias(name) for name in _PROVINCE_FLAGS)
         return rows.select(*PROVINCE, number.alias("province_no"), *flags)

@@ -1,22 +1,19 @@
-"""Loading the dashboard's model into catalog tables, with integrity checks and an audit."""
+"""Loading the dashboard's model: write a new version, check it, and only then publish it."""
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.concurrency import run_each
-from quartermill.model import PROVINCE, TERRITORY
-from quartermill.operators.forecast import project_scenarios, summarise_trends
-from quartermill.operators.panel import with_sector_metrics
-from quartermill.plans.facts.catalog import fact_schema
-from quartermill.plans.facts.measures import with_calendar, with_rate_changes, youth_cohort
-from quartermill.plans.outlook.trends import rate_models
-from quartermill.plans.star.dimensions import dim_date, dim_province
+from quartermill.model import PROVINCE
+from quartermill.plans.star.dimensions import date_dimension, province_dimension
+from quartermill.plans.star.facts import settle_facts
 from quartermill.sources.reports import Reports
-from quartermill.storage import pin, scratch_folder, write_parquet
+from quartermill.storage import glob, scratch_folder, stage, write_parquet
 
 DATABASE = "labour_market"
 
@@ -35,56 +32,52 @@ DIMENSION_SCHEMAS = {
     ),
 }
 
+# These facts keep every key of their input table, so their key counts can stand in for it.
+_SAME_KEYS = {
+    "labour_reports": "fact_labour_status",
+    "industry_reports": "fact_industry_employment",
+}
+
 
 class IntegrityError(RuntimeError):
     """The stored tables do not form a sound star schema."""
 
 
-def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Give the eight facts and two dimensions by name, each under its declared schema."""
-    reports = Reports(spark, data_dir)
-    models = pin(rate_models(reports.labour()))
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("quarter_start", "date")
-
-    totals = dated(reports.sector_totals())
-    facts = {
-        "fact_labour_status": with_calendar(with_rate_changes(dated(reports.labour()), PROVINCE)),
-        "fact_industry_employment": dated(reports.industry()),
-        "fact_youth_national": youth_cohort(dated(reports.ages()), [*TERRITORY, "date"]),
-        "fact_gender_unemployment": with_calendar(dated(reports.gender_rates())),
-        "fact_neet_by_province": with_calendar(dated(reports.neet())),
-        "fact_national_sector_totals": with_calendar(
-            with_sector_metrics(totals, TERRITORY, "employed_thousands", "date")
-        ),
-        "fact_projections": project_scenarios(models, PROVINCE),
-        "fact_trend_summary": summarise_trends(models, PROVINCE),
-    }
-    dimensions = {
-        "dim_date": dim_date(spark, data_dir),
-        "dim_province": dim_province(spark, data_dir),
-    }
-    return {name: rows.to(fact_schema(name, TERRITORY)) for name, rows in facts.items()} | {
-        name: rows.to(StructType.fromDDL(DIMENSION_SCHEMAS[name]))
-        for name, rows in dimensions.items()
-    }
+class Model(NamedTuple):
+    """A checked version of the star schema: its folder, its tables by name and its audit."""
+
+    folder: str
+    tables: dict[str, DataFrame]
+    audit: DataFrame
+
+
+def count_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Read each table once, for its ``n_rows`` and its ``dates`` per province.
+
+    The calendar bounds the dates. The date dimension gets a row per date instead.
+    """
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        present = rows.columns
+        key = PROVINCE if "province" in present else DIMENSION_KEYS.get(name, [])
+        date = F.col("date") if "date" in present else F.lit(None).cast("date")
+        return rows.groupBy(F.lit(name).alias("table_name"), *key).agg(
+            F.count("*").alias("n_rows"), F.collect_set(date).alias("dates")
+        )
+
+    counts = (counted(name, rows).drop("date") for name, rows in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
 
 
-def _key_problems(tables: Mapping[str, DataFrame], dimension: str) -> list[str]:
+def _key_problems(counts: DataFrame, dimension: str) -> list[str]:
     """Count a dimension's repeated keys and the fact keys it lacks, in one aggregation."""
-    key = DIMENSION_KEYS[dimension]
-    uses = (
-        rows.select(*key, F.lit(name == dimension).alias("is_listed"))
-        for name, rows in tables.items()
-        if set(key) <= set(rows.columns)
-    )
-    listed = F.col("listed")
+    key, listed = DIMENSION_KEYS[dimension], F.col("listed")
+    uses = counts.withColumn("date", F.explode("dates")) if key == ["date"] else counts
     repeated, missing = (
-        reduce(DataFrame.unionByName, uses)
+        uses.dropna("all", subset=key)
         .groupBy(key)
-        .agg(F.count_if("is_listed").alias("listed"))
-        .agg(F.count_if(listed > 1), F.count_if(listed == 0))
+        .agg(F.sum(F.when(F.col("table_name") == dimension, F.col("n_rows"))).alias("listed"))
+        .agg(F.count_if(listed > 1), F.count_if(listed.isNull()))
         .first()
     )
     findings = {
@@ -94,35 +87,90 @@ def _key_problems(tables: Mapping[str, DataFrame], dimension: str) -> list[str]:
     return [finding for finding, count in findings.items() if count]
 
 
-def check_integrity(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Raise `IntegrityError` unless dimension keys are unique and cover every fact row."""
-    checks = run_each(spark, lambda dimension: _key_problems(tables, dimension), DIMENSION_KEYS)
+def check_integrity(counts: DataFrame) -> None:
+    """Raise `IntegrityError` unless, by `count_keys`, dimension keys are unique and cover all."""
+    spark = counts.sparkSession
+    checks = run_each(spark, lambda dimension: _key_problems(counts, dimension), DIMENSION_KEYS)
     problems = [problem for found in checks for problem in found]
     if problems:
         raise IntegrityError("; ".join(problems))
 
 
-def _register(table: str, folder: str, rows: DataFrame) -> None:
-    """Make a name in the catalog stand for a stored folder, under the rows' schema."""
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
-        # Dropping an external table only forgets its name; any other kind is not ours to drop.
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=rows.schema)
-
-
-def _audit(name: str, rows: DataFrame) -> DataFrame:
-    date = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
-    return rows.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.min(date).alias("first_quarter"),
-        F.max(date).alias("last_quarter"),
+def _audit(counts: DataFrame, names: list[str]) -> DataFrame:
+    every_table = counts.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(names)).alias("table_name"), F.lit(0).alias("n_rows")
+    )
+    return (
+        counts.unionByName(every_table, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.sum("n_rows").alias("row_count"),
+            F.min(F.array_min("dates")).alias("first_quarter"),
+            F.max(F.array_max("dates")).alias("last_quarter"),
+        )
     )
 
 
+def _last_version(spark: SparkSession, output_dir: str, marker: str = "") -> int:
+    paths = glob(spark, f"{output_dir}/model-{'[0-9]' * 6}{marker}")
+    return max((int(path.removesuffix(marker)[-6:]) for path in paths), default=0)
+
+
+def current_model_folder(spark: SparkSession, output_dir: str) -> str | None:
+    """Give the folder of the newest version that passed its checks, if there is one."""
+    version = _last_version(spark, output_dir, "/audit/_SUCCESS")
+    return f"{output_dir}/model-{version:06d}" if version else None
+
+
+def store_model(reports: Reports, output_dir: str, with_gdp: bool = False) -> Model:
+    """Write and check a new version under ``output_dir``. Its audit, written last, publishes it."""
+    spark = reports.spark
+    folder = f"{output_dir}/model-{_last_version(spark, output_dir) + 1:06d}"
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return write_parquet(rows, f"{folder}/{name}")
+
+    facts = settle_facts(reports, store, with_gdp)
+    counts = stage(count_keys(facts), "key-counts")
+
+    def keys_of(table: str) -> DataFrame:
+        if table not in _SAME_KEYS:
+            return reports.table(table)
+        own = counts.where(F.col("table_name") == _SAME_KEYS[table])
+        span = F.array(F.array_min("dates"), F.array_max("dates"))
+        return own.withColumn("quarter_start", F.explode(span))
+
+    def store_dimension(name: str) -> tuple[str, DataFrame]:
+        rows = date_dimension(keys_of) if name == "dim_date" else province_dimension(keys_of)
+        return name, store(name, rows.to(StructType.fromDDL(DIMENSION_SCHEMAS[name])))
+
+    dimensions = dict(run_each(spark, store_dimension, DIMENSION_SCHEMAS))
+    all_counts = counts.unionByName(count_keys(dimensions))
+    check_integrity(all_counts)
+    tables = facts | dimensions
+    return Model(folder, tables, store("audit", _audit(all_counts, list(tables))))
+
+
+def _publish(spark: SparkSession, model: Model, database: str) -> None:
+    """Point the names in a database at a model's folders. A name in use never disappears."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    known = [name for name in model.tables if spark.catalog.tableExists(f"{database}.{name}")]
+    for name in known:
+        # Only an external table can be moved or dropped without touching its files.
+        if spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
+            raise ValueError(f"{database}.{name} exists and is not an external table")
+    for name, rows in model.tables.items():
+        table, folder = f"{database}.{name}", f"{model.folder}/{name}"
+        if name in known and spark.table(table).dtypes == rows.dtypes:
+            statement = "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder"
+            spark.sql(statement, {"table": table, "folder": folder})
+            spark.catalog.refreshTable(table)
+        else:
+            if name in known:
+                spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+            spark.catalog.createTable(table, path=folder, source="parquet", schema=rows.schema)
+
+
 def star_schema_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -131,19 +179,11 @@ def star_schema_refresh(
 ) -> DataFrame:
     """Store the dashboard's ten tables, check them, and make them queryable in ``database``.
 
-    Each table replaces its predecessor under ``output_dir``, so a stopped refresh is simply run
-    again. Returns the audit: every stored table's row count and span of quarters.
+    Until the new version has passed its checks the names stay on the old one, so a stopped or
+    failed refresh is simply run again. Returns the audit: every stored table's row count and span
+    of quarters.
     """
     database = database or (DATABASE if output_dir else TRIAL_DATABASE)
-    output_dir = output_dir or scratch_folder(spark, "star")
-    tables = star_tables(spark, data_dir)
-
-    def store(name: str) -> DataFrame:
-        return write_parquet(tables[name], f"{output_dir}/{name}")
-
-    stored = dict(zip(tables, run_each(spark, store, tables), strict=True))
-    check_integrity(spark, stored)
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-    for name, rows in stored.items():
-        _register(f"{database}.{name}", f"{output_dir}/{name}", rows)
-    return reduce(DataFrame.unionByName, (_audit(name, rows) for name, rows in stored.items()))
+    model = store_model(Reports(spark, data_dir), output_dir or scratch_folder(spark, "star"))
+    _publish(spark, model, database)
+    return model.audit

@@ -1,6 +1,7 @@
 """The typed reports that territories send, with repeats and revisions settled."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from quartermill.model import (
     PROVINCE_QUARTER,
     SECTORS,
     SERIES_QUARTER,
+    TERRITORY_QUARTER,
 )
 from quartermill.operators.bundles import Bundling
 from quartermill.operators.names import keep_official, resolve_aliases
+from quartermill.operators.panel import youth_cohort
 from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.sources.tables import read_table
+from quartermill.storage import stage
 
 BY_SECTOR = Bundling("sector", SECTORS)
 
@@ -44,6 +48,20 @@ class Reports:
     spark: SparkSession
     data_dir: str
     selection: Selection = EVERYTHING
+    settled_labour: DataFrame | None = None
+
+    def with_labour_settled(self) -> Self:
+        """Store the current labour reports once, for a job that reads them many times."""
+        current = Reports(self.spark, self.data_dir).labour()
+        return replace(self, settled_labour=stage(current, "labour"))
+
+    def over_all_time(self) -> Self:
+        """Lift the date slicers."""
+        return replace(self, selection=self.selection.over_all_time())
+
+    def shows(self, date: Column) -> Column:
+        """Tell whether a date passes the date slicers."""
+        return self.selection.shows(date)
 
     def table(self, name: str) -> DataFrame:
         """Give an input table as delivered, unfiltered."""
@@ -58,6 +76,8 @@ class Reports:
 
     def labour(self) -> DataFrame:
         """Give each province and quarter's newest report; a revision replaces the whole row."""
+        if self.settled_labour is not None:
+            return self.selected(self.settled_labour)
         figures = self.table("labour_reports").groupBy(PROVINCE_QUARTER)
         return self.selected(figures.agg(*newest("report_id", LABOUR_METRICS)))
 
@@ -90,6 +110,10 @@ class Reports:
         """Give each territory's labour status by age group and quarter."""
         return self.selected(self.table("age_reports").distinct())
 
+    def youth(self) -> DataFrame:
+        """Give each territory's labour status of ages 15 to 34; its rate is a fraction."""
+        return youth_cohort(self.ages(), TERRITORY_QUARTER)
+
     def gender_rates(self) -> DataFrame:
         """Give each territory's unemployment rate by gender and quarter."""
         return self.selected(self._indicator("unemployment_rate", "gender"))

@@ -48,6 +48,10 @@ SCHEMAS = {
     "gdp_reports": (
         "territory_id bigint, province string, gdp_year int, metric string, amount double"
     ),
+    "dashboard_selections": (
+        "selection_id bigint, years array<int>, sectors array<string>, scenario string"
+    ),
+    "selection_areas": "selection_id bigint, territory_id bigint, province string",
 }
 
 

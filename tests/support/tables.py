@@ -20,6 +20,8 @@ _TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<double>": pa.list_(pa.float64()),
+    "array<int>": pa.list_(pa.int32()),
+    "array<string>": pa.list_(pa.utf8()),
 }
 
 
