@@ -2,54 +2,99 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quartermill.functions.aggregates import spread
+from quartermill.functions.numbers import round_to
 from quartermill.model import PROVINCE, TERRITORY
-from quartermill.operators.forecast import summarise_trends
+from quartermill.operators.forecast import summarise_trends, trend_direction
 from quartermill.plans.dashboard import sectors, youth
-from quartermill.plans.outlook.trends import rate_models
+from quartermill.plans.dashboard.provinces import RANK_PLACES
+from quartermill.plans.outlook.trends import rate_models, with_significance
 from quartermill.sources.reports import Reports
 
+NAMED_WORSENING = 3
 
-def _sectors_where(condition: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("sector")))), "|")
+type Finding = tuple[DataFrame, list[Column]]
+
+
+def _regional(reports: Reports) -> Finding:
+    provinces = (
+        reports.labour()
+        .groupBy(PROVINCE)
+        .agg(F.count("unemployment_rate").alias("n"), F.avg("unemployment_rate").alias("rate"))
+    )
+    rate = F.col("rate")
+
+    def first_by(score: Column) -> Column:
+        ranked = F.struct(round_to(score, RANK_PLACES), "province")
+        return F.min(F.when(rate.isNotNull(), ranked))["province"]
+
+    return provinces, [
+        F.try_divide(F.sum(rate * F.col("n")), F.sum("n")).alias("mean_rate"),
+        (F.max(rate) - F.min(rate)).alias("provincial_gap_pp"),
+        first_by(-rate).alias("highest_province"),
+        first_by(rate).alias("lowest_province"),
+    ]
+
+
+def _gaps(reports: Reports) -> list[Finding]:
+    phases = {"contraction": "gender_gap_in_contraction_pp", "growth": "gender_gap_in_growth_pp"}
+    slope = F.max("slope_per_quarter_pp").alias("youth_gap_slope_pp")
+    return [
+        (youth.youth_gap.of(reports), [F.avg("gap_pp").alias("youth_gap_pp")]),
+        (youth.youth_gap_trend.of(reports), [slope]),
+        (youth.gender_gap.of(reports), [F.avg("gap_pp").alias("gender_gap_pp")]),
+        (youth.gender_gap_in_contractions.of(reports), spread("phase", phases, "mean_gap_pp")),
+    ]
+
+
+def _sectors(reports: Reports) -> list[Finding]:
+    def named(condition: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("sector")))), "|")
+
+    shrinking = named(F.col("sector_pattern") == "all_down").alias("shrinking_everywhere")
+    growing = named(F.col("always_growing")).alias("always_growing")
+    return [
+        (sectors.sector_change_since.of(reports), [shrinking]),
+        (sectors.sector_growth_consistency.of(reports), [growing]),
+    ]
+
+
+def _outlook(reports: Reports) -> list[Finding]:
+    models = rate_models(reports.labour())
+    counts = [
+        F.count_if(trend_direction() == "Worsening").alias("provinces_worsening"),
+        F.count_if(trend_direction() == "Improving").alias("provinces_improving"),
+        F.count_if(F.col("verdict") == "rising").alias("significantly_rising"),
+        F.count_if(F.col("verdict") == "falling").alias("significantly_falling"),
+    ]
+    # Spark applies a limit on the row number within each task too, before the shuffle.
+    worst_first = Window.partitionBy(*TERRITORY).orderBy(F.desc("projected_rate_2yrs"), "province")
+    worst = (
+        summarise_trends(models, PROVINCE)
+        .where(F.col("trend_direction") == "Worsening")
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= NAMED_WORSENING)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "province")))["province"]
+    return [
+        (with_significance(models), counts),
+        (worst, [F.array_join(in_order, "|").alias("worst_outlooks")]),
+    ]
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each territory in one row: regional, youth and gender gaps, sectors and outlook.
 
-    Sector lists are joined by ``|``. A finding is null where the territory lacks its data.
+    Every territory with a labour report or any finding has a row, and a finding is null where it
+    lacks the data. Lists are joined by ``|``. ``worst_outlooks`` names the three worsening
+    provinces with the highest projected rates. Ties go to the name that sorts first.
     """
-    rates = Reports(spark, data_dir).rates()
-    regional = (
-        rates.groupBy(PROVINCE)
-        .agg(F.count("*").alias("quarters"), F.avg("unemployment_rate").alias("rate"))
-        .groupBy(TERRITORY)
-        .agg(
-            (F.sum(F.col("rate") * F.col("quarters")) / F.sum("quarters")).alias("mean_rate"),
-            (F.max("rate") - F.min("rate")).alias("provincial_gap_pp"),
-        )
-    )
-    direction = F.col("trend_direction")
-    findings = [
-        (youth.youth_gap(spark, data_dir), [F.avg("gap_pp").alias("youth_gap_pp")]),
-        (youth.gender_gap(spark, data_dir), [F.avg("gap_pp").alias("gender_gap_pp")]),
-        (
-            sectors.sector_change_since(spark, data_dir),
-            [_sectors_where(F.col("sector_pattern") == "all_down").alias("shrinking_everywhere")],
-        ),
-        (
-            sectors.sector_growth_consistency(spark, data_dir),
-            [_sectors_where(F.col("always_growing")).alias("always_growing")],
-        ),
-        (
-            summarise_trends(rate_models(rates), PROVINCE),
-            [
-                F.count_if(direction == "Worsening").alias("provinces_worsening"),
-                F.count_if(direction == "Improving").alias("provinces_improving"),
-            ],
-        ),
-    ]
+    reports = Reports(spark, data_dir).with_labour_settled()
+    findings = [_regional(reports), *_gaps(reports), *_sectors(reports), *_outlook(reports)]
     summaries = (rows.groupBy(TERRITORY).agg(*figures) for rows, figures in findings)
-    return reduce(lambda left, right: left.join(right, TERRITORY, "left"), summaries, regional)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
+    figures = (F.max(name).alias(name) for name in stacked.columns if name not in TERRITORY)
+    return stacked.groupBy(TERRITORY).agg(*figures)

@@ -1,151 +1,210 @@
-"""Every measure on every page under one selection, as a single long table."""
+"""Every measure on every page, under one selection or all saved ones, as a single long table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.concurrency import run_each
-from quartermill.model import PROVINCE, TERRITORY
-from quartermill.operators.forecast import project_scenarios, summarise_trends
+from quartermill.functions.periods import quarter_label
+from quartermill.model import PROVINCE, PROVINCE_QUARTER, TERRITORY
 from quartermill.operators.panel import QUARTERS_PER_YEAR, quarters_back
+from quartermill.operators.saved_selections import SavedSelections
 from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.plans.dashboard import overview, provinces, sectors, youth
-from quartermill.plans.outlook.trends import rate_models
-from quartermill.sources.reports import Reports
+from quartermill.plans.dashboard.visuals import Facts, Slicers
+from quartermill.plans.star.facts import settle_facts
+from quartermill.sources.reports import Reports, bundle_industry
+from quartermill.sources.tables import table_path
+from quartermill.storage import glob, stage
 
-# What a measure can be broken down by. A visual leaves the others null.
-AXES = {"province": "string", "sector": "string", "scenario": "string", "quarter_start": "date"}
 
+@dataclass(frozen=True)
+class SlicedStar:
+    """The settled facts of a star schema, GDP included, as `Facts` under some slicers."""
 
-class Visual(NamedTuple):
-    """A chart or card: where it stands, the query behind it and which columns are its measures."""
+    tables: Mapping[str, DataFrame]
+    slicers: Slicers
 
-    page: str
-    name: str
-    query: Callable[[SparkSession, str, Selection], DataFrame]
-    measures: list[str]
+    def fact(self, name: str) -> DataFrame:
+        return self.slicers.selected(self.tables[name].withColumnRenamed("date", "quarter_start"))
 
+    def over_all_time(self) -> Self:
+        return replace(self, slicers=self.slicers.over_all_time())
 
-def rate_line(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """Give the selected provinces' rate beside that of a quarter and of a year before.
+    def shows(self, date: Column) -> Column:
+        return self.slicers.shows(date)
 
-    The earlier rates may lie outside the selected dates, so those are applied last.
-    """
-    trend = overview.national_trend(spark, data_dir, selection.over_all_time())
-    rate = F.col("mean_rate")
-    return selection.filter(
-        trend.withColumns(
-            {
-                "previous_quarter_rate": quarters_back("mean_rate", 1, TERRITORY),
-                "last_year_rate": quarters_back("mean_rate", QUARTERS_PER_YEAR, TERRITORY),
-            }
-        ).withColumns(
-            {
-                "quarter_change_pp": rate - F.col("previous_quarter_rate"),
-                "year_change_pp": rate - F.col("last_year_rate"),
-            }
-        )
-    )
+    def labour(self) -> DataFrame:
+        return self.fact("fact_labour_status")
 
+    def rates(self) -> DataFrame:
+        return self.labour().select(*PROVINCE_QUARTER, "unemployment_rate").dropna()
 
-def _province_lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return Reports(spark, data_dir, selection).rates()
+    def industry_deliveries(self) -> DataFrame:
+        return self.fact("fact_industry_employment")
 
+    def industry_bundles(self) -> DataFrame:
+        return bundle_industry(self.industry_deliveries())
 
-def _matrix_cells(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return overview.latest_employment(Reports(spark, data_dir, selection))
+    def youth(self) -> DataFrame:
+        return self.fact("fact_youth_national")
 
+    def gender_rates(self) -> DataFrame:
+        return self.fact("fact_gender_unemployment")
 
-def _models(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    """Fit the selected provinces' whole history: a date slicer hides forecasts, not evidence."""
-    return rate_models(Reports(spark, data_dir, selection.over_all_time()).labour())
+    def sector_totals(self) -> DataFrame:
+        return self.fact("fact_national_sector_totals")
 
+    def neet(self) -> DataFrame:
+        return self.fact("fact_neet_by_province")
 
-def _forecast_lines(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    forecast = project_scenarios(_models(spark, data_dir, selection), PROVINCE)
-    selected = Reports(spark, data_dir, selection).selected(forecast)
-    return selected.withColumnRenamed("date", "quarter_start")
+    def gdp(self, metrics: list[str]) -> DataFrame:
+        gdp = self.tables["fact_provincial_gdp"].withColumnRenamed("year", "gdp_year")
+        known = gdp.select(*PROVINCE, "gdp_year", *metrics).dropna("all", subset=metrics)
+        return self.slicers.selected(known)
 
 
-def _trend_table(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return summarise_trends(_models(spark, data_dir, selection), PROVINCE)
+class Visual(NamedTuple):
+    """A chart or card: the query behind it, and which columns are its numbers and its labels."""
+
+    name: str
+    query: Callable[[SlicedStar], DataFrame]
+    measures: list[str]
+    labels: tuple[str, ...] = ()
+
+
+def _rate_line(facts: Facts) -> DataFrame:
+    """Give the selected provinces' rate, and its change on a quarter and on a year before.
+
+    The earlier rates may lie outside the selected dates, so those are applied last.
+    """
+    changes = {
+        name: F.col("mean_rate") - quarters_back("mean_rate", quarters, TERRITORY)
+        for name, quarters in (("quarter_change_pp", 1), ("year_change_pp", QUARTERS_PER_YEAR))
+    }
+    trend = overview.national_trend.of(facts.over_all_time())
+    return trend.withColumns(changes).where(facts.shows(F.col("quarter_start")))
 
 
 VISUALS = [
+    # The overview page.
     Visual(
-        "overview",
         "cards",
-        overview.kpi_cards,
+        overview.kpi_cards.of,
         ["mean_rate", "latest_rate", "latest_employed", "latest_unemployed"],
     ),
     Visual(
-        "overview",
-        "rate_line",
-        rate_line,
-        ["mean_rate", "pooled_rate", "quarter_change_pp", "year_change_pp"],
+        "rate_line", _rate_line, ["mean_rate", "pooled_rate", "quarter_change_pp", "year_change_pp"]
     ),
-    Visual("overview", "treemap", overview.industry_composition, ["employed", "share_pct"]),
+    Visual("treemap", overview.industry_composition.of, ["employed", "share_pct"]),
+    # The provincial page.
+    Visual("map_and_ranking", provinces.ranked_in_territory, ["mean_rate", "territory_rank"]),
+    Visual("gdp_scatter", provinces.gdp_vs_unemployment.of, ["mean_gdp", "mean_rate"]),
+    Visual("rate_lines", SlicedStar.rates, ["unemployment_rate"]),
+    # The youth page.
+    Visual("youth_lines", youth.youth_gap.of, ["youth_rate", "overall_rate", "gap_pp"]),
+    Visual("gender_lines", youth.gender_gap.of, ["women_rate", "men_rate", "gap_pp"]),
+    Visual("neet_bars", youth.neet_levels.of, ["mean_neet", "latest_neet"]),
+    # The sector page.
+    Visual("employment_lines", sectors.sector_trend.of, ["employed", "share_pct"]),
+    Visual("growth_bars", sectors.sector_growth_ranking.of, ["growth_pct", "growth_rank"]),
+    Visual("matrix", overview.latest_employment, ["employed"]),
+    # The projections page. Trends are fitted to all history: slicers hide forecasts, not evidence.
     Visual(
-        "provinces", "map_and_ranking", provinces.province_ranking, ["mean_rate", "territory_rank"]
-    ),
-    Visual("provinces", "gdp_scatter", provinces.gdp_vs_unemployment, ["mean_gdp", "mean_rate"]),
-    Visual("provinces", "rate_lines", _province_lines, ["unemployment_rate"]),
-    Visual("youth", "youth_lines", youth.youth_gap, ["youth_rate", "overall_rate", "gap_pp"]),
-    Visual("youth", "gender_lines", youth.gender_gap, ["women_rate", "men_rate", "gap_pp"]),
-    Visual("youth", "neet_bars", youth.neet_levels, ["mean_neet", "latest_neet"]),
-    Visual("sectors", "employment_lines", sectors.sector_trend, ["employed", "share_pct"]),
-    Visual("sectors", "growth_bars", sectors.sector_growth_ranking, ["growth_pct", "growth_rank"]),
-    Visual("sectors", "matrix", _matrix_cells, ["employed"]),
-    Visual(
-        "projections",
         "forecast_lines",
-        _forecast_lines,
+        lambda star: star.fact("fact_projections"),
         ["projected_rate", "projected_rate_lower", "projected_rate_upper"],
     ),
     Visual(
-        "projections",
         "trend_table",
-        _trend_table,
-        ["current_rate", "projected_rate_2yrs", "change_in_2yrs", "slope_per_quarter_pp"],
+        lambda star: star.fact("fact_trend_summary"),
+        [
+            "current_rate",
+            "projected_rate_2yrs",
+            "change_in_2yrs",
+            "slope_per_quarter_pp",
+            "r_squared",
+            "data_points_used",
+        ],
+        ("trend_direction",),
+    ),
+    # The insights page.
+    Visual(
+        "provincial_gap",
+        provinces.provincial_spread.of,
+        ["gap_pp"],
+        ("high_province", "low_province"),
     ),
-    Visual("insights", "provincial_gap", provinces.provincial_spread, ["gap_pp"]),
-    Visual("insights", "youth_gap", youth.youth_gap_trend, ["mean_gap_pp", "slope_per_quarter_pp"]),
-    Visual("insights", "sector_change", sectors.sector_change_since, ["change", "change_pct"]),
+    Visual("youth_gap", youth.youth_gap_trend.of, ["mean_gap_pp", "slope_per_quarter_pp"]),
     Visual(
-        "insights", "steady_growth", sectors.sector_growth_consistency, ["years_up", "years_down"]
+        "sector_change",
+        sectors.sector_change_since.of,
+        ["change", "change_pct"],
+        ("sector_pattern",),
     ),
+    Visual("steady_growth", sectors.sector_growth_consistency.of, ["years_up", "years_down"]),
 ]
 
 
 def _in_long_form(visual: Visual, rows: DataFrame) -> DataFrame:
+    if "quarter_start" in rows.columns:
+        rows = rows.withColumn("period", quarter_label("quarter_start"))
     present = rows.columns
     axes = (
-        F.col(axis) if axis in present else F.lit(None).cast(kind).alias(axis)
-        for axis, kind in AXES.items()
+        F.col(axis) if axis in present else F.lit(None).cast("string").alias(axis)
+        for axis in ("province", "sector", "period", "scenario")
     )
-    values = F.array(*visual.measures).cast("array<double>")
-    return rows.select(
-        F.lit(visual.page).alias("page"),
-        F.lit(visual.name).alias("visual"),
-        *TERRITORY,
-        *axes,
-        F.inline(F.arrays_zip(F.lit(visual.measures), values)).alias("measure", "value"),
+
+    def cell(name: str, value: Column, label: Column) -> Column:
+        value, label = value.cast("double").alias("value"), label.cast("string").alias("label")
+        return F.struct(F.lit(name).alias("measure"), value, label)
+
+    cells = F.array(
+        *(cell(name, F.col(name), F.lit(None)) for name in visual.measures),
+        *(cell(name, F.lit(None), F.col(name)) for name in visual.labels),
     )
+    return rows.select(F.lit(visual.name).alias("visual"), *TERRITORY, *axes, F.inline(cells))
 
 
-def dashboard_measures_under_selection(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
-    """Evaluate all the dashboard's measures under any combination of slicers.
+def all_measures(spark: SparkSession, star: SlicedStar) -> DataFrame:
+    """Give a row per ``visual``, territory, point on the visual's axes and ``measure``.
 
-    One row per ``page``, ``visual``, territory, point on the visual's axes and ``measure``.
-    Clicking a bar or a map area to cross-filter is the same as adding it to the selection.
+    A measure is a ``value`` or a ``label``. The axes that a visual lacks are null.
     """
+    tables = run_each(spark, lambda visual: _in_long_form(visual, visual.query(star)), VISUALS)
+    return reduce(DataFrame.unionByName, tables)
 
-    def evaluate(visual: Visual) -> DataFrame:
-        return _in_long_form(visual, visual.query(spark, data_dir, selection))
 
-    return reduce(DataFrame.unionByName, run_each(spark, evaluate, VISUALS))
+def _places(tables: Mapping[str, DataFrame]) -> DataFrame:
+    keys = (rows.select(*(c for c in PROVINCE if c in rows.columns)) for rows in tables.values())
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
+    return stage(stacked.distinct(), "places")
+
+
+def dashboard_measures_under_selection(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None
+) -> DataFrame:
+    """Evaluate all the dashboard's measures under every saved selection, or under a given one.
+
+    The rows are those of `all_measures`, with a ``selection_id`` that is null for a given
+    selection. A folder without saved selections is shown whole. Each fact is settled once, however
+    many selections and visuals use it. Clicking a bar or a map area to cross-filter is the same as
+    adding it to the selection.
+    """
+    if selection is None and not glob(spark, table_path(data_dir, "dashboard_selections")):
+        selection = EVERYTHING
+    # No measure looks beyond the selected places, so only these are settled.
+    reports = Reports(spark, data_dir, (selection or EVERYTHING).places_only())
+    tables = settle_facts(reports, lambda name, rows: stage(rows, name), with_gdp=True)
+    if selection is not None:
+        rows = all_measures(spark, SlicedStar(tables, replace(reports, selection=selection)))
+        return rows.select(F.lit(None).cast("bigint").alias("selection_id"), "*")
+    saved = SavedSelections.of(
+        reports.table("dashboard_selections"), reports.table("selection_areas"), _places(tables)
+    )
+    rows = all_measures(spark, SlicedStar(tables, saved)).select("territory_id.selection_id", "*")
+    return rows.withColumn("territory_id", F.col("territory_id.territory_id"))

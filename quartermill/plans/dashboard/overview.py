@@ -1,13 +1,12 @@
 """The overview page: a territory's headline figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import percent
 from quartermill.model import SECTOR_QUARTER, TERRITORY, TERRITORY_QUARTER
 from quartermill.operators.panel import latest_snapshot, share_within
-from quartermill.operators.selection import EVERYTHING, Selection
-from quartermill.sources.reports import Reports
+from quartermill.plans.dashboard.visuals import Facts, visual
 
 
 def national_totals(labour: DataFrame) -> DataFrame:
@@ -29,20 +28,19 @@ def national_totals(labour: DataFrame) -> DataFrame:
     )
 
 
-def national_trend(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def national_trend(facts: Facts) -> DataFrame:
     """Give each territory's quarterly rate, as the mean of its provinces and as a ratio of sums."""
-    totals = national_totals(Reports(spark, data_dir, selection).labour())
+    totals = national_totals(facts.labour())
     return totals.drop("unemployed", "labour_force")
 
 
-def kpi_cards(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+@visual
+def kpi_cards(facts: Facts) -> DataFrame:
     """Give each territory's mean rate over all time, and its latest rate and head counts."""
     latest = ["latest_rate", "latest_employed", "latest_unemployed"]
     return (
-        Reports(spark, data_dir, selection)
-        .labour()
+        facts.labour()
         .groupBy(TERRITORY_QUARTER)
         .agg(
             F.sum("unemployment_rate").alias("rate_sum"),
@@ -60,18 +58,17 @@ def kpi_cards(spark: SparkSession, data_dir: str, selection: Selection = EVERYTH
     )
 
 
-def latest_employment(reports: Reports) -> DataFrame:
+def latest_employment(facts: Facts) -> DataFrame:
     """Give employment by province and sector in each territory's latest quarter with a figure."""
-    deliveries = reports.industry_deliveries()
+    deliveries = facts.industry_deliveries()
     return latest_snapshot(deliveries, TERRITORY, ["province", "sector"], "employed")
 
 
-def industry_composition(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def industry_composition(facts: Facts) -> DataFrame:
     """Show how each territory's employment divides among sectors in its latest quarter."""
     return (
-        latest_employment(Reports(spark, data_dir, selection))
+        latest_employment(facts)
         .groupBy(SECTOR_QUARTER)
         .agg(F.sum("employed").alias("employed"))
         .withColumn("share_pct", share_within("employed", TERRITORY_QUARTER))

@@ -1,6 +1,6 @@
 """The provincial page: map, ranking, scatter and time series, and the findings drawn from them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import round_to
@@ -9,7 +9,7 @@ from quartermill.model import PROVINCE, PROVINCE_QUARTER, TERRITORY, TERRITORY_Q
 from quartermill.operators.names import keep_official
 from quartermill.operators.ordered import with_position, with_rank
 from quartermill.operators.panel import annual_means
-from quartermill.operators.selection import EVERYTHING, Selection
+from quartermill.plans.dashboard.visuals import Facts, visual
 from quartermill.sources import geojson
 from quartermill.sources.reports import Reports
 from quartermill.storage import pin
@@ -22,11 +22,9 @@ HIGH_RATE = 38.0
 RANK_PLACES = 9
 
 
-def province_map_table(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def province_map_table(reports: Reports) -> DataFrame:
     """Attach each province's boundary, from the latest map that names it, to its mean rate."""
-    reports = Reports(spark, data_dir, selection)
     rates = reports.labour().groupBy(PROVINCE).agg(F.avg("unemployment_rate").alias("mean_rate"))
     feature = F.struct("file_id", "feature_no", "geometry_type", "geometry")
     boundaries = (
@@ -37,31 +35,31 @@ def province_map_table(
     return rates.join(boundaries, PROVINCE, "left").select(*PROVINCE, "mean_rate", "feature.*")
 
 
-def province_ranking(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
-    """Rank provinces by mean rate, highest first, within their territory and among all."""
+def ranked_in_territory(facts: Facts) -> DataFrame:
+    """Give each province's mean rate and its ``territory_rank`` by that, highest first."""
     means = pin(
-        Reports(spark, data_dir, selection)
-        .rates()
+        facts.rates()
         .groupBy(PROVINCE)
         .agg(F.count("*").alias("quarters"), F.avg("unemployment_rate").alias("mean_rate"))
         .withColumn("score", round_to(F.col("mean_rate"), RANK_PLACES))
     )
-    in_territory = with_rank(means, TERRITORY, "score", "territory_rank")
-    return with_rank(in_territory, [], "score", "overall_rank").select(
+    return with_rank(means, TERRITORY, "score", "territory_rank")
+
+
+@visual
+def province_ranking(facts: Facts) -> DataFrame:
+    """Rank provinces by mean rate, highest first, within their territory and among all."""
+    return with_rank(ranked_in_territory(facts), [], "score", "overall_rank").select(
         *PROVINCE, "quarters", "mean_rate", "territory_rank", "overall_rank"
     )
 
 
-def gdp_vs_unemployment(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def gdp_vs_unemployment(facts: Facts) -> DataFrame:
     """Give each province's mean real GDP and mean rate over the years that have both."""
-    reports = Reports(spark, data_dir, selection)
-    gdp = reports.gdp(["constant_price_rand"]).withColumnRenamed("gdp_year", "year")
+    gdp = facts.gdp(["constant_price_rand"]).withColumnRenamed("gdp_year", "year")
     return (
-        annual_means(reports.rates(), PROVINCE, ["unemployment_rate"])
+        annual_means(facts.rates(), PROVINCE, ["unemployment_rate"])
         .join(gdp, [*PROVINCE, "year"])
         .groupBy(PROVINCE)
         .agg(
@@ -72,11 +70,9 @@ def gdp_vs_unemployment(
     )
 
 
-def province_time_series(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def province_time_series(reports: Reports) -> DataFrame:
     """List the official provinces' quarterly rates, with each row's ``position`` in the chart."""
-    reports = Reports(spark, data_dir, selection)
     rates = reports.labour().select(*PROVINCE_QUARTER, "unemployment_rate")
     official = pin(keep_official(rates, reports.table("provinces")))
     return with_position(official, TERRITORY, ["province", "quarter_start"]).select(
@@ -88,14 +84,12 @@ def province_time_series(
     )
 
 
-def provincial_spread(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def provincial_spread(facts: Facts) -> DataFrame:
     """Measure the gap between each territory's highest and lowest provincial rate per quarter."""
     rate = F.col("unemployment_rate")
     return (
-        Reports(spark, data_dir, selection)
-        .rates()
+        facts.rates()
         .groupBy(TERRITORY_QUARTER)
         .agg(
             F.count("*").alias("provinces"),
@@ -109,12 +103,9 @@ def provincial_spread(
     )
 
 
+@visual
 def persistent_rate_bands(
-    spark: SparkSession,
-    data_dir: str,
-    selection: Selection = EVERYTHING,
-    low: float = LOW_RATE,
-    high: float = HIGH_RATE,
+    facts: Facts, low: float = LOW_RATE, high: float = HIGH_RATE
 ) -> DataFrame:
     """Find provinces whose rate is always low or always high, and each one's longest high spell."""
     rate = F.col("unemployment_rate")
@@ -130,8 +121,7 @@ def persistent_rate_bands(
         .otherwise("mixed")
     )
     return (
-        Reports(spark, data_dir, selection)
-        .rates()
+        facts.rates()
         .withColumn("stretch", stretch)
         .groupBy(*PROVINCE, "stretch")
         .agg(

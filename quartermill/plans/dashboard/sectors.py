@@ -2,10 +2,10 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.aggregates import newest, spread
+from quartermill.functions.aggregates import means, newest, spread
 from quartermill.functions.numbers import growth_pct, percent, round_to
 from quartermill.model import (
     PROVINCE_QUARTER,
@@ -16,28 +16,21 @@ from quartermill.model import (
     TERRITORY,
     TERRITORY_QUARTER,
 )
-from quartermill.operators.panel import (
-    QUARTERS_PER_YEAR,
-    annual_means,
-    periods_back,
-    rows_back,
-    share_within,
-)
-from quartermill.operators.selection import EVERYTHING, Selection
+from quartermill.operators.panel import QUARTERS_PER_YEAR, periods_back, rows_back, share_within
 from quartermill.operators.skew import join_summary
 from quartermill.plans.dashboard.overview import latest_employment
 from quartermill.plans.dashboard.provinces import RANK_PLACES
-from quartermill.sources.reports import BY_SECTOR, Reports, has_employment
+from quartermill.plans.dashboard.visuals import Facts, visual
+from quartermill.sources.reports import BY_SECTOR, has_employment
 from quartermill.storage import pin
 
 BASE_YEAR = 2012
 
 
-def sector_trend(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def sector_trend(facts: Facts) -> DataFrame:
     """Give each territory's employment per sector and quarter, with its share of the quarter."""
-    bundles = Reports(spark, data_dir, selection).industry_bundles()
+    bundles = facts.industry_bundles()
     totals = BY_SECTOR.aggregate(
         bundles, TERRITORY_QUARTER, "employed", provinces=F.count, employed=F.sum
     )
@@ -45,20 +38,20 @@ def sector_trend(
     return totals.select(*SECTOR_QUARTER, "provinces", "employed", share.alias("share_pct"))
 
 
-def sector_growth_ranking(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def sector_growth_ranking(facts: Facts) -> DataFrame:
     """Rank each territory's sectors by their year-on-year growth in its latest quarter."""
     level = "employed_thousands"
     # The base of the growth may lie before the selected dates.
-    history = Reports(spark, data_dir, selection.over_all_time()).sector_totals()
+    history = facts.over_all_time().sector_totals()
     base = rows_back(level, QUARTERS_PER_YEAR, SECTOR)
-    growth = selection.filter(history.withColumn("growth_pct", growth_pct(F.col(level), base)))
+    growth = history.withColumn("growth_pct", growth_pct(F.col(level), base))
     # After the grouping a territory has one row per sector, so its window is small.
     territory = Window.partitionBy(*TERRITORY)
     fastest_first = territory.orderBy(round_to(F.col("growth_pct"), RANK_PLACES).desc())
     return (
-        growth.groupBy(SECTOR)
+        growth.where(facts.shows(F.col("quarter_start")))
+        .groupBy(SECTOR)
         .agg(*newest("quarter_start", [level, "growth_pct"]))
         .withColumn("latest", F.max("quarter_start").over(territory))
         .where(F.col("quarter_start") == F.col("latest"))
@@ -67,21 +60,19 @@ def sector_growth_ranking(
     )
 
 
-def province_sector_matrix(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def province_sector_matrix(facts: Facts) -> DataFrame:
     """Cross-tabulate latest employment; the total also covers sectors that have no column."""
     columns = {sector: sector.lower().replace(" ", "_") for sector in SECTORS}
     return (
-        latest_employment(Reports(spark, data_dir, selection))
+        latest_employment(facts)
         .groupBy(PROVINCE_QUARTER)
         .agg(*spread("sector", columns, "employed"), F.sum("employed").alias("total"))
     )
 
 
-def employment_slicer_totals(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def employment_slicer_totals(facts: Facts) -> DataFrame:
     """Precompute yearly employment for every combination of the province and sector slicers.
 
     A series' year is first folded into one row with a column per quarter. That removes repeats
@@ -100,8 +91,7 @@ def employment_slicer_totals(
     levels = [[*year, "province", "sector"], [*year, "province"], [*year, "sector"], year]
     reported = sum(F.isnotnull(name).cast("bigint") for name in names)
     return (
-        Reports(spark, data_dir, selection)
-        .industry_deliveries()
+        facts.industry_deliveries()
         .where(has_employment())
         .withColumns({"year": F.year("quarter_start"), "quarter": F.quarter("quarter_start")})
         .groupBy(*SERIES, "year")
@@ -120,18 +110,18 @@ def employment_slicer_totals(
     )
 
 
-def sector_change_since(
-    spark: SparkSession,
-    data_dir: str,
-    selection: Selection = EVERYTHING,
-    base_year: int = BASE_YEAR,
-) -> DataFrame:
-    """Measure every series' change since a base year, and whether a sector's provinces agree."""
+@visual
+def sector_change_since(facts: Facts, base_year: int = BASE_YEAR) -> DataFrame:
+    """Measure every series' change since a base year, and whether a sector's provinces agree.
+
+    The change runs up to the last selected quarter; the base may lie before the selected dates.
+    """
     quarter, change = F.col("quarter_start"), F.col("change")
     changes = pin(
-        Reports(spark, data_dir, selection)
+        facts.over_all_time()
         .industry_deliveries()
         .where(has_employment() & (quarter >= datetime.date(base_year, 1, 1)))
+        .where(facts.shows(quarter) | (quarter <= datetime.date(base_year, 12, 31)))
         .groupBy(SERIES)
         .agg(
             F.min(quarter).alias("base_quarter"),
@@ -152,16 +142,23 @@ def sector_change_since(
     return join_summary(changes, patterns, SECTOR, salt_by="province")
 
 
-def sector_growth_consistency(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
-    """Count the years in which each sector grew and shrank, to find those that always grew."""
+@visual
+def sector_growth_consistency(facts: Facts) -> DataFrame:
+    """Count the years in which each sector grew and shrank, to find those that always grew.
+
+    A year counts whole if any of its quarters is selected; the year before it need not be.
+    """
     level = "employed_thousands"
-    yearly = annual_means(Reports(spark, data_dir, selection).sector_totals(), SECTOR, [level])
+    yearly = (
+        facts.over_all_time()
+        .sector_totals()
+        .groupBy(*SECTOR, F.year("quarter_start").alias("year"))
+        .agg(*means([level]), F.bool_or(facts.shows(F.col("quarter_start"))).alias("is_shown"))
+    )
     year_before, change = periods_back(level, 1, SECTOR, F.col("year")), F.col("change")
     return (
         yearly.withColumn("change", round_to(F.col(level) - year_before, 6))
-        .where(change.isNotNull())
+        .where(change.isNotNull() & F.col("is_shown"))
         .groupBy(SECTOR)
         .agg(
             F.count("*").alias("years_compared"),

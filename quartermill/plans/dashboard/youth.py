@@ -2,43 +2,37 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import spread
 from quartermill.functions.numbers import round_to
 from quartermill.model import PROVINCE, TERRITORY, TERRITORY_QUARTER
 from quartermill.operators.panel import annual_means, periods_back
-from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.operators.trend import fit_lines, training_points
 from quartermill.plans.dashboard.overview import national_totals
-from quartermill.plans.facts.measures import youth_cohort
-from quartermill.sources.reports import Reports
+from quartermill.plans.dashboard.visuals import Facts, visual
 
 GAP_TREND_START = datetime.date(2012, 1, 1)
 
 
-def youth_gap(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+@visual
+def youth_gap(facts: Facts) -> DataFrame:
     """Compare each territory's youth unemployment with its provinces' mean rate, in percent."""
-    reports = Reports(spark, data_dir, selection)
-    youth = youth_cohort(reports.ages(), TERRITORY_QUARTER).select(
+    youth = facts.youth().select(
         *TERRITORY_QUARTER, (F.col("unemployment_rate") * 100).alias("youth_rate")
     )
-    overall = national_totals(reports.labour()).select(
+    overall = national_totals(facts.labour()).select(
         *TERRITORY_QUARTER, F.col("mean_rate").alias("overall_rate")
     )
     gap = F.col("youth_rate") - F.col("overall_rate")
     return youth.join(overall, TERRITORY_QUARTER).withColumn("gap_pp", gap)
 
 
-def youth_gap_trend(
-    spark: SparkSession,
-    data_dir: str,
-    selection: Selection = EVERYTHING,
-    since: datetime.date = GAP_TREND_START,
-) -> DataFrame:
+@visual
+def youth_gap_trend(facts: Facts, since: datetime.date = GAP_TREND_START) -> DataFrame:
     """Tell whether each territory's youth gap is closing: it is if the slope is negative."""
-    gaps = training_points(youth_gap(spark, data_dir, selection), TERRITORY, "gap_pp", since=since)
+    gaps = training_points(youth_gap.of(facts), TERRITORY, "gap_pp", since=since)
     return fit_lines(gaps, TERRITORY).select(
         *TERRITORY,
         F.col("n").cast("bigint").alias("quarters"),
@@ -47,11 +41,11 @@ def youth_gap_trend(
     )
 
 
-def gender_gap(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+@visual
+def gender_gap(facts: Facts) -> DataFrame:
     """Set women's and men's rates side by side; the gap is positive where women fare worse."""
     return (
-        Reports(spark, data_dir, selection)
-        .gender_rates()
+        facts.gender_rates()
         .where(F.col("gender").isin("Women", "Men"))
         .groupBy(TERRITORY_QUARTER)
         .agg(*spread("gender", {"Women": "women_rate", "Men": "men_rate"}, "unemployment_rate"))
@@ -59,14 +53,14 @@ def gender_gap(spark: SparkSession, data_dir: str, selection: Selection = EVERYT
     )
 
 
-def _economic_phases(reports: Reports) -> DataFrame:
+def _economic_phases(facts: Facts) -> DataFrame:
     """Call each territory's year a ``contraction`` or ``growth`` by its real GDP.
 
     Only provinces with a figure in both years count, so a late report does not look like a slump.
     """
     gdp = "constant_price_rand"
     return (
-        reports.gdp([gdp])
+        facts.gdp([gdp])
         .withColumn("change", F.col(gdp) - periods_back(gdp, 1, PROVINCE, F.col("gdp_year")))
         .where(F.isnotnull("change"))
         .groupBy(*TERRITORY, F.col("gdp_year").alias("year"))
@@ -78,12 +72,11 @@ def _economic_phases(reports: Reports) -> DataFrame:
     )
 
 
-def gender_gap_in_contractions(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+@visual
+def gender_gap_in_contractions(facts: Facts) -> DataFrame:
     """Compare each territory's gender gap in years of contraction and in years of growth."""
-    gaps = gender_gap(spark, data_dir, selection).where(F.isnotnull("gap_pp"))
-    phases = _economic_phases(Reports(spark, data_dir, selection.over_all_time()))
+    gaps = gender_gap.of(facts).where(F.isnotnull("gap_pp"))
+    phases = _economic_phases(facts.over_all_time())
     return (
         annual_means(gaps, TERRITORY, ["gap_pp"])
         .join(phases, [*TERRITORY, "year"])
@@ -92,11 +85,11 @@ def gender_gap_in_contractions(
     )
 
 
-def neet_levels(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+@visual
+def neet_levels(facts: Facts) -> DataFrame:
     """Give each province's mean and latest number of young people not in work or education."""
     return (
-        Reports(spark, data_dir, selection)
-        .neet()
+        facts.neet()
         .groupBy(PROVINCE)
         .agg(
             F.count("*").alias("quarters"),

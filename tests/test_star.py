@@ -5,9 +5,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from quartermill.operators.selection import Selection
+from quartermill.functions.periods import quarter_label
+from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.plans.dashboard import measures
 from quartermill.plans.star import refresh
+from quartermill.sources.reports import Reports
 from quartermill.specs import load_specs
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import frame, labour_report, quarter, values, write_tables
@@ -24,6 +26,27 @@ def test_a_refresh_replaces_the_tables_behind_their_names(spark, tmp_path):
     assert (counts["dim_date"], counts["fact_projections"], len(counts)) == (16, 24, 10)
 
 
+def test_after_a_failed_check_the_names_still_give_the_old_tables(spark, tmp_path):
+    def refresh_with(date):
+        reports = [labour_report(1, "a", quarter(2020), 5.0), labour_report(2, "b", date, 5.0)]
+        data = write_tables(tmp_path / "data", labour_reports=reports)
+        refresh.star_schema_refresh(spark, data, f"{tmp_path}/star", database="guarded")
+
+    refresh_with(quarter(2020, 2))
+    with pytest.raises(refresh.IntegrityError, match="dim_date lacks 1"):
+        refresh_with(quarter(2020, 3).replace(day=15))
+    stored = spark.table("guarded.fact_labour_status")
+    assert values(stored, "date") == [(quarter(2020),), (quarter(2020, 2),)]
+    assert refresh.current_model_folder(spark, f"{tmp_path}/star").endswith("model-000001")
+
+
+def test_a_refresh_reads_the_large_inputs_once(spark, tmp_path, monkeypatch):
+    opened, read = [], Reports.table
+    monkeypatch.setattr(Reports, "table", lambda it, name: opened.append(name) or read(it, name))
+    refresh.star_schema_refresh(spark, write_tables(tmp_path))
+    assert opened.count("industry_reports") == opened.count("labour_reports") == 1
+
+
 def test_a_refresh_never_drops_a_table_that_owns_its_files(spark, tmp_path):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.dim_date")
@@ -40,21 +63,24 @@ def test_repeated_and_missing_dimension_keys_are_reported(spark):
         "fact": frame(spark, f"{province}, date date", [(2, "a", quarter(2020))]),
     }
     with pytest.raises(refresh.IntegrityError, match="dim_date repeats 1.*dim_province lacks 1"):
-        refresh.check_integrity(spark, tables)
+        refresh.check_integrity(refresh.count_keys(tables))
 
 
 def test_every_visual_has_one_value_per_point_and_measure(spark, sample_dir):
-    everything = measures.dashboard_measures_under_selection(spark, sample_dir).toArrow()
+    rows = measures.dashboard_measures_under_selection(spark, sample_dir, EVERYTHING)
+    everything = rows.toArrow()
     table = everything.to_pandas()
-    assert not table.drop(columns="value").duplicated().any()
+    assert not table.drop(columns=["value", "label"]).duplicated().any()
     assert set(zip(table["visual"], table["measure"], strict=True)) == {
-        (visual.name, measure) for visual in measures.VISUALS for measure in visual.measures
+        (visual.name, measure)
+        for visual in measures.VISUALS
+        for measure in (*visual.measures, *visual.labels)
     }
     shares = spark.createDataFrame(everything).where("visual = 'treemap' AND measure = 'share_pct'")
-    expected = run_sql(load_specs()["industry_composition"], sample_dir).drop_columns("employed")
-    assert_same_rows(
-        shares.withColumn("share_pct", F.col("value")).select(expected.column_names), expected
-    )
+    stated = spark.createDataFrame(run_sql(load_specs()["industry_composition"], sample_dir))
+    period = quarter_label("quarter_start").alias("period")
+    expected = stated.select("territory_id", "sector", period, F.col("share_pct").alias("value"))
+    assert_same_rows(shares.select(expected.columns), expected)
 
 
 def test_a_slicer_filters_only_the_facts_it_is_related_to(spark, tmp_path):
