@@ -15,6 +15,7 @@ from quartermill.registry import GROUPS, REPORTS
 from quartermill.session import build_session
 from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sources.layout import standard_layout
+from quartermill.sources.manifest import MANIFEST_SCHEMA
 from quartermill.sources.tables import SCHEMAS, read_table
 from quartermill.storage import write_parquet
 from quartermill.streaming.arrivals import LiveArrivalMonitor
@@ -34,28 +35,40 @@ type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--workbooks": {"required": True, "help": "folder of XLSX files"},
+    "--manifest": {"required": True, "help": "paths and ids of XLSX files, as Parquet or .csv"},
     "--maps": {"required": True, "help": "folder of GeoJSON files"},
     "--corrections": {"required": True, "help": "folder of CSV corrections"},
     "--landing": {"required": True, "help": "folder in which Parquet files of reports arrive"},
     "--provinces": {"required": True, "help": "the official list, as Parquet or a .csv file"},
     "--layout": {"help": "a layout table, as Parquet or a .csv file (default: the standard form)"},
+    "--more-quarters": {"type": int, "default": 0, "help": "widen the standard form's quarters"},
+    "--more-years": {"type": int, "default": 0, "help": "widen the standard form's GDP years"},
     "--horizon": {"type": int, "default": TWO_YEARS, "help": "quarters to project"},
     "--every": {"help": "keep running at an interval such as '5 minutes' (default: catch up)"},
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
+    "--expire-folded": {"action": "store_true", "help": "delete this run's folded segments"},
     "--output": {"required": True, "help": "folder under which the results are stored"},
 }
 
 
-def _lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
+def _lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _form(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Load what is needed to read workbooks by position."""
-    layout = _lookup(spark, args.layout, "sheet_layouts") if args.layout else standard_layout(spark)
-    return {"layout": layout, "provinces": _lookup(spark, args.provinces, "provinces")}
+    if args.layout:
+        layout = _lookup(spark, args.layout, SCHEMAS["sheet_layouts"])
+    else:
+        layout = standard_layout(spark, args.more_quarters, args.more_years)
+    return {"layout": layout, "provinces": _lookup(spark, args.provinces, SCHEMAS["provinces"])}
+
+
+def _area(text: str) -> tuple[int, str | None]:
+    territory, has_province, province = text.partition(":")
+    return int(territory), province if has_province else None
 
 
 def _selection(args: argparse.Namespace) -> Selection:
@@ -95,6 +108,12 @@ def _build_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_table(spark, data_dir, "labour_reports")
 
 
+def _build_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn the workbooks that a manifest lists into a stored model and all dashboard measures."""
+    manifest = _lookup(spark, args.manifest, MANIFEST_SCHEMA)
+    return pipeline.build_dashboard(manifest, output_dir=args.output, **_form(spark, args))
+
+
 def _scan_workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a folder of workbooks into a table of cells."""
     return workbooks.scan_workbooks(spark, args.workbooks, args.output)
@@ -107,7 +126,7 @@ def _scan_maps(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _check_maps(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the names on the maps with the official provinces."""
-    provinces = _lookup(spark, args.provinces, "provinces")
+    provinces = _lookup(spark, args.provinces, SCHEMAS["provinces"])
     return boundaries.check_boundary_names(spark, args.maps, provinces, args.output)
 
 
@@ -124,16 +143,17 @@ def _apply_corrections(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 def _follow_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a summary current as files of reports arrive."""
-    live = LIVE_SUMMARIES[args.summary](spark, args.landing, args.output, args.files_per_batch)
+    live = LIVE_SUMMARIES[args.summary](
+        spark, args.landing, args.output, args.files_per_batch, args.expire_folded
+    )
     live.start(args.every).awaitTermination()
     return live.read()
 
 
 def _follow_workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep the labour fact current as workbooks arrive."""
-    live = LiveLabourFact(
-        spark, args.workbooks, args.output, args.files_per_batch, **_form(spark, args)
-    )
+    pace = args.files_per_batch, args.expire_folded
+    live = LiveLabourFact(spark, args.workbooks, args.output, *pace, **_form(spark, args))
     live.start(args.every).awaitTermination()
     return live.read()
 
@@ -158,6 +178,7 @@ def _add_slicers(parser: argparse.ArgumentParser) -> None:
     slicers.add_argument("--last-year", type=int)
     slicers.add_argument("--quarters", type=int, nargs="+", choices=range(1, 5))
     slicers.add_argument("--territories", type=int, nargs="+")
+    slicers.add_argument("--areas", type=_area, nargs="+", metavar="TERRITORY[:PROVINCE]")
     slicers.add_argument("--official-only", action="store_true")
     for name in ("--provinces", "--sectors", "--genders", "--scenarios"):
         slicers.add_argument(name, nargs="+")
@@ -174,12 +195,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    form, pace = ("--workbooks", "--provinces", "--layout"), ("--every", "--files-per-batch")
+    positions = ("--provinces", "--layout", "--more-quarters", "--more-years")
+    form, pace = ("--workbooks", *positions), ("--every", "--files-per-batch", "--expire-folded")
     for build in (
         add("build-facts", _build_facts, *form, "--horizon"),
         add("build-tables", _build_tables, *form),
     ):
         build.add_argument("--maps", help="folder of GeoJSON files, if there are any")
+    add("build-dashboard", _build_dashboard, "--manifest", *positions)
     add("build-outlooks", _build_outlooks, *form)
     add("scan-workbooks", _scan_workbooks, "--workbooks")
     add("scan-maps", _scan_maps, "--maps")

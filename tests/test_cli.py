@@ -19,6 +19,10 @@ def run(spark, tmp_path, capsys):
             "books/1_1_labour_1.xlsx": bulletin(spark, "labour", quarters=36),
             "maps/1_1.geojson": '{"features": [{"properties": {"name": "Nowhere"}}]}',
             "fixes/1_1.csv": f"{HEADER}\nMining,North,2020-01-01,4.5",
+            "manifest.csv": (
+                "path,file_id,territory_id,release_id,kind\n"
+                f"{tmp_path}/books/1_1_labour_1.xlsx,1,1,1,labour\n"
+            ),
             "provinces.csv": "territory_id,province_no,province\n1,1,North\n",
         },
     )
@@ -42,6 +46,7 @@ def run(spark, tmp_path, capsys):
         ("build-facts --workbooks @books --provinces @provinces.csv --horizon 37", " 111|"),
         ("build-outlooks --workbooks @books --provinces @data/provinces.parquet", "Worsening"),
         ("build-tables --workbooks @books --provinces @provinces.csv", "North"),
+        ("build-dashboard --manifest @manifest.csv --provinces @provinces.csv", "measure"),
         ("scan-workbooks --workbooks @books", "Jan-Mar 2008"),
         ("scan-maps --maps @maps", "Nowhere"),
         ("check-maps --maps @maps --provinces @provinces.csv", "missing"),
@@ -56,7 +61,8 @@ def test_jobs_run_and_show_their_result(run, line, shown):
 
 
 def test_a_report_takes_slicers(run, spark, tmp_path):
-    run("report kpi_cards --data @data --first-year 2021 --provinces North --format csv")
+    slicers = "--first-year 2021 --provinces North --areas 1:North 2"
+    run(f"report kpi_cards --data @data {slicers} --format csv")
     stored = spark.read.csv(f"{tmp_path}/out/reports/kpi_cards", header=True)
     assert values(stored, "mean_rate") == [("20.0",)]
 
