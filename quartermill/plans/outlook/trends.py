@@ -38,8 +38,8 @@ def trend_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return write_parquet(models, f"{output_dir}/trend_models").drop("mean_value", "last_value")
 
 
-def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call a trend ``rising`` or ``falling`` only if its slope's 95% interval excludes zero."""
+def with_significance(models: DataFrame) -> DataFrame:
+    """Cut a model table down to each slope, its 95% interval and the ``verdict`` on its sign."""
     slope = F.col("slope_per_quarter_pp")
     slope_se = DAYS_PER_QUARTER * F.col("residual_se") / F.sqrt("sxx")
     margin = t_critical(F.col("n") - 2) * F.col("slope_se")
@@ -49,13 +49,17 @@ def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unclear")
     )
     return (
-        rate_models(Reports(spark, data_dir).labour())
-        .select(*PROVINCE, "n", slope, slope_se.alias("slope_se"))
+        models.select(*PROVINCE, "n", slope, slope_se.alias("slope_se"))
         .withColumns({"slope_lower": slope - margin, "slope_upper": slope + margin})
         .withColumn("verdict", verdict)
     )
 
 
+def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call a trend ``rising`` or ``falling`` only if its slope's 95% interval excludes zero."""
+    return with_significance(rate_models(Reports(spark, data_dir).labour()))
+
+
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each province's unemployment trend from its quarterly seasonal pattern."""
     return fit_seasonal_lines(rate_points(Reports(spark, data_dir).labour()), PROVINCE)
