@@ -5,6 +5,8 @@ the last return the columns they were given. Null and empty texts pass every sta
 From the second stage on, rows without a doc_id are left out and rows that share one count once.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.llm.corpus import read_benchmark, read_documents
@@ -14,6 +16,7 @@ from quartermill.llm.line_dedup import drop_repeated_lines, repeated_runs
 from quartermill.llm.queries import encode_with_digests, toxicity_model
 from quartermill.llm.shuffles import materialise
 from quartermill.llm.toxicity import drop_toxic
+from quartermill.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
