@@ -159,6 +159,8 @@ def near_duplicate_groups(
     copies, originals = _distinct_sets(rows)
     blocks = _blocks_with_crowds(originals, min_percent)
     links = _product(blocks, _candidate_pairs(blocks, min_percent), min_percent)
+    in_crowds = blocks.where(F.isnotnull("crowd")).select(F.explode("members.doc_id"), "crowd")
+    links = links.select("doc_id", "other").union(in_crowds)
     found = _per_document(rows, copies, connected_components(links))
     return found.select("doc_id", "n_shingles", "component_id")
 

@@ -32,13 +32,15 @@ def texts():
     base, long = prose(1, 70).split(), prose(2, 30_000)
 
     def mutated():
-        changed = rng.sample(range(len(base)), rng.choice([0, 1, 1, 1, 2, 3]))
+        changed = rng.sample(range(len(base)), rng.choice([1, 1, 1, 1, 2, 3]))
         return " ".join(rng.choice("xyz") if i in changed else word for i, word in enumerate(base))
 
     drifting = prose(3, 100).split()
     at_threshold = [prose(4, 12), prose(4, 14), prose(5, 11), prose(5, 13)]
     return [
+        # Most of these link only through the unchanged text, which does not have the smallest id.
         *(mutated() for _ in range(80)),
+        *[" ".join(base)] * 5,
         *(" ".join(drifting[start : start + 50]) for start in rng.sample(range(0, 50, 4), 13)),
         *at_threshold,
         *("Two words", "two\tWORDS ", "words two", "É", "é", long, f"{long} more"),
