@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.corpus import fingerprint, one_per_id, texts_of, whole_text
 from quartermill.llm.line_suffixes import POSITION, suffix_array, with_intervals
-from quartermill.llm.shuffles import materialise, merge_spans, with_totals
+from quartermill.llm.shuffles import broadcast_if_few, materialise, merge_spans, with_totals
 
 MIN_LINES = 2
 LONG_LINE_CHARS = 40
@@ -92,7 +92,7 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """
     stop = (F.col("line_no") + F.col("n_lines")).cast("int")
     spans = runs.select("doc_id", F.col("line_no").alias("start"), stop.alias("stop"))
-    spans = materialise(merge_spans(spans), "repeated-lines")
+    spans = broadcast_if_few(materialise(merge_spans(spans), "repeated-lines"), "spans")
     docs = one_per_id(docs)
     joined = docs.join(spans, docs["doc_id"] == spans["doc_id"], "left").select(
         F.struct(docs["*"]).alias("original"),
