@@ -13,13 +13,15 @@ SLICE_BYTES = 2 << 20
 
 def offsets_of(sizes) -> np.ndarray:
     """Where consecutive pieces of these sizes start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return offsets.cumsum()
 
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + size``, one after the other."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    return (starts - offsets[:-1]).repeat(sizes) + np.arange(offsets[-1])
 
 
 def run_offsets(values: np.ndarray) -> np.ndarray:

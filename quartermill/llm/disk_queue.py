@@ -75,3 +75,11 @@ class BucketQueue:
             slots = slice(self._front, self._front + (gap or len(ready)))
             self._front = slots.stop
             yield slots
+
+    def is_stalled(self) -> bool:
+        """Whether the next tuple to leave has yet to be pushed."""
+        return not self._is_filled[self._front]
+
+    def skip(self, count: int) -> None:
+        """Count the next tuples as popped, because the caller has foreseen them."""
+        self._front += count

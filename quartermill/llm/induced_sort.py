@@ -20,6 +20,7 @@ from quartermill.llm.disk_queue import BucketQueue, blocks, by_priority, disk_ar
 
 _UNKNOWN = -1
 _COMPARED_AT_ONCE = 1 << 18
+_UNROLLED = 128
 
 type Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
 
@@ -70,6 +71,17 @@ class _Text:
             count += len(new)
         return found[:count]
 
+    def unroll_runs(self, suffixes: np.ndarray, rising: bool) -> np.ndarray:
+        """If suffixes have one key, append those that they would push to their own bucket in turn.
+
+        Without this, each step along a run of equal symbols would be a pop of its own.
+        """
+        key = self.keys[suffixes[0]]
+        if key & 1 != rising or key != self.keys[suffixes[-1]] or len(suffixes) > _UNROLLED:
+            return suffixes
+        steps = suffixes - np.arange(_UNROLLED)[:, None]
+        return steps[np.logical_and.accumulate(self.keys.take(steps, mode="wrap") == key)]
+
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Measure common prefixes symbol by symbol."""
         windows = sliding_window_view(self._padded, self.max_prefix + 1)
@@ -114,7 +126,11 @@ class _Sweep:
             priorities, order = self._prioritise(keys.take(suffixes))
             queue.push(priorities, suffixes[order], None if prefixes is None else prefixes[order])
         for slots in queue.drain():
-            longer = queue.suffixes[slots] - 1
+            suffixes = queue.suffixes[slots]
+            if self._least is None and queue.is_stalled():
+                suffixes = self._text.unroll_runs(suffixes, self._rising)
+                queue.skip(len(suffixes) - (slots.stop - slots.start))
+            longer = suffixes - 1
             longer[longer < 0] = self._text.size - 1
             longer_keys = keys.take(longer)
             sources = np.flatnonzero(longer_keys & 1 == self._rising)
@@ -125,7 +141,7 @@ class _Sweep:
         return queue
 
     def _carry(self, slots: slice, priorities: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """Two neighbours in a bucket share one symbol more than all suffixes between their sources."""
+        """Neighbours in a bucket share one symbol more than all suffixes between their sources."""
         text, suffixes, popped = self._text, self._queue.suffixes, self._queue.prefixes[slots]
         firsts = np.flatnonzero(popped == _UNKNOWN)
         if len(firsts):
@@ -190,7 +206,7 @@ def _induce(text: _Text, valleys: np.ndarray, with_prefixes: bool) -> BucketQueu
 
 
 def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:
-    """Number the stretches between valleys by their order; give them in text order, and how many."""
+    """Rank the stretches between valleys; give the ranks in text order, and their number."""
     roughly_sorted = _induce(text, valleys, with_prefixes=False).suffixes[-2::-1]
     name_at = disk_array(text.size // 2 + 1, text.index)
     last_valley, last_name = text.size - 1, 0
