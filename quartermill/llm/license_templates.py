@@ -92,6 +92,7 @@ def _mentions(name: str) -> list[str]:
 
 
 _WORDINGS = {
+    "Apache-1.1": _mentions("the Apache License, Version 1.1"),
     "Apache-2.0": [
         _APACHE_NOTICE,
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
@@ -116,11 +117,12 @@ _WORDINGS = {
         for identifier, name, version, date in _GNU
     },
     **{
-        f"CC-{short}-4.0": [
-            *_mentions(f"CC {short} 4.0"),
-            *_mentions(f"a Creative Commons {long} 4.0 International License"),
+        f"CC-{short}-{version}": [
+            *_mentions(f"CC {short} {version}"),
+            *_mentions(f"a Creative Commons {long} {version} {reach} License"),
         ]
         for short, long in _CREATIVE_COMMONS.items()
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
     },
 }
 

@@ -89,10 +89,12 @@ def _best_matches(
 ) -> DataFrame:
     """Give each file's licence and similarity. Of several, the one with most matching text wins.
 
-    A passage's own length comes out of the same sum as its products with the templates.
+    A passage's own length comes out of the same sum as its products with the templates. A word
+    that no template has adds to that length; a pair does not, or one word would count three times.
     """
     postings = F.broadcast(_postings(passages.sparkSession, templates))
-    weight = F.col("tf") * F.coalesce("idf", _idf(len(templates), F.lit(0)))
+    unknown = F.when(F.col("term").contains(" "), 0).otherwise(_idf(len(templates), F.lit(0)))
+    weight = F.col("tf") * F.coalesce("idf", unknown)
     own = F.struct(
         F.lit(_OWN_LENGTH).alias("template"), weight.alias("weight"), F.lit(1.0).alias("length")
     )
