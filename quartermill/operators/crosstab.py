@@ -55,12 +55,18 @@ class CrossTabs:
     layout: DataFrame
     provinces: DataFrame | None = None
     keeps_totals: bool = False
-    has_small_layout: bool | None = None
+    # The province_no of each layout row, as far as is needed to tell whether the layout is small.
+    _positions: list[int] | None = None
 
     def __post_init__(self) -> None:
-        if self.has_small_layout is None:
-            rows = self.layout.select().take(MAX_BROADCAST_LAYOUT_ROWS + 1)
-            object.__setattr__(self, "has_small_layout", len(rows) <= MAX_BROADCAST_LAYOUT_ROWS)
+        if self._positions is None:
+            rows = self.layout.select("province_no").take(MAX_BROADCAST_LAYOUT_ROWS + 1)
+            object.__setattr__(self, "_positions", [position for (position,) in rows])
+
+    @property
+    def has_small_layout(self) -> bool:
+        """Whether the layout was counted as small enough to broadcast."""
+        return len(self._positions) <= MAX_BROADCAST_LAYOUT_ROWS
 
     def sheets(self, *names: str) -> Self:
         """Narrow to some sheets; the filter reaches the scan of the cells."""
@@ -79,16 +85,17 @@ class CrossTabs:
         return replace(self, provinces=provinces, keeps_totals=keep_totals)
 
     def form(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Reshape the layout for a join: in one task and broadcast, if it was counted as small."""
+        """Reshape the layout for a join: in one task and broadcast, if it is small."""
         if self.has_small_layout:
             return F.broadcast(reshape(self.layout.coalesce(1)))
         return reshape(self.layout)
 
     def printed(self, provinces: DataFrame) -> DataFrame:
         """Keep the provinces whose position the layout prints."""
-        positions = self.form(lambda layout: layout.select("province_no"))
         listed = provinces.where(F.col("province_no") != WHOLE_TERRITORY)
-        return listed.join(positions, "province_no", "left_semi")
+        if self.has_small_layout:
+            return listed.where(F.col("province_no").isin(set(self._positions)))
+        return listed.join(self.layout, "province_no", "left_semi")
 
     def with_names(self, rows: DataFrame, provinces: DataFrame) -> DataFrame:
         """Give rows of releases ``names``: a map from the printed positions to official names."""
