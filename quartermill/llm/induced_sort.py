@@ -22,7 +22,7 @@ _UNKNOWN = -1
 _COMPARED_AT_ONCE = 1 << 18
 _UNROLLED = 128
 
-type Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
+Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
