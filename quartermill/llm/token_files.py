@@ -5,12 +5,13 @@ manifest that lists the files of the attempts that succeeded. Readers go by the
 file of a lost or speculative task is never read.
 """
 
-import os
+import codecs
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,29 @@ from quartermill.storage import qualified
 
 TEXT_BYTES_PER_FILE = 64 << 20
 IDS_PER_BATCH = 1 << 21
-PIECES_PER_CALL = 2048
 # Every byte with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
 
+def _sure_boundaries() -> np.ndarray:
+    """For each two bytes, as a little-endian number: is there surely a pre-token boundary?
+
+    Row 0 says so of the place before both, and row 1 of the place between them.
+    """
+    before, between = np.zeros((2, 256, 256), bool)
+    before[:, ord(" ")] = ~np.isin(range(256), _WHITE_SPACE_LEADS)
+    between[np.ix_(list(string.punctuation.encode()), list(string.ascii_letters.encode()))] = True
+    return np.array([before.ravel(), between.ravel()])
+
+
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: invisible ones as characters from 256 on."""
+    visible, stand_ins = set(ByteLevel.alphabet()), map(chr, count(256))
+    return "".join(char if char in visible else next(stand_ins) for char in map(chr, range(256)))
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a visible character always starts a new pre-token."""
+    """Whether the standard byte-level pattern alone splits a text, so that words stand alone."""
     splitter = tokenizer.pre_tokenizer
     return (
         isinstance(splitter, ByteLevel)
@@ -50,8 +67,6 @@ class TextEncoder:
     """Encodes texts with a tokenizer; word by word, through a cache, where that is the same."""
 
     def __init__(self, definition: bytes):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -59,11 +74,17 @@ class TextEncoder:
         self._tokenizer = tokenizer
         self._by_word = _splits_at_spaces(tokenizer)
         self._encode_pieces = PieceEncoder(self._encode_each)
+        self._boundaries = _sure_boundaries()
 
     def _encode_each(self, pieces: list[str]) -> Iterator[list[int]]:
-        for some in batched(pieces, PIECES_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        """A plain word is one pre-token, and goes straight to the model at a third of the cost."""
+        merge, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        for piece in pieces:
+            if self._by_word and piece.removeprefix(" ").isalpha():
+                spelled, _ = codecs.charmap_decode(piece.encode(), "strict", alphabet)
+                yield [token.id for token in merge(spelled)]
+            else:
+                yield self._tokenizer.encode(piece, add_special_tokens=False).ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts in a row, and the offsets between the texts."""
@@ -71,8 +92,9 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self._by_word:
-            spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
-            is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]] = True
+            before, between = self._boundaries.take(data[:-1] | data[1:].astype(int) << 8, axis=1)
+            is_cut[:-2] |= before & ~is_cut[1:-1]
+            is_cut[1:-1] |= between
         cuts = np.flatnonzero(is_cut)
         ids, piece_offsets = self._encode_pieces(packed(data, cuts).view(pa.string()))
         return ids, piece_offsets[np.searchsorted(cuts, offsets)]
