@@ -13,22 +13,22 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import groups_of_size, in_slices, lists, offsets_of, packed, raw_bytes
 from quartermill.llm.corpus import one_per_id, texts_of
+from quartermill.llm.pre_tokens import Splitter, pre_tokeniser
 from quartermill.llm.vocabulary import PieceEncoder, read_ranks
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# The published pre-token pattern that belongs to the rank files.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A cut can spoil a contraction or a look-ahead, and so any boundary this near to it.
 UNSURE_CHARS = 3
 IDS_PER_SLICE = 1 << 20
 
+_CHUNKS = "doc_id long, start int, text string, lengths array<int>"
+
 
 def stitch(chunks: Iterable[tuple[int, np.ndarray]], n_chars: int) -> np.ndarray:
     """Give the pre-token boundaries of a text from its chunks' starts and piece lengths.
@@ -65,8 +65,7 @@ def _cut_into_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) ->
     return numbered.select("doc_id", (F.col("pos") * chunk_chars).alias("start"), "col.*")
 
 
-def _pre_tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(PRE_TOKEN).findall
+def _pre_tokenise(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         chunks = pc.binary_join_element_wise(batch["text"], batch["overlap"], "").to_pylist()
         lengths = [list(map(len, split(chunk))) for chunk in chunks]
@@ -75,8 +74,8 @@ def _pre_tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _whole_pieces(batch: pa.RecordBatch) -> Iterator[list[str]]:
-    return map(regex.compile(PRE_TOKEN).findall, batch["text"].to_pylist())
+def _whole_pieces(split: Splitter, batch: pa.RecordBatch) -> Iterator[list[str]]:
+    return map(split, batch["text"].to_pylist())
 
 
 def _stitched_pieces(batch: pa.RecordBatch) -> Iterator[list[str]]:
@@ -138,18 +137,19 @@ def encode(
     """
     if not 2 * UNSURE_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"the overlap must be above {2 * UNSURE_CHARS} and fit in a chunk")
-    ranks = read_ranks(ranks_file)
+    ranks, split = read_ranks(ranks_file), pre_tokeniser()
     encode_with = partial(_encode_pieces, ranks, _Decoder(ranks) if round_trip else None)
     schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
     texts = texts_of(one_per_id(docs))
     fits = F.octet_length("text") <= chunk_chars
-    short = texts.where(fits).mapInArrow(partial(encode_with, _whole_pieces), schema)
+    whole_pieces = partial(_whole_pieces, split)
+    short = texts.where(fits).mapInArrow(partial(encode_with, whole_pieces), schema)
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "text", "lengths")))
     long = (
         _cut_into_chunks(texts.where(~fits), chunk_chars, overlap_chars)
         .repartition("doc_id", "start")
-        .mapInArrow(_pre_tokenise, "doc_id long, start int, text string, lengths array<int>")
+        .mapInArrow(partial(_pre_tokenise, split), _CHUNKS)
         .groupBy("doc_id")
         .agg(in_order.alias("chunks"))
         .select(

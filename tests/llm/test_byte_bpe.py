@@ -1,5 +1,5 @@
 import hashlib
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +9,8 @@ import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from quartermill.llm.byte_bpe import DEFAULT_RANKS, PRE_TOKEN, decode, encode, stitch
+from quartermill.llm.byte_bpe import DEFAULT_RANKS, decode, encode, stitch
+from quartermill.llm.pre_tokens import PRE_TOKEN, pre_tokeniser
 from quartermill.llm.queries import token_round_trip
 from quartermill.llm.vocabulary import read_ranks
 from tests.llm.support import ODD_TEXTS, by_id, column, documents, prose, untidy_documents
@@ -21,6 +22,11 @@ def library():
     return tiktoken.Encoding("test", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def split():
+    return pre_tokeniser()
+
+
 def piece_lengths(text):
     return [len(piece) for piece in regex.findall(PRE_TOKEN, text)]
 
@@ -51,6 +57,20 @@ def test_odd_rows_encode_as_in_the_library_and_decode_exactly(spark, library, si
     assert column(rows, "decoded") == [(text or "").encode() for text in texts]
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.text("als'1²٣.-]^\\é語😀𝒜𝟘 \t\n\x1c\x85\xa0\u2028\0"))
+def test_the_spelled_out_pattern_splits_as_the_published_one(split, text):
+    assert split(text) == regex.findall(PRE_TOKEN, text)
+
+
+def test_every_character_is_classed_as_in_the_library(spark, library):
+    # The contraction is one token only if the character before it is not taken for a symbol.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 97)]
+    texts = ["".join(f"{chr(point)}'s" for point in part) for part in batched(points, 20_000)]
+    rows = by_id(encode(documents(spark, texts)))
+    assert column(rows, "ids") == [library.encode_ordinary(text) for text in texts]
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, library):
     half = library.encode_single_token(b"\xc3")
     sequences = [[half], [], None, [half, None], [-1], [50_256], [half, 10**6], [half, half]]
