@@ -9,6 +9,8 @@ from quartermill.llm.arrays import ranges, run_offsets
 
 # No step holds more than a few arrays of this many items in memory.
 BLOCK = 1 << 16
+# The prefix of a tuple that has yet to be compared with the one before it.
+UNKNOWN = -1
 
 
 def disk_array(size: int, dtype) -> np.ndarray:
@@ -80,6 +82,10 @@ class BucketQueue:
         """Whether the next tuple to leave has yet to be pushed."""
         return not self._is_filled[self._front]
 
-    def skip(self, count: int) -> None:
-        """Count the next tuples as popped, because the caller has foreseen them."""
-        self._front += count
+    def pop_early(self, suffixes: np.ndarray) -> int:
+        """Pop tuples that the caller foresees and is about to push; give the new front."""
+        slots = slice(self._front, self._front + len(suffixes))
+        self.suffixes[slots], self._front = suffixes, slots.stop
+        if self.prefixes is not None:
+            self.prefixes[slots] = UNKNOWN
+        return self._front

@@ -3,9 +3,11 @@
 A suffix *rises* if it is smaller than the next suffix and *falls* otherwise; a *valley* rises after
 a fall. Once the valleys are in order, one sweep of a priority queue puts the falling suffixes in
 order, and one sweep back the rising ones (Nong, Zhang and Chan 2009). The valleys are ordered by
-naming the stretches between them, with the same two sweeps, and recursing on the names. In the last
-two sweeps each tuple also carries its common prefix with the tuple before it (Fischer 2011;
-Bingmann, Fischer and Osipov 2013).
+naming the stretches between them, with the same two sweeps, and recursing on the names.
+
+Each tuple also carries its common prefix with the tuple before it (Fischer 2011; Bingmann, Fischer
+and Osipov 2013). A level hands these up, counted in names, and the level above turns them into the
+prefixes of its valleys, from which its own sweeps induce all others.
 
 Every array that grows with the shard is on disk and is worked through block by block.
 """
@@ -16,10 +18,18 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quartermill.llm.arrays import run_offsets
-from quartermill.llm.disk_queue import BucketQueue, blocks, by_priority, disk_array, index_type
+from quartermill.llm.disk_queue import (
+    UNKNOWN,
+    BucketQueue,
+    blocks,
+    by_priority,
+    disk_array,
+    index_type,
+)
 
-_UNKNOWN = -1
 _COMPARED_AT_ONCE = 1 << 18
+# Most suffixes that are compared differ within this many symbols.
+_GLANCE = 7
 _UNROLLED = 128
 
 Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
@@ -44,8 +54,8 @@ class _Text:
         self.size, self.n_keys, self.max_prefix = len(symbols), 2 * n_symbols, max_prefix
         self.index = index_type(2 * self.size)
         key_type = np.uint16 if self.n_keys <= 2**16 else index_type(self.n_keys)
-        self._padded = disk_array(self.size + max_prefix, key_type)
-        self.keys = self._padded[: self.size]
+        padded = disk_array(self.size + max_prefix, key_type)
+        self.keys, self._windows = padded[: self.size], sliding_window_view(padded, max_prefix + 1)
         self.counts = disk_array(self.n_keys, self.index)
         self.keys[-1] = self.counts[1] = 1
         for block in reversed(list(blocks(self.size - 1))):
@@ -72,21 +82,27 @@ class _Text:
         return found[:count]
 
     def unroll_runs(self, suffixes: np.ndarray, rising: bool) -> np.ndarray:
-        """If suffixes have one key, append those that they would push to their own bucket in turn.
+        """If suffixes have one key, give those that they would push to their own bucket in turn.
 
         Without this, each step along a run of equal symbols would be a pop of its own.
         """
         key = self.keys[suffixes[0]]
         if key & 1 != rising or key != self.keys[suffixes[-1]] or len(suffixes) > _UNROLLED:
-            return suffixes
-        steps = suffixes - np.arange(_UNROLLED)[:, None]
+            return suffixes[:0]
+        steps = suffixes - np.arange(1, _UNROLLED)[:, None]
         return steps[np.logical_and.accumulate(self.keys.take(steps, mode="wrap") == key)]
 
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Measure common prefixes symbol by symbol."""
-        windows = sliding_window_view(self._padded, self.max_prefix + 1)
+        lengths = self._compare_up_to(min(_GLANCE, self.max_prefix), left, right)
+        if len(longer := np.flatnonzero(lengths == _GLANCE)):
+            lengths[longer] = self._compare_up_to(self.max_prefix, left[longer], right[longer])
+        return lengths
+
+    def _compare_up_to(self, limit: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        windows = self._windows[:, : limit + 1]
         lengths = np.empty(len(left), np.int16)
-        step = max(_COMPARED_AT_ONCE // self.max_prefix, 1)
+        step = max(_COMPARED_AT_ONCE // limit, 1)
         for start in range(0, len(left), step):
             part = slice(start, start + step)
             differs = windows[left[part]] ^ windows[right[part]] > 1
@@ -112,10 +128,12 @@ class _Sweep:
     """One pass of a queue: each suffix that leaves it pushes the suffix one symbol longer."""
 
     def __init__(self, text: _Text, counts: np.ndarray, rising: bool, with_prefixes: bool):
-        self._text, self._rising = text, rising
+        self._text, self._rising, self._with_prefixes = text, rising, with_prefixes
         self._queue = BucketQueue(counts[::-1] if rising else counts, text.index, with_prefixes)
-        # For each priority, the least prefix popped since its last push.
-        self._least = np.full(text.n_keys, _UNKNOWN, np.int16) if with_prefixes else None
+        # Counted in pops: when each priority last got a tuple, and when a prefix of at most each
+        # length last left. Together they give the least prefix since a priority's last push.
+        self._last_push = disk_array(text.n_keys if with_prefixes else 0, text.index)
+        self._last_at_most = np.zeros(text.max_prefix + 1, np.int64)
 
     def _prioritise(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return by_priority(self._text.n_keys - 1 - keys if self._rising else keys)
@@ -126,24 +144,23 @@ class _Sweep:
             priorities, order = self._prioritise(keys.take(suffixes))
             queue.push(priorities, suffixes[order], None if prefixes is None else prefixes[order])
         for slots in queue.drain():
-            suffixes = queue.suffixes[slots]
-            if self._least is None and queue.is_stalled():
-                suffixes = self._text.unroll_runs(suffixes, self._rising)
-                queue.skip(len(suffixes) - (slots.stop - slots.start))
-            longer = suffixes - 1
+            if queue.is_stalled():
+                foreseen = self._text.unroll_runs(queue.suffixes[slots], self._rising)
+                slots = slice(slots.start, queue.pop_early(foreseen))
+            longer = queue.suffixes[slots] - 1
             longer[longer < 0] = self._text.size - 1
             longer_keys = keys.take(longer)
             sources = np.flatnonzero(longer_keys & 1 == self._rising)
             priorities, order = self._prioritise(longer_keys[sources])
             sources = sources[order]
-            prefixes = None if self._least is None else self._carry(slots, priorities, sources)
+            prefixes = self._carry(slots, priorities, sources) if self._with_prefixes else None
             queue.push(priorities, longer[sources], prefixes)
         return queue
 
     def _carry(self, slots: slice, priorities: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Neighbours in a bucket share one symbol more than all suffixes between their sources."""
         text, suffixes, popped = self._text, self._queue.suffixes, self._queue.prefixes[slots]
-        firsts = np.flatnonzero(popped == _UNKNOWN)
+        firsts = np.flatnonzero(popped == UNKNOWN)
         if len(firsts):
             places = slots.start + firsts
             popped[firsts] = text.compare(suffixes[places], suffixes[places - 1])
@@ -151,49 +168,43 @@ class _Sweep:
         runs = run_offsets(priorities)
         heads, tails, buckets = runs[:-1], runs[1:] - 1, priorities[runs[:-1]]
         stops = sources + 1
-        starts = np.roll(stops, 1)
-        starts[heads] = 0
-        values = np.append(popped, np.int16(text.max_prefix))
-        minima = _range_minima(
-            values,
-            np.append(starts, stops[tails]),
-            np.append(stops, np.full(len(tails), len(values))),
-        )
-        least, since_last = np.split(minima, [len(sources)])
-        least[heads] = np.minimum(least[heads], self._least[buckets])
-        np.minimum(self._least, popped.min(), out=self._least)
-        self._least[buckets] = since_last
-        return np.where(least == _UNKNOWN, _UNKNOWN, np.minimum(least + 1, text.max_prefix))
-
-
-def _seeds(text: _Text, suffixes: np.ndarray, prefixes_of) -> Iterator:
+        starts = np.empty_like(stops)
+        starts[1:], starts[heads] = stops[:-1], 0
+        least = _range_minima(popped, starts, stops)
+        last_push = self._last_push[buckets]
+        least[heads] = np.minimum(least[heads], self._last_at_most.searchsorted(last_push, "right"))
+        carried = np.minimum(least + 1, text.max_prefix)
+        carried[heads[last_push == 0]] = UNKNOWN
+
+        self._last_push[buckets] = slots.start + stops[tails]
+        np.maximum.at(self._last_at_most, popped, np.arange(slots.start, slots.stop) + 1)
+        np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
+        return carried
+
+
+def _seeds(text: _Text, suffixes: np.ndarray, with_next: np.ndarray | None) -> Iterator:
     """Give sorted suffixes as tuples. The first with each key has to be compared when it leaves."""
     for block in blocks(len(suffixes)):
         here, prefixes = suffixes[block], None
-        if prefixes_of is not None:
+        if with_next is not None:
             before = np.append(suffixes[block.start - 1], here[:-1])
-            prefixes = prefixes_of(block, here, before)
-            prefixes[text.keys.take(here) != text.keys.take(before)] = _UNKNOWN
-            prefixes[: block.start == 0] = _UNKNOWN
+            prefixes = np.append(with_next[block.start - 1], with_next[block][:-1])
+            prefixes[text.keys.take(here) != text.keys.take(before)] = UNKNOWN
+            prefixes[: block.start == 0] = UNKNOWN
         yield here, prefixes
 
 
-def _induce(text: _Text, valleys: np.ndarray, with_prefixes: bool) -> BucketQueue:
-    """Sweep up from the valleys and back down; give all suffixes in descending order."""
+def _induce(text: _Text, valleys: np.ndarray, with_next: np.ndarray | None) -> BucketQueue:
+    """Sweep up from the valleys and back down; give all suffixes in descending order.
+
+    Given each valley's common prefix ``with_next``, the sweeps carry prefixes too.
+    """
+    with_prefixes = with_next is not None
     counts = disk_array(text.n_keys, text.index)
     counts[::2] = text.counts[::2]
     for block in blocks(len(valleys)):
         text.tally(counts, text.keys.take(valleys[block]))
-
-    def measured(_, here, before):
-        return text.compare(here, before)
-
-    seeds = _seeds(text, valleys, measured if with_prefixes else None)
-    upward = _Sweep(text, counts, False, with_prefixes).run(seeds)
-
-    def carried(block, *_):
-        backward = upward.prefixes[::-1]
-        return np.append(backward[block.start - 1], backward[block][:-1])
+    upward = _Sweep(text, counts, False, with_prefixes).run(_seeds(text, valleys, with_next))
 
     def falling(tuples: Tuples) -> Tuples:
         for suffixes, prefixes in tuples:
@@ -201,13 +212,13 @@ def _induce(text: _Text, valleys: np.ndarray, with_prefixes: bool) -> BucketQueu
             yield suffixes[falls], None if prefixes is None else prefixes[falls]
 
     counts[:] = text.counts
-    seeds = falling(_seeds(text, upward.suffixes[::-1], carried if with_prefixes else None))
-    return _Sweep(text, counts, True, with_prefixes).run(seeds)
+    seeds = _seeds(text, upward.suffixes[::-1], upward.prefixes[::-1] if with_prefixes else None)
+    return _Sweep(text, counts, True, with_prefixes).run(falling(seeds))
 
 
 def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:
     """Rank the stretches between valleys; give the ranks in text order, and their number."""
-    roughly_sorted = _induce(text, valleys, with_prefixes=False).suffixes[-2::-1]
+    roughly_sorted = _induce(text, valleys, None).suffixes[-2::-1]
     name_at = disk_array(text.size // 2 + 1, text.index)
     last_valley, last_name = text.size - 1, 0
     for block in blocks(len(roughly_sorted)):
@@ -222,18 +233,37 @@ def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:
     return names, last_name + 1
 
 
-def _sort(text: _Text) -> BucketQueue:
-    valleys = text.valleys()
+def _sort_names(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes of the stretches' names, by recursion unless all names differ."""
     names, n_names = _name_stretches(text, valleys)
-    in_order = disk_array(len(valleys), text.index)
-    if n_names == len(valleys):
-        for block in blocks(len(valleys)):
-            in_order[names[block]] = valleys[block]
-    else:
-        ranking = _sort(_Text(names, n_names, max_prefix=0)).suffixes[::-1]
-        for block in blocks(len(valleys)):
-            in_order[block] = valleys.take(ranking[block])
-    return _induce(text, in_order, with_prefixes=text.max_prefix > 0)
+    if n_names < len(valleys):
+        # A stretch has two symbols or more, so half as many names span the longest prefix.
+        return _sort(_Text(names, n_names, -(-text.max_prefix // 2)))
+    ranking = disk_array(len(valleys), text.index)
+    for block in blocks(len(valleys)):
+        ranking[names[block]] = np.arange(block.start, block.stop)
+    return ranking, disk_array(len(valleys), np.int16)
+
+
+def _sort_valleys(text: _Text) -> tuple[np.ndarray, np.ndarray]:
+    """Two valleys share their equally named stretches, and the start of the first that differ."""
+    valleys = text.valleys()
+    ranking, shared_names = _sort_names(text, valleys)
+    in_order, with_next = disk_array(len(valleys), text.index), disk_array(len(valleys), np.int16)
+    for block in blocks(len(valleys)):
+        in_order[block] = valleys.take(ranking[block])
+    for block in blocks(len(valleys) - 1):
+        here = valleys.take(ranking[block] + shared_names[block])
+        there = valleys.take(ranking[1:][block] + shared_names[block])
+        shared = here - in_order[block] + text.compare(here, there)
+        with_next[block] = np.minimum(shared, text.max_prefix)
+    return in_order, with_next
+
+
+def _sort(text: _Text) -> tuple[np.ndarray, np.ndarray]:
+    descending = _induce(text, *_sort_valleys(text))
+    descending.prefixes[0] = 0
+    return descending.suffixes[::-1], descending.prefixes[::-1]
 
 
 def sort_suffixes(
@@ -245,6 +275,4 @@ def sort_suffixes(
     """
     if len(symbols) < 2 or not 0 < max_prefix < 2**15 - 1:
         raise ValueError("there must be a symbol before the last, and max_prefix must fit 15 bits")
-    descending = _sort(_Text(symbols, n_symbols, max_prefix))
-    descending.prefixes[0] = 0
-    return descending.suffixes[::-1], descending.prefixes[::-1]
+    return _sort(_Text(symbols, n_symbols, max_prefix))

@@ -50,6 +50,20 @@ def test_suffixes_and_prefixes_equal_a_plain_sort(period, repeats, max_prefix, b
     assert (suffixes.tolist(), prefixes.tolist()) == (order, [*common, 0])
 
 
+@pytest.mark.parametrize("max_prefix", [1, 7, 8, 200, 2000])
+def test_prefixes_are_handed_up_through_a_deep_recursion(max_prefix):
+    # The names of a Fibonacci word's stretches form such a word again, at every level.
+    shorter, word = [1], [1, 2]
+    while len(word) < 1500:
+        shorter, word = word, word + shorter
+    text = bytes([*word, 0])
+    order = sorted(range(len(text)), key=lambda start: text[start:])
+    common = [min(len(commonprefix([text[a:], text[b:]])), max_prefix) for a, b in pairwise(order)]
+    with patch.object(disk_queue, "BLOCK", 64):
+        suffixes, prefixes = sort_suffixes(np.frombuffer(text, np.uint8), 3, max_prefix)
+    assert (suffixes.tolist(), prefixes.tolist()) == (order, [*common, 0])
+
+
 def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_array(monkeypatch):
     monkeypatch.setattr(disk_queue, "BLOCK", 4096)
     symbols = np.append(np.random.default_rng(0).integers(1, 5, 1_500_000), 0).astype(np.uint16)
