@@ -47,7 +47,7 @@ class PieceTrie:
             for byte in piece:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             ends.append(node)
-        self.n_pieces = len(pieces)
+        self.pieces, self.n_pieces = pa.array(pieces, pa.binary()), len(pieces)
         self._branches = pd.Index(list(children))
         self.piece_at = np.full(len(children) + 1, -1)
         self.piece_at[ends] = np.arange(len(pieces))

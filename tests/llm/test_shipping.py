@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from quartermill import llm
 
 # These plan jobs on the submitting machine, with helpers from the rest of the library.
-PLANNING = {"corpus", "queries", "shuffles"}
+PLANNING = {"cli", "corpus", "queries", "shuffles"}
 
 
 def task_code():
