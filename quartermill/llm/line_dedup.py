@@ -15,9 +15,12 @@ from quartermill.llm.shuffles import broadcast_if_few, materialise, merge_spans,
 
 MIN_LINES = 2
 LONG_LINE_CHARS = 40
+MIN_EVIDENCE = 20
 DOUBLINGS_PER_SORT = 4
 
 _PADDING = " \t\n\v\f\r"
+# A long word counts as several, so that addresses and scripts without spaces are weighed too.
+_WORD = r"\S{1,8}"
 
 
 def _lines(text: Column | str) -> Column:
@@ -25,14 +28,19 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
 
-def _repeated_lines(texts: DataFrame) -> DataFrame:
-    """Give doc_id, line_no, n_chars and line_id of every line that occurs more than once."""
+def _repeated_lines(texts: DataFrame, long_line_chars: int) -> DataFrame:
+    """Give doc_id, line_no and line_id of every line that occurs more than once.
+
+    ``is_run`` says whether the line is a run by itself.
+    """
+    short = F.length("line") < long_line_chars
     lines = materialise(
         texts.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
         .withColumn("line", F.btrim("line", F.lit(_PADDING)))
         .select(
             *POSITION,
             F.length("line").alias("n_chars"),
+            F.when(short, F.regexp_count("line", F.lit(_WORD))).alias("n_words"),
             fingerprint("line").alias("digest"),
             F.monotonically_increasing_id().alias("serial"),
         ),
@@ -41,7 +49,9 @@ def _repeated_lines(texts: DataFrame) -> DataFrame:
     named = with_totals(
         lines, ["digest"], POSITION, line_id=(F.min, "serial"), copies=(F.sum, F.lit(1))
     )
-    return named.where(F.col("copies") > 1).select(*POSITION, "n_chars", "line_id")
+    evidence = (F.col("n_words") - 1) * F.col("copies")
+    is_run = (F.col("n_chars") >= long_line_chars) | (evidence >= MIN_EVIDENCE)
+    return named.where(F.col("copies") > 1).select(*POSITION, is_run.alias("is_run"), "line_id")
 
 
 def repeated_runs(
@@ -52,12 +62,18 @@ def repeated_runs(
 ) -> DataFrame:
     """List the later copies of repeated runs: doc_id, line_no, n_lines, copies and ``first``.
 
-    A run starts with ``min_lines`` lines or with one long line, and goes on for as long as all its
-    copies agree. The tail of a run is a run too. ``first`` is the position of the copy that stays.
+    A run starts with ``min_lines`` lines or with one that is no chance repeat, and goes on for as
+    long as all its copies agree. The tail of a run is a run too. ``first`` is the position of the
+    copy that stays.
+
+    A long line is never a chance repeat. A short one needs more copies the fewer words it has: its
+    copies times its words after the first must reach `MIN_EVIDENCE`. So six words need 4 copies
+    and two need 20, while one short word, such as "Yes.", is ordinary text however often it comes.
     """
     if min_lines < 1 or doublings_per_sort < 1:
         raise ValueError("min_lines and doublings_per_sort must be positive")
-    suffixes = suffix_array(_repeated_lines(texts_of(one_per_id(docs))), doublings_per_sort)
+    lines = _repeated_lines(texts_of(one_per_id(docs)), long_line_chars)
+    suffixes = suffix_array(lines, doublings_per_sort)
     depths = {"of_run": min_lines} | ({"of_line": 1} if min_lines > 1 else {})
     memberships = (
         F.struct(F.lit(depth).alias("depth"), F.col(name).alias("interval"))
@@ -66,7 +82,7 @@ def repeated_runs(
     members = (
         with_intervals(suffixes, depths)
         .select("*", F.inline(F.array(*memberships)))
-        .where((F.col("depth") == min_lines) | (F.col("n_chars") >= long_line_chars))
+        .where((F.col("depth") == min_lines) | F.col("is_run"))
     )
     runs = with_totals(
         members,
@@ -83,8 +99,8 @@ def repeated_runs(
 def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Delete `repeated_runs`; give doc_id, n_lines, n_removed_lines, spans, text and ``original``.
 
-    So a line goes exactly if it is long and occurred before, or lies in ``min_lines`` consecutive
-    lines that occurred before, also in its own document. Lines compare without their padding.
+    So a line goes exactly if it occurred before and is no chance repeat, or lies in ``min_lines``
+    consecutive lines that occurred before, also in its own document. Lines compare without padding.
     Blank lines are not counted, and stay or go with the line before them. ``spans`` are the
     removed ranges of lines, and ``original`` is the whole input row. An untouched text stays as it
     was, null included. Rows without an id are left out, and rows that share one count once (see

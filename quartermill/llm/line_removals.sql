@@ -13,11 +13,14 @@ WITH printed AS (
 ), seen AS (
     SELECT *,
         row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1 AS line_seen,
+        count(*) OVER (PARTITION BY content) AS copies,
+        len(regexp_extract_all(content, '[^\x20\x09-\x0D]{1,8}')) AS n_words,
         row_number() OVER (PARTITION BY content, next ORDER BY doc_id, line_no) > 1
             AND content IS NOT NULL AND next IS NOT NULL AS pair_seen
     FROM paired
 ), judged AS (
-    SELECT *, (line_seen AND coalesce(length(content), 0) >= 40) OR pair_seen
+    SELECT *, pair_seen
+        OR (line_seen AND coalesce(length(content) >= 40 OR (n_words - 1) * copies >= 20, false))
         OR lag(pair_seen, 1, false) OVER (PARTITION BY doc_id ORDER BY line_no) AS removed
     FROM seen
 ), edited AS (

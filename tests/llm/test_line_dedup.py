@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 from os.path import commonprefix
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,30 @@ def test_maximal_runs_long_lines_and_odd_rows(spark):
     assert column(rows, "n_chars")[:3] == [-1, 13, -1]
 
 
+def test_a_short_line_goes_when_it_is_no_chance_repeat(spark, many_tasks, tmp_path):
+    # The footers are made up for the test.
+    going = {
+        "Send this page to a friend.": 4,
+        "Back to the top.": 7,
+        "All rights ours.": 10,
+        "Read more": 20,
+        "Advertisement": 20,
+        "無断転載を禁じます。": 20,
+    }
+    staying = {"It was late in the day.": 3, "He left.": 19, "Yes.": 400, "😀" * 8: 20}
+    lines = [line for line, copies in (going | staying).items() for _ in range(copies)]
+    texts = [f"before {i}\n{line}\nafter {i}" for i, line in enumerate(lines)]
+    expected = [
+        f"before {i}\nafter {i}" if line in going and line in lines[:i] else texts[i]
+        for i, line in enumerate(lines)
+    ]
+    docs = documents(spark, texts).select("doc_id", "text")
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    edited = line_removals(spark, str(tmp_path))
+    assert column(by_id(edited), "text") == expected
+    assert_same_rows(edited, stated_result("line_removals", str(tmp_path)))
+
+
 def test_the_samples_match_their_statement(spark, sample_dir):
     assert_same_rows(line_removals(spark, sample_dir), stated_result("line_removals", sample_dir))
 
