@@ -4,8 +4,9 @@ Every term has a weight and a short vector, and every two terms of a text add th
 vectors. So the model can learn that an insult is toxic beside the name of a group although neither
 is alone, which no sum of weights can express.
 
-Spark counts the hashed terms to choose the model's, and trains by iterative parameter mixing
-(McDonald et al. 2010): each shard of examples improves the parameters, which are then averaged.
+Spark counts the hashed terms to choose those that get parameters of their own. All others share the
+slots of a fixed table (Weinberger et al. 2009). It trains by iterative parameter mixing (McDonald
+et al. 2010): each shard of examples improves the parameters, which are then averaged.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ from quartermill.llm.words import NOT_LETTERS_OR_DIGITS, Words, hash_strings
 THRESHOLD = 0.5
 # A word's first letters count as terms too, so that its unseen forms are recognised.
 STEM_LENGTHS = (4, 5)
+SHARED_SLOTS = 2**16
+
+_TOTALS = "row long, totals array<double>"
 
 
 @dataclass(frozen=True)
@@ -34,9 +38,11 @@ class Training:
     """How the model is fitted.
 
     ``max_examples`` bounds the labelled documents that it learns from; they are chosen by a hash
-    of their id. Its terms are those that say most about the label, if their G statistic reaches
-    ``min_evidence``, and the most frequent ones, which may matter only in pairs. A weight is
-    penalised more the less evidence each example gives for it (the adaptive lasso, Zou 2006).
+    of their id. The most frequent terms have parameters of their own, and so have those that say
+    most about the label, if their G statistic reaches ``min_evidence``. Every other term learns in
+    a shared slot. A weight is penalised more the less evidence each example gives for it (the
+    adaptive lasso, Zou 2006). ``factor_penalty`` would outweigh any rare pair, so a slot's vector
+    pays ``slot_penalty``, and grows only on slopes of ``slot_margin`` times what chance gives.
     """
 
     max_examples: int = 50_000
@@ -53,6 +59,8 @@ class Training:
     weight_penalty: float = 0.5
     factor_penalty: float = 1e-2
     seed: int = 7
+    slot_penalty: float = 1e-3
+    slot_margin: float = 2.0
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,17 +76,30 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 31, (pairs % 2**31).astype(np.int32)
 
 
+def _slot(terms: np.ndarray | Column) -> np.ndarray | Column:
+    """The shared slot of each term, as a negative number so that it is no term's own hash."""
+    return -1 - terms % SHARED_SLOTS
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``parameters[0]`` holds the terms' weights, and the other rows their vectors."""
+    """``parameters[0]`` holds the terms' weights, and the other rows their vectors.
+
+    Negative ``terms`` are the shared slots.
+    """
 
     terms: pd.Index
     bias: float
     parameters: np.ndarray
 
     def known(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keep the terms that the model has, as rows and columns of `parameters`."""
+        """Give the terms as rows and columns of `parameters`: their own, or else their slot's.
+
+        A slot that no example reached has learned nothing and has no column.
+        """
         columns = self.terms.get_indexer(terms)
+        shared = columns < 0
+        columns[shared] = self.terms.get_indexer(_slot(terms[shared]))
         return rows[columns >= 0], columns[columns >= 0]
 
     def _evaluate(self, rows: np.ndarray, columns: np.ndarray, n_texts: int):
@@ -154,7 +175,10 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
 
 
 def _choose_terms(examples: DataFrame, n_all: int, n_toxic: int, training: Training) -> pa.Table:
-    """Give the model's terms, each with ``n``, the examples that hold it, and its evidence."""
+    """Give the model's terms and slots, with ``n``, how often examples hold them, and evidence.
+
+    A slot has the evidence of its most telling term, and none if that may be chance.
+    """
 
     def fit(toxic: Column, size: Column) -> Column:
         """The log likelihood of some labels under their own share of toxic ones."""
@@ -163,14 +187,39 @@ def _choose_terms(examples: DataFrame, n_all: int, n_toxic: int, training: Train
 
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    counts = materialise(counts.where(F.col("n") > 1), "toxicity-terms")
+    counts = materialise(counts, "toxicity-terms")
     n, toxic = F.col("n"), F.col("toxic")
     gain = fit(toxic, n) + fit(n_toxic - toxic, n_all - n) - fit(F.lit(n_toxic), F.lit(n_all))
     counts, evidence = counts.withColumn("evidence", 2 * gain), F.col("evidence")
-    telling = counts.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term")
-    frequent = counts.orderBy(n.desc(), "term")
+    repeated, tells = counts.where(n > 1), evidence >= training.min_evidence
+    telling = repeated.where(tells).orderBy(evidence.desc(), "term")
+    frequent = repeated.orderBy(n.desc(), "term")
     chosen = telling.limit(training.telling_terms).union(frequent.limit(training.frequent_terms))
-    return chosen.distinct().toArrow().sort_by("term")
+    chosen = chosen.select("term", "n", "evidence").distinct()
+    slots = (
+        counts.join(F.broadcast(chosen), "term", "left_anti")
+        .groupBy(_slot(F.col("term")).alias("term"))
+        .agg(F.sum(n).alias("n"), F.max(F.when(tells, evidence).otherwise(0.0)).alias("evidence"))
+    )
+    return chosen.union(slots).toArrow().sort_by("term")
+
+
+def _start(
+    chosen: pa.Table, n_all: int, bias: float, training: Training
+) -> tuple[ToxicityModel, np.ndarray]:
+    """Give the untrained model, and a row of penalties each for its weights and its vectors."""
+    terms, shares = chosen["term"].to_numpy(), chosen["n"].to_numpy() / n_all
+    shape = 1 + training.factors, len(terms)
+    parameters = np.random.default_rng(training.seed).normal(0, 0.01, shape)
+    parameters[0, terms < 0] = 0
+    of_weights = training.weight_penalty * shares / (1 + chosen["evidence"].to_numpy())
+    of_vectors = np.where(terms < 0, training.slot_penalty, training.factor_penalty)
+    return ToxicityModel(pd.Index(terms), bias, parameters), np.array([of_weights, of_vectors])
+
+
+def _chance_slopes(slopes: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """How steep each vector's slope is by chance, which grows with the root of its ``uses``."""
+    return np.sqrt(uses * (slopes**2).sum(axis=0)[uses > 0].sum() / max(uses.sum(), 1))
 
 
 def _descend(
@@ -183,6 +232,9 @@ def _descend(
     owners, columns = model.known(owners, terms.flatten().to_numpy())
     sizes = np.bincount(owners, minlength=len(shard))
     starts = offsets_of(sizes)
+    slot_uses = np.bincount(columns, minlength=len(model.terms)) * (model.terms < 0)
+    # The margin holds for the whole shard's slope, which is less noisy than a batch's.
+    margin = training.slot_margin * min(training.batch_size / len(shard), 1) ** 0.5
 
     random = np.random.default_rng([training.seed, mixing])
     rates = np.array([training.learning_rate, *[training.factor_learning_rate] * training.factors])
@@ -196,12 +248,21 @@ def _descend(
         bias_square += bias_slope**2
         steps = rates[:, None] / np.sqrt(squares)
         moved = model.parameters - steps * slopes
-        moved[0] = np.sign(moved[0]) * np.maximum(np.abs(moved[0]) - steps[0] * penalties, 0)
-        moved[1:] /= 1 + steps[1:] * training.factor_penalty
+        moved[0] = np.sign(moved[0]) * np.maximum(np.abs(moved[0]) - steps[0] * penalties[0], 0)
+        moved[1:] /= 1 + steps[1:] * penalties[1]
+        # A group lasso (Yuan and Lin 2006), or the many slots would learn the examples by heart.
+        lengths = np.maximum(np.linalg.norm(moved[1:], axis=0), 1e-12)
+        pulls = margin * _chance_slopes(slopes[1:], slot_uses) / lengths
+        moved[1:] *= np.maximum(1 - steps[1:] * pulls, 0)
         bias = model.bias - rates[0] * bias_slope / np.sqrt(bias_square)
         model = replace(model, bias=bias, parameters=moved)
-    values = np.append(model.parameters, model.bias)
-    return pa.table({"cell": np.arange(len(values)), "total": values * len(shard)})
+    totals = [values * len(shard) for values in (*model.parameters, np.array([model.bias]))]
+    return pa.table({"row": np.arange(len(totals)), "totals": totals})
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """Add the shards' totals for one row of the parameters."""
+    return pa.table({"row": parts["row"][:1], "totals": [sum(parts["totals"].to_numpy())]})
 
 
 def fit_toxicity_model(
@@ -220,11 +281,7 @@ def fit_toxicity_model(
         return ToxicityModel(pd.Index([], "int32"), bias, np.zeros((1, 0)))
 
     chosen = _choose_terms(examples, n_all, n_toxic, training)
-    shape = 1 + training.factors, len(chosen)
-    parameters = np.random.default_rng(training.seed).normal(0, 0.01, shape)
-    model = ToxicityModel(pd.Index(chosen["term"].to_numpy()), bias, parameters)
-    shares = chosen["n"].to_numpy() / n_all
-    penalties = training.weight_penalty * shares / (1 + chosen["evidence"].to_numpy())
+    model, penalties = _start(chosen, n_all, bias, training)
 
     n_shards = -(-n_all // training.examples_per_shard)
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
@@ -232,13 +289,13 @@ def fit_toxicity_model(
         descend = partial(_descend, model, penalties, training, mixing)
         totals = (
             sharded.groupBy("shard")
-            .applyInArrow(lambda shard: descend(shard), "cell long, total double")
-            .groupBy("cell")
-            .agg(F.sum("total").alias("total"))
+            .applyInArrow(lambda shard: descend(shard), _TOTALS)
+            .groupBy("row")
+            .applyInArrow(_add_up, _TOTALS)
             .toArrow()
         )
-        mean = totals.sort_by("cell")["total"].to_numpy() / n_all
-        model = replace(model, bias=mean[-1], parameters=mean[:-1].reshape(shape))
+        *rows, (bias,) = totals.sort_by("row")["totals"].to_numpy() / n_all
+        model = replace(model, bias=bias, parameters=np.array(rows))
     return model
 
 

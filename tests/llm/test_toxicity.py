@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -6,6 +7,7 @@ import pandas as pd
 import pytest
 
 from quartermill.llm.corpus import read_labels
+from quartermill.llm.model_tables import load_toxicity_model, save_toxicity_model
 from quartermill.llm.queries import toxicity_scores
 from quartermill.llm.toxicity import (
     ToxicityModel,
@@ -60,6 +62,26 @@ def test_pairs_are_learned_that_weights_alone_cannot_express(spark):
     assert accuracy(replace(training, factors=0)) < 0.8
 
 
+def test_a_rare_pair_is_learned_among_many_more_frequent_words(spark, tmp_path):
+    # The insults and groups are made up for the test. Each is harmless in half of its texts, as
+    # are the texts without them, so none says anything alone.
+    rare = {"grubby zorks": 1, "sneaky blips": 1, "grubby blips": 0, "sneaky zorks": 0}
+    cases = rare | {"vile": 1, "kind": 0}
+    phrases = [*rare, *["vile", "kind"] * 13] * 100
+    rng, common = random.Random(2), prose(2, 600).split()
+    texts = [" ".join([phrase, *rng.sample(common, 60)]) for phrase in phrases]
+    counts = Counter(" ".join(texts[:2400]).split())
+    assert sum(n > counts["grubby"] for n in counts.values()) > Training().frequent_terms
+
+    docs, truth = documents(spark, texts), np.array([cases[phrase] for phrase in phrases])
+    model = fit_toxicity_model(docs, labels(spark, enumerate(truth[:2400].tolist())))
+    save_toxicity_model(spark, model, str(tmp_path / "model"))
+    scores = by_id(score_toxicity(docs, load_toxicity_model(spark, str(tmp_path / "model"))))
+    right = (column(scores, "predicted") == truth)[2400:]
+    assert right[np.isin(phrases[2400:], list(rare))].mean() > 0.95
+    assert right.mean() > 0.97
+
+
 def test_the_samples_labels_are_learned(spark, sample_dir):
     scores = toxicity_scores(spark, sample_dir).join(read_labels(spark, sample_dir), "doc_id")
     rows = scores.where("held_out").collect()
