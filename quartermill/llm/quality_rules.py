@@ -40,7 +40,10 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds. Shares of a line are shares of its words."""
+    """The thresholds. Shares of a line are shares of its words.
+
+    A line of any length is a notice if it has at most ``max_notice_words`` for each notice phrase.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -73,15 +76,13 @@ def _line_faults(
 ) -> dict[str, np.ndarray]:
     """Say for each rule which lines break it. A line without words breaks none."""
     n_words = words.counts()
-    short = (n_words > 0) & (n_words <= rules.max_notice_words)
 
     def share(per_word):
         return words.totals(per_word) / np.maximum(n_words, 1)
 
     def is_notice(pattern):
-        found = np.zeros(len(lines), bool)
-        found[short] = pc.match_substring_regex(lines.filter(short), pattern, ignore_case=True)
-        return found
+        phrases = np.asarray(pc.count_substring_regex(lines, pattern, ignore_case=True), np.int64)
+        return (n_words > 0) & (n_words <= phrases * rules.max_notice_words)
 
     no_sentence = (n_words > 0) & ~np.asarray(pc.match_substring_regex(lines, SENTENCE_END))
     stacked = share(pc.match_substring_regex(words.vocabulary, STACKED_MARKS))
@@ -140,7 +141,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     * Punctuation: the line ends no sentence, stacks marks (``!!``, ``###``) or is all capitals.
     * Navigation: it is a menu (``a | b | c``) or a link caption such as "Back to top".
-    * Boilerplate: it is a short legal or cookie notice, or equals an earlier line of its text.
+    * Boilerplate: it is a legal or cookie notice, or equals an earlier line of its text. A longer
+      line needs more notice phrases, so prose that mentions one in passing stays.
 
     ``base_failed`` marks texts that are too short or too repetitive as they came. ``kept`` also
     needs ``lost_share``, the share of word characters in removed lines, to be at most the limit.

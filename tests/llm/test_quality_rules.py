@@ -36,6 +36,27 @@ def test_each_rule_removes_its_line_and_keeps_the_rest(spark):
         assert (broken, row.clean_text, row.kept) == ([rule], f"\n{GOOD}", True)
 
 
+def test_a_long_line_is_judged_by_its_share_of_notice_phrases(spark):
+    # The notices are made up for the test.
+    banner = (
+        "This website uses cookies to remember your settings, to count visits and to show you "
+        "offers that suit you, and by staying on this page you agree to our cookie policy and "
+        "confirm that you have read our privacy policy."
+    )
+    notices = {
+        banner: True,
+        f"Copyright 2020 {prose(1, 55)}, all rights reserved.": True,
+        f"Copyright 2020 {prose(1, 56)}, all rights reserved.": False,
+        " ".join([banner] * 50): True,
+        f"The mill was powered by water {prose(2, 40)}.": False,
+    }
+    rows = by_id(clean_lines(documents(spark, [f"{line}\n{GOOD}" for line in notices])))
+    expected = list(notices.values())
+    assert column(rows, "n_boilerplate_lines") == expected
+    assert [text == GOOD for text in column(rows, "clean_text")] == expected
+    assert [share > 0 for share in column(rows, "lost_share")] == expected
+
+
 def test_thresholds_are_exact(spark):
     texts = [
         prose(1, 49) + ".",
