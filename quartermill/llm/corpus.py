@@ -31,9 +31,9 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
-def whole_text() -> Column:
-    """The ``text`` column as valid UTF-8, with null read as empty."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column as valid UTF-8, with null read as empty."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -67,6 +67,25 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, max_ids: int, seed: int
+) -> DataFrame:
+    """Give doc_id, text and ``label`` of at most ``max_ids`` ids, chosen by a hash of the id.
+
+    Only labels of 0 and 1 count, and of an id's labels the greatest.
+    """
+    chosen = (
+        labels.select("doc_id", F.col(label).cast("int"))
+        .where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max(label).alias(label))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+        .limit(max_ids)
+    )
+    return texts_of(docs).join(F.broadcast(materialise(chosen, f"{label}-labels")), "doc_id")
+
+
 def fingerprint(value: Column | str) -> Column:
     """A 128-bit digest, wide enough to stand for a text among trillions."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from quartermill.llm import byte_bpe
 from quartermill.llm.corpus import fold, read_benchmark, read_documents, read_labels
 from quartermill.llm.decontamination import benchmark_matches, flag_contaminated
+from quartermill.llm.fill_in_middle import fill_in_middle, restored
 from quartermill.llm.jaccard_join import near_duplicate_groups
 from quartermill.llm.language_id import fit_language_model, identify_languages
 from quartermill.llm.line_dedup import delete_runs, repeated_runs
+from quartermill.llm.quality_classifier import fit_quality_model, score_quality
 from quartermill.llm.quality_rules import clean_lines
+from quartermill.llm.source_divergence import audit_sources
 from quartermill.llm.substring_dedup import remove_repeats
 from quartermill.llm.token_files import read_token_files, write_token_files
 from quartermill.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -95,3 +98,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     scores = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, holding out a quarter of the labels."""
+    docs, held_out = read_documents(spark, data_dir), fold(4) == 2
+    model = fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    scores = score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of half the documents to their end, and restore every text from that."""
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored(), 256)}
+    return fill_in_middle(read_documents(spark, data_dir)).withColumns(digests).drop("output")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each source's distances to the others of its language, and its ten telling terms."""
+    return audit_sources(read_documents(spark, data_dir))

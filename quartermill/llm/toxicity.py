@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import in_slices, lists, offsets_of, ranges, run_offsets
-from quartermill.llm.corpus import texts_of, whole_text
+from quartermill.llm.corpus import labelled_texts, whole_text
 from quartermill.llm.shuffles import materialise
 from quartermill.llm.words import NOT_LETTERS_OR_DIGITS, Words, hash_strings
 
@@ -156,18 +156,8 @@ def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """Give doc_id, toxic and terms of at most ``max_examples`` documents."""
-    chosen = (
-        labels.select("doc_id", F.col("toxic").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
-        .limit(training.max_examples)
-    )
     return (
-        texts_of(docs)
-        .join(F.broadcast(materialise(chosen, "toxicity-labels")), "doc_id")
+        labelled_texts(docs, labels, "toxic", training.max_examples, training.seed)
         .mapInArrow(_with_terms, "doc_id long, toxic int, terms array<int>")
         .groupBy("doc_id", "toxic")
         .agg(F.max("terms").alias("terms"))
