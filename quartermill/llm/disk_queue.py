@@ -1,91 +1,174 @@
-"""Arrays and a priority queue that live in a task's scratch files instead of its memory."""
+"""Record files and a priority queue that live in a task's scratch space instead of its memory."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-from quartermill.llm.arrays import ranges, run_offsets
-
-# No step holds more than a few arrays of this many items in memory.
+# No step holds more than a few arrays of this many records in memory.
 BLOCK = 1 << 16
-# The prefix of a tuple that has yet to be compared with the one before it.
-UNKNOWN = -1
-
+# Into how many ranges of priorities a queue cuts one at a time.
+FAN_OUT = 64
 
-def disk_array(size: int, dtype) -> np.ndarray:
-    """An array of zeros. Beyond one block it is mapped from a nameless file that goes with it."""
-    if size <= BLOCK:
-        return np.zeros(size, dtype)
-    with tempfile.TemporaryFile() as file:
-        return np.asarray(np.memmap(file, dtype, "w+", shape=size))
+_LOWEST, _HIGHEST = -(2**62), 2**62
 
 
-def blocks(size: int) -> Iterator[slice]:
-    """Cut ``0 .. size`` into blocks."""
-    return (slice(start, min(start + BLOCK, size)) for start in range(0, size, BLOCK))
+def blocks(size: int, backward: bool = False) -> Iterator[tuple[int, int]]:
+    """Cut ``0 .. size`` into blocks, each a start and a stop."""
+    starts = range(0, size, BLOCK)
+    return ((start, min(start + BLOCK, size)) for start in (starts[::-1] if backward else starts))
 
 
-def index_type(size: int) -> type:
-    """The narrower signed type that can count to ``size``."""
-    return np.int32 if size < 2**31 else np.int64
+def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """Concatenate records as plain bytes, which is far quicker than field by field."""
+    return np.frombuffer(bytearray().join(part.view(np.uint8) for part in parts), dtype)
 
 
 def by_priority(priorities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort a block's priorities stably; give them and the order that does it."""
+    if len(priorities) and int(priorities.max()) - int(least := priorities.min()) < 2**16:
+        # NumPy sorts 16-bit numbers by counting.
+        order = (priorities - least).astype(np.uint16).argsort(kind="stable")
+        return priorities[order], order
     shift = len(priorities).bit_length()
     keys = np.sort(priorities.astype(np.int64) << shift | np.arange(len(priorities)))
     return keys >> shift, keys & ((1 << shift) - 1)
 
 
-class BucketQueue:
-    """A priority queue on disk whose tuples are a suffix and, if wanted, a common-prefix length.
-
-    It is told beforehand how many tuples each priority will get, and gives each a stretch of its
-    file. Pushing appends to a stretch and popping reads the file from front to back, so equal
-    priorities leave in the order in which they came. Nothing may be pushed before the front. A
-    drained queue's `suffixes` and `prefixes` hold all tuples in the order in which they left.
+class Tape:
+    """A nameless file of records, which goes when the tape does. Nothing of it is mapped."""
+
+    def __init__(self, dtype, size: int = 0):
+        self.dtype, self._size, self._start = np.dtype(dtype), size, 0
+        self._file = tempfile.SpooledTemporaryFile(BLOCK)
+        self._file.truncate(size * self.dtype.itemsize)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __del__(self) -> None:
+        self._file.close()
+
+    def _seek(self, index: int) -> None:
+        self._file.seek((self._start + index) * self.dtype.itemsize)
+
+    def write(self, start: int, records: np.ndarray) -> None:
+        """Store records from an index on."""
+        self._seek(start)
+        self._file.write(np.ascontiguousarray(records, self.dtype).view(np.uint8))
+        self._size = max(self._size, start + len(records))
+
+    def append(self, records: np.ndarray) -> None:
+        """Store records after the last."""
+        self.write(self._size, records)
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        """Load the records between two indexes, as far as there are any."""
+        records = np.empty(min(stop, self._size) - start, self.dtype)
+        self._seek(start)
+        self._file.readinto(records.view(np.uint8))
+        return records
+
+    def consume(self, count: int) -> np.ndarray:
+        """Load the first records and leave only the others on the tape."""
+        records = self.read(0, count)
+        self._start += len(records)
+        self._size -= len(records)
+        return records
+
+    def consume_last(self, count: int) -> np.ndarray:
+        """Load the last records and give their space back."""
+        records = self.read(max(self._size - count, 0), self._size)
+        self._size -= len(records)
+        self._file.truncate((self._start + self._size) * self.dtype.itemsize)
+        return records
+
+    def look_up(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Load a row of ``width`` records from each start. This seeks, so it is for rare cases."""
+        rows = bytearray()
+        for start in starts.tolist():
+            self._seek(start)
+            rows += self._file.read(width * self.dtype.itemsize)
+        return np.frombuffer(rows, self.dtype).reshape(-1, width)
+
+
+class DiskQueue:
+    """A priority queue of records, in which equal priorities leave in the order they came.
+
+    Each range of priorities has a tape, to which pushes append. A tape that reaches the front is
+    sorted in memory if it fits a block, streamed if it holds one priority, and otherwise dealt to
+    narrower ranges. The expected ``size`` and a ``sample`` of priorities give the first ranges, and
+    matter only for speed.
     """
 
-    def __init__(self, counts: np.ndarray, dtype, with_prefixes: bool):
-        self._ends, self.size = counts, 0
-        for block in blocks(len(counts)):
-            totals = self.size + np.cumsum(counts[block], dtype=np.int64)
-            self._ends[block], self.size = totals - counts[block], int(totals[-1])
-        self.suffixes = disk_array(self.size, dtype)
-        self.prefixes = disk_array(self.size, np.int16) if with_prefixes else None
-        self._is_filled = disk_array(self.size + 1, bool)
-        self._front = 0
-
-    def push(self, priorities: np.ndarray, suffixes: np.ndarray, prefixes=None) -> None:
-        """Add tuples that are sorted by priority."""
-        runs = run_offsets(priorities)
-        buckets, sizes = priorities[runs[:-1]], runs[1:] - runs[:-1]
-        slots = ranges(self._ends[buckets], sizes)
-        self._ends[buckets] += sizes
-        self.suffixes[slots], self._is_filled[slots] = suffixes, True
-        if prefixes is not None:
-            self.prefixes[slots] = prefixes
-
-    def drain(self) -> Iterator[slice]:
-        """Pop the slots at the front, each time as far as no later push can come between them."""
-        while self._front < self.size:
-            ready = self._is_filled[self._front : self._front + BLOCK]
-            gap = int(ready.argmin())
-            if not ready[0]:
-                raise RuntimeError("the queue was promised a tuple that never came")
-            slots = slice(self._front, self._front + (gap or len(ready)))
-            self._front = slots.stop
-            yield slots
-
-    def is_stalled(self) -> bool:
-        """Whether the next tuple to leave has yet to be pushed."""
-        return not self._is_filled[self._front]
-
-    def pop_early(self, suffixes: np.ndarray) -> int:
-        """Pop tuples that the caller foresees and is about to push; give the new front."""
-        slots = slice(self._front, self._front + len(suffixes))
-        self.suffixes[slots], self._front = suffixes, slots.stop
-        if self.prefixes is not None:
-            self.prefixes[slots] = UNKNOWN
-        return self._front
+    def __init__(
+        self, dtype, priority: Callable[[np.ndarray], np.ndarray], size: int, sample: np.ndarray
+    ):
+        self.dtype, self._priority = np.dtype(dtype), priority
+        self._floors, self._tapes = [_LOWEST, _HIGHEST], [Tape(dtype)]
+        self._narrow_front(size, sample)
+
+    def _narrow_front(self, size: int, sample: np.ndarray) -> None:
+        """Every pivot gets a range of its own, so even a very common priority is set apart."""
+        n_pivots = min(4 * size // BLOCK, FAN_OUT)
+        pivots = np.sort(sample)[np.arange(1, n_pivots + 1) * len(sample) // (n_pivots + 1)]
+        floors = {floor for pivot in pivots.tolist() for floor in (pivot, pivot + 1)}
+        floors = sorted(floors - set(self._floors[:2]))
+        crowded = self._tapes[0]
+        self._floors[1:1] = floors
+        self._tapes[:1] = [Tape(self.dtype) for _ in range(len(floors) + 1)]
+        while len(crowded):
+            self.push(crowded.consume(BLOCK))
+
+    def _sorted(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        priorities = self._priority(records)
+        if (priorities[:-1] <= priorities[1:]).all():
+            return records, priorities
+        priorities, order = by_priority(priorities)
+        return records.take(order), priorities
+
+    def push(self, records: np.ndarray) -> None:
+        """Add a block of records."""
+        records, priorities = self._sorted(records)
+        if len(records) and int(priorities[0]) < self._floors[0]:
+            self._floors.insert(0, int(priorities[0]))
+            self._tapes.insert(0, Tape(self.dtype))
+        borders = priorities.searchsorted(self._floors)
+        for index in np.flatnonzero(np.diff(borders)).tolist():
+            self._tapes[index].append(records[borders[index] : borders[index + 1]])
+
+    def pop(self, below: int = _HIGHEST) -> tuple[np.ndarray, int]:
+        """Remove up to a block of the least records, all with a priority ``below`` the given one.
+
+        Give them in order, and a limit that neither they exceed nor any that stay fall short of.
+        """
+        parts, room = [], BLOCK
+        while self._floors[0] < below:
+            front = self._tapes[0]
+            if len(front) <= room:
+                room -= len(front)
+                parts.append(front.consume(BLOCK))
+                del self._tapes[0], self._floors[0]
+            elif room < BLOCK:
+                break
+            elif self._floors[1] == self._floors[0] + 1:
+                return front.consume(BLOCK), self._floors[0]
+            else:
+                probes = np.linspace(0, len(front) - 1, min(len(front), 4 * FAN_OUT), dtype=int)
+                self._narrow_front(len(front), self._priority(front.look_up(probes, 1).ravel()))
+        limit = min(self._floors[0], below)
+        records, priorities = self._sorted(joined(parts, self.dtype))
+        count = priorities.searchsorted(np.int64(below))
+        self.push(records[count:])
+        return records[:count], limit
+
+    def drain(self, below: int = _HIGHEST) -> Iterator[np.ndarray]:
+        """Pop blocks until no record has a priority ``below`` the given one."""
+        while len(records := self.pop(below)[0]):
+            yield records
+
+
+def sorter(dtype, field: str, size: int, n_values: int) -> DiskQueue:
+    """A queue for about ``size`` records whose ``field`` is spread over ``0 .. n_values``."""
+    sample = np.linspace(0, n_values, 4 * FAN_OUT, dtype=np.int64)
+    return DiskQueue(dtype, lambda records: records[field], size, sample)

@@ -1,278 +1,142 @@
-"""The suffix and common-prefix arrays of one shard, by induced sorting through queues on disk.
+"""The suffix and common-prefix arrays of one shard, by external induced sorting.
 
-A suffix *rises* if it is smaller than the next suffix and *falls* otherwise; a *valley* rises after
-a fall. Once the valleys are in order, one sweep of a priority queue puts the falling suffixes in
-order, and one sweep back the rising ones (Nong, Zhang and Chan 2009). The valleys are ordered by
-naming the stretches between them, with the same two sweeps, and recursing on the names.
+Once a text's valleys are in order, all its suffixes follow (`induction`). The valleys are ordered
+by naming the stretches between them and recursing on the names (Nong, Zhang and Chan 2009). A level
+hands its common prefixes up, counted in names, and the level above turns them into symbols.
 
-Each tuple also carries its common prefix with the tuple before it (Fischer 2011; Bingmann, Fischer
-and Osipov 2013). A level hands these up, counted in names, and the level above turns them into the
-prefixes of its valleys, from which its own sweeps induce all others.
-
-Every array that grows with the shard is on disk and is worked through block by block.
+Whatever grows with the shard lies in files and is brought into the order of its use by a queue, so
+memory holds a few blocks however large the shard is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quartermill.llm.arrays import run_offsets
-from quartermill.llm.disk_queue import (
-    UNKNOWN,
-    BucketQueue,
-    blocks,
-    by_priority,
-    disk_array,
-    index_type,
-)
-
-_COMPARED_AT_ONCE = 1 << 18
-# Most suffixes that are compared differ within this many symbols.
-_GLANCE = 7
-_UNROLLED = 128
-
-Tuples = Iterable[tuple[np.ndarray, np.ndarray | None]]
-
-
-def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The least value in each non-empty range, from a table of ranges of doubling length."""
-    table = np.empty((len(values).bit_length(), len(values)), values.dtype)
-    table[0] = values
-    for level in range(1, len(table)):
-        half = 1 << level - 1
-        np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
-    levels = np.frexp(stops - starts)[1] - 1
-    rows = levels * len(values)
-    return np.minimum(table.take(rows + starts), table.take(rows + stops - (1 << levels)))
-
-
-class _Text:
-    """One level of the recursion. A position's key is twice its symbol, plus one if it rises."""
-
-    def __init__(self, symbols: np.ndarray, n_symbols: int, max_prefix: int):
-        self.size, self.n_keys, self.max_prefix = len(symbols), 2 * n_symbols, max_prefix
-        self.index = index_type(2 * self.size)
-        key_type = np.uint16 if self.n_keys <= 2**16 else index_type(self.n_keys)
-        padded = disk_array(self.size + max_prefix, key_type)
-        self.keys, self._windows = padded[: self.size], sliding_window_view(padded, max_prefix + 1)
-        self.counts = disk_array(self.n_keys, self.index)
-        self.keys[-1] = self.counts[1] = 1
-        for block in reversed(list(blocks(self.size - 1))):
-            here = symbols[block].astype(key_type)
-            after = symbols[block.start + 1 : block.stop + 1]
-            rises = np.append(here < after, self.keys[block.stop] & 1 > 0)
-            deciding = np.where(here != after, np.arange(len(here)), len(here))
-            self.keys[block] = 2 * here + rises[np.minimum.accumulate(deciding[::-1])[::-1]]
-            self.tally(self.counts, self.keys[block])
-
-    def tally(self, counts: np.ndarray, keys: np.ndarray) -> None:
-        np.add.at(counts, keys, self.index(1))
-
-    def is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self.keys.take(positions) & 1 > self.keys.take(positions - 1) & 1
-
-    def valleys(self) -> np.ndarray:
-        found, count = disk_array(self.size // 2, self.index), 0
-        for block in blocks(self.size - 1):
-            rises = self.keys[block.start : block.stop + 1] & 1
-            new = block.start + 1 + np.flatnonzero(rises[1:] > rises[:-1])
-            found[count : count + len(new)] = new
-            count += len(new)
-        return found[:count]
-
-    def unroll_runs(self, suffixes: np.ndarray, rising: bool) -> np.ndarray:
-        """If suffixes have one key, give those that they would push to their own bucket in turn.
-
-        Without this, each step along a run of equal symbols would be a pop of its own.
-        """
-        key = self.keys[suffixes[0]]
-        if key & 1 != rising or key != self.keys[suffixes[-1]] or len(suffixes) > _UNROLLED:
-            return suffixes[:0]
-        steps = suffixes - np.arange(1, _UNROLLED)[:, None]
-        return steps[np.logical_and.accumulate(self.keys.take(steps, mode="wrap") == key)]
-
-    def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Measure common prefixes symbol by symbol."""
-        lengths = self._compare_up_to(min(_GLANCE, self.max_prefix), left, right)
-        if len(longer := np.flatnonzero(lengths == _GLANCE)):
-            lengths[longer] = self._compare_up_to(self.max_prefix, left[longer], right[longer])
-        return lengths
-
-    def _compare_up_to(self, limit: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        windows = self._windows[:, : limit + 1]
-        lengths = np.empty(len(left), np.int16)
-        step = max(_COMPARED_AT_ONCE // limit, 1)
-        for start in range(0, len(left), step):
-            part = slice(start, start + step)
-            differs = windows[left[part]] ^ windows[right[part]] > 1
-            differs[:, -1] = True
-            lengths[part] = differs.argmax(axis=1)
-        return lengths
-
-    def same_stretch(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the keys from each of two valleys up to the next valley are equal."""
-        same = np.zeros(len(left), bool)
-        undecided = np.flatnonzero(self.keys.take(left) == self.keys.take(right))
-        left, right = left[undecided], right[undecided]
-        while len(undecided):
-            left, right = left + 1, right + 1
-            equal, ends = self.keys.take(left) == self.keys.take(right), self.is_valley(left)
-            same[undecided[equal & ends]] = True
-            going_on = np.flatnonzero(equal & ~ends)
-            undecided, left, right = undecided[going_on], left[going_on], right[going_on]
-        return same
-
-
-class _Sweep:
-    """One pass of a queue: each suffix that leaves it pushes the suffix one symbol longer."""
-
-    def __init__(self, text: _Text, counts: np.ndarray, rising: bool, with_prefixes: bool):
-        self._text, self._rising, self._with_prefixes = text, rising, with_prefixes
-        self._queue = BucketQueue(counts[::-1] if rising else counts, text.index, with_prefixes)
-        # Counted in pops: when each priority last got a tuple, and when a prefix of at most each
-        # length last left. Together they give the least prefix since a priority's last push.
-        self._last_push = disk_array(text.n_keys if with_prefixes else 0, text.index)
-        self._last_at_most = np.zeros(text.max_prefix + 1, np.int64)
+from quartermill.llm.disk_queue import DiskQueue, Tape, blocks, joined, sorter
+from quartermill.llm.induction import CARRIED_KEYS, Text, induce
 
-    def _prioritise(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return by_priority(self._text.n_keys - 1 - keys if self._rising else keys)
 
-    def run(self, seeds: Tuples) -> BucketQueue:
-        queue, keys = self._queue, self._text.keys
-        for suffixes, prefixes in seeds:
-            priorities, order = self._prioritise(keys.take(suffixes))
-            queue.push(priorities, suffixes[order], None if prefixes is None else prefixes[order])
-        for slots in queue.drain():
-            if queue.is_stalled():
-                foreseen = self._text.unroll_runs(queue.suffixes[slots], self._rising)
-                slots = slice(slots.start, queue.pop_early(foreseen))
-            longer = queue.suffixes[slots] - 1
-            longer[longer < 0] = self._text.size - 1
-            longer_keys = keys.take(longer)
-            sources = np.flatnonzero(longer_keys & 1 == self._rising)
-            priorities, order = self._prioritise(longer_keys[sources])
-            sources = sources[order]
-            prefixes = self._carry(slots, priorities, sources) if self._with_prefixes else None
-            queue.push(priorities, longer[sources], prefixes)
-        return queue
+def _windows(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return sliding_window_view(keys, CARRIED_KEYS)[starts]
 
-    def _carry(self, slots: slice, priorities: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """Neighbours in a bucket share one symbol more than all suffixes between their sources."""
-        text, suffixes, popped = self._text, self._queue.suffixes, self._queue.prefixes[slots]
-        firsts = np.flatnonzero(popped == UNKNOWN)
-        if len(firsts):
-            places = slots.start + firsts
-            popped[firsts] = text.compare(suffixes[places], suffixes[places - 1])
 
-        runs = run_offsets(priorities)
-        heads, tails, buckets = runs[:-1], runs[1:] - 1, priorities[runs[:-1]]
-        stops = sources + 1
-        starts = np.empty_like(stops)
-        starts[1:], starts[heads] = stops[:-1], 0
-        least = _range_minima(popped, starts, stops)
-        last_push = self._last_push[buckets]
-        least[heads] = np.minimum(least[heads], self._last_at_most.searchsorted(last_push, "right"))
-        carried = np.minimum(least + 1, text.max_prefix)
-        carried[heads[last_push == 0]] = UNKNOWN
+def _scan_valleys(text: Text) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Give each block's valleys as tuples, the keys around it, and the valleys' places in those."""
+    for start, stop in blocks(text.size):
+        keys = text.keys(start - CARRIED_KEYS, stop + text.max_prefix + CARRIED_KEYS)
+        rises = keys[CARRIED_KEYS - 1 :] & 1
+        places = CARRIED_KEYS + np.flatnonzero(rises[1:] > rises[:-1])
+        own = places[: places.searchsorted(CARRIED_KEYS + stop - start)]
+        runs = run_offsets(keys)
+        tuples = np.zeros(len(own), text.tuple_type)
+        tuples["keys"] = _windows(keys[::-1].copy(), len(keys) - 1 - own)
+        tuples["n_keys"], tuples["prefix"] = CARRIED_KEYS, 1
+        tuples["run"] = np.minimum(runs[1:].repeat(np.diff(runs))[own] - own, text.max_prefix)
+        tuples["position"] = own - CARRIED_KEYS + start
+        yield tuples, keys, places
 
-        self._last_push[buckets] = slots.start + stops[tails]
-        np.maximum.at(self._last_at_most, popped, np.arange(slots.start, slots.stop) + 1)
-        np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
-        return carried
 
-
-def _seeds(text: _Text, suffixes: np.ndarray, with_next: np.ndarray | None) -> Iterator:
-    """Give sorted suffixes as tuples. The first with each key has to be compared when it leaves."""
-    for block in blocks(len(suffixes)):
-        here, prefixes = suffixes[block], None
-        if with_next is not None:
-            before = np.append(suffixes[block.start - 1], here[:-1])
-            prefixes = np.append(with_next[block.start - 1], with_next[block][:-1])
-            prefixes[text.keys.take(here) != text.keys.take(before)] = UNKNOWN
-            prefixes[: block.start == 0] = UNKNOWN
-        yield here, prefixes
-
-
-def _induce(text: _Text, valleys: np.ndarray, with_next: np.ndarray | None) -> BucketQueue:
-    """Sweep up from the valleys and back down; give all suffixes in descending order.
-
-    Given each valley's common prefix ``with_next``, the sweeps carry prefixes too.
-    """
-    with_prefixes = with_next is not None
-    counts = disk_array(text.n_keys, text.index)
-    counts[::2] = text.counts[::2]
-    for block in blocks(len(valleys)):
-        text.tally(counts, text.keys.take(valleys[block]))
-    upward = _Sweep(text, counts, False, with_prefixes).run(_seeds(text, valleys, with_next))
-
-    def falling(tuples: Tuples) -> Tuples:
-        for suffixes, prefixes in tuples:
-            falls = np.flatnonzero(text.keys.take(suffixes) & 1 == 0)
-            yield suffixes[falls], None if prefixes is None else prefixes[falls]
-
-    counts[:] = text.counts
-    seeds = _seeds(text, upward.suffixes[::-1], upward.prefixes[::-1] if with_prefixes else None)
-    return _Sweep(text, counts, True, with_prefixes).run(falling(seeds))
-
-
-def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:
+def _name_stretches(text: Text) -> tuple[Tape, int]:
     """Rank the stretches between valleys; give the ranks in text order, and their number."""
-    roughly_sorted = _induce(text, valleys, None).suffixes[-2::-1]
-    name_at = disk_array(text.size // 2 + 1, text.index)
-    last_valley, last_name = text.size - 1, 0
-    for block in blocks(len(roughly_sorted)):
-        here = roughly_sorted[block][text.is_valley(roughly_sorted[block])]
-        if len(here):
-            is_new = ~text.same_stretch(here, np.append(last_valley, here[:-1]))
-            name_at[here // 2] = last_name + np.cumsum(is_new)
-            last_valley, last_name = here[-1], last_name + int(is_new.sum())
-    names = disk_array(len(valleys), text.index)
-    for block in blocks(len(valleys)):
-        names[block] = name_at.take(valleys[block] // 2)
-    return names, last_name + 1
-
-
-def _sort_names(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes of the stretches' names, by recursion unless all names differ."""
-    names, n_names = _name_stretches(text, valleys)
-    if n_names < len(valleys):
-        # A stretch has two symbols or more, so half as many names span the longest prefix.
-        return _sort(_Text(names, n_names, -(-text.max_prefix // 2)))
-    ranking = disk_array(len(valleys), text.index)
-    for block in blocks(len(valleys)):
-        ranking[names[block]] = np.arange(block.start, block.stop)
-    return ranking, disk_array(len(valleys), np.int16)
-
-
-def _sort_valleys(text: _Text) -> tuple[np.ndarray, np.ndarray]:
-    """Two valleys share their equally named stretches, and the start of the first that differ."""
-    valleys = text.valleys()
-    ranking, shared_names = _sort_names(text, valleys)
-    in_order, with_next = disk_array(len(valleys), text.index), disk_array(len(valleys), np.int16)
-    for block in blocks(len(valleys)):
-        in_order[block] = valleys.take(ranking[block])
-    for block in blocks(len(valleys) - 1):
-        here = valleys.take(ranking[block] + shared_names[block])
-        there = valleys.take(ranking[1:][block] + shared_names[block])
-        shared = here - in_order[block] + text.compare(here, there)
-        with_next[block] = np.minimum(shared, text.max_prefix)
-    return in_order, with_next
-
-
-def _sort(text: _Text) -> tuple[np.ndarray, np.ndarray]:
-    descending = _induce(text, *_sort_valleys(text))
-    descending.prefixes[0] = 0
-    return descending.suffixes[::-1], descending.prefixes[::-1]
-
-
-def sort_suffixes(
-    symbols: np.ndarray, n_symbols: int, max_prefix: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give the suffix array, and each suffix's common prefix with the next, up to ``max_prefix``.
-
-    The symbols lie below ``n_symbols``. The last of them, and only that, is 0.
+    fields = [("position", text.index_type), ("from_top", text.index_type)]
+    in_text_order = sorter(fields, "position", text.size // 3, text.size)
+    n_changes = changes_at_last_valley = n_names = 0
+    for tuples in induce(text, (valleys for valleys, _, _ in _scan_valleys(text)), gain=0):
+        rows = np.flatnonzero(tuples["keys"][:, 0] & 1 > tuples["keys"][:, 1] & 1)
+        changes = n_changes + np.cumsum(tuples["prefix"] == 0)
+        n_changes = changes[-1]
+        if len(rows):
+            named = np.empty(len(rows), fields)
+            named["position"] = tuples["position"][rows] % text.size
+            is_new = np.diff(changes[rows], prepend=changes_at_last_valley) > 0
+            named["from_top"] = n_names + np.cumsum(is_new)
+            in_text_order.push(named)
+            changes_at_last_valley, n_names = changes[rows[-1]], int(named["from_top"][-1])
+    names = Tape(text.index_type)
+    for named in in_text_order.drain():
+        names.append(n_names - named["from_top"])
+    return names, n_names
+
+
+def _rank_valleys(text: Text) -> DiskQueue:
+    """Queue each valley's rank, and the names it shares with both its neighbours, by its number."""
+    # A stretch has two symbols or more, so half as many names span the longest prefix.
+    suffixes = sort_suffixes(*_name_stretches(text), -(-text.max_prefix // 2))
+    fields = [("number", text.index_type), ("rank", text.index_type), ("shared", np.int16, 2)]
+    in_text_order = sorter(fields, "number", len(suffixes), len(suffixes))
+    for start, stop in blocks(len(suffixes)):
+        here, ranked = suffixes.read(start, stop + 1), np.zeros(stop - start, fields)
+        ranked["number"] = here["position"][: len(ranked)]
+        ranked["rank"] = len(suffixes) - 1 - np.arange(start, stop)
+        ranked["shared"][: len(here) - 1, 0] = here["prefix"][1:]
+        ranked["shared"][:, 1] = here["prefix"][: len(ranked)]
+        in_text_order.push(ranked)
+    return in_text_order
+
+
+def _common_symbols(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    differs = left ^ right > 1
+    first = differs.argmax(axis=1)
+    return np.where(differs[np.arange(len(first)), first], first, left.shape[1])
+
+
+def _sorted_valleys(text: Text) -> Iterator[np.ndarray]:
+    """Two valleys share their equally named stretches, and the start of the first that differ.
+
+    Each takes along the keys at which it parts from either neighbour, while it is in text order.
+    """
+    ranks, n_seen = _rank_valleys(text), 0
+    fields = [
+        ("tuple", f"V{text.tuple_type.itemsize}"),
+        ("rank", text.index_type),
+        ("partings", text.key_type, (2, CARRIED_KEYS)),
+    ]
+    in_order = sorter(fields, "rank", text.size // 3, text.size // 3)
+    for tuples, keys, places in _scan_valleys(text):
+        n_seen += len(tuples)
+        ranked, own = joined(ranks.drain(n_seen), ranks.dtype), places[: len(tuples), None]
+        unequal = np.minimum(np.arange(len(own))[:, None] + ranked["shared"], len(places))
+        partings = np.minimum(np.append(places, len(keys))[unequal], own + text.max_prefix)
+        tuples["prefix"] = partings[:, 0] - own[:, 0]
+        valleys = np.empty(len(tuples), fields)
+        valleys["tuple"], valleys["rank"] = tuples.view(valleys["tuple"].dtype), ranked["rank"]
+        valleys["partings"] = _windows(keys, partings)
+        in_order.push(valleys)
+
+    last = np.zeros(1, fields)
+    for valleys in in_order.drain():
+        lower, last = joined([last, valleys[:-1]], valleys.dtype), valleys[-1:].copy()
+        tuples = valleys["tuple"].copy().view(text.tuple_type)
+        shared = tuples["prefix"]
+        more = _common_symbols(valleys["partings"][:, 0], lower["partings"][:, 1])
+        undecided = np.flatnonzero((more == CARRIED_KEYS) & (shared + more < text.max_prefix))
+        for start, stop in blocks(len(undecided) * text.max_prefix):
+            rows = undecided[start // text.max_prefix : stop // text.max_prefix]
+            pair = tuples[rows], lower["tuple"][rows].view(text.tuple_type)
+            rests = (text.look_up(one["position"] + shared[rows], text.max_prefix) for one in pair)
+            more[rows] = _common_symbols(*rests)
+        tuples["prefix"] = np.minimum(shared + more, text.max_prefix)
+        yield tuples
+
+
+def sort_suffixes(symbols: Tape, n_symbols: int, max_prefix: int) -> Tape:
+    """Give each suffix's ``position``, greatest first, and its ``prefix`` in common with the last.
+
+    Prefixes count up to ``max_prefix``. The symbols lie below ``n_symbols``, and the last of them,
+    and only that, is 0.
     """
-    if len(symbols) < 2 or not 0 < max_prefix < 2**15 - 1:
-        raise ValueError("there must be a symbol before the last, and max_prefix must fit 15 bits")
-    return _sort(_Text(symbols, n_symbols, max_prefix))
+    if not 0 < max_prefix < 2**15 - 1:
+        raise ValueError("max_prefix must be positive and fit 15 bits")
+    text = Text(symbols, n_symbols, max_prefix)
+    suffixes = Tape([("position", text.index_type), ("prefix", np.int16)])
+    if text.size == 1:
+        suffixes.append(np.zeros(1, suffixes.dtype))
+        return suffixes
+    for tuples in induce(text, _sorted_valleys(text), gain=1):
+        found = np.empty(len(tuples), suffixes.dtype)
+        found["position"], found["prefix"] = tuples["position"], tuples["prefix"]
+        found["position"][-1] %= text.size
+        suffixes.append(found)
+    return suffixes

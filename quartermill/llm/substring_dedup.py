@@ -4,44 +4,55 @@ One suffix array over the whole corpus would need one machine, so the corpus is
 such a way that equal windows always meet. A window's *anchor* is the smallest hash of any short
 string in it, and neighbouring windows with one anchor form a *segment*.
 
-1. Segments whose anchor occurs only once cannot repeat. Their text is never shuffled.
-2. Equal segments are merged, and an anchor with too many different ones is split by longer strings.
+1. Segments are listed without their text. One whose anchor occurs only once cannot repeat, and
+   one that has a copy repeats as a whole.
+2. One copy of each segment that shares its anchor with a different one is cut out of its document.
+   Those of a crowded anchor go back to step 1, as texts of their own with longer anchors.
 3. Each shard sorts the suffixes of its segments on disk (`induced_sort`). A window repeats if its
    suffix shares a window's length with a neighbour in the suffix array.
 4. The repeated windows of each document are merged into spans and cut out.
 """
 
-import tempfile
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.llm.arrays import in_slices, offsets_of, packed, ranges, raw_bytes, run_offsets
-from quartermill.llm.corpus import fingerprint, one_per_id, texts_of
-from quartermill.llm.disk_queue import blocks, disk_array
-from quartermill.llm.induced_sort import sort_suffixes
-from quartermill.llm.shuffles import (
-    broadcast_if_few,
-    materialise,
-    merge_spans,
-    pieces_for,
-    salted_join,
-    with_totals,
+from quartermill.llm.arrays import (
+    groups_of_size,
+    in_slices,
+    offsets_of,
+    packed,
+    ranges,
+    raw_bytes,
+    run_offsets,
 )
+from quartermill.llm.corpus import one_per_id, texts_of
+from quartermill.llm.disk_queue import BLOCK, DiskQueue, Tape, blocks, joined, sorter
+from quartermill.llm.induced_sort import sort_suffixes
+from quartermill.llm.shuffles import broadcast_if_few, materialise, merge_spans, with_totals
 from quartermill.llm.words import GOLDEN
 
 MIN_BYTES = 200
-SHARD_BYTES = 4 << 20
 MAX_SEGMENT_WINDOWS = 512
 MAX_VARIANTS = 4096
 # How many windows share an anchor at most, after each split of a crowded one.
 SPLIT_WINDOWS = (16, 1)
-
-_PIECES = "doc_id long, start long, anchor long, recurs boolean, text binary"
+# A shard may have any size, but takes about 30 times that in scratch space while it is sorted.
+SHARDS_PER_PARTITION = 2
+MIN_SHARD_BYTES = 128 << 10
+
+# A piece is a document or a segment of one, and begins at the byte ``origin`` of its document.
+_PIECE = ["doc_id", "origin"]
+_LISTED = (
+    "doc_id long, origin long, start long, size long, anchor long, recurs boolean, digest binary, "
+    "stands_for int"
+)
+_CUT = "doc_id long, origin long, size long, anchor long, is_crowded boolean, text binary"
 _SPANS = "doc_id long, start long, stop long"
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
@@ -77,9 +88,9 @@ def find_segments(texts: pa.Array, length: int, gram: int) -> tuple[np.ndarray,
     data, offsets = raw_bytes(texts)
     n_windows = max(len(data) - length + 1, 0)
     found = [np.zeros((3, 0), np.int64)]
-    for block in blocks(n_windows):
-        found.append(_anchor_runs(data[block.start : block.stop + length - 1], length, gram))
-        found[-1][0] += block.start
+    for start, stop in blocks(n_windows):
+        found.append(_anchor_runs(data[start : stop + length - 1], length, gram))
+        found[-1][0] += start
     changes, anchors, recurs = np.concatenate(found, axis=1)
 
     cuts = np.unique(np.concatenate([changes, offsets, offsets - length + 1]).clip(0, n_windows))
@@ -93,164 +104,147 @@ def find_segments(texts: pa.Array, length: int, gram: int) -> tuple[np.ndarray,
     return rows, starts - offsets[rows], sizes, anchors[runs], recurs[runs] > 0
 
 
-def _list_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator:
+    data, offsets = raw_bytes(texts)
+    data, starts = data.tobytes(), offsets[rows] + starts
+    return (data[start:stop] for start, stop in zip(starts.tolist(), (starts + sizes).tolist()))
+
+
+def _list_segments(
+    length: int, gram: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """List segments without their text. Only a slice's first with each anchor has to ask around."""
     for batch in in_slices(batches):
-        rows, starts, sizes, anchors, recurs = find_segments(batch["text"], length, -(-length // 4))
+        rows, starts, sizes, anchors, recurs = find_segments(batch["text"], length, gram)
+        digests = map(xxhash.xxh3_128_digest, _excerpts(batch["text"], rows, starts, sizes))
         _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
         stands_for = np.zeros(len(rows), np.int32)
         stands_for[firsts] = counts
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
+                **{name: batch[name].take(rows) for name in _PIECE},
                 "start": starts,
                 "size": sizes,
                 "anchor": anchors,
                 "recurs": recurs,
+                "digest": pa.array(list(digests), pa.binary()),
                 "stands_for": stands_for,
             }
         )
 
 
-def _pieces(batch: pa.RecordBatch, rows, starts, sizes, anchors, recurs) -> Iterator:
-    """Cut segments out of a batch's texts, each of which begins at its own ``start``."""
-    data, offsets = raw_bytes(batch["text"])
-    origins, data = batch["start"].to_numpy(), data.tobytes()
-    for block in blocks(len(rows)):
-        places = zip((offsets[rows[block]] + starts[block]).tolist(), sizes[block].tolist())
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows[block]),
-                "start": origins[rows[block]] + starts[block],
-                "anchor": anchors[block],
-                "recurs": recurs[block],
-                "text": pa.array([data[at : at + size] for at, size in places], pa.binary()),
-            }
-        )
+def _suspect_segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """List the segments whose anchor occurs more than once."""
+    known_twice = F.col("stands_for") == 0
+    meeting = Window.partitionBy("anchor", F.when(known_twice, F.hash(*_PIECE, "start")))
+    return (
+        pieces.mapInArrow(partial(_list_segments, length, gram), _LISTED)
+        .withColumn("occurrences", F.sum("stands_for").over(meeting))
+        .where((F.col("occurrences") != 1) | F.col("recurs"))
+        .drop("stands_for", "occurrences")
+    )
 
 
 def _cut_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         rows = np.repeat(np.arange(len(batch)), batch["segments"].value_lengths().to_numpy())
-        fields = map(np.asarray, batch["segments"].flatten().flatten())
-        yield from _pieces(batch, rows, *fields)
-
-
-def _cut_finer(length: int, gram: int, batches) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
-        yield from _pieces(batch, *find_segments(batch["text"], length, gram))
-
-
-def _store(pieces: DataFrame) -> DataFrame:
-    described = pieces.withColumns({"size": F.length("text"), "digest": fingerprint("text")})
-    return materialise(described, "segments")
+        starts, sizes, anchors, crowded = map(np.asarray, batch["segments"].flatten().flatten())
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "origin": batch["origin"].to_numpy()[rows] + starts,
+                "size": sizes,
+                "anchor": anchors,
+                "is_crowded": crowded,
+                "text": pa.array(list(_excerpts(batch["text"], rows, starts, sizes)), pa.binary()),
+            }
+        )
 
 
-def _suspect_segments(texts: DataFrame, length: int) -> DataFrame:
-    """Give the segments whose anchor occurs more than once, with their text."""
-    listed = texts.mapInArrow(
-        partial(_list_segments, length),
-        "doc_id long, start long, size long, anchor long, recurs boolean, stands_for int",
+def _segments_to_compare(pieces: DataFrame, variants: DataFrame, can_split: bool) -> DataFrame:
+    """Cut out the distinct segments that may share a window with another, or with themselves."""
+    n_variants = F.col("n_variants")
+    is_crowded = (n_variants > MAX_VARIANTS) & F.lit(can_split)
+    wanted = (
+        with_totals(variants, ["anchor"], [*_PIECE, "start"], n_variants=(F.sum, F.lit(1)))
+        .where((n_variants > 1) | F.col("recurs"))
+        .groupBy(_PIECE)
+        .agg(F.collect_list(F.struct("start", "size", "anchor", is_crowded)).alias("segments"))
     )
-    known_twice = F.col("stands_for") == 0
-    meeting = Window.partitionBy("anchor", F.when(known_twice, F.hash("doc_id", "start")))
-    segment = F.struct("start", "size", "anchor", "recurs")
-    suspects = (
-        listed.withColumn("occurrences", F.sum("stands_for").over(meeting))
-        .where((F.col("occurrences") != 1) | F.col("recurs"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
-    )
-    with_texts = texts.join(materialise(suspects, "suspects"), "doc_id")
-    return _store(with_texts.withColumn("start", F.lit(0)).mapInArrow(_cut_listed, _PIECES))
+    return pieces.join(wanted, _PIECE).mapInArrow(_cut_listed, _CUT)
 
 
-def _split_crowded(segments: DataFrame, length: int) -> DataFrame:
-    """Give new anchors to the segments around a very common passage, which would fill one shard.
+def _repeated_windows(symbols: Tape, length: int) -> DiskQueue:
+    """Queue the suffixes that share ``length`` symbols with a neighbour, by their position."""
+    suffixes = sort_suffixes(symbols, _FIRST_BYTE + 256, length)
+    repeated = sorter(suffixes.dtype, "position", len(suffixes), len(suffixes))
+    for start, stop in blocks(len(suffixes)):
+        here = suffixes.read(start, stop + 1)
+        like_last = np.append(here["prefix"] >= length, False)[: stop - start + 1]
+        repeated.push(here.take(np.flatnonzero(like_last[:-1] | like_last[1:])))
+    return repeated
 
-    Equal windows had one anchor, so they are split alike. After the last split an anchor is the
-    hash of a whole window.
-    """
-    variants = F.count_distinct("digest").alias("variants")
-    parts = []
-    for windows in SPLIT_WINDOWS:
-        crowded = segments.groupBy("anchor").agg(variants).where(F.col("variants") > MAX_VARIANTS)
-        crowded = materialise(crowded.select("anchor"), "crowded-anchors")
-        if crowded.isEmpty():
-            break
-        among = partial(salted_join, segments, crowded, "anchor", ["doc_id", "start"])
-        parts.append(materialise(among("left_anti"), "segments"))
-        cut = partial(_cut_finer, length, max(length - windows + 1, 1))
-        segments = _store(among("left_semi").mapInArrow(cut, _PIECES))
-    for part in parts:
-        segments = segments.unionByName(part)
-    return segments
-
-
-def _repeated_windows(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Mark the suffixes that share ``length`` symbols with a neighbour in the suffix array."""
-    suffixes, prefixes = sort_suffixes(symbols, _FIRST_BYTE + 256, length)
-    marks = disk_array(len(symbols), bool)
-    for block in blocks(len(symbols)):
-        ranks = block.start + np.flatnonzero(prefixes[block] >= length)
-        marks[suffixes[ranks]] = marks[suffixes[ranks + 1]] = True
-    return marks
-
-
-def _search_shard(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def search_shard(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spool a shard's segments to disk, and give the spans of their repeated windows."""
-    with tempfile.TemporaryFile() as symbol_file, tempfile.TemporaryFile() as segment_file:
-        n_symbols = 0
-        for batch in batches:
-            data, offsets = raw_bytes(batch["text"])
-            symbols = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
-            firsts = n_symbols + offsets[:-1] + np.arange(len(batch))
-            n_windows = (np.diff(offsets) - length + 1) * (batch["copies"].to_numpy() == 1)
-            symbol_file.write(symbols)
-            places = batch["doc_id"], batch["start"]
-            segment_file.write(np.column_stack([firsts, n_windows, *places]))
-            n_symbols += len(symbols)
-        symbol_file.write(np.uint16(_END))
-        symbol_file.flush()
-        segment_file.flush()
-        marks = _repeated_windows(np.asarray(np.memmap(symbol_file, np.uint16, "r")), length)
-        segments = np.asarray(np.memmap(segment_file, np.int64, "r")).reshape(-1, 4)
-
-    for part in np.array_split(segments, -(-len(marks) // SHARD_BYTES) * 16):
-        firsts, n_windows, doc_ids, origins = part.T
-        windows = ranges(firsts, n_windows)
-        windows = windows[marks[windows]]
-        runs = run_offsets(windows - np.arange(len(windows)))
-        owners = np.searchsorted(firsts, windows[runs[:-1]], "right") - 1
-        starts = origins[owners] + windows[runs[:-1]] - firsts[owners]
-        stops = starts + np.diff(runs) + length - 1
-        yield pa.record_batch({"doc_id": doc_ids[owners], "start": starts, "stop": stops})
-
-
-def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    segments = _split_crowded(_suspect_segments(texts, length), length)
-    places = segments.select("doc_id", "start", "size", "digest")
-    copied = with_totals(places, ["digest"], ["doc_id", "start"], copies=(F.sum, F.lit(1)))
-    copied = copied.where(F.col("copies") > 1).withColumn("stop", F.col("start") + F.col("size"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _search_shard(length, batches)
-
-    # A merged segment repeats as a whole, so only the place of a single one is needed.
-    merged = (F.max(name).alias(name) for name in ("doc_id", "start", "recurs"))
-    total = places.agg(F.approx_count_distinct("digest") * F.avg("size")).first()[0]
-    n_shards = pieces_for(texts, int(total or 0), SHARD_BYTES)
-    found = (
-        segments.groupBy("anchor", "text")
-        .agg(F.count("*").alias("copies"), *merged)
-        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
-        .repartition("shard")
-        .withColumn("variants", F.count("*").over(Window.partitionBy("shard", "anchor")))
-        .where((F.col("variants") > 1) | F.col("recurs"))
-        .groupBy("shard")
-        .applyInArrow(search, _SPANS)
+    symbols = Tape(np.int16)
+    segments = Tape([(name, np.int64) for name in ("first", "size", *_PIECE)])
+    for batch in in_slices(batches):
+        data, offsets = raw_bytes(batch["text"])
+        firsts = len(symbols) + offsets[:-1] + np.arange(len(batch))
+        listed = np.column_stack([firsts, np.diff(offsets), *batch.select(_PIECE)])
+        segments.append(listed.view(segments.dtype).ravel())
+        symbols.append(np.insert(data.astype(np.int16) + _FIRST_BYTE, offsets[1:], _SEPARATOR))
+    symbols.append(np.array([_END]))
+
+    repeated = _repeated_windows(symbols, length)
+    while len(listed := segments.consume(BLOCK)):
+        for first, last in groups_of_size(listed["size"], BLOCK):
+            part = listed[first:last]
+            end = int(part["first"][-1] + part["size"][-1] + 1)
+            windows = joined(repeated.drain(end), repeated.dtype)["position"]
+            owners = part["first"].searchsorted(windows, "right") - 1
+            inside = windows + length <= (part["first"] + part["size"])[owners]
+            windows, owners = windows[inside], owners[inside]
+            runs = run_offsets(windows - np.arange(len(windows)))
+            holders = part.take(owners[runs[:-1]])
+            starts = holders["origin"] + windows[runs[:-1]] - holders["first"]
+            stops = starts + np.diff(runs) + length - 1
+            yield pa.record_batch({"doc_id": holders["doc_id"], "start": starts, "stop": stops})
+
+
+def _repeated_spans(pieces: DataFrame, length: int, gram: int, *longer_grams: int) -> DataFrame:
+    """Give spans that cover exactly the repeated windows, with anchors of ``gram`` bytes.
+
+    Equal windows have one anchor, so the segments of a crowded one can be searched on their own.
+    The last of the grams is a whole window.
+    """
+    place = [*_PIECE, "start"]
+    suspects = materialise(_suspect_segments(pieces, length, gram), "suspects")
+    variants = suspects.groupBy("anchor", "digest", "size").agg(
+        F.count("*").alias("copies"),
+        F.max("recurs").alias("recurs"),
+        *(F.first(name).alias(name) for name in place),
     )
-    return merge_spans(found.unionByName(copied.select("doc_id", "start", "stop")))
+    variants = materialise(variants.drop("digest"), "variants")
+    segments = materialise(_segments_to_compare(pieces, variants, bool(longer_grams)), "segments")
+
+    is_crowded = F.col("is_crowded")
+    n_crowded, n_bytes = segments.agg(
+        F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("size")))
+    ).first()
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = min(SHARDS_PER_PARTITION * partitions, 1 + (n_bytes or 0) // MIN_SHARD_BYTES)
+    shards = segments.where(~is_crowded).repartitionByRange(n_shards, "anchor")
+    found = shards.mapInArrow(partial(search_shard, length), _SPANS)
+
+    start = F.col("origin") + F.col("start")
+    copied = suspects.join(variants.where(F.col("copies") == 1), place, "left_anti")
+    spans = found.union(copied.select("doc_id", start, start + F.col("size")))
+    if not n_crowded:
+        return spans
+    crowded = segments.where(is_crowded).select(*_PIECE, "text")
+    return spans.union(_repeated_spans(crowded, length, *longer_grams))
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,14 +264,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     All occurrences go, the first included, also where they overlap or lie in one document. Matches
     never cross documents. Each document gives doc_id, n_bytes, its removed ``spans`` as byte
-    offsets, and ``kept``. That is binary, because a span may end inside a character. A null text
-    is empty. Rows without an id are left out, and rows that share one count once (see
-    `one_per_id`).
+    offsets, and ``kept``. That is binary, because a span may end inside a character.
+
+    A null text is empty, and a long one is searched whole, its segments on any number of shards.
+    Rows without an id are left out, and rows that share one count once (see `one_per_id`). Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_bytes < 2**15 - 1:
         raise ValueError("min_bytes must be positive and fit 15 bits")
     texts = texts_of(one_per_id(docs)).withColumn("text", F.col("text").cast("binary"))
-    spans = materialise(_repeated_spans(texts, min_bytes), "repeated-spans")
+    grams = -(-min_bytes // 4), *(max(min_bytes - windows + 1, 1) for windows in SPLIT_WINDOWS)
+    spans = _repeated_spans(texts.withColumn("origin", F.lit(0).cast("long")), min_bytes, *grams)
+    spans = materialise(merge_spans(spans), "repeated-spans")
     return (
         texts.join(broadcast_if_few(spans, "spans"), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))

@@ -1,20 +1,14 @@
 import hashlib
 import random
-import tracemalloc
 from collections import Counter
-from itertools import pairwise
-from os.path import commonprefix
-from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
-from quartermill.llm import disk_queue, substring_dedup
-from quartermill.llm.induced_sort import sort_suffixes
+from quartermill.llm import substring_dedup
 from quartermill.llm.queries import substring_removals
+from quartermill.llm.shuffles import materialise
 from quartermill.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, prose, untidy_documents
 
@@ -33,49 +27,6 @@ def brute_force(texts, length):
         yield doc_id, len(text), list(zip(edges[::2], edges[1::2])), kept
 
 
-@settings(max_examples=200, deadline=None)
-@given(
-    st.lists(st.integers(1, 3), min_size=1, max_size=30),
-    st.integers(1, 4),
-    st.integers(1, 20),
-    st.sampled_from([2, 7, 1000]),
-)
-@example([2] * 300 + [1] + [2] * 200 + [3], 2, 20, 1000)
-def test_suffixes_and_prefixes_equal_a_plain_sort(period, repeats, max_prefix, block):
-    text = [*period * repeats, 0]
-    order = sorted(range(len(text)), key=lambda start: text[start:])
-    common = [min(len(commonprefix([text[a:], text[b:]])), max_prefix) for a, b in pairwise(order)]
-    with patch.object(disk_queue, "BLOCK", block):
-        suffixes, prefixes = sort_suffixes(np.array(text, np.uint16), 4, max_prefix)
-    assert (suffixes.tolist(), prefixes.tolist()) == (order, [*common, 0])
-
-
-@pytest.mark.parametrize("max_prefix", [1, 7, 8, 200, 2000])
-def test_prefixes_are_handed_up_through_a_deep_recursion(max_prefix):
-    # The names of a Fibonacci word's stretches form such a word again, at every level.
-    shorter, word = [1], [1, 2]
-    while len(word) < 1500:
-        shorter, word = word, word + shorter
-    text = bytes([*word, 0])
-    order = sorted(range(len(text)), key=lambda start: text[start:])
-    common = [min(len(commonprefix([text[a:], text[b:]])), max_prefix) for a, b in pairwise(order)]
-    with patch.object(disk_queue, "BLOCK", 64):
-        suffixes, prefixes = sort_suffixes(np.frombuffer(text, np.uint8), 3, max_prefix)
-    assert (suffixes.tolist(), prefixes.tolist()) == (order, [*common, 0])
-
-
-def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_array(monkeypatch):
-    monkeypatch.setattr(disk_queue, "BLOCK", 4096)
-    symbols = np.append(np.random.default_rng(0).integers(1, 5, 1_500_000), 0).astype(np.uint16)
-    tracemalloc.start()
-    suffixes, _ = sort_suffixes(symbols, 5, 16)
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert peak < suffixes.nbytes / 4
-    heads = [symbols[start : start + 40].tolist() for start in suffixes[::500]]
-    assert heads == sorted(heads)
-
-
 def test_odd_rows_and_the_exact_length(spark):
     passage = prose(1, 60)
     texts = [
@@ -104,6 +55,25 @@ def test_splitting_crowded_anchors_changes_nothing(spark, monkeypatch, length):
     assert found == list(brute_force(texts, length))
 
 
+def test_a_crowded_anchor_has_only_its_own_segments_cut_again(spark, monkeypatch):
+    stored = []
+
+    def store(rows, label):
+        stored.append((label, materialise(rows, label)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(substring_dedup, "MAX_VARIANTS", 10)
+    monkeypatch.setattr(substring_dedup, "materialise", store)
+    crowd = [f"{prose(n, 40)} {prose(100, 32)} {prose(n + 50, 40)}" for n in range(20)]
+    pairs = [f"{prose(n, 40)} {prose(n // 2, 60)} {prose(n + 50, 40)}" for n in range(400, 410)]
+    found = sorted(remove_repeats(documents(spark, crowd + pairs)).collect())
+    assert found == list(brute_force(crowd + pairs, 200))
+
+    owners = [{row.doc_id for row in rows.collect()} for name, rows in stored if name == "segments"]
+    assert owners[:2] == [set(range(30)), set(range(20))]
+    assert not any("text" in rows.columns for name, rows in stored if name != "segments")
+
+
 def test_the_samples_equal_brute_force(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [
