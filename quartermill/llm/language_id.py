@@ -9,7 +9,7 @@ training documents; the vocabulary itself is never changed.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.llm.arrays import groups_of_size, in_slices, ranges, raw_bytes
+from quartermill.llm.arrays import groups_of_size, in_slices, ranges, raw_bytes, run_offsets
 from quartermill.llm.corpus import texts_of, whole_text
 from quartermill.llm.shuffles import materialise
 from quartermill.llm.vocabulary import read_ranks
@@ -28,11 +28,9 @@ UNDETERMINED = "und"
 
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 1e-3
-# Longer words are scored in spans of this many bytes. With every byte's probability multiplied by
-# the scale, a span's probability can neither underflow nor overflow.
-SPAN_BYTES = 48
-BYTE_SCALE = 1e4
+# A lattice takes words of this many bytes together, and sums for this many languages at once.
 LATTICE_BYTES = 1 << 18
+LANGUAGES_AT_ONCE = 8
 
 
 class PieceTrie:
@@ -57,72 +55,78 @@ class PieceTrie:
         return self._branches.get_indexer(nodes << 8 | next_bytes) + 1
 
 
-class Arcs(NamedTuple):
-    """The pieces of one length that start at one offset, at most one in each span."""
+class _Paths:
+    """Sums over all paths of a lattice in one direction, in logarithms so that none underflows.
 
-    spans: np.ndarray
-    sources: np.ndarray
-    pieces: np.ndarray
-    length: int
+    The arcs are taken in ``steps``, each of which goes one byte further in all words at once.
+    """
+
+    def __init__(self, n_states: int, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray):
+        self._n_states = n_states
+        self._order = np.argsort(steps * n_states + targets, kind="stable")
+        self._sources, targets = sources[self._order], targets[self._order]
+        self._first_arcs = run_offsets(targets)
+        self._targets = targets[self._first_arcs[:-1]]
+        self._steps = run_offsets(steps[self._order[self._first_arcs[:-1]]])
+
+    def log_sums(self, log_chances: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Sum all paths that lead to each state. An arc weighs its row of the chances."""
+        sums = np.zeros((self._n_states, *log_chances.shape[1:]))
+        rows = rows[self._order]
+        for first, last in pairwise(self._steps.tolist()):
+            arcs = slice(self._first_arcs[first], self._first_arcs[last])
+            arriving = sums.take(self._sources[arcs], 0) + log_chances.take(rows[arcs], 0)
+            groups = self._first_arcs[first:last] - arcs.start
+            sums[self._targets[first:last]] = np.logaddexp.reduceat(arriving, groups)
+        return sums
 
 
 class Lattice:
-    """All ways to spell some words, each with a leading space, in vocabulary pieces."""
+    """All ways to spell some words, each with a leading space, in vocabulary pieces.
+
+    There is a state before each byte of a word and one after its last, and an arc for each piece.
+    """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = raw_bytes(pc.binary_replace_slice(words, 0, 0, " "))
-        n_spans = -(-np.diff(offsets) // SPAN_BYTES)
-        self.word_of_span = np.repeat(np.arange(len(words)), n_spans)
-        starts = offsets[self.word_of_span] + ranges(0, n_spans) * SPAN_BYTES
-        self._sizes = np.minimum(offsets[self.word_of_span + 1] - starts, SPAN_BYTES)
-        self._entries = starts + np.arange(len(starts))
-        self._exits = self._entries + self._sizes
-        self._n_states = len(data) + len(starts)
-        self.arcs = []
-        for offset in range(self._sizes.max(initial=0)):
-            spans = np.flatnonzero(self._sizes > offset)
-            nodes, end = np.zeros(len(spans), np.int64), offset
-            while len(spans):
-                nodes = trie.descend(nodes, data[starts[spans] + end])
-                end += 1
-                pieces = trie.piece_at[nodes]
-                found = np.flatnonzero((nodes > 0) & (pieces >= 0))
-                sources = self._entries[spans[found]] + offset
-                self.arcs.append(Arcs(spans[found], sources, pieces[found], end - offset))
-                going_on = (nodes > 0) & (self._sizes[spans] > end)
-                spans, nodes = spans[going_on], nodes[going_on]
-
-    def _forward(self, weights: list[np.ndarray]) -> np.ndarray:
-        reach = np.zeros(self._n_states)
-        reach[self._entries] = 1
-        for arcs, weight in zip(self.arcs, weights, strict=True):
-            reach[arcs.sources + arcs.length] += reach[arcs.sources] * weight
-        return reach
+        sizes = np.diff(offsets)
+        word_at = np.repeat(np.arange(len(words)), sizes)
+        starts, nodes, arcs = np.arange(len(data)), np.zeros(len(data), np.int64), []
+        while len(starts):
+            length = len(arcs) + 1
+            nodes = trie.descend(nodes, data[starts + length - 1])
+            pieces = trie.piece_at[nodes]
+            found = np.flatnonzero((nodes > 0) & (pieces >= 0))
+            arcs.append([starts[found], np.full(len(found), length), pieces[found]])
+            going_on = (nodes > 0) & (starts + length < offsets[word_at[starts] + 1])
+            starts, nodes = starts[going_on], nodes[going_on]
+        starts, lengths, self._pieces = np.concatenate(arcs, axis=1)
+        self._words = word_at[starts]
+        self._sources = starts + self._words
+        self._targets = self._sources + lengths
+        self._exits = offsets[1:] + np.arange(len(words))
+        self._depths = ranges(0, sizes + 1)
+        self._forward = _Paths(
+            len(self._depths), self._sources, self._targets, self._depths[self._targets]
+        )
 
     def log_likelihoods(self, chances: np.ndarray) -> np.ndarray:
-        """Each word's log probability over all segmentations, under one language's pieces."""
-        weights = [chances[arcs.pieces] * BYTE_SCALE**arcs.length for arcs in self.arcs]
-        per_span = np.log(self._forward(weights)[self._exits]) - self._sizes * np.log(BYTE_SCALE)
-        return np.bincount(self.word_of_span, per_span)
+        """Each word's log probability over all segmentations, for each row of piece chances."""
+        return self._forward.log_sums(np.log(chances.T, order="C"), self._pieces)[self._exits].T
 
     def expected_uses(
         self, chances: np.ndarray, languages: np.ndarray, counts: np.ndarray
     ) -> np.ndarray:
         """How often each language uses each piece in these words, by forward and backward sums."""
-        first_cell = languages[self.word_of_span].astype(np.int64) * chances.shape[1]
-        cells = [first_cell[arcs.spans] + arcs.pieces for arcs in self.arcs]
-        weights = [
-            chances.take(cell) * BYTE_SCALE**arcs.length for arcs, cell in zip(self.arcs, cells)
-        ]
-        reach = self._forward(weights)
-        rest = np.zeros(self._n_states)
-        rest[self._exits] = counts[self.word_of_span] / reach[self._exits]
-        uses = np.zeros(chances.size)
-        for arcs, cell, weight in reversed(list(zip(self.arcs, cells, weights))):
-            onward = weight * rest[arcs.sources + arcs.length]
-            rest[arcs.sources] += onward
-            np.add.at(uses, cell, reach[arcs.sources] * onward)
-        return uses.reshape(chances.shape)
+        cells = languages[self._words].astype(np.int64) * chances.shape[1] + self._pieces
+        log_chances = np.log(chances).ravel()
+        backward = _Paths(
+            len(self._depths), self._targets, self._sources, -self._depths[self._sources]
+        )
+        before, after = (paths.log_sums(log_chances, cells) for paths in (self._forward, backward))
+        through = before[self._sources] + log_chances[cells] + after[self._targets]
+        uses = np.exp(through - before[self._exits][self._words]) * counts[self._words]
+        return np.bincount(cells, uses, chances.size).reshape(chances.shape)
 
 
 def _lattices(words: pa.Array, trie: PieceTrie) -> Iterator[tuple[slice, Lattice]]:
@@ -145,7 +149,9 @@ class LanguageModel:
         words = Words.of(texts).terms(NOT_LETTERS)
         per_word = np.zeros((len(self.languages), len(words.vocabulary)))
         for part, lattice in _lattices(words.vocabulary, self.trie):
-            per_word[:, part] = [lattice.log_likelihoods(chances) for chances in self.chances]
+            for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
+                some = slice(first, first + LANGUAGES_AT_ONCE)
+                per_word[some, part] = lattice.log_likelihoods(self.chances[some])
         per_text = np.array([words.totals(scores) for scores in per_word])
         posterior = 1 / np.exp(per_text - per_text.max(axis=0)).sum(axis=0)
         best = np.array(self.languages, object)[per_text.argmax(axis=0)]
@@ -182,7 +188,8 @@ def fit_language_model(
     """Fit piece probabilities to the text and lang of all documents.
 
     Rows without a lang or without a letter teach nothing, and a repeated row counts each time.
-    Without any other rows the model knows no language.
+    Without any other rows the model knows no language. Texts count whole, however long, and other
+    columns are ignored.
     """
     trie = PieceTrie(list(read_ranks(vocabulary)))
     labelled = docs.where(F.col("lang").isNotNull())
@@ -211,7 +218,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     All languages are equally likely beforehand, and a tie goes to the first by name. A null text,
     a text without a letter, and any text under a model without languages give ``und`` with score
-    0. Rows are scored one by one, so null and repeated ids pass through.
+    0. Texts and runs of letters of any length are summed whole. Rows are scored one by one, so
+    null and repeated ids pass through and an empty table stays empty. Other columns are ignored.
     """
 
     def predict(batches):

@@ -1,14 +1,16 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from quartermill.llm.corpus import read_documents
 from quartermill.llm.language_id import Lattice, PieceTrie, fit_language_model, identify_languages
 from quartermill.llm.queries import language_predictions
-from tests.llm.support import ODD_TEXTS, by_id, column, documents, frame
+from quartermill.llm.vocabulary import read_ranks
+from tests.llm.support import ODD_TEXTS, by_id, column, documents, frame, with_clashes
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b"ab", b" a", b"bab", b" abab", "é".encode()]
 WORDS = ["abab", "b", "ébabé", "aaa"]
@@ -33,7 +35,7 @@ def test_the_forward_sum_equals_the_sum_over_all_segmentations(chances):
         for word in WORDS
     ]
     lattice = Lattice(pa.array(WORDS), PieceTrie(PIECES))
-    np.testing.assert_allclose(lattice.log_likelihoods(chances[0]), expected)
+    np.testing.assert_allclose(lattice.log_likelihoods(chances)[0], expected)
 
 
 def test_expected_uses_weigh_every_segmentation(chances):
@@ -48,6 +50,65 @@ def test_expected_uses_weigh_every_segmentation(chances):
     np.testing.assert_allclose(lattice.expected_uses(chances, languages, counts), expected)
 
 
+def plain_sums(word, chance_of):
+    """Give a word's log probability and its expected uses of each piece, a byte at a time."""
+    data = f" {word}".encode()
+    spans = ((i, j) for i in range(len(data)) for j in range(i + 1, min(i + 99, len(data)) + 1))
+    arcs = [(i, j, math.log(chance_of[data[i:j]])) for i, j in spans if data[i:j] in chance_of]
+    before, after = [0, *[-math.inf] * len(data)], [*[-math.inf] * len(data), 0]
+    for i, j, weight in arcs:
+        before[j] = np.logaddexp(before[j], before[i] + weight)
+    for i, j, weight in reversed(arcs):
+        after[i] = np.logaddexp(after[i], after[j] + weight)
+    uses = [(data[i:j], math.exp(before[i] + w + after[j] - before[-1])) for i, j, w in arcs]
+    return before[-1], uses
+
+
+def test_a_long_unspaced_run_is_summed_whole(chances):
+    word = "".join(np.random.default_rng(1).choice(list("abé語"), 6000))
+    assert len(word.encode()) > 10_000
+    total, uses = plain_sums(word, dict(zip(PIECES, chances[1])))
+    expected = np.zeros_like(chances)
+    for piece, share in uses:
+        expected[1, PIECES.index(piece)] += share
+    lattice = Lattice(pa.array([word]), PieceTrie(PIECES))
+    assert lattice.log_likelihoods(chances)[1] == pytest.approx([total], rel=1e-12)
+    np.testing.assert_allclose(lattice.expected_uses(chances, *np.ones((2, 1), int)), expected, 1e-6)
+
+
+def test_fitted_predictions_equal_brute_force(spark):
+    def words(text):
+        return regex.findall(r"[\p{L}\p{M}]+", text.lower())
+
+    def fit(texts):
+        chance_of = dict.fromkeys(pieces, 1 / len(pieces))
+        for _ in range(3):
+            uses = defaultdict(float)
+            for word in words(" ".join(texts)):
+                for piece, share in plain_sums(word, chance_of)[1]:
+                    uses[piece] += share
+            total = sum(uses.values())
+            chance_of = {p: 0.999 * uses.get(p, 0) / total + 0.001 / len(pieces) for p in pieces}
+        return chance_of
+
+    pieces = list(read_ranks("byte_bpe_multi_50k.tiktoken"))
+    taught = {
+        "de": ["Der Winter ist warm", "in der Hand"],
+        "en": ["The winter is warm", "in the hand", "in the hand"],
+        "zh": ["今天天气很好我们一起去公园散步然后回家吃饭再看一会儿书就睡觉了"],
+    }
+    texts = ["winter", "Warm in Hand!", "the dear", "我们今天一起去看书然后回家吃饭再去公园散步" * 3]
+    rows = [(None, text, lang) for lang, own in taught.items() for text in own]
+    model = fit_language_model(with_clashes(frame(spark, rows, lang=pa.string())))
+    found = by_id(identify_languages(documents(spark, texts), model))
+    fitted = [fit(own) for own in taught.values()]
+    for doc_id, text in enumerate(texts):
+        totals = np.array([sum(plain_sums(word, own)[0] for word in words(text)) for own in fitted])
+        expected = list(taught)[totals.argmax()], 1 / np.exp(totals - totals.max()).sum()
+        assert (found[doc_id]["lang_pred"], found[doc_id]["score"]) == pytest.approx(expected)
+    assert found[0]["score"] < 0.99
+
+
 def test_held_out_accuracy(spark, sample_dir):
     predicted = language_predictions(spark, sample_dir).where("held_out")
     rows = predicted.join(read_documents(spark, sample_dir), "doc_id").collect()
