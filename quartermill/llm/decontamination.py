@@ -1,18 +1,21 @@
 """Finding benchmark items inside documents, even where their parts have been reordered.
 
-Documents and items are joined on seeds: runs of ``min_match`` tokens. Each pair that meets is
-tiled greedily (`tiling`), and counts if the tiles cover enough of the item. Tokens are runs of
-letters and digits in lower case, so punctuation, spacing and case do not matter.
+Documents and items are joined on seeds: runs of ``min_match`` tokens, or a shorter item as a whole.
+Each pair that meets is tiled greedily (`tiling`), and counts if the tiles cover enough of the item.
+Tokens are runs of letters and digits in lower case, so punctuation, spacing and case do not matter.
+In a script without spaces each character is a token.
 
 No whole document is shuffled, and the benchmark may have any size: only a bitmap of its seeds, of
 fixed size, goes to every task, and only the passages that pass it travel on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +27,27 @@ from quartermill.llm.words import NOT_LETTERS_OR_DIGITS, Words, hash_strings
 
 MIN_MATCH = 4
 MIN_PERCENT = 50
+# Fewer shared tokens are taken for a stock phrase, unless they are the whole item.
+MIN_TOKENS = 8
 # A fuller bitmap lets more text through to the join, and changes no result.
 BITMAP_BITS = 1 << 26
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 _TILE = pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int32()))
 _MATCHES = (
-    "doc_id long, item_id long, n_tokens int, "
+    "doc_id long, item_id long, n_tokens int, needed int, "
     "tiles array<struct<item_start int, doc_start int, length int>>"
 )
 
 
-def _tokenise(texts: pa.Array, min_match: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Give the words, and for each its token and the seed that starts at it."""
-    words = Words.of(texts).terms(NOT_LETTERS_OR_DIGITS)
-    tokens = hash_strings(words.vocabulary).view(np.int64)[words.codes] | 1
-    return words, tokens, words.window_hashes(min_match).view(np.int64)
+def _tokenise(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Give the words, and the token of each."""
+    words = Words.of(texts)
+    spaced = pc.replace_substring_regex(words.vocabulary, _UNSPACED, r" \1 ")
+    words = replace(words, vocabulary=spaced).terms(NOT_LETTERS_OR_DIGITS)
+    return words, hash_strings(words.vocabulary).view(np.int64)[words.codes] | 1
 
 
 def _per_text(words: Words, values: np.ndarray, chosen: np.ndarray | slice) -> pa.ListArray:
@@ -48,12 +57,18 @@ def _per_text(words: Words, values: np.ndarray, chosen: np.ndarray | slice) -> p
 
 def _tokenise_items(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        words, tokens, seeds = _tokenise(batch["text"], min_match)
+        words, tokens = _tokenise(batch["text"])
+        widths = np.minimum(words.counts(), min_match)
+        seeds, starts_seed = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), bool)
+        for width in np.unique(widths[widths > 0]).tolist():
+            own = (widths[words.rows] == width) & words.starts_window(width)
+            seeds[own], starts_seed[own] = words.window_hashes(width)[own], True
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
+                "width": widths.astype(np.int32),
                 "pattern": _per_text(words, tokens, slice(None)),
-                "seeds": _per_text(words, seeds, words.starts_window(min_match)),
+                "seeds": _per_text(words, seeds.view(np.int64), starts_seed),
             }
         )
 
@@ -70,44 +85,51 @@ def _seed_bitmap(items: DataFrame) -> np.ndarray:
 
 
 def _cut_excerpts(
-    bitmap: np.ndarray, min_match: int, batches: Iterator[pa.RecordBatch]
+    bitmap: np.ndarray, widths: Sequence[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Keep each document's tokens that lie in a seed of the bitmap, with a gap after each run."""
     for batch in in_slices(batches):
-        words, tokens, seeds = _tokenise(batch["text"], min_match)
-        bits = seeds % (64 * len(bitmap))
-        is_hit = (bitmap[bits >> 6] >> (bits & 63) & 1 > 0) & words.starts_window(min_match)
-        inside = words.covered(np.flatnonzero(is_hit), min_match)
+        words, tokens = _tokenise(batch["text"])
+        inside, hits = np.zeros(len(tokens), bool), [np.zeros((2, 0), np.int64)]
+        for width in widths:
+            seeds = words.window_hashes(width).view(np.int64)
+            bits = seeds % (64 * len(bitmap))
+            is_known = bitmap[bits >> 6] >> (bits & 63) & 1 > 0
+            starts = np.flatnonzero(is_known & words.starts_window(width))
+            inside |= words.covered(starts, width)
+            hits.append([words.rows[starts], seeds[starts]])
+        rows, seeds = np.concatenate(hits, axis=1)
+        n_seeds = np.bincount(rows, minlength=len(batch))
         shown = inside | np.roll(inside, 1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "seeds": _per_text(words, seeds, is_hit),
+                "seeds": lists(seeds[rows.argsort(kind="stable")], offsets_of(n_seeds)),
                 "excerpt": _per_text(words, np.where(inside, tokens, GAP), shown),
                 "places": _per_text(words, ranges(0, words.counts()), shown),
             }
         )
 
 
-def _telling_seeds(items: DataFrame, min_match: int, min_percent: int) -> DataFrame:
+def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     """Give (item, seed), less each item's most common seeds as long as they cannot suffice.
 
     Items often share a stock phrase. Joining on it would pair all of them with every document
     that has it, although a document that covers enough of an item must have a rarer seed too.
     """
-    seeds = items.select("item", F.posexplode("seeds").alias("place", "seed"))
+    item = ["item", "n_tokens", "needed"]
+    seeds = items.select(*item, F.posexplode("seeds").alias("place", "seed"))
     counted = with_totals(seeds, ["seed"], ["item"], uses=(F.sum, F.lit(1)))
-    per_item = counted.groupBy("item").agg(
+    per_item = counted.groupBy(item).agg(
         F.sort_array(F.collect_list(F.struct("place", "seed", "uses"))).alias("seeds")
     )
-    n_tokens = F.size("seeds") + min_match - 1
 
     def most_uses(token):
         covering = (F.get("seeds", token - back) for back in range(min_match))
         return F.array_max(F.array(*(seed.uses for seed in covering)))
 
-    per_token = F.sort_array(F.transform(F.sequence(F.lit(0), n_tokens - 1), most_uses), False)
-    limit = F.element_at(per_token, F.ceil(n_tokens * float(min_percent) / 100).cast("int"))
+    per_token = F.transform(F.sequence(F.lit(0), F.col("n_tokens") - 1), most_uses)
+    limit = F.element_at(F.sort_array(per_token, False), F.col("needed"))
     # As a lambda's argument the limit is worked out once per item, not once per seed.
     telling = F.transform(
         F.array(limit), lambda most: F.filter("seeds", lambda seed: seed.uses <= most).seed
@@ -115,16 +137,17 @@ def _telling_seeds(items: DataFrame, min_match: int, min_percent: int) -> DataFr
     return per_item.select("item", F.explode(F.array_distinct(telling[0])).alias("seed"))
 
 
-def _tile_pairs(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        pairs = zip(batch["pattern"], batch["excerpt"], batch["places"], batch["width"].to_pylist())
         tiles = [
             [
                 (here, places[there].as_py(), length)
-                for here, there, length in greedy_tiles(pattern.as_py(), excerpt.as_py(), min_match)
+                for here, there, length in greedy_tiles(pattern.as_py(), excerpt.as_py(), width)
             ]
-            for pattern, excerpt, places in zip(batch["pattern"], batch["excerpt"], batch["places"])
+            for pattern, excerpt, places, width in pairs
         ]
-        yield batch.select(["doc_id", "item_id", "n_tokens"]).append_column(
+        yield batch.select(["doc_id", "item_id", "n_tokens", "needed"]).append_column(
             "tiles", pa.array(tiles, pa.list_(_TILE))
         )
 
@@ -134,42 +157,57 @@ def benchmark_matches(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_percent: int = MIN_PERCENT,
+    min_tokens: int = MIN_TOKENS,
 ) -> DataFrame:
     """Give every (doc_id, item_id) whose tiles cover ``min_percent`` of the item's tokens or more.
 
-    ``coverage`` is that share and ``tiles`` says where they lie, in tokens from 0. An item or a
-    document with fewer than ``min_match`` tokens, or with a null text, matches nothing. Repeated
+    They must also cover ``min_tokens``, or all of a shorter item. So an item of one word matches
+    every document with that word, and is best left out of the benchmark. ``coverage`` is the share
+    covered and ``tiles`` says where they lie, in tokens from 0.
+
+    A null text or one without tokens matches nothing, and a long one is searched whole. Repeated
     items count once, and an item without an id counts like any other. Documents without an id are
-    left out, and those that share one count once (see `one_per_id`).
+    left out, and those that share one count once (see `one_per_id`). Other columns are ignored,
+    and if either table is empty there are no matches.
     """
     if min_match < 1 or not 0 < min_percent <= 100:
         raise ValueError("min_match must be positive, and the threshold from 1 to 100 percent")
+    n_tokens = F.size("pattern")
+    share = F.ceil(n_tokens * float(min_percent) / 100).cast("int")
     items = materialise(
         benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
         .distinct()
         .mapInArrow(
             partial(_tokenise_items, min_match),
-            "item_id long, pattern array<long>, seeds array<long>",
+            "item_id long, width int, pattern array<long>, seeds array<long>",
         )
-        .withColumns({"item": F.monotonically_increasing_id(), "n_tokens": F.size("pattern")}),
+        .where(n_tokens > 0)
+        .withColumns(
+            {
+                "item": F.monotonically_increasing_id(),
+                "n_tokens": n_tokens,
+                "needed": F.least(n_tokens, F.greatest(share, F.lit(min_tokens))),
+            }
+        ),
         "benchmark-items",
     )
+    widths = items.agg(F.collect_set("width")).first()[0]
     excerpts = texts_of(one_per_id(docs)).mapInArrow(
-        partial(_cut_excerpts, _seed_bitmap(items), min_match),
+        partial(_cut_excerpts, _seed_bitmap(items), widths),
         "doc_id long, seeds array<long>, excerpt array<long>, places array<long>",
     )
     excerpts = materialise(excerpts.where(F.size("seeds") > 0), "excerpts")
 
     hits = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    met = salted_join(hits, _telling_seeds(items, min_match, min_percent), "seed", ["doc_id"])
+    met = salted_join(hits, _telling_seeds(items, min_match), "seed", ["doc_id"])
     pairs = materialise(met.select("doc_id", "item").distinct(), "seed-pairs")
     tiled = (
         salted_join(pairs, items.drop("seeds"), "item", ["doc_id"])
         .join(excerpts.drop("seeds"), "doc_id")
-        .mapInArrow(partial(_tile_pairs, min_match), _MATCHES)
+        .mapInArrow(_tile_pairs, _MATCHES)
     )
     covered = F.aggregate("tiles", F.lit(0).cast("long"), lambda total, tile: total + tile.length)
-    return tiled.where(100 * covered >= min_percent * F.col("n_tokens").cast("long")).select(
+    return tiled.where(covered >= F.col("needed")).select(
         "doc_id", "item_id", (covered / F.col("n_tokens")).alias("coverage"), "tiles"
     )
 

@@ -49,7 +49,8 @@ def test_the_seed_join_loses_no_pair_even_with_a_full_bitmap(spark, monkeypatch)
         (doc_id, item_id): tiles
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (tiles := slow_tiles(item, text, 4)) and 2 * sum(tile[2] for tile in tiles) >= len(item)
+        if item and (tiles := slow_tiles(item, text, min(4, len(item))))
+        if sum(tile[2] for tile in tiles) >= min(len(item), max(len(item) / 2, 8))
     }
     items, texts = ([" ".join(map(str, each)) for each in group] for group in (items, texts))
     found = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
@@ -59,7 +60,7 @@ def test_the_seed_join_loses_no_pair_even_with_a_full_bitmap(spark, monkeypatch)
 
 def test_reordered_and_partial_passages_and_odd_rows(spark):
     a, b, c, d = (prose(seed, 5) for seed in range(4))
-    items = [(7, f"{a} {b}. {c} {d}?"), (5, f"{a} {b} {c} {d}"), (8, None), (9, "x")]
+    items = [(7, f"{a} {b}. {c} {d}?"), (5, f"{a} {b} {c} {d}"), (8, None), (9, "?!")]
     texts = [
         f"{d} so {c} and {b.upper()}, then\n{a}",
         f"{prose(9, 100_000)} {a} {c}",
@@ -80,6 +81,26 @@ def test_reordered_and_partial_passages_and_odd_rows(spark):
     assert sorted(by_id(kept)) == list(range(2, len(texts) - 1))
 
 
+def test_short_and_unspaced_items_are_found_but_not_a_stock_phrase(spark):
+    # The questions are made up for the test.
+    chinese = "下列哪一个城市在二十世纪初期曾经是这个国家人口最多的港口和贸易中心"
+    items = ["Who wrote Hamlet?", f"{chinese}？", "Which of the following is a prime number?", "Zyx"]
+    found = {
+        "She asked who wrote HAMLET, and left.": 0,
+        "Who wrote this Hamlet?": None,
+        f"老师问道{chinese}呢": 1,
+        f"{chinese[20:]}还有{chinese[:20]}": 1,
+        "下列哪一个问题最难": None,
+        "Tell us which of the following days suits you": None,
+        "Is a prime number odd? Which of the following?": 2,
+        "Only zyx.": 3,
+    }
+    docs = documents(spark, found)
+    rows = by_id(flag_contaminated(docs, benchmark_matches(docs, benchmark(spark, enumerate(items)))))
+    assert column(rows, "item_id") == list(found.values())
+    assert column(rows, "coverage") == [item is not None for item in found.values()]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [prose(0, 9)])
     flagged = flag_contaminated(docs, benchmark_matches(docs, benchmark(spark, [])))
