@@ -1,8 +1,27 @@
-"""How common licences announce themselves, by SPDX identifier.
+"""The wordings of common licences, by SPDX identifier.
 
-These are the licences' own titles, standard notices and, for the short ones, full terms.
+These are the licences' own full terms, standard notices and names. The long ones are in the folder
+``license_texts``, as their stewards publish them.
 """
 
+from importlib.resources import files
+from typing import NamedTuple
+
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+
+class Template(NamedTuple):
+    """One wording of a licence.
+
+    Versions and relatives of a licence share most of their words. So a text is taken for this
+    wording only if it has all the ``keywords`` that this one has, each a word or two in lower case.
+    """
+
+    license: str
+    text: str
+    keywords: tuple[str, ...] = ()
+
+
 _BSD_TERMS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the
@@ -47,6 +66,21 @@ whatsoever resulting from loss of use, data or profits, whether in an action of
 negligence or other tortious action, arising out of or in connection with the use or performance of
 this software.
 """
+_UNLICENSE_NOTICE = "This is free and unencumbered software released into the public domain."
+_UNLICENSE_TERMS = """
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means. In jurisdictions that recognize copyright laws, the author or authors of this software
+dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. The software is provided "as is", without
+warranty of any kind, express or implied, including but not limited to the warranties of
+merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors
+be liable for any claim, damages or other liability, whether in an action of contract, tort or
+otherwise, arising from, out of or in connection with the software or the use or other dealings in
+the software.
+"""
 _APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -59,22 +93,26 @@ _MOZILLA_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
-_GNU_NOTICE = """
+_GNU_GRANT = """
 This program is free software: you can redistribute it and/or modify it under the terms of the
 {name} as published by the Free Software Foundation, either version {version} of the License, or
-(at your option) any later version. This program is distributed in the hope that it will be useful,
-but without any warranty; without even the implied warranty of merchantability or fitness for a
-particular purpose. See the {name} for more details. You should have received a copy of the {name}
-along with this program.
+(at your option) any later version.
+"""
+_GNU_DISCLAIMER = """
+This program is distributed in the hope that it will be useful, but without any warranty; without
+even the implied warranty of merchantability or fitness for a particular purpose. See the {name} for
+more details. You should have received a copy of the {name} along with this program.
 """
 
-# Identifier, name, version and date of the GNU licences.
+# Identifier, name, the word that sets the name apart, and version of the GNU software licences.
 _GNU = [
-    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
-    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GPL-1.0", "GNU General Public License", "gnu general", "1"),
+    ("GPL-2.0", "GNU General Public License", "gnu general", "2"),
+    ("GPL-3.0", "GNU General Public License", "gnu general", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "library general", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "lesser", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "lesser", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "affero", "3"),
 ]
 # The Creative Commons licences, short and long.
 _CREATIVE_COMMONS = {
@@ -87,47 +125,56 @@ _CREATIVE_COMMONS = {
 }
 
 
-def _mentions(name: str) -> list[str]:
-    return [f"{words} under {name}" for words in ("Licensed", "Released", "This work is licensed")]
-
-
-_WORDINGS = {
-    "Apache-1.1": _mentions("the Apache License, Version 1.1"),
-    "Apache-2.0": [
-        _APACHE_NOTICE,
-        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
-        *_mentions("the Apache License, Version 2.0"),
-    ],
-    "BSD-2-Clause": [_BSD_TERMS + _BSD_DISCLAIMER, *_mentions("the BSD 2-Clause License")],
-    "BSD-3-Clause": [
-        _BSD_TERMS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
-        *_mentions("the BSD 3-Clause License"),
-    ],
-    "CC0-1.0": _mentions("CC0 1.0 Universal"),
-    "ISC": [_ISC, *_mentions("the ISC License")],
-    "MIT": [_MIT, *_mentions("the MIT License")],
-    "MPL-2.0": [_MOZILLA_NOTICE, *_mentions("the Mozilla Public License Version 2.0")],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    **{
-        identifier: [
-            _GNU_NOTICE.format(name=name, version=version),
-            f"{name} Version {version}, {date}",
-            *_mentions(f"the {name}, version {version}"),
-        ]
-        for identifier, name, version, date in _GNU
-    },
-    **{
-        f"CC-{short}-{version}": [
-            *_mentions(f"CC {short} {version}"),
-            *_mentions(f"a Creative Commons {long} {version} {reach} License"),
-        ]
-        for short, long in _CREATIVE_COMMONS.items()
-        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
-    },
-}
+def _wordings(identifier: str, name: str, keywords: tuple[str, ...], *texts: str) -> list[Template]:
+    """Give a licence's stored full text if there is one, further texts, and ways to name it."""
+    stored = files(__package__) / "license_texts" / f"{identifier}.txt"
+    full_text = [stored.read_text(encoding="utf-8")] if stored.is_file() else []
+    mentions = [f"{how} under {name}" for how in ("Licensed", "Released", "This work is licensed")]
+    return [Template(identifier, text, keywords) for text in (*full_text, *texts, *mentions)]
 
-TEMPLATES = [
-    *((identifier, text) for identifier, texts in _WORDINGS.items() for text in texts),
-    *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _WORDINGS),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-]
+
+def _all_wordings() -> list[list[Template]]:
+    two_clauses = _BSD_TERMS + _BSD_DISCLAIMER
+    three_clauses = _BSD_TERMS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+    affero_title = "GNU Affero General Public License Version 3, 19 November 2007"
+    unlicense = _UNLICENSE_NOTICE + _UNLICENSE_TERMS, _UNLICENSE_NOTICE
+    mozilla, documentation = "the Mozilla Public License", "the GNU Free Documentation License"
+    return [
+        _wordings("Apache-1.1", "the Apache License, Version 1.1", ("apache", "1.1")),
+        _wordings("Apache-2.0", "the Apache License, Version 2.0", ("apache",), _APACHE_NOTICE),
+        _wordings("Artistic-1.0-Perl", "the Artistic License 1.0", ("artistic", "1.0")),
+        _wordings("BSD-2-Clause", "the BSD 2-Clause License", ("bsd", "2"), two_clauses),
+        _wordings("BSD-3-Clause", "the BSD 3-Clause License", ("bsd", "3"), three_clauses),
+        _wordings("CC0-1.0", "CC0 1.0 Universal", ("cc 0",)),
+        _wordings("GFDL-1.2", f"{documentation}, Version 1.2", ("free documentation", "1.2")),
+        _wordings("GFDL-1.3", f"{documentation}, Version 1.3", ("free documentation", "1.3")),
+        _wordings("ISC", "the ISC License", ("isc",), _ISC),
+        _wordings("MIT", "the MIT License", ("mit",), _MIT),
+        _wordings("MPL-1.1", f"{mozilla} Version 1.1", ("mozilla", "version 1.1")),
+        _wordings("MPL-2.0", f"{mozilla} Version 2.0", ("mozilla", "2.0"), _MOZILLA_NOTICE),
+        _wordings("Unlicense", "the Unlicense", ("unlicense", "unencumbered"), *unlicense),
+        *(
+            _wordings(
+                identifier,
+                f"the {name}, version {version}",
+                (word, f"version {version}"),
+                (_GNU_GRANT + _GNU_DISCLAIMER).format(name=name, version=version),
+                _GNU_GRANT.format(name=name, version=version),
+            )
+            for identifier, name, word, version in _GNU
+        ),
+        [Template("AGPL-3.0", affero_title, ("affero",))],
+        *(
+            _wordings(f"CC-{short}-{version}", name, (version,))
+            for short, long in _CREATIVE_COMMONS.items()
+            for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+            for name in (
+                f"CC {short} {version}",
+                f"a Creative Commons {long} {version} {reach} License",
+            )
+        ),
+        [Template(ALL_RIGHTS_RESERVED, "All rights reserved.")],
+    ]
+
+
+TEMPLATES = [template for wordings in _all_wordings() for template in wordings]

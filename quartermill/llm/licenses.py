@@ -1,35 +1,44 @@
 """Licence scans of a file tree, in built-in Spark functions only.
 
 Licence files, headers and notices are compared with templates by the cosine of sparse TF-IDF
-vectors. A file that names no licence of its own inherits from the nearest directory above it that
-holds a licence file.
+vectors, each distinct passage once. A file that names no licence of its own inherits from the
+nearest directory above it that holds a licence file.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.llm.corpus import one_per_id, whole_text
-from quartermill.llm.license_templates import TEMPLATES
-from quartermill.llm.shuffles import materialise, salted_join
+from quartermill.llm.corpus import fingerprint, one_per_id, whole_text
+from quartermill.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
+from quartermill.llm.shuffles import broadcast_if_few, materialise, pieces_for, salted_join
 
 MIN_SIMILARITY = 0.7
+# A licence file decides for a whole tree, and one with added terms is another licence.
+MIN_FILE_SIMILARITY = 0.8
 # What a licence file is given if it is like no template. It still hides the licences above it.
 UNRECOGNISED = "NOASSERTION"
+# Apart from its title, a passage speaks for a licence file only if it is this share of it.
+MIN_SHARE_OF_FILE = 0.25
+CHARS_PER_TASK = 2 << 20
 
-LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 LEGAL_WORD = r"(?i)licen[sc]|copyright|rights reserved|warrant|released (under|into)"
+PARAGRAPH_BREAK = r"\n\s*\n"
 CLAUSE_BREAK = r"(?<=\.) +(?=[A-Z])| (?=(?:licen[sc]ed|released) under)"
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 
-_OWN_LENGTH = -1
+_IDENTIFIER = r"\(*+\w++(?:[.-]\w++)*+\+?\)*+"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*+({_IDENTIFIER}(?: +(?:AND|OR|WITH) +{_IDENTIFIER})*+)"
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """Give each file's passages that have a legal word, wherever in the text they stand.
+    """Give each file's passages and its SPDX ``tag``.
 
-    These are a licence file as a whole, a header comment, and every paragraph, line and clause.
+    A licence file as a whole and a header comment are always passages. So is every paragraph, line
+    and clause with a legal word, wherever in the text it stands.
     """
 
     def legal(parts: Column) -> Column:
@@ -38,14 +47,28 @@ def _passages(files: DataFrame) -> DataFrame:
     def finer(parts: str, separator: str) -> Column:
         return legal(F.flatten(F.transform(parts, lambda part: F.split(part, separator))))
 
-    whole = F.when(F.col("is_license_file"), F.col("text"))
-    outer = legal(F.array(whole, F.regexp_extract("text", HEADER_COMMENT, 1)))
-    passages = F.concat(outer, "paragraphs", "lines", finer("lines", CLAUSE_BREAK))
+    def speaks_for_file(passage: Column) -> Column:
+        is_large = F.length(passage) >= MIN_SHARE_OF_FILE * F.col("n_chars")
+        return (passage != "") & (~is_license_file | is_large | (passage == F.col("title")))
+
+    text, is_license_file = F.col("text"), F.col("is_license_file")
+    paragraphs = F.filter(F.split(text, PARAGRAPH_BREAK), lambda part: part.rlike(r"\S"))
+    always = F.array(F.when(is_license_file, text), F.regexp_extract(text, HEADER_COMMENT, 1))
+    tagged = F.coalesce("title", text)
+    passages = F.concat(always, "paragraphs", "lines", finer("lines", CLAUSE_BREAK))
     return (
-        files.where(F.col("text").rlike(LEGAL_WORD))
-        .withColumn("paragraphs", legal(F.split("text", r"\n\s*\n")))
+        files.where(is_license_file | text.rlike(HEADER_COMMENT) | text.rlike(LEGAL_WORD))
+        .withColumns(
+            {
+                "n_chars": F.length(text),
+                "title": F.when(is_license_file, F.get(paragraphs, 0)),
+                "paragraphs": legal(paragraphs),
+            }
+        )
+        .withColumn("tag", F.nullif(F.regexp_extract(tagged, SPDX_TAG, 1), F.lit("")))
         .withColumn("lines", finer("paragraphs", "\n"))
-        .select("doc_id", F.posexplode(F.array_distinct(passages)).alias("passage", "text"))
+        .withColumn("text", F.explode(F.filter(F.array_distinct(passages), speaks_for_file)))
+        .select("doc_id", "is_license_file", "tag", fingerprint("text").alias("digest"), "text")
     )
 
 
@@ -68,61 +91,98 @@ def _idf(n_templates: int, holders: Column) -> Column:
     return 1 + F.log((1 + n_templates) / (1 + holders))
 
 
-def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Give each term's idf, and its weight in every template that holds it."""
-    texts = F.lit([text for _, text in templates]).cast("array<string>")
-    numbered = spark.range(1, numPartitions=1).select(F.posexplode(texts).alias("template", "text"))
-    idf = _idf(len(templates), F.count("*").over(Window.partitionBy("term")))
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
+def _postings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Give each term's idf, and its weight in the unit vector of every template that holds it."""
+    listed = F.from_json(
+        F.lit(json.dumps([Template(*template)._asdict() for template in templates])),
+        "array<struct<license string, text string, keywords array<string>>>",
+    )
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "it"))
+    own = Window.partitionBy("template")
+    weight = F.col("tf") * F.col("idf")
+    posting = F.struct("template", "license", "weight", "is_keyword", "n_keywords")
     return (
-        _term_frequencies(numbered, ["template"])
-        .withColumn("idf", idf)
-        .withColumn("weight", F.col("tf") * F.col("idf"))
-        .withColumn("length", length)
+        _term_frequencies(numbered.select("template", "it.*"), ["template", "license", "keywords"])
+        .withColumn("idf", _idf(len(templates), F.count("*").over(Window.partitionBy("term"))))
+        .withColumn("is_keyword", F.array_contains("keywords", F.col("term")))
+        .withColumns(
+            {
+                "weight": weight / F.sqrt(F.sum(weight**2).over(own)),
+                "n_keywords": F.count_if("is_keyword").over(own),
+            }
+        )
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "weight", "length")).alias("postings"))
+        .agg(F.collect_list(posting).alias("postings"))
     )
 
 
-def _best_matches(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+def _nearest_templates(
+    passages: DataFrame, templates: Sequence[Template], min_similarity: float
 ) -> DataFrame:
-    """Give each file's licence and similarity. Of several, the one with most matching text wins.
+    """Give the most similar template of each distinct passage that is similar enough to any.
 
-    A passage's own length comes out of the same sum as its products with the templates. A word
-    that no template has adds to that length; a pair does not, or one word would count three times.
+    A word that no template has adds to a passage's length; a pair does not, or one word would count
+    three times. No cosine exceeds the share of that length which known terms make up, so ordinary
+    prose is dismissed before it meets any template.
     """
-    postings = F.broadcast(_postings(passages.sparkSession, templates))
+    postings = _postings(passages.sparkSession, templates)
+    postings = broadcast_if_few(materialise(postings, "license-terms"), "postings")
+    distinct = materialise(passages.select("digest", "text").distinct(), "distinct-passages")
+    n_chars = distinct.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = distinct.repartition(pieces_for(distinct, n_chars, CHARS_PER_TASK), "digest")
+
     unknown = F.when(F.col("term").contains(" "), 0).otherwise(_idf(len(templates), F.lit(0)))
-    weight = F.col("tf") * F.coalesce("idf", unknown)
-    own = F.struct(
-        F.lit(_OWN_LENGTH).alias("template"), weight.alias("weight"), F.lit(1.0).alias("length")
-    )
-    products = (
-        _term_frequencies(passages.repartition("doc_id"), ["doc_id", "passage"])
-        .join(postings, "term", "left")
-        .select(
-            "doc_id",
-            "passage",
-            weight.alias("own_weight"),
-            F.inline(F.concat(F.array(own), F.coalesce("postings", F.array()))),
+    weight, is_known = F.col("tf") * F.coalesce("idf", unknown), F.isnotnull("idf")
+    candidates = (
+        _term_frequencies(dealt, ["digest"])
+        .join(postings.drop("postings"), "term", "left")
+        .groupBy("digest")
+        .agg(
+            F.sqrt(F.sum(weight**2)).alias("length"),
+            F.sqrt(F.sum(F.when(is_known, weight**2))).alias("known_length"),
+            F.collect_list(F.when(is_known, F.struct("term", weight.alias("own")))).alias("known"),
         )
-        .groupBy("doc_id", "passage", "template", "length")
-        .agg((F.sum(F.col("own_weight") * F.col("weight")) / F.col("length")).alias("product"))
+        .where(F.round(F.col("known_length") / F.col("length"), 4) >= min_similarity)
     )
-    is_own = F.col("template") == _OWN_LENGTH
-    evidence = F.round("product", 6).alias("evidence")
-    nearest = products.groupBy("doc_id", "passage").agg(
-        F.max(F.when(~is_own, F.struct(evidence, -F.col("template"), "template"))).alias("best"),
-        F.sqrt(F.max(F.when(is_own, F.col("product")))).alias("length"),
+    match = F.struct("evidence", (-F.col("template")).alias("precedence"), "license", "similarity")
+    return (
+        candidates.select("digest", "length", F.inline("known"))
+        .join(postings, "term")
+        .select("digest", "length", "own", F.inline("postings"))
+        .groupBy("digest", "length", "template", "license", "n_keywords")
+        .agg(
+            F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("evidence"),
+            F.count_if("is_keyword").alias("n_found"),
+        )
+        .withColumn("similarity", F.round(F.col("evidence") / F.col("length"), 4))
+        .where((F.col("similarity") >= min_similarity) & (F.col("n_found") == F.col("n_keywords")))
+        .groupBy("digest")
+        .agg(F.max(match).alias("match"))
     )
-    names = F.lit([name for name, _ in templates]).cast("array<string>")
+
+
+def _own_licenses(
+    files: DataFrame, templates: Sequence[Template], min_similarity: float
+) -> DataFrame:
+    """Give the license and similarity of each file that names a licence or reserves all rights."""
+    passages = materialise(_passages(files), "passages")
+    nearest = materialise(_nearest_templates(passages, templates, min_similarity), "matches")
+    match, is_license_file = F.col("match"), F.col("is_license_file")
+    grants = match.license != ALL_RIGHTS_RESERVED
+    merit = F.struct(grants, F.when(is_license_file, match.similarity), match)
+    goes_by_tag = F.isnotnull("tag") & ~F.coalesce(is_license_file & grants, F.lit(False))
+    is_close = ~is_license_file | (match.similarity >= MIN_FILE_SIMILARITY)
     return (
-        nearest.withColumn("similarity", F.round(F.col("best.evidence") / F.col("length"), 4))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("best", "similarity")).alias("match"))
-        .select("doc_id", names[F.col("match.best.template")].alias("license"), "match.similarity")
+        salted_join(passages.drop("text"), nearest, "digest", ["doc_id"], "left")
+        .withColumn("match", F.when(is_close, match))
+        .where(match.isNotNull() | F.isnotnull("tag"))
+        .groupBy("doc_id", "is_license_file", "tag")
+        .agg(F.max_by(match, merit).alias("match"))
+        .select(
+            "doc_id",
+            F.when(goes_by_tag, F.col("tag")).otherwise(match.license).alias("license"),
+            F.when(~goes_by_tag, match.similarity).alias("similarity"),
+        )
     )
 
 
@@ -153,35 +213,45 @@ def _inherited(files: DataFrame, own: DataFrame) -> DataFrame:
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[Template] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Give each file (doc_id, path, text) its license, origin, similarity and license_path.
 
-    ``templates`` are pairs of a licence and a wording. ``origin`` is ``own``, ``inherited`` or
-    ``none``; with ``none`` the other three are null. Of equally good templates the first wins, and
-    of a directory's licence files the most similar, then the first by path. A null or empty text
-    can only inherit, and a file with a null path cannot. Rows without an id are left out, and rows
-    that share one count once (see `one_per_id`).
+    A licence file has the licence that it is most similar to as a whole, by its title or by a large
+    part. Any other file has that of its SPDX tag, known or not and without a similarity; else that
+    of the notice with most matching text; else the one it inherits. "All rights reserved" counts
+    only where nothing is named or inherited. ``origin`` is ``own``, ``inherited`` or ``none``; with
+    ``none`` the other three are null.
+
+    Of equally good templates the first wins, and of a directory's licence files the most similar,
+    then the first by path. A null or empty text can only inherit, and a file with a null path
+    cannot. Texts of any length are searched whole. Rows without an id are left out, and rows that
+    share one count once (see `one_per_id`). Other columns are ignored, and no files give no rows.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
+    name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
     files = one_per_id(files.select("doc_id", "path", "text")).select(
         "doc_id",
         "path",
         whole_text().alias("text"),
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
-        F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE).alias("is_license_file"),
+        name.rlike(LICENSE_FILE).alias("is_license_file"),
     )
-    own = materialise(_best_matches(_passages(files), templates, min_similarity), "own-licenses")
+    own = materialise(_own_licenses(files, templates, min_similarity), "own-licenses")
     files = files.drop("text")
     placed = salted_join(files, _inherited(files, own), "directory", ["doc_id"], "left")
-    has_own = F.col("license").isNotNull()
-    origin = F.when(has_own, "own").when(F.col("grant").isNotNull(), "inherited").otherwise("none")
+    inherits = F.isnotnull("grant")
+    has_own = F.isnotnull("license") & ((F.col("license") != ALL_RIGHTS_RESERVED) | ~inherits)
+
+    def chosen(field: str) -> Column:
+        return F.when(has_own, F.col(field)).otherwise(F.col("grant")[field])
+
     return placed.join(own, "doc_id", "left").select(
         "doc_id",
         "path",
-        F.coalesce("license", "grant.license").alias("license"),
-        origin.alias("origin"),
-        F.coalesce("similarity", "grant.similarity").alias("similarity"),
-        F.when(has_own, F.col("path")).otherwise(F.col("grant.path")).alias("license_path"),
+        chosen("license").alias("license"),
+        F.when(has_own, "own").when(inherits, "inherited").otherwise("none").alias("origin"),
+        chosen("similarity").alias("similarity"),
+        chosen("path").alias("license_path"),
     )
