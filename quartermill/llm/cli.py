@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from quartermill.llm import (
     byte_bpe,
     decontamination,
+    fill_in_middle,
     jaccard_join,
     language_id,
     licenses,
     line_dedup,
     model_tables,
+    quality_classifier,
     quality_rules,
+    source_divergence,
     substring_dedup,
     token_files,
     toxicity,
@@ -46,6 +49,19 @@ def score_toxicity(docs: DataFrame, output: str, model: str) -> None:
     toxicity.score_toxicity(docs, fitted).write.parquet(output)
 
 
+def fit_quality(docs: DataFrame, output: str, labels: str) -> None:
+    """Place the documents with a quality label in a latent space, and store the model."""
+    spark = docs.sparkSession
+    model = quality_classifier.fit_quality_model(docs, spark.read.parquet(labels))
+    model_tables.save_quality_model(spark, model, output)
+
+
+def score_quality(docs: DataFrame, output: str, model: str) -> None:
+    """Score each document's quality by its neighbours in a stored model."""
+    fitted = model_tables.load_quality_model(docs.sparkSession, model)
+    quality_classifier.score_quality(docs, fitted).write.parquet(output)
+
+
 def clean_lines(docs: DataFrame, output: str) -> None:
     """Remove the lines that are not prose, and judge each document by what it loses."""
     quality_rules.clean_lines(docs).write.parquet(output)
@@ -77,6 +93,16 @@ def remove_repeats(docs: DataFrame, output: str) -> None:
     substring_dedup.remove_repeats(docs).write.parquet(output)
 
 
+def audit_sources(docs: DataFrame, output: str) -> None:
+    """Compare the words of each language's sources. The table needs lang and source columns."""
+    source_divergence.audit_sources(docs).write.parquet(output)
+
+
+def move_middles(docs: DataFrame, output: str) -> None:
+    """Rearrange half of the documents for fill-in-the-middle training."""
+    fill_in_middle.fill_in_middle(docs).write.parquet(output)
+
+
 def encode(docs: DataFrame, output: str) -> None:
     """Give each document's byte-level BPE ids."""
     byte_bpe.encode(docs).write.parquet(output)
@@ -89,7 +115,7 @@ def write_tokens(docs: DataFrame, output: str, end_id: int) -> None:
 
 _OPTIONS = {
     "--model": {"help": "folder of a stored model"},
-    "--labels": {"help": "Parquet table of doc_id and toxic"},
+    "--labels": {"help": "Parquet table of doc_id and toxic or quality"},
     "--benchmark": {"help": "Parquet table of item_id and text"},
     "--end-id": {"help": "token id that ends each document", "type": int},
 }
@@ -98,12 +124,16 @@ COMMANDS: dict[Callable[..., None], list[str]] = {
     identify_languages: ["--model"],
     fit_toxicity: ["--labels"],
     score_toxicity: ["--model"],
+    fit_quality: ["--labels"],
+    score_quality: ["--model"],
     clean_lines: [],
     scan_licenses: [],
     decontaminate: ["--benchmark"],
     drop_near_duplicates: [],
     drop_repeated_lines: [],
     remove_repeats: [],
+    audit_sources: [],
+    move_middles: [],
     encode: [],
     write_tokens: ["--end-id"],
 }

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from quartermill.llm.language_id import LanguageModel, PieceTrie
+from quartermill.llm.latent_space import LatentSpace
+from quartermill.llm.quality_classifier import QualityModel
 from quartermill.llm.toxicity import ToxicityModel
 
 _NUMBERS = pa.list_(pa.float64())
@@ -54,3 +56,23 @@ def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
         bias=bias["weight"],
         parameters=parameters.reshape(len(rows), 1 + len(bias["vector"])).T.copy(),
     )
+
+
+def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Write a ``vector`` for each hashed term and each example, with its idf or label as value."""
+    columns = {
+        "is_example": np.repeat([False, True], [len(model.space.idf), len(model.labels)]),
+        "number": np.concatenate([np.arange(len(model.space.idf)), np.arange(len(model.labels))]),
+        "value": np.concatenate([model.space.idf, model.labels]),
+        "vector": pa.array([*model.space.basis, *model.vectors], _NUMBERS),
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Read a model that `save_quality_model` wrote."""
+    table = spark.read.parquet(folder).toArrow().sort_by("number")
+    is_example, values = table["is_example"].to_numpy(), table["value"].to_numpy()
+    vectors = np.stack(table["vector"].to_numpy())
+    space = LatentSpace(values[~is_example], vectors[~is_example])
+    return QualityModel(space, vectors[is_example], values[is_example])

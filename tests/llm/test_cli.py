@@ -25,9 +25,14 @@ def run(spark, tmp_path):
             "doc_id": ids,
             "text": TEXTS,
             "lang": ["xx" if text.isascii() else "ru" for text in TEXTS],
+            "source": [f"source {doc_id % 2}" for doc_id in ids],
             "path": [f"notes/{doc_id}.txt" for doc_id in ids],
         },
-        "labels": {"doc_id": ids, "toxic": [int("grubby" in text) for text in TEXTS]},
+        "labels": {
+            "doc_id": ids,
+            "toxic": [int("grubby" in text) for text in TEXTS],
+            "quality": [int(text.isascii()) for text in TEXTS],
+        },
         "benchmark": {"item_id": [1], "text": [prose(20, 15)]},
     }
     for name, columns in tables.items():
@@ -54,6 +59,17 @@ def test_toxicity_is_fitted_once_and_applied_later(run, tmp_path):
     assert stored(scores, "predicted") == [1] * 10 + [0] * 32
 
 
+def test_quality_is_fitted_once_and_applied_later(run, tmp_path):
+    scores = run("score-quality", "--model", run("fit-quality", "--labels", tmp_path / "labels"))
+    assert stored(scores, "predicted") == [*[1] * 40, 0, 1]
+
+
+def test_sources_are_audited_and_middles_moved(run):
+    compared_with = pq.read_table(run("audit-sources"))["item"].to_pylist()
+    assert sorted(compared_with) == ["source 0", "source 1"]
+    assert set(stored(run("move-middles"), "form")) == {"plain", "psm", "spm"}
+
+
 def test_the_filters_drop_or_cut_what_they_are_for(run, tmp_path):
     for command in ("drop-near-duplicates", "drop-repeated-lines"):
         assert stored(run(command), "text") == TEXTS[:-1]

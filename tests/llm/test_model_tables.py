@@ -5,6 +5,8 @@ import pytest
 
 from quartermill.llm import model_tables
 from quartermill.llm.language_id import LanguageModel, PieceTrie
+from quartermill.llm.latent_space import N_TERMS, LatentSpace, unit_rows
+from quartermill.llm.quality_classifier import QualityModel
 from quartermill.llm.toxicity import ToxicityModel, hashed_terms
 
 TEXTS = pa.array(["abab b", "bab ébé abba", "ba ab b", ""])
@@ -28,3 +30,14 @@ def test_a_stored_toxicity_model_scores_as_before(spark, tmp_path, n_terms, fact
     model_tables.save_toxicity_model(spark, model, folder)
     loaded = model_tables.load_toxicity_model(spark, folder)
     np.testing.assert_equal(loaded.probabilities(TEXTS), model.probabilities(TEXTS))
+
+
+@pytest.mark.parametrize(("n_examples", "dimensions"), [(0, 0), (20, 3)])
+def test_a_stored_quality_model_scores_as_before(spark, tmp_path, n_examples, dimensions):
+    rng = np.random.default_rng(0)
+    space = LatentSpace(rng.random(N_TERMS), rng.normal(size=(N_TERMS, dimensions)))
+    vectors = unit_rows(rng.normal(size=(n_examples, dimensions)))
+    model, folder = QualityModel(space, vectors, rng.random(n_examples)), str(tmp_path / "model")
+    model_tables.save_quality_model(spark, model, folder)
+    loaded = model_tables.load_quality_model(spark, folder)
+    np.testing.assert_allclose(loaded.scores(TEXTS), model.scores(TEXTS))
