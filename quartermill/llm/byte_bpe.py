@@ -133,7 +133,8 @@ def encode(
 
     ``round_trip`` adds ``decoded``, as `decode` gives it, while the ids are still in the task.
     The ids do not depend on the chunk sizes. A null or empty text has none. Rows without an id
-    are left out, and rows that share one count once (see `one_per_id`).
+    are left out, and rows that share one count once (see `one_per_id`). The chunks of a long text
+    are spread over many tasks. Other columns are ignored, and an empty table gives no rows.
     """
     if not 2 * UNSURE_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"the overlap must be above {2 * UNSURE_CHARS} and fit in a chunk")

@@ -104,7 +104,7 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     Blank lines are not counted, and stay or go with the line before them. ``spans`` are the
     removed ranges of lines, and ``original`` is the whole input row. An untouched text stays as it
     was, null included. Rows without an id are left out, and rows that share one count once (see
-    `one_per_id`).
+    `one_per_id`). All lines of a text count, however many or long, and no rows give no rows.
     """
     stop = (F.col("line_no") + F.col("n_lines")).cast("int")
     spans = runs.select("doc_id", F.col("line_no").alias("start"), stop.alias("stop"))

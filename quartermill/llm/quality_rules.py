@@ -147,8 +147,9 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     ``base_failed`` marks texts that are too short or too repetitive as they came. ``kept`` also
     needs ``lost_share``, the share of word characters in removed lines, to be at most the limit.
     ``clean_text`` is what remains, and the other columns are the counts behind the verdict. A
-    null or empty text has no words and fails. Rows are judged one by one, so null and repeated
-    ids pass through.
+    null or empty text has no words and fails, and a long one is judged whole. Rows are judged one
+    by one, so null and repeated ids pass through and an empty table stays empty. Other columns are
+    ignored.
     """
 
     def clean(batches):

@@ -9,7 +9,8 @@ WITH docs AS (
     FROM docs
 ), kept AS (
     SELECT lang, term,
-           1 + 1000000000::HUGEINT * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+           1 + 1000000000::HUGEINT * (count(*) + 2)
+               // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
     FROM occurrences GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
 ), sources AS (
     SELECT DISTINCT lang, source FROM docs
@@ -22,7 +23,8 @@ WITH docs AS (
     SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
     FROM counts
 ), distances AS (
-    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    SELECT a.lang, a.source, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
     FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
 ), items AS (
     SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
@@ -30,7 +32,8 @@ WITH docs AS (
     LEFT JOIN distances USING (lang, source, item)
     WHERE source <> item
     UNION ALL
-    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
 )
 SELECT lang, source, part, item, value::BIGINT AS value,
        row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank

@@ -142,6 +142,9 @@ def write_token_files(
 ) -> DataFrame:
     """Write every document's ids and then ``end_id``, by ascending doc_id; return the manifest.
 
+    A text of any length is encoded whole, and its ids may fill many blocks. Other columns are
+    ignored.
+
     ``plane_bits`` is 1 for bit planes and 8 for byte planes. A null or empty text is just the end
     id, and the name of a special token is ordinary text. Rows without an id are left out, and rows
     that share one count once (see `one_per_id`). An empty table gives an empty manifest. A folder

@@ -292,7 +292,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every row: doc_id, score, and predicted, which is 1 from a score of 0.5 on.
 
-    Rows are scored one by one, so null and repeated ids pass through.
+    All terms of a text count, however long it is, and a null or empty text has only the bias. Rows
+    are scored one by one, so null and repeated ids pass through and an empty table stays empty.
+    Other columns are ignored.
     """
     scores = docs.select("doc_id", model.score().alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

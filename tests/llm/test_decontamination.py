@@ -96,7 +96,8 @@ def test_short_and_unspaced_items_are_found_but_not_a_stock_phrase(spark):
         "Only zyx.": 3,
     }
     docs = documents(spark, found)
-    rows = by_id(flag_contaminated(docs, benchmark_matches(docs, benchmark(spark, enumerate(items)))))
+    matches = benchmark_matches(docs, benchmark(spark, enumerate(items)))
+    rows = by_id(flag_contaminated(docs, matches))
     assert column(rows, "item_id") == list(found.values())
     assert column(rows, "coverage") == [item is not None for item in found.values()]
 

@@ -63,7 +63,7 @@ def test_a_full_cache_forgets_the_chunks_it_met_longest_ago():
 
 
 def test_odd_rows_equal_brute_force_and_are_restored(spark):
-    odd = [*ODD_TEXTS, "a <S> b", "<M>", "a <P b> <S M> <", "a" * 10_000, " " * 10_000, "a b " * 900]
+    odd = [*ODD_TEXTS, "a <S> b", "<M>", "a <P b> <S M> <", "a" * 9000, " " * 9000, "a b " * 900]
     rows = [*enumerate(odd * 12, -20), *((seed, prose(0, 100_000)) for seed in range(1000, 1004))]
     rows += [(None, "no id at all"), rows[5], (2**63 - 1, "the last id")]
     found = fill_in_middle(with_clashes(frame(spark, rows))).withColumn("back", restored())

@@ -73,7 +73,8 @@ def test_a_long_unspaced_run_is_summed_whole(chances):
         expected[1, PIECES.index(piece)] += share
     lattice = Lattice(pa.array([word]), PieceTrie(PIECES))
     assert lattice.log_likelihoods(chances)[1] == pytest.approx([total], rel=1e-12)
-    np.testing.assert_allclose(lattice.expected_uses(chances, *np.ones((2, 1), int)), expected, 1e-6)
+    found = lattice.expected_uses(chances, languages=np.array([1]), counts=np.array([1]))
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
 
 
 def test_fitted_predictions_equal_brute_force(spark):

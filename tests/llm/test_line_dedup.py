@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -48,6 +50,33 @@ def test_deletions_equal_brute_force(spark, many_tasks, min_lines):
     assert column(rows, "text") == list(brute_force(texts, min_lines))
 
 
+def without_later_copies(texts):
+    """Apply the default rule line by line; a line includes the blank lines after it."""
+    split = [re.split(r"\n(?=[^\S\n]*\S)", text, flags=re.ASCII) for text in texts]
+    copies = Counter(line.strip(" \t\n\v\f\r") for lines in split for line in lines)
+    seen = set()
+    for lines in split:
+        bare, removed = [line.strip(" \t\n\v\f\r") for line in lines], set()
+        for number, line in enumerate(bare):
+            evidence = copies[line] * (len(re.findall(r"\S{1,8}", line, re.ASCII)) - 1)
+            pair = tuple(bare[number : number + 2])
+            if line in seen and (len(line) >= 40 or evidence >= 20):
+                removed.add(number)
+            if line and len(pair) == 2 and pair in seen:
+                removed.update([number, number + 1])
+            seen.update([line, pair])
+        yield "\n".join(line for number, line in enumerate(lines) if number not in removed)
+
+
+def test_the_default_rule_equals_brute_force(spark, sample_dir, tmp_path):
+    rng, lines = random.Random(0), ["Yes.", " Yes.", "", "two words", "a b c d e f", "x" * 40]
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    texts += ["\n".join(rng.choices([*lines, f"{n}a", f"{n}b"], k=5)) for n in range(40)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(line_removals(spark, str(tmp_path)))
+    assert column(rows, "text") == list(without_later_copies(texts))
+
+
 def test_maximal_runs_long_lines_and_odd_rows(spark):
     edits = {
         "one\ntwo\nthree\nend": "one\ntwo\nthree\nend",

@@ -1,5 +1,10 @@
+import re
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
+from quartermill.llm import quality_rules
 from quartermill.llm.corpus import read_labels
 from quartermill.llm.quality_rules import QualityRules, clean_lines
 from quartermill.llm.queries import quality_verdicts
@@ -19,6 +24,55 @@ FAULTS = {
 }
 
 
+def is_prose(line):
+    words = re.findall(r"[^ \t-\r]+", line)
+
+    def share(test):
+        return sum(bool(test(word)) for word in words) / len(words)
+
+    def is_notice(pattern):
+        return len(words) <= 30 * len(re.findall(pattern, line, re.IGNORECASE | re.ASCII))
+
+    return not words or not (
+        not re.search(quality_rules.SENTENCE_END, line, re.ASCII)
+        or share(re.compile(quality_rules.STACKED_MARKS).search) > 0.3
+        or (len(words) > 3 and share(str.isupper) > 0.8)
+        or share(quality_rules.MENU_SEPARATORS.count) > 0.2
+        or is_notice(quality_rules.NAVIGATION)
+        or is_notice(quality_rules.BOILERPLATE)
+    )
+
+
+def brute_force(text):
+    words, lines = re.findall(r"[^ \t-\r]+", text), text.split("\n")
+    repeats = [bool(line.strip(" \t\v\f\r")) and line in lines[:n] for n, line in enumerate(lines)]
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    echoed = {n + step for n, each in enumerate(windows) if seen[each] > 1 for step in range(3)}
+    lost = "".join(line for line, again in zip(lines, repeats) if again or not is_prose(line))
+    lost_share = len(re.findall(r"[^ \t-\r]", lost)) / max(len("".join(words)), 1)
+    base_failed = len(words) < 50 or 2 * len(echoed) > len(words)
+    return {
+        "n_words": len(words),
+        "word_chars": len("".join(words)),
+        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
+        "n_dup_lines": sum(repeats),
+        "n_repeat_words": len(echoed),
+        "base_failed": base_failed,
+        "kept": not base_failed and lost_share <= 0.3,
+        "lost_share": lost_share,
+    }
+
+
+def test_the_verdicts_equal_brute_force(spark, sample_dir, tmp_path):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    texts += [*ODD_TEXTS, *(f"{line}\n{GOOD}\n{line}" for line in FAULTS)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(quality_verdicts(spark, str(tmp_path)))
+    for doc_id, text in enumerate(texts):
+        assert rows[doc_id] == rows[doc_id] | brute_force(text or "")
+
+
 def test_the_counts_match_their_statement_and_the_verdicts_the_labels(spark, sample_dir):
     expected = stated_result("quality_counts", sample_dir)
     verdicts = quality_verdicts(spark, sample_dir)

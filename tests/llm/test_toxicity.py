@@ -4,11 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+import regex
+import xxhash
 
 from quartermill.llm.corpus import read_labels
 from quartermill.llm.model_tables import load_toxicity_model, save_toxicity_model
-from quartermill.llm.queries import toxicity_scores
+from quartermill.llm.queries import toxicity_model, toxicity_scores
 from quartermill.llm.toxicity import (
     ToxicityModel,
     Training,
@@ -44,6 +47,28 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(model.gradient(rows, columns, truth)[1].ravel(), expected, atol=1e-7)
 
 
+def test_the_scores_of_the_samples_equal_a_sum_over_all_pairs_of_terms(spark, sample_dir):
+    model, rows = toxicity_model(spark, sample_dir), by_id(toxicity_scores(spark, sample_dir))
+    column_of = {term: number for number, term in enumerate(model.terms)}
+    for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", doc["text"].lower())
+        parts = {word[:length] for word in words for length in (4, 5, None)}
+        terms = {xxhash.xxh3_64_intdigest(part.encode()) >> 33 for part in parts}
+        keys = (term if term in column_of else -1 - term % 2**16 for term in terms)
+        own = model.parameters[:, [column_of[key] for key in keys if key in column_of]]
+        pairs = np.triu(own[1:].T @ own[1:], 1).sum() / max(own.shape[1], 1) ** 0.5
+        expected = 1 / (1 + np.exp(-model.bias - own[0].sum() - pairs))
+        assert rows[doc["doc_id"]]["score"] == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize(("bias", "toxic"), [(0.0, 1), (-1e-9, 0)])
+def test_a_score_of_exactly_a_half_is_toxic(spark, bias, toxic):
+    model = ToxicityModel(pd.Index([], "int32"), bias, np.zeros((1, 0)))
+    docs = documents(spark, ["any text"])
+    assert score_toxicity(docs, model).first().predicted == toxic
+    assert drop_toxic(docs, model).count() == 1 - toxic
+
+
 def test_pairs_are_learned_that_weights_alone_cannot_express(spark):
     # The insults and groups are made up for the test. Each is harmless in half of its texts.
     cases = {"grubby zorks": 1, "sneaky blips": 1, "grubby blips": 0, "sneaky zorks": 0}
