@@ -11,7 +11,8 @@ pair's overlap. It is never formed whole:
 
 A set holds a text's distinct n-grams of words, with A to Z in lower case. A text with fewer words
 is one n-gram. A null text or one without words has the empty set, and links with nothing. Rows
-without an id are left out, and rows that share one count once (see `one_per_id`).
+without an id are left out, and rows that share one count once (see `one_per_id`). A text of any
+length gives its whole set, other columns play no part, and an empty table gives no rows.
 """
 
 from functools import partial
@@ -166,8 +167,24 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    unedited: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns."""
-    groups = near_duplicate_groups(docs, width, min_percent)
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Deleting shared lines leaves of a near copy just what differs. Given the corpus as it was
+    before such an edit, two of the documents also link if their ``unedited`` texts do.
+    """
+
+    def later_members(texts: DataFrame) -> DataFrame:
+        groups = near_duplicate_groups(texts, width, min_percent).select("doc_id", "component_id")
+        return groups.where(F.col("doc_id") != F.col("component_id"))
+
+    if unedited is None:
+        return without(docs, later_members(docs))
+    gone = unedited.select("doc_id").subtract(docs.select("doc_id"))
+    links = later_members(without(unedited, gone)).union(later_members(docs))
+    groups = connected_components(links.toDF("doc_id", "other"))
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
