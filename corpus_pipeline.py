@@ -1,8 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the columns they were given. Null and empty texts pass every stage and get no ids.
-From the second stage on, rows without a doc_id are left out and rows that share one count once.
+the last return the columns they were given, whatever their names. Null and empty texts pass every
+stage and get no ids. From the second stage on, rows without a doc_id are left out and rows that
+share one count once.
 """
 
 import argparse
@@ -20,27 +21,43 @@ from quartermill.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to the folder's labelled documents finds toxic."""
+    """Drop the documents that a model fitted to the folder's labelled documents finds toxic.
+
+    Each row is scored on its whole text and goes from a score of 0.5 on. No rows give no rows.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came before, and the documents that consist of nothing else."""
+    """Delete the runs of lines that came before, and the documents that consist of nothing else.
+
+    All lines of a text count, and the copy with the smallest doc_id stays. No rows give no rows.
+    """
     return drop_repeated_lines(docs, repeated_runs(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near duplicates.
+
+    Two of the given documents are alike if their whole texts are so now, or were in the folder's
+    ``documents`` before they lost the lines that they shared. No rows give no rows.
+    """
+    return drop_near_duplicates(docs, unedited=read_documents(spark, sf_dir))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    An item is found anywhere in a text of any length. Without items all stay; no rows give no rows.
+    """
     return drop_contaminated(docs, benchmark_matches(docs, read_benchmark(spark, sf_dir)))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ids, with digests of the ids and of the bytes they decode to."""
+    """Give each document's ids, with digests of the ids and of the bytes they decode to.
+
+    A long text is encoded in chunks, to the same ids as in one piece. No rows give no rows.
+    """
     return encode_with_digests(docs)
 
 
