@@ -42,6 +42,23 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert {doc_id: row["decoded"].decode() for doc_id, row in rows.items()} == expected
 
 
+def test_a_near_copy_goes_although_it_has_lost_the_lines_it_shared(spark, tmp_path):
+    lines = [prose(seed, 40) for seed in range(10)]
+    near_copy = [f"{line} edited" if number % 2 else line for number, line in enumerate(lines)]
+    quoting = [*lines[:5], *(prose(seed, 40) for seed in range(20, 25))]
+    alike_without_the_quote = [f"{line} again" for line in quoting[5:7]] + [" ".join(quoting[7:])]
+    texts = map("\n".join, [lines, near_copy, quoting, alike_without_the_quote])
+    docs = documents(spark, texts)
+    folder = write_corpus(tmp_path, docs, [])
+
+    edited = materialise(corpus_pipeline.deduplicate_lines(spark, docs, folder), "edited")
+    assert by_id(edited)[1]["text"] == "\n".join(near_copy[1::2])
+    assert sorted(by_id(corpus_pipeline.deduplicate_documents(spark, edited, folder))) == [0, 2]
+    # Where an earlier stage has dropped the first of a group, the next one stays.
+    later = edited.where("doc_id > 0")
+    assert sorted(by_id(corpus_pipeline.deduplicate_documents(spark, later, folder))) == [1, 2]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), []))
     assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
