@@ -22,7 +22,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One start ends in a poor local optimum about one time in four, so the best of several is kept.
 STARTS = 16
-MAX_PASSES = 200
 # A start has settled once a pass lowers its cost by less than this share.
 TOLERANCE = 1e-4
 ROWS_AT_ONCE = 1024
@@ -129,14 +128,15 @@ def _improve(profiles: DataFrame, centres: np.ndarray) -> list[Clustering | None
 
 
 def _best_clustering(profiles: DataFrame, centres: np.ndarray) -> Clustering:
-    """Run Lloyd's passes. Every seed is a profile, so the first step leaves no cluster empty."""
+    """Run Lloyd's passes until every start has settled, as each must with a falling cost.
+
+    Every seed is a profile, so the first step leaves no cluster empty.
+    """
     best, costs = None, [np.inf] * len(centres)
-    for _ in range(MAX_PASSES):
+    while len(centres):
         steps = [step for step in zip(_improve(profiles, centres), costs) if step[0]]
         best = min(filter(None, [best, *(now for now, _ in steps)]), key=lambda each: each.cost)
         moving = [now for now, before in steps if now.cost < (1 - TOLERANCE) * before]
-        if not moving:
-            break
         centres, costs = np.array([each.means for each in moving]), [each.cost for each in moving]
     return best
 
