@@ -26,13 +26,17 @@ def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
 
 def by_priority(priorities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort a block's priorities stably; give them and the order that does it."""
-    if len(priorities) and int(priorities.max()) - int(least := priorities.min()) < 2**16:
-        # NumPy sorts 16-bit numbers by counting.
+    least, most = (int(priorities.min()), int(priorities.max())) if len(priorities) else (0, 0)
+    span, shift = (most - least).bit_length(), len(priorities).bit_length()
+    # NumPy sorts 16-bit numbers by counting, and plain numbers far quicker than it orders indexes.
+    if span <= 16:
         order = (priorities - least).astype(np.uint16).argsort(kind="stable")
-        return priorities[order], order
-    shift = len(priorities).bit_length()
-    keys = np.sort(priorities.astype(np.int64) << shift | np.arange(len(priorities)))
-    return keys >> shift, keys & ((1 << shift) - 1)
+    elif span + shift < 64:
+        keys = (priorities.astype(np.int64) - least) << shift | np.arange(len(priorities))
+        order = np.sort(keys) & ((1 << shift) - 1)
+    else:
+        order = priorities.argsort(kind="stable")
+    return priorities[order], order
 
 
 class Tape:
@@ -121,7 +125,7 @@ class DiskQueue:
             self.push(crowded.consume(BLOCK))
 
     def _sorted(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        priorities = self._priority(records)
+        priorities = np.ascontiguousarray(self._priority(records))
         if (priorities[:-1] <= priorities[1:]).all():
             return records, priorities
         priorities, order = by_priority(priorities)

@@ -1,8 +1,9 @@
 """The suffix and common-prefix arrays of one shard, by external induced sorting.
 
 Once a text's valleys are in order, all its suffixes follow (`induction`). The valleys are ordered
-by naming the stretches between them and recursing on the names (Nong, Zhang and Chan 2009). A level
-hands its common prefixes up, counted in names, and the level above turns them into symbols.
+by naming the stretches between them (`stretch_names`) and recursing on the names (Nong, Zhang and
+Chan 2009). A level hands its common prefixes up, counted in names, and the level above turns them
+into symbols.
 
 Whatever grows with the shard lies in files and is brought into the order of its use by a queue, so
 memory holds a few blocks however large the shard is.
@@ -11,59 +12,27 @@ memory holds a few blocks however large the shard is.
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from quartermill.llm.arrays import run_offsets
 from quartermill.llm.disk_queue import DiskQueue, Tape, blocks, joined, sorter
-from quartermill.llm.induction import CARRIED_KEYS, Text, induce
-
-
-def _windows(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return sliding_window_view(keys, CARRIED_KEYS)[starts]
-
-
-def _scan_valleys(text: Text) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Give each block's valleys as tuples, the keys around it, and the valleys' places in those."""
-    for start, stop in blocks(text.size):
-        keys = text.keys(start - CARRIED_KEYS, stop + text.max_prefix + CARRIED_KEYS)
-        rises = keys[CARRIED_KEYS - 1 :] & 1
-        places = CARRIED_KEYS + np.flatnonzero(rises[1:] > rises[:-1])
-        own = places[: places.searchsorted(CARRIED_KEYS + stop - start)]
-        runs = run_offsets(keys)
-        tuples = np.zeros(len(own), text.tuple_type)
-        tuples["keys"] = _windows(keys[::-1].copy(), len(keys) - 1 - own)
-        tuples["n_keys"], tuples["prefix"] = CARRIED_KEYS, 1
-        tuples["run"] = np.minimum(runs[1:].repeat(np.diff(runs))[own] - own, text.max_prefix)
-        tuples["position"] = own - CARRIED_KEYS + start
-        yield tuples, keys, places
-
-
-def _name_stretches(text: Text) -> tuple[Tape, int]:
-    """Rank the stretches between valleys; give the ranks in text order, and their number."""
-    fields = [("position", text.index_type), ("from_top", text.index_type)]
-    in_text_order = sorter(fields, "position", text.size // 3, text.size)
-    n_changes = changes_at_last_valley = n_names = 0
-    for tuples in induce(text, (valleys for valleys, _, _ in _scan_valleys(text)), gain=0):
-        rows = np.flatnonzero(tuples["keys"][:, 0] & 1 > tuples["keys"][:, 1] & 1)
-        changes = n_changes + np.cumsum(tuples["prefix"] == 0)
-        n_changes = changes[-1]
-        if len(rows):
-            named = np.empty(len(rows), fields)
-            named["position"] = tuples["position"][rows] % text.size
-            is_new = np.diff(changes[rows], prepend=changes_at_last_valley) > 0
-            named["from_top"] = n_names + np.cumsum(is_new)
-            in_text_order.push(named)
-            changes_at_last_valley, n_names = changes[rows[-1]], int(named["from_top"][-1])
-    names = Tape(text.index_type)
-    for named in in_text_order.drain():
-        names.append(n_names - named["from_top"])
-    return names, n_names
+from quartermill.llm.induction import CARRIED_KEYS, Block, Text, induce, windows
+from quartermill.llm.stretch_names import name_stretches
+
+
+def _tuples(text: Text, block: Block) -> np.ndarray:
+    runs = run_offsets(block.keys)
+    run_ends = runs[1:].repeat(np.diff(runs))[block.valleys]
+    tuples = np.zeros(len(block.valleys), text.tuple_type)
+    tuples["keys"] = windows(block.keys[::-1].copy(), len(block.keys) - 1 - block.valleys)
+    tuples["n_keys"], tuples["position"] = CARRIED_KEYS, block.positions
+    tuples["run"] = np.minimum(run_ends - block.valleys, text.max_prefix)
+    return tuples
 
 
 def _rank_valleys(text: Text) -> DiskQueue:
     """Queue each valley's rank, and the names it shares with both its neighbours, by its number."""
     # A stretch has two symbols or more, so half as many names span the longest prefix.
-    suffixes = sort_suffixes(*_name_stretches(text), -(-text.max_prefix // 2))
+    suffixes = sort_suffixes(*name_stretches(text), -(-text.max_prefix // 2))
     fields = [("number", text.index_type), ("rank", text.index_type), ("shared", np.int16, 2)]
     in_text_order = sorter(fields, "number", len(suffixes), len(suffixes))
     for start, stop in blocks(len(suffixes)):
@@ -94,15 +63,17 @@ def _sorted_valleys(text: Text) -> Iterator[np.ndarray]:
         ("partings", text.key_type, (2, CARRIED_KEYS)),
     ]
     in_order = sorter(fields, "rank", text.size // 3, text.size // 3)
-    for tuples, keys, places in _scan_valleys(text):
+    for block in text.scan():
+        tuples, own = _tuples(text, block), block.valleys[:, None]
         n_seen += len(tuples)
-        ranked, own = joined(ranks.drain(n_seen), ranks.dtype), places[: len(tuples), None]
-        unequal = np.minimum(np.arange(len(own))[:, None] + ranked["shared"], len(places))
-        partings = np.minimum(np.append(places, len(keys))[unequal], own + text.max_prefix)
+        ranked = joined(ranks.drain(n_seen), ranks.dtype)
+        places = np.concatenate([block.valleys, block.later, [len(block.keys)]])
+        unequal = places.take(np.arange(len(own))[:, None] + ranked["shared"], mode="clip")
+        partings = np.minimum(unequal, own + text.max_prefix)
         tuples["prefix"] = partings[:, 0] - own[:, 0]
         valleys = np.empty(len(tuples), fields)
         valleys["tuple"], valleys["rank"] = tuples.view(valleys["tuple"].dtype), ranked["rank"]
-        valleys["partings"] = _windows(keys, partings)
+        valleys["partings"] = windows(block.keys, partings)
         in_order.push(valleys)
 
     last = np.zeros(1, fields)
@@ -134,7 +105,7 @@ def sort_suffixes(symbols: Tape, n_symbols: int, max_prefix: int) -> Tape:
     if text.size == 1:
         suffixes.append(np.zeros(1, suffixes.dtype))
         return suffixes
-    for tuples in induce(text, _sorted_valleys(text), gain=1):
+    for tuples in induce(text, _sorted_valleys(text)):
         found = np.empty(len(tuples), suffixes.dtype)
         found["position"], found["prefix"] = tuples["position"], tuples["prefix"]
         found["position"][-1] %= text.size

@@ -10,8 +10,10 @@ them from the front. It turns to the text just where a slope outlasts the symbol
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from quartermill.llm import disk_queue
 from quartermill.llm.arrays import offsets_of, run_offsets
@@ -25,13 +27,31 @@ MAX_GENERATIONS = 1024
 _UNKNOWN = -1
 
 
+def windows(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Give as many keys from each start as a tuple carries."""
+    as_one = sliding_window_view(keys, CARRIED_KEYS).view(f"V{keys.itemsize * CARRIED_KEYS}")
+    return as_one[:, 0][starts][..., None].view(keys.dtype)
+
+
+class Block(NamedTuple):
+    """The ``positions`` of a block's valleys, and the ``keys`` from before it to well after.
+
+    ``valleys`` are their places among those keys, and ``later`` those of the valleys after it.
+    """
+
+    positions: np.ndarray
+    keys: np.ndarray
+    valleys: np.ndarray
+    later: np.ndarray
+
+
 class Text:
     """A text on disk. A position's key is twice its symbol, plus one if its suffix rises."""
 
     def __init__(self, symbols: Tape, n_symbols: int, max_prefix: int):
-        self.size, self.max_prefix = len(symbols), max_prefix
+        self.size, self.n_keys, self.max_prefix = len(symbols), 2 * n_symbols, max_prefix
         self.index_type = np.int32 if self.size < 2**31 else np.int64
-        self.key_type = np.result_type(np.int16, np.min_scalar_type(-2 * n_symbols))
+        self.key_type = np.result_type(np.int16, np.min_scalar_type(-self.n_keys))
         self.tuple_type = np.dtype(
             [
                 # The suffix's own key and then those before it, of which n_keys are still valid.
@@ -63,9 +83,14 @@ class Text:
             samples += keys[-start % stride :: stride].tolist()
         self.sample = np.array(samples)
 
-    def keys(self, start: int, stop: int) -> np.ndarray:
-        """Read the keys of a stretch, which may reach a little beyond both ends of the text."""
-        return self._keys.read(CARRIED_KEYS + start, CARRIED_KEYS + stop)
+    def scan(self) -> Iterator[Block]:
+        """Read the text from its start, for its valleys."""
+        for start, stop in blocks(self.size):
+            keys = self._keys.read(start, stop + self.max_prefix + 2 * CARRIED_KEYS)
+            rises = keys[CARRIED_KEYS - 1 :] & 1
+            places = np.flatnonzero(rises[1:] > rises[:-1])
+            own, later = np.split(places, [places.searchsorted(stop - start)])
+            yield Block(start + own, keys, CARRIED_KEYS + own, CARRIED_KEYS + later)
 
     def look_up(self, starts: np.ndarray, width: int) -> np.ndarray:
         """Seek out ``width`` keys from each start."""
@@ -124,13 +149,10 @@ def _leaving_order(priorities: np.ndarray, sources: np.ndarray) -> np.ndarray:
 
 
 class _Sweep:
-    """One pass of a queue. A downward pass complements the keys, so even priorities are induced.
-
-    A longer suffix adds ``gain`` to its source's common prefix.
-    """
+    """One pass of a queue. A downward pass complements the keys, so even priorities are induced."""
 
-    def __init__(self, text: Text, downward: bool, gain: int):
-        self._text, self._gain = text, gain
+    def __init__(self, text: Text, downward: bool):
+        self._text = text
         self._flip = flip = -int(downward)
         self._queue = DiskQueue(
             text.tuple_type, lambda rows: rows["keys"][:, 0] ^ flip, text.size, text.sample ^ flip
@@ -199,27 +221,27 @@ class _Sweep:
         prefixes = tuples["prefix"] * (change == 0)
         # A falling and a rising suffix with one first symbol part where its shorter run ends.
         seams = np.flatnonzero(change == 1)
-        prefixes[seams] = self._gain * np.minimum(runs[seams], runs[seams + 1])
+        prefixes[seams] = np.minimum(runs[seams], runs[seams + 1])
 
         resumed = np.flatnonzero((change == 0) & (steps[1:] != steps[:-1]))
         least, firsts, lasts = least_after[resumed], steps[resumed] + 1, steps[resumed + 1]
         apart = np.flatnonzero(firsts < lasts)
         between = _range_minima(self._least_of_step, firsts[apart], lasts[apart])
         least[apart] = np.minimum(least[apart], between)
-        prefixes[resumed] = np.minimum(prefixes[resumed], least + self._gain)
+        prefixes[resumed] = np.minimum(prefixes[resumed], least + 1)
         return prefixes
 
     def _induce_prefixes(
         self, tuples: np.ndarray, prefixes: np.ndarray, sources: np.ndarray, waves: list[np.ndarray]
     ) -> None:
-        """Give unfolded tuples the least prefix between their own source and their neighbour's."""
+        """Unfolded neighbours share one symbol more than all suffixes between their sources."""
         if not waves:
             return
         keys = np.concatenate([self._last["keys"][:, 0], tuples["keys"][:, 0]])
         followers = np.flatnonzero((sources >= 0) & (keys[1:] == keys[:-1]))
         alike = keys[sources[followers - 1] + 1] >> 1 == keys[sources[followers] + 1] >> 1
         bounds = prefixes.copy()
-        prefixes[followers] = np.where(alike, _UNKNOWN, self._gain)
+        prefixes[followers] = np.where(alike, _UNKNOWN, 1)
         waiting, waves = followers[:0], waves[::-1]
         while waves or len(waiting):
             if waves:
@@ -227,7 +249,7 @@ class _Sweep:
                 waiting = np.concatenate([waiting, wave[prefixes[wave] == _UNKNOWN]])
             least = _range_minima(prefixes, sources[waiting - 1] + 1, sources[waiting] + 1)
             ready = least != _UNKNOWN
-            prefixes[waiting[ready]] = np.minimum(bounds[waiting], least + self._gain)[ready]
+            prefixes[waiting[ready]] = np.minimum(bounds[waiting], least + 1)[ready]
             waiting = waiting[~ready]
 
     def _push_longer(self, tuples: np.ndarray, prefixes: np.ndarray, sources: np.ndarray) -> None:
@@ -243,7 +265,7 @@ class _Sweep:
         starts, stops = starts[new], stops[new]
 
         longer, longest = self._text.one_longer(tuples, stops - 1), self._text.max_prefix
-        longer["prefix"] = np.minimum(_range_minima(prefixes, starts, stops) + self._gain, longest)
+        longer["prefix"] = np.minimum(_range_minima(prefixes, starts, stops) + 1, longest)
         later = np.append(prefixes, np.int16(longest))
         longer["least_after"] = np.minimum.accumulate(later[::-1])[::-1][stops]
         longer["step"] = len(self._least_of_step)
@@ -259,14 +281,12 @@ def _reversed(falling: Tape) -> Iterator[np.ndarray]:
         yield tuples
 
 
-def induce(text: Text, valleys: Iterable[np.ndarray], gain: int) -> Iterator[np.ndarray]:
-    """Sweep up from the valleys and back down; give the tuples of all suffixes, greatest first.
+def induce(text: Text, valleys: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Sweep up from the sorted valleys and back down; give all suffixes' tuples, greatest first.
 
-    With a ``gain`` of 1, sorted valleys and their common prefixes give those of all suffixes. With
-    0, valleys that all have the prefix 1 order the suffixes up to the next valley, and a prefix
-    says whether two are equal that far. The last suffix comes with the position -1.
+    The text's last suffix comes with the position -1.
     """
     falling = Tape(text.tuple_type)
-    for tuples in _Sweep(text, False, gain).run(valleys):
+    for tuples in _Sweep(text, False).run(valleys):
         falling.append(tuples.take(np.flatnonzero(tuples["keys"][:, 0] & 1 == 0)))
-    return _Sweep(text, True, gain).run(_reversed(falling))
+    return _Sweep(text, True).run(_reversed(falling))
