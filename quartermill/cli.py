@@ -92,6 +92,14 @@ def _build_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_csv(audit, f"{args.output}/row_counts", audit.columns)
 
 
+def _build_merged_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a folder's releases into one history per territory, as the ten CSV fact tables."""
+    export = pipeline.build_merged_facts(
+        spark, args.workbooks, output_dir=args.output, horizon=args.horizon, **_form(spark, args)
+    )
+    return export.row_counts
+
+
 def _build_outlooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a folder of workbooks into each release's two-year outlook."""
     rows = pipeline.build_outlooks(
@@ -202,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         add("build-tables", _build_tables, *form),
     ):
         build.add_argument("--maps", help="folder of GeoJSON files, if there are any")
+    add("build-merged-facts", _build_merged_facts, *form, "--horizon")
     add("build-dashboard", _build_dashboard, "--manifest", *positions)
     add("build-outlooks", _build_outlooks, *form)
     add("scan-workbooks", _scan_workbooks, "--workbooks")

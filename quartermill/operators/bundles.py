@@ -51,6 +51,16 @@ class Bundling:
         merged = bundles.groupBy(*keys, UNUSUAL).agg(*self.aggregates(value, **combine))
         return self.unpack(merged, *combine)
 
+    def keep(self, bundles: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
+        """Hide the members that are not wanted, and drop the bundles that are left with none.
+
+        Their values stay in the arrays, so merge only bundles in which the same are hidden.
+        """
+        members = [F.col(UNUSUAL), *map(F.lit, self.usual)]
+        wanted = sum(is_wanted(member).cast("long") * (1 << n) for n, member in enumerate(members))
+        narrowed = bundles.withColumn(FILLED, F.col(FILLED).bitwiseAND(wanted))
+        return narrowed.where(F.col(FILLED) != 0)
+
     def unpack(self, bundles: DataFrame, *arrays: str) -> DataFrame:
         """Give a row per member again, with each of ``arrays`` cut down to that member's value."""
         slot = F.col("_slot")

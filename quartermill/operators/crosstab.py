@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.aggregates import collect_map, spread
+from quartermill.functions.aggregates import collect_map, newest, spread
 from quartermill.functions.periods import period_from_label
 from quartermill.functions.text import to_number
 from quartermill.model import RELEASE, TERRITORY
@@ -38,10 +38,26 @@ def _in_range() -> Column:
     return F.col("col_no").between(F.col("first_col"), F.col("last_col"))
 
 
+def _highest_of_period(value: Column) -> Column:
+    return F.max(value).over(Window.partitionBy(*RELEASE, *SECTION, "period_start"))
+
+
 def _reprinted_further_right(column_in_use: Column) -> Column:
     """Tell whether a later column replaces this one. Only quarters do; repeated years all count."""
-    same_period = Window.partitionBy(*RELEASE, *SECTION, "period_start")
-    return (F.col("axis") == "quarter") & (F.col("col_no") < F.max(column_in_use).over(same_period))
+    return (F.col("axis") == "quarter") & (F.col("col_no") < _highest_of_period(column_in_use))
+
+
+def _newest_in_each_place(columns: DataFrame) -> DataFrame:
+    """Of the columns that print one period in one place keep the newest, as one release's.
+
+    That leaves a territory no more rows than the calendar and the form allow, however many releases
+    it has. Its own id serves as release_id, and ``printed_in`` names the true release.
+    """
+    return (
+        columns.groupBy(*TERRITORY, *SECTION, "axis", "period_start", "col_no")
+        .agg(*newest("release_id", ["values"]))
+        .withColumns({"printed_in": F.col("release_id"), "release_id": F.col("territory_id")})
+    )
 
 
 @dataclass(frozen=True)
@@ -55,6 +71,7 @@ class CrossTabs:
     layout: DataFrame
     provinces: DataFrame | None = None
     keeps_totals: bool = False
+    merges_releases: bool = False
     # The province_no of each layout row, as far as is needed to tell whether the layout is small.
     _positions: list[int] | None = None
 
@@ -84,6 +101,14 @@ class CrossTabs:
         """
         return replace(self, provinces=provinces, keeps_totals=keep_totals)
 
+    def merged(self) -> Self:
+        """Read all releases of a territory as one, for readings and records.
+
+        A period comes from the newest release that prints it, blank cells included, and a period
+        that newer releases omit stays.
+        """
+        return replace(self, merges_releases=True)
+
     def form(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Reshape the layout for a join: in one task and broadcast, if it is small."""
         if self.has_small_layout:
@@ -182,13 +207,19 @@ class CrossTabs:
             )
             .where(F.col("period_start").isNotNull())
         )
+        if self.merges_releases:
+            columns = _newest_in_each_place(columns)
         if self.provinces is not None:
             columns = self.with_names(columns, self.provinces)
         # What is left of a release is bounded by the layout. Keeping it together lets every later
         # window and grouping within a release run without another shuffle.
+        columns = columns.repartition(*RELEASE)
+        if self.merges_releases:
+            release = F.col("printed_in")
+            columns = columns.withColumn("is_newest", release == _highest_of_period(release))
+            columns = columns.where("is_newest").drop("is_newest", "printed_in")
         return (
-            columns.repartition(*RELEASE)
-            .withColumn("replaced", _reprinted_further_right(F.col("col_no")))
+            columns.withColumn("replaced", _reprinted_further_right(F.col("col_no")))
             .where(~F.col("replaced"))
             .drop("replaced", "axis")
         )

@@ -1,37 +1,60 @@
 """Applying a whole table of saved selections to facts at once, by joins.
 
-A *view* is one territory as one selection shows it. A selected row's ``territory_id`` becomes a
-struct that names its view, so whatever is computed per territory comes out per view.
+A *view* is one territory as a selection shows it to one kind of fact. Selections that differ only
+in slicers which a fact lacks give it the same view, and each view is computed once. A selected
+row's ``territory_id`` becomes a struct that names its view, so whatever is computed per territory
+comes out per view. `SavedSelections.per_selection` then hands the results to the selections.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.concurrency import run_each
 from quartermill.model import PROVINCE, TERRITORY
+from quartermill.operators.bundles import Bundling
 from quartermill.operators.skew import join_summary
 from quartermill.storage import stage
 
 # A territory that many selections pick is joined to them in this many separate lanes.
 LANES = 64
 
+# The slicers that only some facts have, by the fact's column. No fact has both.
+_KINDS = ("sector", "scenario")
+_PLAIN = "plain"
+_PICK = ["selection_id", *TERRITORY]
 
-def _passes(picked: str, value: Column) -> Column:
-    return F.isnull(picked) | F.coalesce(F.array_contains(picked, value), F.lit(False))
+
+def _passes(picked: Column, value: Column) -> Column:
+    return picked.isNull() | F.coalesce(F.array_contains(picked, value), F.lit(False))
+
+
+def _as_set(values: Column) -> Column:
+    return F.when(F.size(values) > 0, F.sort_array(F.array_distinct(values)))
+
+
+def _picks(selections: DataFrame, areas: DataFrame, places: DataFrame) -> DataFrame:
+    """Give each selection's territories, with a digest of its ``provinces`` unless it shows all."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64("province", F.lit(half))) for half in (0, 1)))
+    named = areas.distinct().groupBy(_PICK)
+    named = named.agg(F.when(F.bool_and(F.isnotnull("province")), digest).alias("provinces"))
+    unrestricted = selections.select("selection_id").join(areas, "selection_id", "left_anti")
+    everywhere = join_summary(places.select(TERRITORY).distinct(), unrestricted, [], *TERRITORY)
+    return named.unionByName(everywhere, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class SavedSelections:
-    """The views of all selections, and the provinces that each view shows.
+    """The distinct views, the provinces that each shows, and the selections that share each.
 
     An empty or null list, a null scenario and the lack of any area each leave a slicer unset.
     """
 
     views: DataFrame
     view_provinces: DataFrame
-    by_date: bool = True
+    owners: DataFrame
 
     @classmethod
     def of(cls, selections: DataFrame, areas: DataFrame, places: DataFrame) -> Self:
@@ -39,65 +62,61 @@ class SavedSelections:
 
         ``places`` holds distinct territories and provinces, where a province may be null.
         """
-        picks = areas.groupBy("selection_id", *TERRITORY).agg(
-            F.bool_or(F.isnull("province")).alias("is_whole")
-        )
-        unrestricted = selections.select("selection_id").join(areas, "selection_id", "left_anti")
-        everywhere = join_summary(places.select(TERRITORY).distinct(), unrestricted, [], *TERRITORY)
-        years, sectors = (
-            F.when(F.size(name) > 0, F.array_distinct(name)).alias(name)
-            for name in ("years", "sectors")
-        )
-        views = stage(
-            join_summary(
-                picks.unionByName(everywhere.withColumn("is_whole", F.lit(True))),
-                selections,
-                ["selection_id"],
-                salt_by="territory_id",
-            ).select(
-                "selection_id",
-                *TERRITORY,
-                "is_whole",
-                F.struct("selection_id", *TERRITORY, years).alias("_view"),
-                F.struct(sectors, "scenario").alias("_picked"),
-            ),
-            "views",
-        )
-        whole = join_summary(places.dropna(), views.where("is_whole"), TERRITORY, "province")
-        partial = areas.distinct().join(views.where("NOT is_whole"), ["selection_id", *TERRITORY])
-        view_provinces = whole.unionByName(partial).select(*PROVINCE, "_view", "_picked")
-        lane = F.pmod(F.hash("selection_id"), F.lit(LANES)).alias("_lane")
-        return cls(
-            views.select(*TERRITORY, lane, "_view", "_picked"),
-            stage(view_provinces, "view-provinces"),
+        members = {
+            _PLAIN: F.lit(None).cast("array<string>"),
+            "sector": _as_set(F.col("sectors")),
+            "scenario": _as_set(F.array_compact(F.array("scenario"))),
+        }
+        kinds = F.array(*(F.struct(F.lit(kind), picked) for kind, picked in members.items()))
+        picks = _picks(selections, areas, places)
+        shown = F.to_json(F.struct(*TERRITORY, "provinces", "years", "_kind", "_picked"))
+        owners = stage(
+            join_summary(picks, selections, ["selection_id"], salt_by="territory_id")
+            .withColumn("years", _as_set(F.col("years")))
+            .select(*_PICK, "provinces", "years", F.inline(kinds).alias("_kind", "_picked"))
+            .withColumn("_view", F.struct(F.unhex(F.md5(shown)).alias("id"), "years")),
+            "selection-views",
         )
-
-    def over_all_time(self) -> Self:
-        """Lift the year slicers."""
-        return replace(self, by_date=False)
+        distinct = owners.dropDuplicates(["_view"])
+        is_whole, view = F.isnull("provinces"), ["_kind", "_view", "_picked"]
+        whole = join_summary(places.dropna(), distinct.where(is_whole), TERRITORY, "province")
+        partial = areas.distinct().join(distinct.where(~is_whole), _PICK)
+        lane = F.pmod(F.hash("_view.id"), F.lit(LANES)).alias("_lane")
+        tables = [
+            distinct.select(*TERRITORY, lane, *view),
+            whole.unionByName(partial).select(*PROVINCE, *view),
+        ]
+        stored = run_each(owners.sparkSession, lambda rows: stage(rows, "views"), tables)
+        return cls(*stored, owners.select(F.col("_view.id").alias("_id"), *_PICK))
+
+    def shows_year(self, year: Column) -> Column:
+        """Tell whether a year is one of those of a row's view."""
+        return _passes(F.col("territory_id.years"), year)
 
     def shows(self, date: Column) -> Column:
-        """Tell whether a date lies in the years of a selected row's view."""
-        return self._shows_year(F.year(date))
+        """Tell whether a date lies in the years of a row's view."""
+        return self.shows_year(F.year(date))
 
-    def selected(self, fact: DataFrame) -> DataFrame:
-        """Give a fact's rows once for every view that shows them."""
-        if "province" in fact.columns:
-            rows = fact.join(self.view_provinces, PROVINCE)
-        else:
-            lanes = self.views.select(*TERRITORY, "_lane").distinct()
-            rows = fact.join(lanes, TERRITORY).join(self.views, [*TERRITORY, "_lane"])
-        rows = rows.withColumn("territory_id", F.col("_view"))
-        scenario = F.col("_picked.scenario")
-        tests = {
-            "quarter_start": self.shows,
-            "gdp_year": self._shows_year,
-            "sector": lambda sector: _passes("_picked.sectors", sector),
-            "scenario": lambda own: scenario.isNull() | (scenario == own),
-        }
-        for column in (column for column in fact.columns if column in tests):
-            rows = rows.where(tests[column](F.col(column)))
-        return rows.select(fact.columns)
+    def per_view(self, fact: DataFrame, bundling: Bundling | None = None) -> DataFrame:
+        """Give a fact's rows, of all years, once for every view that shows them.
 
-    def _shows_year(self, year: Column) -> Column:
-        return _passes("territory_id.years", year) if self.by_date else F.lit(True)
+        A fact whose sectors are bundled stays so, and is multiplied a bundle at a time.
+        """
+        columns = [*fact.columns, bundling and bundling.member]
+        kind = next((column for column in _KINDS if column in columns), _PLAIN)
+        if "province" in columns:
+            rows = fact.join(self.view_provinces.where(F.col("_kind") == kind), PROVINCE)
+        else:
+            views = self.views.where(F.col("_kind") == kind)
+            lanes = views.select(*TERRITORY, "_lane").distinct()
+            rows = fact.join(lanes, TERRITORY).join(views, [*TERRITORY, "_lane"])
+        if bundling:
+            rows = bundling.keep(rows, lambda member: _passes(F.col("_picked"), member))
+        elif kind != _PLAIN:
+            rows = rows.where(_passes(F.col("_picked"), F.col(kind)))
+        return rows.withColumn("territory_id", F.col("_view")).select(fact.columns)
+
+    def per_selection(self, rows: DataFrame) -> DataFrame:
+        """Give a view's rows their true territory, once for each ``selection_id`` that has it."""
+        named = rows.withColumn("_id", F.col("territory_id.id")).drop("territory_id")
+        return named.join(self.owners, "_id").drop("_id")

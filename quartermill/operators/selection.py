@@ -33,10 +33,6 @@ class Selection:
         """Lift the date slicers, for measures that look at other periods than the selected ones."""
         return replace(self, first_year=None, last_year=None, quarters=None)
 
-    def places_only(self) -> Self:
-        """Lift every slicer but those that name territories and provinces."""
-        return type(self)(territories=self.territories, provinces=self.provinces, areas=self.areas)
-
     def filter(self, fact: DataFrame) -> DataFrame:
         """Apply every slicer but ``official_only``, which takes a join with the province list."""
         columns = set(fact.columns)
@@ -55,7 +51,7 @@ class Selection:
         for column in columns & {"quarter_start", "date"}:
             fact = fact.where(self.shows(F.col(column)))
         if "gdp_year" in columns:
-            fact = self._by_year(fact, "gdp_year")
+            fact = fact.where(self.shows_year(F.col("gdp_year")))
         return fact
 
     def shows(self, date: Column) -> Column:
@@ -70,6 +66,15 @@ class Selection:
             passes &= F.quarter(date).isin(list(self.quarters))
         return passes
 
+    def shows_year(self, year: Column) -> Column:
+        """Tell whether a year passes the year slicers."""
+        passes = F.lit(True)
+        if self.first_year is not None:
+            passes &= year >= self.first_year
+        if self.last_year is not None:
+            passes &= year <= self.last_year
+        return passes
+
     def _in_areas(self, has_province: bool) -> Column:
         territory = F.col("territory_id")
         touched = territory.isin([area[0] for area in self.areas])
@@ -80,12 +85,5 @@ class Selection:
         is_picked_part = F.concat_ws(":", territory, "province").isin(parts)
         return touched & (territory.isin(whole) | is_picked_part)
 
-    def _by_year(self, fact: DataFrame, year: str) -> DataFrame:
-        if self.first_year is not None:
-            fact = fact.where(F.col(year) >= self.first_year)
-        if self.last_year is not None:
-            fact = fact.where(F.col(year) <= self.last_year)
-        return fact
-
 
 EVERYTHING = Selection()

@@ -1,78 +1,32 @@
 """Every measure on every page, under one selection or all saved ones, as a single long table."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.concurrency import run_each
 from quartermill.functions.periods import quarter_label
-from quartermill.model import PROVINCE, PROVINCE_QUARTER, TERRITORY
+from quartermill.model import TERRITORY
+from quartermill.operators.long_form import axis, cells
 from quartermill.operators.panel import QUARTERS_PER_YEAR, quarters_back
 from quartermill.operators.saved_selections import SavedSelections
 from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.plans.dashboard import overview, provinces, sectors, youth
-from quartermill.plans.dashboard.visuals import Facts, Slicers
-from quartermill.plans.star.facts import settle_facts
-from quartermill.sources.reports import Reports, bundle_industry
+from quartermill.plans.dashboard.settled import SettledFacts
+from quartermill.plans.dashboard.visuals import Facts
+from quartermill.sources.reports import Reports
 from quartermill.sources.tables import table_path
 from quartermill.storage import glob, stage
 
 
-@dataclass(frozen=True)
-class SlicedStar:
-    """The settled facts of a star schema, GDP included, as `Facts` under some slicers."""
-
-    tables: Mapping[str, DataFrame]
-    slicers: Slicers
-
-    def fact(self, name: str) -> DataFrame:
-        return self.slicers.selected(self.tables[name].withColumnRenamed("date", "quarter_start"))
-
-    def over_all_time(self) -> Self:
-        return replace(self, slicers=self.slicers.over_all_time())
-
-    def shows(self, date: Column) -> Column:
-        return self.slicers.shows(date)
-
-    def labour(self) -> DataFrame:
-        return self.fact("fact_labour_status")
-
-    def rates(self) -> DataFrame:
-        return self.labour().select(*PROVINCE_QUARTER, "unemployment_rate").dropna()
-
-    def industry_deliveries(self) -> DataFrame:
-        return self.fact("fact_industry_employment")
-
-    def industry_bundles(self) -> DataFrame:
-        return bundle_industry(self.industry_deliveries())
-
-    def youth(self) -> DataFrame:
-        return self.fact("fact_youth_national")
-
-    def gender_rates(self) -> DataFrame:
-        return self.fact("fact_gender_unemployment")
-
-    def sector_totals(self) -> DataFrame:
-        return self.fact("fact_national_sector_totals")
-
-    def neet(self) -> DataFrame:
-        return self.fact("fact_neet_by_province")
-
-    def gdp(self, metrics: list[str]) -> DataFrame:
-        gdp = self.tables["fact_provincial_gdp"].withColumnRenamed("year", "gdp_year")
-        known = gdp.select(*PROVINCE, "gdp_year", *metrics).dropna("all", subset=metrics)
-        return self.slicers.selected(known)
-
-
 class Visual(NamedTuple):
     """A chart or card: the query behind it, and which columns are its numbers and its labels."""
 
     name: str
-    query: Callable[[SlicedStar], DataFrame]
+    query: Callable[[SettledFacts], DataFrame]
     measures: list[str]
     labels: tuple[str, ...] = ()
 
@@ -104,7 +58,7 @@ VISUALS = [
     # The provincial page.
     Visual("map_and_ranking", provinces.ranked_in_territory, ["mean_rate", "territory_rank"]),
     Visual("gdp_scatter", provinces.gdp_vs_unemployment.of, ["mean_gdp", "mean_rate"]),
-    Visual("rate_lines", SlicedStar.rates, ["unemployment_rate"]),
+    Visual("rate_lines", SettledFacts.rates, ["unemployment_rate"]),
     # The youth page.
     Visual("youth_lines", youth.youth_gap.of, ["youth_rate", "overall_rate", "gap_pp"]),
     Visual("gender_lines", youth.gender_gap.of, ["women_rate", "men_rate", "gap_pp"]),
@@ -116,12 +70,12 @@ VISUALS = [
     # The projections page. Trends are fitted to all history: slicers hide forecasts, not evidence.
     Visual(
         "forecast_lines",
-        lambda star: star.fact("fact_projections"),
+        SettledFacts.projections,
         ["projected_rate", "projected_rate_lower", "projected_rate_upper"],
     ),
     Visual(
         "trend_table",
-        lambda star: star.fact("fact_trend_summary"),
+        SettledFacts.trend_summary,
         [
             "current_rate",
             "projected_rate_2yrs",
@@ -139,7 +93,14 @@ VISUALS = [
         ["gap_pp"],
         ("high_province", "low_province"),
     ),
+    Visual(
+        "rate_bands",
+        provinces.persistent_rate_bands.of,
+        ["quarters_low", "quarters_high", "longest_high_spell"],
+        ("band",),
+    ),
     Visual("youth_gap", youth.youth_gap_trend.of, ["mean_gap_pp", "slope_per_quarter_pp"]),
+    Visual("gender_gap_by_phase", youth.gender_gap_in_contractions.of, ["years", "mean_gap_pp"]),
     Visual(
         "sector_change",
         sectors.sector_change_since.of,
@@ -154,35 +115,25 @@ def _in_long_form(visual: Visual, rows: DataFrame) -> DataFrame:
     if "quarter_start" in rows.columns:
         rows = rows.withColumn("period", quarter_label("quarter_start"))
     present = rows.columns
-    axes = (
-        F.col(axis) if axis in present else F.lit(None).cast("string").alias(axis)
-        for axis in ("province", "sector", "period", "scenario")
-    )
-
-    def cell(name: str, value: Column, label: Column) -> Column:
-        value, label = value.cast("double").alias("value"), label.cast("string").alias("label")
-        return F.struct(F.lit(name).alias("measure"), value, label)
-
-    cells = F.array(
-        *(cell(name, F.col(name), F.lit(None)) for name in visual.measures),
-        *(cell(name, F.lit(None), F.col(name)) for name in visual.labels),
+    return rows.select(
+        "selection_id",
+        F.lit(visual.name).alias("visual"),
+        *TERRITORY,
+        axis("province", ["province"], present),
+        axis("sector", ["sector"], present),
+        axis("period", ["period", "phase"], present),
+        axis("scenario", ["scenario"], present),
+        cells(rows, [*visual.measures, *visual.labels], "measure"),
     )
-    return rows.select(F.lit(visual.name).alias("visual"), *TERRITORY, *axes, F.inline(cells))
-
-
-def all_measures(spark: SparkSession, star: SlicedStar) -> DataFrame:
-    """Give a row per ``visual``, territory, point on the visual's axes and ``measure``.
 
-    A measure is a ``value`` or a ``label``. The axes that a visual lacks are null.
-    """
-    tables = run_each(spark, lambda visual: _in_long_form(visual, visual.query(star)), VISUALS)
-    return reduce(DataFrame.unionByName, tables)
 
+def _all_measures(
+    spark: SparkSession, facts: SettledFacts, per_selection: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    def evaluate(visual: Visual) -> DataFrame:
+        return _in_long_form(visual, per_selection(visual.query(facts)))
 
-def _places(tables: Mapping[str, DataFrame]) -> DataFrame:
-    keys = (rows.select(*(c for c in PROVINCE if c in rows.columns)) for rows in tables.values())
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
-    return stage(stacked.distinct(), "places")
+    return reduce(DataFrame.union, run_each(spark, evaluate, VISUALS))
 
 
 def dashboard_measures_under_selection(
@@ -190,21 +141,21 @@ def dashboard_measures_under_selection(
 ) -> DataFrame:
     """Evaluate all the dashboard's measures under every saved selection, or under a given one.
 
-    The rows are those of `all_measures`, with a ``selection_id`` that is null for a given
-    selection. A folder without saved selections is shown whole. Each fact is settled once, however
-    many selections and visuals use it. Clicking a bar or a map area to cross-filter is the same as
-    adding it to the selection.
+    There is a row per ``selection_id``, ``visual``, territory, point on the visual's axes and
+    ``measure``, which is a ``value`` or a ``label``. The axes that a visual lacks are null, and so
+    is the id of a given selection. A folder without saved selections is shown whole.
+
+    Each fact is settled once and joined to the selections once, however many visuals use it.
+    Clicking a bar or a map area to cross-filter is the same as adding it to the selection.
     """
-    if selection is None and not glob(spark, table_path(data_dir, "dashboard_selections")):
-        selection = EVERYTHING
-    # No measure looks beyond the selected places, so only these are settled.
-    reports = Reports(spark, data_dir, (selection or EVERYTHING).places_only())
-    tables = settle_facts(reports, lambda name, rows: stage(rows, name), with_gdp=True)
-    if selection is not None:
-        rows = all_measures(spark, SlicedStar(tables, replace(reports, selection=selection)))
-        return rows.select(F.lit(None).cast("bigint").alias("selection_id"), "*")
+    reports = Reports(spark, data_dir, selection or EVERYTHING)
+    facts = SettledFacts.of_reports(reports)
+    if selection or not glob(spark, table_path(data_dir, "dashboard_selections")):
+        unsaved = F.lit(None).cast("bigint")
+        return _all_measures(spark, facts, lambda rows: rows.withColumn("selection_id", unsaved))
     saved = SavedSelections.of(
-        reports.table("dashboard_selections"), reports.table("selection_areas"), _places(tables)
+        reports.table("dashboard_selections"),
+        reports.table("selection_areas"),
+        stage(facts.places(), "places"),
     )
-    rows = all_measures(spark, SlicedStar(tables, saved)).select("territory_id.selection_id", "*")
-    return rows.withColumn("territory_id", F.col("territory_id.territory_id"))
+    return _all_measures(spark, facts.per_view(saved), saved.per_selection)

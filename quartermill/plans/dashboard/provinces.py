@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import round_to
 from quartermill.functions.periods import quarter_index, quarter_label, quarter_sort
 from quartermill.model import PROVINCE, PROVINCE_QUARTER, TERRITORY, TERRITORY_QUARTER
-from quartermill.operators.names import keep_official
 from quartermill.operators.ordered import with_position, with_rank
 from quartermill.operators.panel import annual_means
 from quartermill.plans.dashboard.visuals import Facts, visual
@@ -71,10 +70,9 @@ def gdp_vs_unemployment(facts: Facts) -> DataFrame:
 
 
 @visual
-def province_time_series(reports: Reports) -> DataFrame:
+def province_time_series(facts: Facts) -> DataFrame:
     """List the official provinces' quarterly rates, with each row's ``position`` in the chart."""
-    rates = reports.labour().select(*PROVINCE_QUARTER, "unemployment_rate")
-    official = pin(keep_official(rates, reports.table("provinces")))
+    official = pin(facts.official(facts.labour().select(*PROVINCE_QUARTER, "unemployment_rate")))
     return with_position(official, TERRITORY, ["province", "quarter_start"]).select(
         *PROVINCE_QUARTER,
         quarter_label("quarter_start").alias("quarter_label"),

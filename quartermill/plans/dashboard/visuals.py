@@ -9,24 +9,12 @@ from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.sources.reports import Reports
 
 
-class Slicers(Protocol):
-    """One selection or many, ready to be applied to facts."""
-
-    def selected(self, fact: DataFrame) -> DataFrame:
-        """Keep the rows that pass every slicer whose dimension they have."""
-
-    def over_all_time(self) -> Self:
-        """Lift the date slicers, for measures that look at other periods than the selected ones."""
-
-    def shows(self, date: Column) -> Column:
-        """Tell whether a date passes the date slicers."""
-
-
 class Facts(Protocol):
-    """The facts under some slicers: raw `Reports`, or the settled tables of a star schema."""
+    """The facts under some slicers: raw `Reports`, or `SettledFacts`."""
 
     def over_all_time(self) -> Self: ...
     def shows(self, date: Column) -> Column: ...
+    def official(self, rows: DataFrame) -> DataFrame: ...
     def labour(self) -> DataFrame: ...
     def rates(self) -> DataFrame: ...
     def industry_deliveries(self) -> DataFrame: ...

@@ -4,18 +4,15 @@ Each ``fact_*`` job exports its table as CSV to ``output_dir/<name>``, replacing
 and returns the rows as they read back.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.model import RELEASE
 from quartermill.operators.forecast import TWO_YEARS, project_scenarios, summarise_trends
 from quartermill.plans.facts import sheets
 from quartermill.plans.facts.catalog import export_and_count, export_fact
-from quartermill.sources.archive import read_archive
-from quartermill.sources.layout import SHEETS
+from quartermill.sources.archive import read_archive, read_archive_by_sheet
 from quartermill.sources.tables import read_table
-from quartermill.storage import scratch_folder, stage
+from quartermill.storage import scratch_folder
 
 
 def _provinces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +121,8 @@ def export_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export all ten facts of the archive and count each release's rows in the written files."""
-    tabs = read_archive(spark, data_dir)
-    by_sheet = stage(tabs.sheets(*SHEETS).cells, "cells", partition_by=["sheet"])
     return export_and_count(
-        sheets.all_facts(replace(tabs, cells=by_sheet), _provinces(spark, data_dir)),
-        releases=tabs.cells.select(RELEASE).distinct(),
+        sheets.all_facts(read_archive_by_sheet(spark, data_dir), _provinces(spark, data_dir)),
+        releases=read_table(spark, data_dir, "sheet_cells").select(RELEASE).distinct(),
         output_dir=output_dir or scratch_folder(spark, "facts"),
     )

@@ -17,10 +17,11 @@ from quartermill.storage import scratch_folder
 
 
 class Fact(NamedTuple):
-    """A fact's own columns, in DDL, and the order of its exported rows, if it has one."""
+    """A fact's own columns in DDL, its key within a scope, and whether it is exported in order."""
 
     columns: str
-    order: tuple[str, ...] = ()
+    key: tuple[str, ...]
+    is_sorted: bool = False
 
 
 _CALENDAR = "year int, quarter int, quarter_label string"
@@ -29,41 +30,55 @@ FACTS = {
     "fact_labour_status": Fact(
         f"province string, date date, {doubles(LABOUR_METRICS)}, {_CALENDAR}, "
         "unemployment_rate_qoq double, unemployment_rate_yoy double",
-        order=("province", "date"),
+        key=("province", "date"),
+        is_sorted=True,
     ),
     "fact_youth_national": Fact(
         "date date, population double, labour_force double, employed double, unemployed double, "
-        "unemployment_rate double, age_group string"
+        "unemployment_rate double, age_group string",
+        key=("date",),
+    ),
+    "fact_industry_employment": Fact(
+        "sector string, province string, date date, employed double",
+        key=("sector", "province", "date"),
+    ),
+    "fact_provincial_gdp": Fact(
+        f"province string, year int, {doubles(GDP_METRICS)}", key=("province", "year")
     ),
-    "fact_industry_employment": Fact("sector string, province string, date date, employed double"),
-    "fact_provincial_gdp": Fact(f"province string, year int, {doubles(GDP_METRICS)}"),
     "fact_unemployment_gdp_annual": Fact(
         f"province string, year int, {doubles(ANNUAL_METRICS)}, {doubles(GDP_METRICS)}, "
-        "gdp_per_employed_person double"
+        "gdp_per_employed_person double",
+        key=("province", "year"),
     ),
     "fact_gender_unemployment": Fact(
-        f"date date, gender string, unemployment_rate double, {_CALENDAR}"
+        f"date date, gender string, unemployment_rate double, {_CALENDAR}", key=("date", "gender")
     ),
     "fact_neet_by_province": Fact(
-        f"province string, date date, {_CALENDAR}, neet_thousands double"
+        f"province string, date date, {_CALENDAR}, neet_thousands double", key=("province", "date")
     ),
     "fact_national_sector_totals": Fact(
         f"sector string, date date, {_CALENDAR}, employed_thousands double, "
         "employed_yoy_growth double, sector_share_pct double, rank_by_employment int",
-        order=("sector", "date"),
+        key=("sector", "date"),
+        is_sorted=True,
     ),
     "fact_projections": Fact(
         f"province string, date date, {_CALENDAR}, projected_rate double, "
         "projected_rate_upper double, projected_rate_lower double, is_projection boolean, "
-        "scenario string"
+        "scenario string",
+        key=("province", "date", "scenario"),
     ),
     "fact_trend_summary": Fact(
         "province string, current_rate double, projected_rate_2yrs double, change_in_2yrs double, "
         "trend_direction string, slope_per_quarter_pp double, r_squared double, "
-        "data_points_used int"
+        "data_points_used int",
+        key=("province",),
     ),
 }
 
+# Builds one or more facts, by name.
+type Step = Callable[[], Mapping[str, DataFrame]]
+
 
 def fact_schema(name: str, scope: list[str] = RELEASE) -> StructType:
     """Give a fact's schema: the ids of its ``scope`` (release or territory), then its columns."""
@@ -76,7 +91,7 @@ def export_fact(
 ) -> DataFrame:
     """Write a fact to ``output_dir/name`` as CSV, replacing earlier output, and read it back."""
     output_dir = output_dir or scratch_folder(rows.sparkSession, "facts")
-    order = [*scope, *FACTS[name].order] if FACTS[name].order else []
+    order = [*scope, *FACTS[name].key] if FACTS[name].is_sorted else []
     return export_csv(rows.to(fact_schema(name, scope)), f"{output_dir}/{name}", order)
 
 
@@ -87,26 +102,34 @@ def read_fact(
     return read_csv(spark, f"{output_dir}/{name}", fact_schema(name, scope))
 
 
-def export_and_count(
-    steps: Iterable[Callable[[], Mapping[str, DataFrame]]], releases: DataFrame, output_dir: str
-) -> DataFrame:
+def build_each(
+    spark: SparkSession, steps: Iterable[Step], store: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Run the steps and store their facts side by side; give by name what ``store`` returns."""
+
+    def run(step: Step) -> Iterable[tuple[str, DataFrame]]:
+        facts = step()
+        return zip(facts, run_each(spark, lambda name: store(name, facts[name]), facts))
+
+    return dict(chain.from_iterable(run_each(spark, run, steps)))
+
+
+def export_and_count(steps: Iterable[Step], releases: DataFrame, output_dir: str) -> DataFrame:
     """Build and export facts side by side, then count each release's rows in the written files.
 
     Every release in ``releases`` gets a ``row_count`` for every ``table_name``, if only zero.
     """
-    spark = releases.sparkSession
 
-    def export(fact: tuple[str, DataFrame]) -> DataFrame:
-        name, rows = fact
+    def export(name: str, rows: DataFrame) -> DataFrame:
         written = export_fact(name, rows, output_dir)
         return written.select(*RELEASE, F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
 
-    exported = run_each(spark, lambda step: run_each(spark, export, step().items()), steps)
+    exported = build_each(releases.sparkSession, steps, export)
     expected = releases.select(
         *RELEASE, F.explode(F.lit(list(FACTS))).alias("table_name"), F.lit(0).alias("rows")
     )
     return (
-        reduce(DataFrame.unionByName, chain.from_iterable(exported), expected)
+        reduce(DataFrame.unionByName, exported.values(), expected)
         .groupBy(*RELEASE, "table_name")
         .agg(F.sum("rows").alias("row_count"))
     )

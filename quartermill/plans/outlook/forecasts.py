@@ -8,14 +8,18 @@ from quartermill.model import PROVINCE, SERIES, TERRITORY
 from quartermill.operators.forecast import (
     BASELINE,
     NON_NEGATIVE,
+    SCENARIOS,
     TWO_YEARS,
+    Scenario,
     project,
     project_scenarios,
     replay_forecasts,
     summarise_trends,
 )
 from quartermill.operators.ordered import with_position
+from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.operators.trend import fit_lines, training_points
+from quartermill.plans.dashboard.visuals import Facts, visual
 from quartermill.plans.facts.catalog import export_fact
 from quartermill.plans.outlook.trends import rate_models, rate_points
 from quartermill.sources.reports import Reports, has_employment
@@ -41,26 +45,46 @@ def fact_trend_summary(
     return export_fact("fact_trend_summary", rows, output_dir, TERRITORY)
 
 
-def worsening_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each territory's worsening provinces, highest two-year projection first."""
+@visual
+def worsening_outlook(facts: Facts) -> DataFrame:
+    """List each territory's worsening provinces, highest two-year projection first.
+
+    Projections that round alike go by name. Trends are fitted to all history, whatever the dates.
+    """
     worsening = (
-        summarise_trends(rate_models(Reports(spark, data_dir).labour()), PROVINCE)
+        summarise_trends(rate_models(facts.over_all_time().labour()), PROVINCE)
         .where(F.col("trend_direction") == "Worsening")
         .select(*PROVINCE, "current_rate", "projected_rate_2yrs", "slope_per_quarter_pp")
     )
     return with_position(pin(worsening), TERRITORY, [F.desc("projected_rate_2yrs"), "province"])
 
 
-def actual_and_forecast(spark: SparkSession, data_dir: str, horizon: int = TWO_YEARS) -> DataFrame:
-    """Put each province's history and its baseline forecast with bands on one timeline."""
-    rates = Reports(spark, data_dir).rates()
+def _one_scenario(selection: Selection) -> Scenario:
+    known = {scenario.name: scenario for scenario in SCENARIOS}
+    name, *others = set(selection.scenarios or [BASELINE.name])
+    if others or name not in known:
+        raise ValueError(f"a timeline shows exactly one of the scenarios {', '.join(known)}")
+    return known[name]
+
+
+def actual_and_forecast(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, horizon: int = TWO_YEARS
+) -> DataFrame:
+    """Put each province's history and its forecast with bands on one timeline.
+
+    The forecast starts in the quarter after a province's own last rate, under the selected scenario
+    or else the baseline. A series too short to fit has only its history. Date slicers cut the
+    timeline, and leave the fit as it is.
+    """
+    reports, scenario = Reports(spark, data_dir, selection), _one_scenario(selection)
+    rates = reports.over_all_time().rates()
     history = rates.select(
         *PROVINCE,
         F.col("quarter_start").alias("date"),
         F.col("unemployment_rate").alias("rate"),
         F.lit(False).alias("is_projection"),
     )
-    forecast = project_scenarios(rate_models(rates), PROVINCE, horizon, [BASELINE]).select(
+    forecast = project_scenarios(rate_models(rates), PROVINCE, horizon, [scenario]).select(
         *PROVINCE,
         "date",
         F.col("projected_rate").alias("rate"),
@@ -68,7 +92,8 @@ def actual_and_forecast(spark: SparkSession, data_dir: str, horizon: int = TWO_Y
         F.col("projected_rate_upper").alias("rate_upper"),
         "is_projection",
     )
-    return forecast.unionByName(history, allowMissingColumns=True)
+    timeline = forecast.unionByName(history, allowMissingColumns=True)
+    return timeline.where(reports.shows(F.col("date")))
 
 
 def sector_employment_forecast(

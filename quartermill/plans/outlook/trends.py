@@ -14,6 +14,7 @@ from quartermill.operators.trend import (
     fit_seasonal_lines,
     training_points,
 )
+from quartermill.plans.dashboard.visuals import Facts, visual
 from quartermill.sources.reports import Reports
 from quartermill.storage import scratch_folder, write_parquet
 
@@ -55,9 +56,10 @@ def with_significance(models: DataFrame) -> DataFrame:
     )
 
 
-def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+@visual
+def trend_significance(facts: Facts) -> DataFrame:
     """Call a trend ``rising`` or ``falling`` only if its slope's 95% interval excludes zero."""
-    return with_significance(rate_models(Reports(spark, data_dir).labour()))
+    return with_significance(rate_models(facts.over_all_time().labour()))
 
 
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:

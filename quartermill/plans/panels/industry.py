@@ -8,16 +8,23 @@ from quartermill.model import PROVINCE, SERIES_QUARTER, TERRITORY_QUARTER
 from quartermill.operators.balancing import balance_matrices
 from quartermill.operators.bundles import UNUSUAL
 from quartermill.operators.panel import QUARTERS_PER_YEAR, quarters_back, with_sector_metrics
+from quartermill.plans.dashboard.visuals import Facts, visual
 from quartermill.sources.reports import BY_SECTOR, Reports, has_employment
 
 
-def same_period_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every series' employment with the same calendar quarter a year earlier."""
-    bundles = Reports(spark, data_dir).industry_bundles()
+@visual
+def same_period_last_year(facts: Facts) -> DataFrame:
+    """Compare every series' employment with the same calendar quarter a year earlier.
+
+    That quarter may lie before the selected dates. Without it there is no change, and from a base
+    of zero no growth.
+    """
+    bundles = facts.over_all_time().industry_bundles()
     earlier = quarters_back("employed", QUARTERS_PER_YEAR, [*PROVINCE, UNUSUAL])
     paired = bundles.withColumn("employed_last_year", earlier)
+    shown = paired.where(facts.shows(F.col("quarter_start")))
     change = F.col("employed") - F.col("employed_last_year")
-    return BY_SECTOR.unpack(paired, "employed", "employed_last_year").select(
+    return BY_SECTOR.unpack(shown, "employed", "employed_last_year").select(
         *SERIES_QUARTER,
         "employed",
         "employed_last_year",

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.model import ANNUAL_METRICS, PROVINCE, PROVINCE_QUARTER
+from quartermill.model import ANNUAL_METRICS, GDP_METRICS, PROVINCE, PROVINCE_QUARTER
 from quartermill.operators.panel import annual_means, carry_forward, quarters_back
+from quartermill.plans.dashboard.visuals import Facts, visual
 from quartermill.plans.facts.measures import with_gdp_per_worker
 from quartermill.sources.reports import Reports
 
 
-def previous_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+@visual
+def previous_quarter(facts: Facts) -> DataFrame:
     """Compare each unemployment rate with the previous calendar quarter's; null across a gap."""
     return (
-        Reports(spark, data_dir)
+        facts.over_all_time()
         .labour()
         .select(*PROVINCE_QUARTER, "unemployment_rate")
         .withColumn("previous_rate", quarters_back("unemployment_rate", 1, PROVINCE))
         .withColumn("change_pp", F.col("unemployment_rate") - F.col("previous_rate"))
+        .where(facts.shows(F.col("quarter_start")))
     )
 
 
@@ -30,20 +33,33 @@ def panel_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def annual_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the labour panel to calendar years. Head counts are levels and are never summed."""
-    return annual_means(Reports(spark, data_dir).labour(), PROVINCE, ANNUAL_METRICS)
+@visual
+def annual_rollup(facts: Facts) -> DataFrame:
+    """Average the labour panel to calendar years. Head counts are levels and are never summed.
 
+    A partial year stays, and ``quarters`` says how partial. Withheld figures are left out of the
+    means, so a year with none has nulls.
+    """
+    return annual_means(facts.labour(), PROVINCE, ANNUAL_METRICS)
 
-def gdp_metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the GDP reports to one column per metric, averaging repeated estimates."""
-    return Reports(spark, data_dir).gdp()
 
+@visual
+def gdp_metric_pivot(facts: Facts) -> DataFrame:
+    """Widen the GDP reports to one column per metric, averaging repeated estimates.
 
-def annual_gdp_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each province's yearly labour means beside its reported GDP, with output per worker."""
-    gdp = gdp_metric_pivot(spark, data_dir).withColumnRenamed("gdp_year", "year")
-    return with_gdp_per_worker(annual_rollup(spark, data_dir).join(gdp, [*PROVINCE, "year"]))
+    An estimate that comes twice counts twice. A year without any figure has no row.
+    """
+    return facts.gdp(GDP_METRICS)
+
+
+@visual
+def annual_gdp_join(facts: Facts) -> DataFrame:
+    """Set each province's yearly labour means beside its reported GDP, with output per worker.
+
+    Only the years that both sides have are kept. Output per worker is null where nobody works.
+    """
+    gdp = gdp_metric_pivot.of(facts).withColumnRenamed("gdp_year", "year")
+    return with_gdp_per_worker(annual_rollup.of(facts).join(gdp, [*PROVINCE, "year"]))
 
 
 def youth_cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,14 +44,18 @@ def best_known_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_report_tables(figures: DataFrame) -> dict[str, DataFrame]:
     """Reshape `newest_figures` into the five ``*_reports`` tables, by name.
 
-    Each labour row becomes a report of its own, received now.
+    Each labour row becomes a report of its own. Its id is a hash of its key, and it counts as
+    received when its quarter ended, so the same figures always give the same tables.
     """
 
     def on(*sheets: str) -> DataFrame:
         rows = figures.where(F.col("sheet").isin(*sheets))
         return rows.withColumnRenamed("period_start", "quarter_start")
 
-    delivery = {"report_id": F.monotonically_increasing_id(), "received_at": F.localtimestamp()}
+    delivery = {
+        "report_id": F.xxhash64(*PROVINCE_QUARTER),
+        "received_at": F.add_months("quarter_start", 3).cast("timestamp_ntz"),
+    }
     tables = {
         "labour_reports": on(layout.LABOUR_SHEET)
         .where(F.isnotnull("province"))

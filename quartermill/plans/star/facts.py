@@ -19,9 +19,9 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def settle_facts(
-    reports: Reports, store: Callable[[str, DataFrame], DataFrame], with_gdp: bool = False
+    reports: Reports, store: Callable[[str, DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
-    """Pass the eight facts, and GDP if wanted, to ``store``; give by name what it returns.
+    """Pass the eight facts to ``store``; give by name what it returns.
 
     Each has its declared schema. The forecasts are fitted to the stored labour fact.
     """
@@ -51,6 +51,4 @@ def settle_facts(
             _dated(reports.sector_totals()), TERRITORY, "employed_thousands", "date"
         ),
     }
-    if with_gdp:
-        facts["fact_provincial_gdp"] = reports.gdp().withColumnRenamed("gdp_year", "year")
     return store_all(facts)

@@ -1,7 +1,7 @@
 """Loading the dashboard's model: write a new version, check it, and only then publish it."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,21 @@ DIMENSION_SCHEMAS = {
     ),
 }
 
-# These facts keep every key of their input table, so their key counts can stand in for it.
-_SAME_KEYS = {
-    "labour_reports": "fact_labour_status",
-    "industry_reports": "fact_industry_employment",
+# The facts whose key counts can stand in for an input table in the dimensions.
+_FACTS_OF = {
+    "labour_reports": ["fact_labour_status"],
+    "industry_reports": ["fact_industry_employment"],
+    "age_reports": ["fact_youth_national"],
+    "indicator_reports": [
+        "fact_gender_unemployment",
+        "fact_neet_by_province",
+        "fact_national_sector_totals",
+    ],
+    "gdp_reports": ["fact_provincial_gdp"],
 }
 
+type Store = Callable[[str, DataFrame], DataFrame]
+
 
 class IntegrityError(RuntimeError):
     """The stored tables do not form a sound star schema."""
@@ -122,21 +131,29 @@ def current_model_folder(spark: SparkSession, output_dir: str) -> str | None:
     return f"{output_dir}/model-{version:06d}" if version else None
 
 
-def store_model(reports: Reports, output_dir: str, with_gdp: bool = False) -> Model:
-    """Write and check a new version under ``output_dir``. Its audit, written last, publishes it."""
-    spark = reports.spark
+def store_model(
+    spark: SparkSession,
+    settle: Callable[[Store], dict[str, DataFrame]],
+    inputs: Mapping[str, DataFrame],
+    output_dir: str,
+) -> Model:
+    """Write and check a new version under ``output_dir``. Its audit, written last, publishes it.
+
+    ``settle`` stores the facts. The dimensions cover their keys and those of the ``inputs``, which
+    are ``provinces`` and any report tables that have keys without facts.
+    """
     folder = f"{output_dir}/model-{_last_version(spark, output_dir) + 1:06d}"
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return write_parquet(rows, f"{folder}/{name}")
 
-    facts = settle_facts(reports, store, with_gdp)
+    facts = settle(store)
     counts = stage(count_keys(facts), "key-counts")
 
     def keys_of(table: str) -> DataFrame:
-        if table not in _SAME_KEYS:
-            return reports.table(table)
-        own = counts.where(F.col("table_name") == _SAME_KEYS[table])
+        if table in inputs:
+            return inputs[table]
+        own = counts.where(F.col("table_name").isin(_FACTS_OF[table]))
         span = F.array(F.array_min("dates"), F.array_max("dates"))
         return own.withColumn("quarter_start", F.explode(span))
 
@@ -184,6 +201,13 @@ def star_schema_refresh(
     of quarters.
     """
     database = database or (DATABASE if output_dir else TRIAL_DATABASE)
-    model = store_model(Reports(spark, data_dir), output_dir or scratch_folder(spark, "star"))
+    reports = Reports(spark, data_dir)
+    with_further_keys = ["provinces", "age_reports", "indicator_reports", "gdp_reports"]
+    model = store_model(
+        spark,
+        partial(settle_facts, reports),
+        {name: reports.table(name) for name in with_further_keys},
+        output_dir or scratch_folder(spark, "star"),
+    )
     _publish(spark, model, database)
     return model.audit

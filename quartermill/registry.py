@@ -10,8 +10,8 @@ from quartermill.plans.intake import workbooks
 from quartermill.plans.outlook import forecasts, pooled_model, trends
 from quartermill.plans.panels import industry, labour, peers
 from quartermill.plans.quality import consistency, profiles, sheets
+from quartermill.plans.revisions import best_known, merged_model, releases
 from quartermill.plans.revisions import labour as labour_revisions
-from quartermill.plans.revisions import best_known, releases
 from quartermill.plans.star import dimensions, refresh
 
 type Report = Callable[..., DataFrame]
@@ -51,6 +51,8 @@ GROUPS: dict[str, list[Report]] = {
         releases.release_merge,
         releases.release_diff,
         best_known.best_known_figures,
+        merged_model.best_known_facts,
+        merged_model.best_known_dashboard,
     ],
     "Panels": [
         labour.previous_quarter,

@@ -1,9 +1,13 @@
 """The archive of releases that are already held as cells."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from quartermill.operators.crosstab import CrossTabs
+from quartermill.sources.layout import SHEETS
 from quartermill.sources.tables import read_table
+from quartermill.storage import stage
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> CrossTabs:
@@ -12,3 +16,9 @@ def read_archive(spark: SparkSession, data_dir: str) -> CrossTabs:
         cells=read_table(spark, data_dir, "sheet_cells"),
         layout=read_table(spark, data_dir, "sheet_layouts"),
     )
+
+
+def read_archive_by_sheet(spark: SparkSession, data_dir: str) -> CrossTabs:
+    """Store the archive's cells by sheet first, for a job in which each step reads one of them."""
+    tabs = read_archive(spark, data_dir)
+    return replace(tabs, cells=stage(tabs.sheets(*SHEETS).cells, "cells", partition_by=["sheet"]))

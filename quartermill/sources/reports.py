@@ -37,6 +37,16 @@ def has_employment() -> Column:
     return F.isnotnull("employed")
 
 
+def official_neet(
+    sent: DataFrame, provinces: DataFrame, aliases: DataFrame | None = None
+) -> DataFrame:
+    """Give NEET levels by official province; spellings that report one quarter are averaged."""
+    trimmed = sent.withColumn("province", trim("province"))
+    named = trimmed if aliases is None else resolve_aliases(trimmed, aliases)
+    official = keep_official(named, provinces)
+    return official.groupBy(PROVINCE_QUARTER).agg(F.avg("neet_thousands").alias("neet_thousands"))
+
+
 @dataclass(frozen=True)
 class Reports:
     """Lazy views of a data folder, each with one row per key and filtered by ``selection``.
@@ -71,9 +81,13 @@ class Reports:
         """Apply the selection to a fact. Filters on its keys find their own way to the scan."""
         fact = self.selection.filter(fact)
         if self.selection.official_only and "province" in fact.columns:
-            return keep_official(fact, self.table("provinces"))
+            return self.official(fact)
         return fact
 
+    def official(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of the provinces on the official list."""
+        return keep_official(rows, self.table("provinces"))
+
     def labour(self) -> DataFrame:
         """Give each province and quarter's newest report; a revision replaces the whole row."""
         if self.settled_labour is not None:
@@ -128,13 +142,8 @@ class Reports:
         Senders' spellings are resolved; where several report one quarter, they are averaged.
         """
         sent = self._indicator("neet_thousands", "province")
-        trimmed = sent.withColumn("province", trim("province"))
-        named = resolve_aliases(trimmed, self.table("province_aliases"))
-        return (
-            self.selected(keep_official(named, self.table("provinces")))
-            .groupBy(PROVINCE_QUARTER)
-            .agg(F.avg("neet_thousands").alias("neet_thousands"))
-        )
+        names = self.table("provinces"), self.table("province_aliases")
+        return self.selection.filter(official_neet(sent, *names))
 
     def gdp(self, metrics: list[str] = GDP_METRICS) -> DataFrame:
         """Give GDP by province and ``gdp_year``, a column per metric; estimates are averaged."""

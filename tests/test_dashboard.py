@@ -1,11 +1,16 @@
 """Every visual under saved selections, against values worked out by hand."""
 
+import shutil
 from itertools import product
 
 import pytest
 
 from quartermill.operators.selection import Selection
-from quartermill.plans.dashboard import measures, overview, sectors
+from quartermill.plans.dashboard import measures, overview, sectors, settled
+from quartermill.sources.tables import SCHEMAS, table_path
+from quartermill.storage import stage
+from tests.support.compare import assert_same_rows
+from tests.support.plans import plan
 from tests.support.tables import labour_report, quarter, values, write_tables
 
 # Quarter n counts from 2019, so 2020 is 4 to 7.
@@ -18,6 +23,7 @@ SELECTIONS = [
     (3, None, None, None),
     (4, [2021, 2019], None, "baseline"),
     (5, [None], None, None),
+    (6, [2019, 2021, 2021], ["y"], None),
 ]
 AREAS = [
     *[(1, 1, "a")] * 2,
@@ -26,6 +32,7 @@ AREAS = [
     (4, 1, "a"),
     (4, 1, None),
     (5, 1, "A"),
+    (6, 1, None),
     (99, 1, None),
 ]
 
@@ -101,7 +108,9 @@ ONE_PROVINCE_IN_2020 = {
     "forecast_lines": (None, []),
     "trend_table": (None, [21, 29, 8, 0.996, 1, 12, "Worsening"]),
     "provincial_gap": ("Q1 2020", [0, "a", "a"]),
+    "rate_bands": (None, [4, 0, 0, "always_low"]),
     "youth_gap": (None, []),
+    "gender_gap_by_phase": ("growth", [1, 5]),
     "sector_change": (None, [3, 37.5, "all_up"]),
     "steady_growth": (None, [1, 0]),
 }
@@ -118,7 +127,7 @@ def test_provinces_are_picked_per_territory(table):
     assert not table.duplicated([*KEY, "measure"]).any()
     assert shown(table, 1, "cards", territory_id=2)["mean_rate"] == 60
     territories = table.groupby("selection_id")["territory_id"].agg(set).to_dict()
-    assert territories == {1: {1, 2}, 2: {1}, 3: {1, 2, 3}, 4: {1}}
+    assert territories == {1: {1, 2}, 2: {1}, 3: {1, 2, 3}, 4: {1}, 6: {1}}
 
 
 def test_a_future_year_and_a_scenario_show_only_that_forecast(table):
@@ -146,6 +155,44 @@ def test_a_whole_territory_beside_its_province_and_years_with_a_gap(table):
     assert shown(table, 4, "forecast_lines") == {}
 
 
+def test_selections_share_the_views_that_their_slicers_leave_alike(table):
+    assert shown(table, 6, "cards") == shown(table, 4, "cards")
+    assert shown(table, 4, "treemap", sector="y") == {"employed": 9, "share_pct": 36}
+    assert shown(table, 6, "treemap") == {"employed": 9, "share_pct": 100}
+
+
+def test_the_large_facts_meet_the_distinct_views_in_one_join_each(spark, data, monkeypatch):
+    stored = {}
+
+    def store(rows, label):
+        stored[label] = rows, stage(rows, label)
+        return stored[label][1]
+
+    monkeypatch.setattr(settled, "stage", store)
+    read_by_visuals = set(measures.dashboard_measures_under_selection(spark, data).inputFiles())
+    for name, n_views in (("labour", 6), ("industry_bundles", 4)):
+        joined, per_view = stored[name]
+        assert plan(joined).count("Join") == 1
+        assert read_by_visuals >= set(per_view.inputFiles())
+        assert not any(f"/{name}-" in path for path in read_by_visuals & set(joined.inputFiles()))
+        assert per_view.select("territory_id").distinct().count() == n_views
+
+
+def test_a_saved_selection_gives_what_it_would_if_it_were_given(spark, sample_dir, tmp_path):
+    data = write_tables(
+        tmp_path,
+        dashboard_selections=[(7, [*range(2020, 2028)], ["Trade", "Mining"], "Pessimistic")],
+    )
+    for name in SCHEMAS.keys() - {"dashboard_selections", "selection_areas"}:
+        shutil.copyfile(table_path(sample_dir, name), table_path(data, name))
+    given = Selection(2020, 2027, sectors=["Trade", "Mining"], scenarios=["Pessimistic"])
+    saved, expected = (
+        measures.dashboard_measures_under_selection(spark, data, selection).drop("selection_id")
+        for selection in (None, given)
+    )
+    assert_same_rows(saved, expected)
+
+
 def test_a_given_selection_reads_its_bases_outside_the_dates_too(spark, data):
     in_2020 = Selection(first_year=2020, last_year=2020, sectors=["x"])
     assert values(sectors.sector_change_since(spark, data, in_2020), "change") == [(3,)]
