@@ -10,6 +10,7 @@ so no reading is ever shuffled by territory.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +39,13 @@ def _in_range() -> Column:
     return F.col("col_no").between(F.col("first_col"), F.col("last_col"))
 
 
+@cache
+def _header_period() -> Column:
+    """Give a header cell's period. The expression is long, so all extracts share one."""
+    is_header = F.col("row_no") == F.col("header_row")
+    return F.when(is_header, period_from_label(F.col("cell_text"), F.col("axis")))
+
+
 def _highest_of_period(value: Column) -> Column:
     return F.max(value).over(Window.partitionBy(*RELEASE, *SECTION, "period_start"))
 
@@ -72,6 +80,7 @@ class CrossTabs:
     provinces: DataFrame | None = None
     keeps_totals: bool = False
     merges_releases: bool = False
+    orders_releases: bool = False
     # The province_no of each layout row, as far as is needed to tell whether the layout is small.
     _positions: list[int] | None = None
 
@@ -109,6 +118,14 @@ class CrossTabs:
         """
         return replace(self, merges_releases=True)
 
+    def in_order(self) -> Self:
+        """Deal the releases to all shuffle partitions in ranges, while they are still compact.
+
+        Sorting their readings by release then needs no shuffle. Nor are tasks merged for the small
+        size that period columns have before they expand into readings.
+        """
+        return replace(self, orders_releases=True)
+
     def form(self, reshape: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Reshape the layout for a join: in one task and broadcast, if it is small."""
         if self.has_small_layout:
@@ -190,16 +207,10 @@ class CrossTabs:
         """Give one row per period column, with ``values`` mapping row numbers to parsed cells."""
         row_no = F.explode(F.array("header_row", "row_no")).alias("row_no")
         to_read = self.form(lambda layout: layout.select(*SECTION, row_no, *_EXTENT).distinct())
-        is_header, text = F.col("row_no") == F.col("header_row"), F.col("cell_text")
         columns = (
             self.cells.join(to_read, ["sheet", "row_no"])
             .where(_in_range())
-            .withColumns(
-                {
-                    "period_start": F.when(is_header, period_from_label(text, F.col("axis"))),
-                    "value": parse(text),
-                }
-            )
+            .withColumns({"period_start": _header_period(), "value": parse(F.col("cell_text"))})
             .groupBy(*RELEASE, *SECTION, "axis", "col_no")
             .agg(
                 F.max("period_start").alias("period_start"),
@@ -213,7 +224,11 @@ class CrossTabs:
             columns = self.with_names(columns, self.provinces)
         # What is left of a release is bounded by the layout. Keeping it together lets every later
         # window and grouping within a release run without another shuffle.
-        columns = columns.repartition(*RELEASE)
+        if self.orders_releases:
+            partitions = int(columns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            columns = columns.repartitionByRange(partitions, *RELEASE)
+        else:
+            columns = columns.repartition(*RELEASE)
         if self.merges_releases:
             release = F.col("printed_in")
             columns = columns.withColumn("is_newest", release == _highest_of_period(release))

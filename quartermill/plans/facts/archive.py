@@ -44,7 +44,8 @@ def fact_labour_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export each province's quarterly labour status, with calendar columns and rate changes."""
-    rows = sheets.labour_status(read_archive(spark, data_dir), _provinces(spark, data_dir))
+    tabs = read_archive(spark, data_dir).in_order()
+    rows = sheets.labour_status(tabs, _provinces(spark, data_dir))
     return export_fact("fact_labour_status", rows, output_dir)
 
 
@@ -60,7 +61,8 @@ def fact_industry_employment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export employment by sector, province and quarter as a full grid."""
-    rows = sheets.industry_employment(read_archive(spark, data_dir), _provinces(spark, data_dir))
+    tabs = read_archive(spark, data_dir).in_order()
+    rows = sheets.industry_employment(tabs, _provinces(spark, data_dir))
     return export_fact("fact_industry_employment", rows, output_dir)
 
 
@@ -101,7 +103,7 @@ def fact_national_sector_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export territory-wide employment per sector, with yearly growth, share and latest rank."""
-    rows = sheets.national_sector_totals(read_archive(spark, data_dir))
+    rows = sheets.national_sector_totals(read_archive(spark, data_dir).in_order())
     return export_fact("fact_national_sector_totals", rows, output_dir)
 
 

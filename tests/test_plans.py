@@ -48,6 +48,15 @@ def test_work_within_a_release_needs_no_further_shuffle(spark, sample_dir):
     assert shuffles(plan(sheets.provincial_gdp(tabs, provinces))) == 2
 
 
+def test_releases_dealt_in_order_are_sorted_without_another_shuffle(spark, sample_dir):
+    tabs, provinces = read_archive(spark, sample_dir), read_table(spark, sample_dir, "provinces")
+    order = ["territory_id", "release_id", "province", "date"]
+    rows = sheets.labour_status(tabs.in_order(), provinces).orderBy(order)
+    assert shuffles(plan(rows)) == 2
+    keys = [[row[column] for column in order] for row in rows.collect()]
+    assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize(
     "name", ["layout_extract", "release_projections", "cell_quality_profile", "layout_label_check"]
 )
