@@ -3,8 +3,12 @@
 The matrix is tiled. Each block of rows reports its column counts to the blocks of columns, which
 answer with the columns that several documents hold. An n-gram that is in a third of all documents
 therefore travels once per block of rows, and one that is in a single document never comes back.
+
+Among millions of blocks a tile would hold a single n-gram. There the blocks form groups, and a
+relay combines what one group of row blocks has for one group of column blocks.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,6 +26,11 @@ from quartermill.llm.shuffles import pieces_for
 from quartermill.llm.words import Words
 
 TEXT_BYTES_PER_BLOCK = 4 << 20
+# Up to this many blocks, a tile has enough n-grams to outweigh its row without a relay.
+MAX_DIRECT_BLOCKS = 1 << 16
+
+_TILE = "sender long, receiver long, keys binary"
+_COUNTS, _ANSWERS = f"{_TILE}, counts binary", f"{_TILE}, tiers binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,11 +46,94 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], offsets_of(np.bincount(rows[new], minlength=len(texts)))
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """The tiles to, and the answers from, receivers that each stand for ``span`` column blocks."""
+
+    span: int
+
+    @property
+    def _key(self) -> type:
+        return np.uint32 if self.span == 1 else np.int64
+
+    def _read(self, tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, offsets = unpacked(tiles["keys"].combine_chunks(), self._key)
+        if self.span == 1:
+            keys = np.repeat(tiles["receiver"].to_numpy(), np.diff(offsets)) << 32 | keys
+        return keys, offsets
+
+    def send(self, sender: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Cut ascending addresses and their counts into a tile for each receiver."""
+        receivers = (addresses >> 32) // self.span
+        tiles = run_offsets(receivers)
+        return pa.table(
+            {
+                "sender": np.full(len(tiles) - 1, sender),
+                "receiver": receivers[tiles[:-1]],
+                "keys": packed(addresses.astype(self._key), tiles),
+                "counts": packed(counts.clip(max=2**16 - 1).astype(np.uint16), tiles),
+            }
+        )
+
+    def add_up(self, tiles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the tiles' distinct addresses, their totals, and which of them each entry is."""
+        columns, addresses = pd.factorize(self._read(tiles)[0])
+        counts, _ = unpacked(tiles["counts"].combine_chunks(), np.uint16)
+        return addresses, np.bincount(columns, counts), columns
+
+    def answer(self, tiles: pa.Table, tiers: np.ndarray) -> pa.Table:
+        """Cut tiles down to the entries with a tier above 0, which several documents hold."""
+        keys, offsets = unpacked(tiles["keys"].combine_chunks(), self._key)
+        shared = np.flatnonzero(tiers)
+        offsets = np.searchsorted(shared, offsets)
+        return (
+            tiles.select(["sender", "receiver"])
+            .append_column("keys", packed(keys[shared], offsets))
+            .append_column("tiers", packed(tiers[shared].astype(np.uint8), offsets))
+            .filter(np.diff(offsets) > 0)
+        )
+
+    def tiers_of(self, addresses: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Look addresses up in the answers."""
+        tiers, _ = unpacked(answers["tiers"].combine_chunks(), np.uint8)
+        return np.append(tiers, 0)[pd.Index(self._read(answers)[0]).get_indexer(addresses)]
+
+
+_DIRECT = _Hop(1)
+
+
+def _find_shared(tiles: pa.Table) -> pa.Table:
+    """Answer a column block's tiles with their shared columns, in tiers by doubling count."""
+    _, totals, columns = _DIRECT.add_up(tiles)
+    return _DIRECT.answer(tiles, (np.frexp(totals)[1] - 1)[columns])
+
+
+def _answers(counts: DataFrame, hop: _Hop) -> DataFrame:
+    """Have the column blocks answer tiles of counts, through relays if a tile spans several."""
+    if hop == _DIRECT:
+        return counts.groupBy("receiver").applyInArrow(_find_shared, _ANSWERS)
+
+    def combine(relay: tuple, tiles: pa.Table) -> pa.Table:
+        addresses, totals, _ = hop.add_up(tiles)
+        order = addresses.argsort()
+        return _DIRECT.send(relay[0].as_py(), addresses[order], totals[order])
+
+    def pass_back(tiles: pa.Table, answers: pa.Table) -> pa.Table:
+        addresses, _, columns = hop.add_up(tiles)
+        return hop.answer(tiles, _DIRECT.tiers_of(addresses, answers)[columns])
+
+    relay = F.col("sender") - F.col("sender") % hop.span + F.col("receiver")
+    relays = counts.withColumn("relay", relay).groupBy("relay")
+    answers = _answers(relays.applyInArrow(combine, _COUNTS), _DIRECT)
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
 @dataclass(frozen=True)
 class _Tiling:
-    """The three steps of the exchange between blocks of rows and blocks of columns."""
+    """What a block of rows does before and after its exchange with the blocks of columns."""
 
     n_blocks: int
+    hop: _Hop
     width: int
     min_percent: int
 
@@ -57,38 +149,12 @@ class _Tiling:
         """Count a row block's documents in each of its columns."""
         hashes, _ = shingle_sets(docs["text"].combine_chunks(), self.width)
         addresses, counts = np.unique(self._addresses(hashes), return_counts=True)
-        tiles = run_offsets(addresses >> 32)
-        return pa.table(
-            {
-                "row_block": np.full(len(tiles) - 1, block[0].as_py()),
-                "column_block": addresses[tiles[:-1]] >> 32,
-                "keys": packed(addresses.astype(np.uint32), tiles),
-                "counts": packed(counts.clip(max=2**16 - 1).astype(np.uint16), tiles),
-            }
-        )
-
-    def find_shared(self, tiles: pa.Table) -> pa.Table:
-        """Answer a column block's tiles with their shared columns, in tiers by doubling count."""
-        keys, offsets = unpacked(tiles["keys"].combine_chunks(), np.uint32)
-        counts, _ = unpacked(tiles["counts"].combine_chunks(), np.uint16)
-        columns, _ = pd.factorize(keys)
-        totals = np.bincount(columns, counts)[columns]
-        shared = np.flatnonzero(totals > 1)
-        offsets = np.searchsorted(shared, offsets)
-        return (
-            tiles.select(["row_block", "column_block"])
-            .append_column("keys", packed(keys[shared], offsets))
-            .append_column("tiers", packed(np.log2(totals[shared]).astype(np.uint8), offsets))
-            .filter(np.diff(offsets) > 0)
-        )
+        return self.hop.send(block[0].as_py(), addresses, counts)
 
     def build_rows(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Give a row block's documents their shared columns, if they have enough for a link."""
         hashes, offsets = shingle_sets(docs["text"].combine_chunks(), self.width)
-        keys, tiles = unpacked(answers["keys"].combine_chunks(), np.uint32)
-        shared = np.repeat(answers["column_block"].to_numpy(), np.diff(tiles)) << 32 | keys
-        tiers, _ = unpacked(answers["tiers"].combine_chunks(), np.uint8)
-        tiers = np.append(tiers, 0)[pd.Index(shared).get_indexer(self._addresses(hashes))]
+        tiers = self.hop.tiers_of(self._addresses(hashes), answers)
 
         sizes = np.diff(offsets)
         needed = -(-sizes * self.min_percent // 100)
@@ -127,18 +193,13 @@ def incidence_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
       common (Chaudhuri et al. 2006).
     * ``leader`` is the first column of the prefix's last tier, on which near copies mostly agree.
     """
-    tiling = _Tiling(pieces_for(docs, text_bytes(docs), TEXT_BYTES_PER_BLOCK), width, min_percent)
-    row_block = F.pmod(F.xxhash64("doc_id"), F.lit(tiling.n_blocks))
+    n_blocks = pieces_for(docs, text_bytes(docs), TEXT_BYTES_PER_BLOCK)
+    hop = _DIRECT if n_blocks <= MAX_DIRECT_BLOCKS else _Hop(math.isqrt(n_blocks - 1) + 1)
+    tiling = _Tiling(n_blocks, hop, width, min_percent)
+    row_block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
     row_blocks = texts_of(docs).withColumn("row_block", row_block).groupBy("row_block")
-    tile = "row_block long, column_block long, keys binary"
-    answers = (
-        row_blocks.applyInArrow(
-            lambda block, rows: tiling.count_columns(block, rows), f"{tile}, counts binary"
-        )
-        .groupBy("column_block")
-        .applyInArrow(lambda tiles: tiling.find_shared(tiles), f"{tile}, tiers binary")
-    )
-    return row_blocks.cogroup(answers.groupBy("row_block")).applyInArrow(
+    counts = row_blocks.applyInArrow(lambda block, rows: tiling.count_columns(block, rows), _COUNTS)
+    return row_blocks.cogroup(_answers(counts, hop).groupBy("sender")).applyInArrow(
         lambda rows, tiles: tiling.build_rows(rows, tiles),
         "doc_id long, n_shingles long, digest binary, columns binary, prefix array<long>, "
         "leader long",

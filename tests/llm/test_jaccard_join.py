@@ -4,11 +4,12 @@ import re
 import numpy as np
 import pytest
 
-from quartermill.llm import block_product, jaccard_join
+from quartermill.llm import block_product, incidence, jaccard_join
 from quartermill.llm.block_product import Block, overlaps
 from quartermill.llm.queries import near_duplicate_components
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stated_result, untidy_documents
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan
 
 
 def brute_force(texts):
@@ -74,6 +75,15 @@ def test_skipping_links_within_a_crowd_changes_no_group(spark, texts, small_bloc
     assert set(by_id(kept)) == {root for _, _, root, _ in brute_force(texts)}
 
 
+def test_counting_through_relays_gives_the_same_matrix(spark, texts, monkeypatch):
+    monkeypatch.setattr(incidence, "TEXT_BYTES_PER_BLOCK", 12_000)
+    direct = incidence.incidence_rows(documents(spark, texts), 5, 80)
+    monkeypatch.setattr(incidence, "MAX_DIRECT_BLOCKS", 4)
+    relayed = incidence.incidence_rows(documents(spark, texts), 5, 80)
+    assert "relay" in plan(relayed) and "relay" not in plan(direct)
+    assert by_id(relayed) == by_id(direct)
+
+
 def test_the_samples_match_their_statement(spark, sample_dir):
     expected = stated_result("near_duplicate_components", sample_dir)
     assert_same_rows(near_duplicate_components(spark, sample_dir), expected)
