@@ -38,6 +38,7 @@ COUNTS_AT_ONCE = 1 << 20
 
 GROUP = ["lang", "source"]
 
+_COUNTS = "lang string, source string, term string, n_docs long, count long"
 # Terms are runs of ASCII letters and of anything beyond ASCII. Only A to Z are put in lower case.
 _SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _AS_WORDS = bytes.maketrans(
@@ -104,19 +105,17 @@ def _count_weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _kept_terms(texts: DataFrame, min_documents: int) -> DataFrame:
     """Give each kept term's ``count`` in every source that has it, and its ``lang_count``."""
-    return (
+    counts = (
         collapse_copies(texts)
-        .mapInArrow(
-            _count_weighted, "lang string, source string, term string, n_docs long, count long"
-        )
+        .mapInArrow(_count_weighted, _COUNTS)
         .groupBy(*GROUP, "term")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("count").alias("count"))
-        .withColumns(
-            {
-                "lang_docs": F.sum("n_docs").over(Window.partitionBy("term", "lang")),
-                "lang_count": F.sum("count").over(Window.partitionBy("term", "lang")),
-            }
-        )
+    )
+    in_all_sources = Window.partitionBy("term", "lang")
+    return (
+        materialise(counts, "source-counts")
+        .withColumn("lang_docs", F.sum("n_docs").over(in_all_sources))
+        .withColumn("lang_count", F.sum("count").over(in_all_sources))
         .where(F.col("lang_docs") >= min_documents)
         .select(*GROUP, "term", "count", "lang_count")
     )
@@ -149,19 +148,24 @@ def _groups(texts: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are few now, but multiply by the other sources."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """Sum the distances of all kept terms for every ``source`` and other source, ``item``."""
-    others = groups.select("lang", F.col("source").alias("item"), F.col("absent").alias("lacking"))
+    others = broadcast_if_few(groups).select(*GROUP, "absent").toDF("lang", "item", "lacking")
     lacked_by_both = _distance("absent", "lacking")
     if_both_were_empty = (
-        groups.join(others, "lang")
+        _spread(groups, *GROUP)
+        .join(others, "lang")
         .where(F.col("source") < F.col("item"))
         .select(*GROUP, "item", (F.col("n_terms") * lacked_by_both).alias("value"))
     )
     # Terms with equal counts are corrected alike, and a source has few different counts.
     for_terms_of_one = (
-        shares.groupBy(*GROUP, "absent", "share")
-        .count()
+        _spread(shares.groupBy(*GROUP, "absent", "share").count(), *GROUP, "share")
         .join(others, "lang")
         .where(F.col("source") != F.col("item"))
         .select(*GROUP, "item", F.col("count") * (_distance("share", "lacking") - lacked_by_both))
@@ -170,7 +174,8 @@ def _source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     later = F.slice("holders", F.col("place") + 2, F.size("holders"))
     counted_so_far = _distance("share", "lacking") + _distance("absent", "other") - lacked_by_both
     for_terms_of_both = (
-        shares.groupBy("lang", "term")
+        _spread(shares, "lang", "term")
+        .groupBy("lang", "term")
         .agg(F.collect_list(F.struct("source", "share", "absent")).alias("holders"))
         .select("lang", "holders", F.posexplode("holders").alias("place", "holder"))
         .select("lang", "holder.*", F.inline(later).alias("item", "other", "lacking"))
@@ -210,8 +215,9 @@ def audit_sources(
         raise ValueError("min_documents must be positive, and top_terms not negative")
     texts = docs.select(*(whole_text(name).alias(name) for name in (*GROUP, "text")))
     kept = materialise(_kept_terms(texts, min_documents), "source-terms")
-    groups = broadcast_if_few(materialise(_groups(texts, kept), "source-groups"))
-    shares = kept.join(groups, GROUP).withColumn("share", _share(F.col("count"), "size"))
+    groups = materialise(_groups(texts, kept), "source-groups")
+    shares = kept.join(broadcast_if_few(groups), GROUP)
+    shares = shares.withColumn("share", _share(F.col("count"), "size"))
     overused = (
         shares.withColumn("usual", _share(F.col("lang_count"), "lang_size"))
         .where(F.col("share") > F.col("usual"))
