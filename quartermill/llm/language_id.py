@@ -6,7 +6,7 @@ The probabilities are fitted by expectation-maximisation (Kudo 2018) on the word
 training documents; the vocabulary itself is never changed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,6 +31,10 @@ SMOOTHING = 1e-3
 # A lattice takes words of this many bytes together, and sums for this many languages at once.
 LATTICE_BYTES = 1 << 18
 LANGUAGES_AT_ONCE = 8
+# A task remembers the scores of the words it met first, up to this many bytes.
+REMEMBERED_BYTES = 16 << 20
+
+WordScorer = Callable[[pa.Array], np.ndarray]
 
 
 class PieceTrie:
@@ -142,16 +146,23 @@ class LanguageModel:
     languages: list[str]
     chances: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        """Give a row for each language with every word's log probability."""
+        scores = np.zeros((len(self.languages), len(words)))
+        for part, lattice in _lattices(words, self.trie):
+            for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
+                some = slice(first, first + LANGUAGES_AT_ONCE)
+                scores[some, part] = lattice.log_likelihoods(self.chances[some])
+        return scores
+
+    def predict(
+        self, texts: pa.Array, score_words: WordScorer | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Give each text's likeliest language and that language's posterior probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words = Words.of(texts).terms(NOT_LETTERS)
-        per_word = np.zeros((len(self.languages), len(words.vocabulary)))
-        for part, lattice in _lattices(words.vocabulary, self.trie):
-            for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
-                some = slice(first, first + LANGUAGES_AT_ONCE)
-                per_word[some, part] = lattice.log_likelihoods(self.chances[some])
+        per_word = (score_words or self.log_likelihoods)(words.vocabulary)
         per_text = np.array([words.totals(scores) for scores in per_word])
         posterior = 1 / np.exp(per_text - per_text.max(axis=0)).sum(axis=0)
         best = np.array(self.languages, object)[per_text.argmax(axis=0)]
@@ -159,6 +170,24 @@ class LanguageModel:
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
 
+def _remembering(model: LanguageModel) -> WordScorer:
+    """Score words as the model does, but the common ones only once."""
+    known, known_scores = pa.array([], pa.string()), np.zeros((len(model.languages), 0))
+
+    def score_words(words: pa.Array) -> np.ndarray:
+        nonlocal known, known_scores
+        places = pc.index_in(words, known).fill_null(-1).to_numpy()
+        new, scores = words.filter(places < 0), np.empty((len(model.languages), len(words)))
+        scores[:, places >= 0] = known_scores[:, places[places >= 0]]
+        scores[:, places < 0] = new_scores = model.log_likelihoods(new)
+        if known.nbytes + known_scores.nbytes < REMEMBERED_BYTES:
+            known = pa.concat_arrays([known, new.cast(known.type)])
+            known_scores = np.hstack([known_scores, new_scores])
+        return scores
+
+    return score_words
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         words = Words.of(batch["text"]).terms(NOT_LETTERS)
@@ -223,8 +252,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches):
+        score_words = _remembering(model)
         for batch in in_slices(batches):
-            language, score = model.predict(batch["text"])
+            language, score = model.predict(batch["text"], score_words)
             columns = [batch["doc_id"], pa.array(language, pa.string()), score]
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 import regex
 
+from quartermill.llm import arrays
 from quartermill.llm.corpus import read_documents
 from quartermill.llm.language_id import Lattice, PieceTrie, fit_language_model, identify_languages
 from quartermill.llm.queries import language_predictions
@@ -77,7 +78,7 @@ def test_a_long_unspaced_run_is_summed_whole(chances):
     np.testing.assert_allclose(found, expected, rtol=1e-6)
 
 
-def test_fitted_predictions_equal_brute_force(spark):
+def test_fitted_predictions_equal_brute_force(spark, monkeypatch):
     def words(text):
         return regex.findall(r"[\p{L}\p{M}]+", text.lower())
 
@@ -101,7 +102,9 @@ def test_fitted_predictions_equal_brute_force(spark):
     texts = ["winter", "Warm in Hand!", "the dear", "我们今天一起去看书然后回家吃饭再去公园散步" * 3]
     rows = [(None, text, lang) for lang, own in taught.items() for text in own]
     model = fit_language_model(with_clashes(frame(spark, rows, lang=pa.string())))
-    found = by_id(identify_languages(documents(spark, texts), model))
+    # One text at a time in one task, so that later texts meet remembered words.
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 1)
+    found = by_id(identify_languages(documents(spark, texts).coalesce(1), model))
     fitted = [fit(own) for own in taught.values()]
     for doc_id, text in enumerate(texts):
         totals = np.array([sum(plain_sums(word, own)[0] for word in words(text)) for own in fitted])
