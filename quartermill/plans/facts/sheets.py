@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.concurrency import run_each
 from quartermill.functions.aggregates import spread
 from quartermill.functions.text import to_number, to_spaced_number
 from quartermill.model import (
@@ -125,25 +126,28 @@ def all_facts(
 ) -> list[Callable[[], dict[str, DataFrame]]]:
     """Give independent steps that together build all ten facts by name.
 
-    The cells should be stored by sheet, so that each step reads only its own. The labour sheet is
-    read once, for four facts. Projections reach ``horizon`` quarters ahead.
+    The cells should be stored by sheet, so that each step reads only its own. Every sheet is read
+    once, those of labour and GDP for five facts. Projections reach ``horizon`` quarters ahead.
     """
 
-    def from_the_labour_sheet() -> dict[str, DataFrame]:
-        labour = stage(labour_status(tabs, provinces), "labour")
+    def staged(fact: Callable[[CrossTabs, DataFrame], DataFrame]) -> DataFrame:
+        return stage(fact(tabs, provinces), fact.__name__)
+
+    def from_labour_and_gdp() -> dict[str, DataFrame]:
+        labour, gdp = run_each(provinces.sparkSession, staged, [labour_status, provincial_gdp])
         trends = _trends(labour)
         return {
             "fact_labour_status": labour,
-            "fact_unemployment_gdp_annual": _beside_gdp(labour, provincial_gdp(tabs, provinces)),
+            "fact_provincial_gdp": gdp,
+            "fact_unemployment_gdp_annual": _beside_gdp(labour, gdp),
             "fact_projections": project_scenarios(trends, RELEASE_PROVINCE, horizon),
             "fact_trend_summary": summarise_trends(trends, RELEASE_PROVINCE),
         }
 
     return [
-        from_the_labour_sheet,
+        from_labour_and_gdp,
         lambda: {"fact_youth_national": youth_national(tabs)},
         lambda: {"fact_industry_employment": industry_employment(tabs, provinces)},
-        lambda: {"fact_provincial_gdp": provincial_gdp(tabs, provinces)},
         lambda: {"fact_gender_unemployment": gender_unemployment(tabs)},
         lambda: {"fact_neet_by_province": neet_by_province(tabs, provinces)},
         lambda: {"fact_national_sector_totals": national_sector_totals(tabs)},
