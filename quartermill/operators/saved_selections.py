@@ -2,11 +2,13 @@
 
 A *view* is one territory as a selection shows it to one kind of fact. Selections that differ only
 in slicers which a fact lacks give it the same view, and each view is computed once. A selected
-row's ``territory_id`` becomes a struct that names its view, so whatever is computed per territory
-comes out per view. `SavedSelections.per_selection` then hands the results to the selections.
+row's ``territory_id`` becomes the number of its view, so whatever is computed per territory comes
+out per view. `SavedSelections.per_selection` then hands the results to the selections.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from quartermill.concurrency import run_each
 from quartermill.model import PROVINCE, TERRITORY
 from quartermill.operators.bundles import Bundling
+from quartermill.operators.selection import SHOWN
 from quartermill.operators.skew import join_summary
 from quartermill.storage import stage
 
@@ -26,6 +29,8 @@ _KINDS = ("sector", "scenario")
 _PLAIN = "plain"
 _PICK = ["selection_id", *TERRITORY]
 
+type YearTest = Callable[[Column], Column]
+
 
 def _passes(picked: Column, value: Column) -> Column:
     return picked.isNull() | F.coalesce(F.array_contains(picked, value), F.lit(False))
@@ -69,38 +74,38 @@ class SavedSelections:
         }
         kinds = F.array(*(F.struct(F.lit(kind), picked) for kind, picked in members.items()))
         picks = _picks(selections, areas, places)
-        shown = F.to_json(F.struct(*TERRITORY, "provinces", "years", "_kind", "_picked"))
-        owners = stage(
+        contents = F.to_json(F.struct(*TERRITORY, "provinces", "_years", "_kind", "_picked"))
+        wanted = stage(
             join_summary(picks, selections, ["selection_id"], salt_by="territory_id")
-            .withColumn("years", _as_set(F.col("years")))
-            .select(*_PICK, "provinces", "years", F.inline(kinds).alias("_kind", "_picked"))
-            .withColumn("_view", F.struct(F.unhex(F.md5(shown)).alias("id"), "years")),
+            .withColumn("_years", _as_set(F.col("years")))
+            .select(*_PICK, "provinces", "_years", F.inline(kinds).alias("_kind", "_picked"))
+            .withColumns({"digest": F.md5(contents), "_view": F.monotonically_increasing_id()}),
             "selection-views",
         )
-        distinct = owners.dropDuplicates(["_view"])
-        is_whole, view = F.isnull("provinces"), ["_kind", "_view", "_picked"]
+        first = F.min_by(F.struct("*"), "_view").alias("first")
+        distinct = wanted.groupBy("digest").agg(first).select("first.*")
+        is_whole, view = F.isnull("provinces"), ["_view", "_kind", "_years", "_picked"]
         whole = join_summary(places.dropna(), distinct.where(is_whole), TERRITORY, "province")
-        partial = areas.distinct().join(distinct.where(~is_whole), _PICK)
-        lane = F.pmod(F.hash("_view.id"), F.lit(LANES)).alias("_lane")
+        parts = areas.distinct().join(distinct.where(~is_whole), _PICK)
+        owners, lane = wanted.select(*_PICK, "digest"), F.pmod(F.hash("_view"), F.lit(LANES))
         tables = [
-            distinct.select(*TERRITORY, lane, *view),
-            whole.unionByName(partial).select(*PROVINCE, *view),
+            distinct.select(*TERRITORY, lane.alias("_lane"), *view),
+            whole.unionByName(parts).select(*PROVINCE, *view),
+            join_summary(owners, distinct["digest", "_view"], ["digest"], "selection_id"),
         ]
-        stored = run_each(owners.sparkSession, lambda rows: stage(rows, "views"), tables)
-        return cls(*stored, owners.select(F.col("_view.id").alias("_id"), *_PICK))
-
-    def shows_year(self, year: Column) -> Column:
-        """Tell whether a year is one of those of a row's view."""
-        return _passes(F.col("territory_id.years"), year)
-
-    def shows(self, date: Column) -> Column:
-        """Tell whether a date lies in the years of a row's view."""
-        return self.shows_year(F.year(date))
-
-    def per_view(self, fact: DataFrame, bundling: Bundling | None = None) -> DataFrame:
-        """Give a fact's rows, of all years, once for every view that shows them.
-
-        A fact whose sectors are bundled stays so, and is multiplied a bundle at a time.
+        return cls(*run_each(wanted.sparkSession, lambda rows: stage(rows, "views"), tables))
+
+    def per_view(
+        self,
+        fact: DataFrame,
+        bundling: Bundling | None = None,
+        needed: Callable[[YearTest, Column], Column] | None = None,
+    ) -> DataFrame:
+        """Give a fact's rows once for every view of their place, sector and scenario.
+
+        `SHOWN` says if a row also lies in the view's years. Rows of other years stay, as far as
+        they are ``needed`` given that test and their year. A fact whose sectors are bundled is
+        multiplied a bundle at a time.
         """
         columns = [*fact.columns, bundling and bundling.member]
         kind = next((column for column in _KINDS if column in columns), _PLAIN)
@@ -110,13 +115,20 @@ class SavedSelections:
             views = self.views.where(F.col("_kind") == kind)
             lanes = views.select(*TERRITORY, "_lane").distinct()
             rows = fact.join(lanes, TERRITORY).join(views, [*TERRITORY, "_lane"])
+
+        is_picked, shows = (partial(_passes, F.col(name)) for name in ("_picked", "_years"))
         if bundling:
-            rows = bundling.keep(rows, lambda member: _passes(F.col("_picked"), member))
+            rows = bundling.keep(rows, is_picked)
         elif kind != _PLAIN:
-            rows = rows.where(_passes(F.col("_picked"), F.col(kind)))
+            rows = rows.where(is_picked(F.col(kind)))
+        if SHOWN in columns:
+            year = F.col("gdp_year") if "gdp_year" in columns else F.year("quarter_start")
+            rows = rows.withColumn(SHOWN, shows(year))
+            if needed:
+                rows = rows.where(F.col(SHOWN) | needed(shows, year))
         return rows.withColumn("territory_id", F.col("_view")).select(fact.columns)
 
     def per_selection(self, rows: DataFrame) -> DataFrame:
         """Give a view's rows their true territory, once for each ``selection_id`` that has it."""
-        named = rows.withColumn("_id", F.col("territory_id.id")).drop("territory_id")
-        return named.join(self.owners, "_id").drop("_id")
+        owners = self.owners.select("_view", *_PICK)
+        return rows.withColumnRenamed("territory_id", "_view").join(owners, "_view").drop("_view")

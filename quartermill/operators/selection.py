@@ -8,6 +8,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The column that says if a row passes the date slicers, where rows of other dates are kept too.
+SHOWN = "_shown"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -54,6 +57,12 @@ class Selection:
             fact = fact.where(self.shows_year(F.col("gdp_year")))
         return fact
 
+    def mark_shown(self, fact: DataFrame) -> DataFrame:
+        """Add `SHOWN` to a quarterly or yearly fact."""
+        if "gdp_year" in fact.columns:
+            return fact.withColumn(SHOWN, self.shows_year(F.col("gdp_year")))
+        return fact.withColumn(SHOWN, self.shows(F.col("quarter_start")))
+
     def shows(self, date: Column) -> Column:
         """Tell whether a date passes the date slicers."""
         # Bounds on the date itself reach the Parquet scan; a test of its year would not.

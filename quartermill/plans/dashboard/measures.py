@@ -40,8 +40,9 @@ def _rate_line(facts: Facts) -> DataFrame:
         name: F.col("mean_rate") - quarters_back("mean_rate", quarters, TERRITORY)
         for name, quarters in (("quarter_change_pp", 1), ("year_change_pp", QUARTERS_PER_YEAR))
     }
-    trend = overview.national_trend.of(facts.over_all_time())
-    return trend.withColumns(changes).where(facts.shows(F.col("quarter_start")))
+    is_shown = F.bool_or(facts.is_shown()).alias("is_shown")
+    trend = overview.national_totals(facts.over_all_time().labour(), is_shown)
+    return trend.withColumns(changes).where("is_shown")
 
 
 VISUALS = [
@@ -75,7 +76,7 @@ VISUALS = [
     ),
     Visual(
         "trend_table",
-        SettledFacts.trend_summary,
+        lambda facts: facts.trend_summary,
         [
             "current_rate",
             "projected_rate_2yrs",

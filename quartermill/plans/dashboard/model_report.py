@@ -32,13 +32,16 @@ def _report(visual: Callable[..., DataFrame], *key: str) -> dict[str, Report]:
     return {visual.__name__: Report(visual.of, key)}
 
 
+# The reports that take several jobs come first, so that they do not end last.
 REPORTS = {
+    **_report(provinces.province_ranking, "province"),
+    **_report(provinces.province_time_series, "province", _QUARTER),
+    **_report(forecasts.worsening_outlook, "province"),
+    **_report(sectors.sector_change_since, "sector", "province"),
     **_report(overview.kpi_cards),
     **_report(overview.national_trend, _QUARTER),
     **_report(overview.industry_composition, "sector"),
-    **_report(provinces.province_ranking, "province"),
     **_report(provinces.gdp_vs_unemployment, "province"),
-    **_report(provinces.province_time_series, "province", _QUARTER),
     **_report(provinces.provincial_spread, _QUARTER),
     **_report(provinces.persistent_rate_bands, "province"),
     **_report(labour.previous_quarter, "province", _QUARTER),
@@ -46,9 +49,7 @@ REPORTS = {
     **_report(sectors.sector_trend, "sector", _QUARTER),
     **_report(sectors.sector_growth_ranking, "sector"),
     **_report(sectors.province_sector_matrix, "province"),
-    **_report(sectors.sector_change_since, "sector", "province"),
     **_report(sectors.sector_growth_consistency, "sector"),
-    **_report(forecasts.worsening_outlook, "province"),
     **_report(trends.trend_significance, "province"),
     **_report(youth.youth_gap, _QUARTER),
     **_report(youth.youth_gap_trend),
@@ -56,7 +57,7 @@ REPORTS = {
     **_report(youth.gender_gap_in_contractions, "phase"),
     **_report(youth.neet_levels, "province"),
     "fact_projections": Report(SettledFacts.projections, ("province", _QUARTER, "scenario")),
-    "fact_trend_summary": Report(SettledFacts.trend_summary, ("province",)),
+    "fact_trend_summary": Report(lambda facts: facts.trend_summary, ("province",)),
 }
 
 

@@ -1,6 +1,6 @@
 """The overview page: a territory's headline figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import percent
@@ -9,11 +9,11 @@ from quartermill.operators.panel import latest_snapshot, share_within
 from quartermill.plans.dashboard.visuals import Facts, visual
 
 
-def national_totals(labour: DataFrame) -> DataFrame:
+def national_totals(labour: DataFrame, *further: Column) -> DataFrame:
     """Sum a labour panel per territory and quarter, with the mean and the pooled rate.
 
     The pooled rate uses only provinces that report both counts, so that its two sums cover the
-    same people.
+    same people. Any ``further`` aggregates are computed along with them.
     """
     has_both = F.isnotnull("unemployed") & F.isnotnull("labour_force")
     return (
@@ -23,6 +23,7 @@ def national_totals(labour: DataFrame) -> DataFrame:
             F.avg("unemployment_rate").alias("mean_rate"),
             F.sum(F.when(has_both, F.col("unemployed"))).alias("unemployed"),
             F.sum(F.when(has_both, F.col("labour_force"))).alias("labour_force"),
+            *further,
         )
         .withColumn("pooled_rate", percent(F.col("unemployed"), F.col("labour_force")))
     )

@@ -50,7 +50,7 @@ def sector_growth_ranking(facts: Facts) -> DataFrame:
     territory = Window.partitionBy(*TERRITORY)
     fastest_first = territory.orderBy(round_to(F.col("growth_pct"), RANK_PLACES).desc())
     return (
-        growth.where(facts.shows(F.col("quarter_start")))
+        growth.where(facts.is_shown())
         .groupBy(SECTOR)
         .agg(*newest("quarter_start", [level, "growth_pct"]))
         .withColumn("latest", F.max("quarter_start").over(territory))
@@ -121,7 +121,7 @@ def sector_change_since(facts: Facts, base_year: int = BASE_YEAR) -> DataFrame:
         facts.over_all_time()
         .industry_deliveries()
         .where(has_employment() & (quarter >= datetime.date(base_year, 1, 1)))
-        .where(facts.shows(quarter) | (quarter <= datetime.date(base_year, 12, 31)))
+        .where(facts.is_shown() | (quarter <= datetime.date(base_year, 12, 31)))
         .groupBy(SERIES)
         .agg(
             F.min(quarter).alias("base_quarter"),
@@ -153,7 +153,7 @@ def sector_growth_consistency(facts: Facts) -> DataFrame:
         facts.over_all_time()
         .sector_totals()
         .groupBy(*SECTOR, F.year("quarter_start").alias("year"))
-        .agg(*means([level]), F.bool_or(facts.shows(F.col("quarter_start"))).alias("is_shown"))
+        .agg(*means([level]), F.bool_or(facts.is_shown()).alias("is_shown"))
     )
     year_before, change = periods_back(level, 1, SECTOR, F.col("year")), F.col("change")
     return (

@@ -3,19 +3,18 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Protocol, Self
+from operator import call
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.concurrency import run_each
-from quartermill.functions.periods import add_quarters
 from quartermill.model import PROVINCE, PROVINCE_QUARTER
 from quartermill.operators.forecast import project_scenarios, summarise_trends
 from quartermill.operators.names import keep_official
-from quartermill.operators.panel import QUARTERS_PER_YEAR
 from quartermill.operators.saved_selections import SavedSelections
-from quartermill.operators.selection import EVERYTHING
+from quartermill.operators.selection import EVERYTHING, SHOWN
 from quartermill.plans.dashboard.sectors import BASE_YEAR
 from quartermill.plans.outlook.trends import rate_models
 from quartermill.sources.reports import BY_SECTOR, Reports, bundle_industry, official_neet
@@ -25,13 +24,6 @@ from quartermill.storage import stage
 _LABOUR_FIGURES = ["labour_force", "employed", "unemployed", "unemployment_rate"]
 
 
-class DateSlicers(Protocol):
-    """The dates of one selection, or those of each row's own view."""
-
-    def shows(self, date: Column) -> Column: ...
-    def shows_year(self, year: Column) -> Column: ...
-
-
 def _staged(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     stored = dict(zip(tables, run_each(spark, lambda name: stage(tables[name], name), tables)))
     return stored | {"industry": BY_SECTOR.unpack(stored["industry_bundles"], "employed")}
@@ -39,31 +31,40 @@ def _staged(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, D
 
 @dataclass(frozen=True)
 class SettledFacts:
-    """`Facts` over tables to which all slicers but the ``dates`` have been applied already."""
+    """`Facts` over tables that are sliced already, except that other dates are only not `SHOWN`."""
 
     tables: Mapping[str, DataFrame]
+    trend_summary: DataFrame
     provinces: DataFrame
-    dates: DateSlicers = EVERYTHING
+    by_date: bool = True
 
     @classmethod
     def of_reports(cls, reports: Reports) -> Self:
         """Store the selected reports without repeats and revisions, and the trends they give."""
         always = reports.over_all_time()
-        unsettled = {
-            "labour": always.labour().select(*PROVINCE_QUARTER, *_LABOUR_FIGURES),
-            "industry_bundles": always.industry_bundles(),
-            "youth": always.youth(),
-            "gender_rates": always.gender_rates(),
-            "sector_totals": always.sector_totals(),
-            "neet": always.neet(),
-            "gdp": always.gdp(),
-        }
-        tables = _staged(reports.spark, unsettled)
-        models = stage(rate_models(tables["labour"]), "trends")
-        projections = always.selected(project_scenarios(models, PROVINCE))
-        tables["projections"] = projections.withColumnRenamed("date", "quarter_start")
-        tables["trend_summary"] = summarise_trends(models, PROVINCE)
-        return cls(tables, reports.table("provinces"), reports.selection)
+
+        def with_forecasts() -> tuple[dict[str, DataFrame], DataFrame]:
+            labour = stage(always.labour().select(*PROVINCE_QUARTER, *_LABOUR_FIGURES), "labour")
+            models = stage(rate_models(labour), "trends")
+            projected = always.selected(project_scenarios(models, PROVINCE))
+            projected = projected.withColumnRenamed("date", "quarter_start")
+            return {"labour": labour, "projections": projected}, summarise_trends(models, PROVINCE)
+
+        def all_others() -> dict[str, DataFrame]:
+            unsettled = {
+                "industry_bundles": always.industry_bundles(),
+                "youth": always.youth(),
+                "gender_rates": always.gender_rates(),
+                "sector_totals": always.sector_totals(),
+                "neet": always.neet(),
+                "gdp": always.gdp(),
+            }
+            return _staged(reports.spark, unsettled)
+
+        (labour, summary), others = run_each(reports.spark, call, [with_forecasts, all_others])
+        mark = reports.selection.mark_shown
+        tables = {name: mark(rows) for name, rows in (labour | others).items()}
+        return cls(tables, summary, reports.table("provinces"))
 
     @classmethod
     def of_model(cls, stored: Mapping[str, DataFrame]) -> Self:
@@ -76,7 +77,6 @@ class SettledFacts:
             "sector_totals": "fact_national_sector_totals",
             "neet": "fact_neet_by_province",
             "projections": "fact_projections",
-            "trend_summary": "fact_trend_summary",
         }
         tables = {
             name: stored[fact].withColumnRenamed("date", "quarter_start")
@@ -86,11 +86,12 @@ class SettledFacts:
         tables["neet"] = official_neet(tables["neet"], provinces)
         tables["industry_bundles"] = bundle_industry(tables["industry"])
         tables["gdp"] = stored["fact_provincial_gdp"].withColumnRenamed("year", "gdp_year")
-        return cls(tables, provinces)
+        marked = {name: EVERYTHING.mark_shown(rows) for name, rows in tables.items()}
+        return cls(marked, stored["fact_trend_summary"], provinces)
 
     def places(self) -> DataFrame:
         """Give every territory and province with a fact; territory-wide facts have a null one."""
-        reported = self.tables.keys() - {"industry", "projections", "trend_summary"}
+        reported = self.tables.keys() - {"industry", "projections"}
         facts = (self.tables[name] for name in sorted(reported))
         keys = (rows.select(*(c for c in PROVINCE if c in rows.columns)) for rows in facts)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys).distinct()
@@ -100,26 +101,23 @@ class SettledFacts:
 
         Of the two large facts a view keeps only its years and those that measures look back to.
         """
-        quarter, spread = F.col("quarter_start"), saved.per_view
-        year_later = add_quarters("quarter_start", F.lit(QUARTERS_PER_YEAR))
-        labour = spread(self.tables["labour"])
-        bundles = spread(self.tables["industry_bundles"], BY_SECTOR)
-        is_shown = saved.shows(quarter)
-        shared = {
-            "labour": labour.where(is_shown | saved.shows(year_later)),
-            "industry_bundles": bundles.where(is_shown | (F.year(quarter) == BASE_YEAR)),
-        }
-        for name in ("youth", "gender_rates", "sector_totals", "gdp"):
-            shared[name] = spread(self.tables[name])
-        tables = _staged(labour.sparkSession, shared)
-        read_once = {name: spread(rows) for name, rows in self.tables.items() if name not in tables}
-        return replace(self, tables=tables | read_once, dates=saved)
+
+        def joined(*names: str, **options) -> dict[str, DataFrame]:
+            return {name: saved.per_view(self.tables[name], **options) for name in names}
+
+        read_often = (
+            joined("labour", needed=lambda shows, year: shows(year + 1))
+            | joined("industry_bundles", bundling=BY_SECTOR, needed=lambda _, at: at == BASE_YEAR)
+            | joined("youth", "gender_rates", "sector_totals", "gdp")
+        )
+        tables = _staged(self.provinces.sparkSession, read_often) | joined("neet", "projections")
+        return replace(self, tables=tables, trend_summary=saved.per_view(self.trend_summary))
 
     def over_all_time(self) -> Self:
-        return replace(self, dates=EVERYTHING)
+        return replace(self, by_date=False)
 
-    def shows(self, date: Column) -> Column:
-        return self.dates.shows(date)
+    def is_shown(self) -> Column:
+        return F.col(SHOWN)
 
     def official(self, rows: DataFrame) -> DataFrame:
         return keep_official(rows, self.provinces)
@@ -151,12 +149,9 @@ class SettledFacts:
     def projections(self) -> DataFrame:
         return self._shown("projections")
 
-    def trend_summary(self) -> DataFrame:
-        return self.tables["trend_summary"]
-
     def gdp(self, metrics: list[str]) -> DataFrame:
-        shown = self.tables["gdp"].where(self.dates.shows_year(F.col("gdp_year")))
-        return shown.select(*PROVINCE, "gdp_year", *metrics).dropna("all", subset=metrics)
+        wanted = self._shown("gdp").select(*PROVINCE, "gdp_year", *metrics)
+        return wanted.dropna("all", subset=metrics)
 
     def _shown(self, name: str) -> DataFrame:
-        return self.tables[name].where(self.shows(F.col("quarter_start")))
+        return self.tables[name].where(SHOWN).drop(SHOWN) if self.by_date else self.tables[name]

@@ -10,10 +10,13 @@ from quartermill.sources.reports import Reports
 
 
 class Facts(Protocol):
-    """The facts under some slicers: raw `Reports`, or `SettledFacts`."""
+    """The facts under some slicers: raw `Reports`, or `SettledFacts`.
+
+    `is_shown` tests the rows of a quarterly fact, as `over_all_time` gives them, by their date.
+    """
 
     def over_all_time(self) -> Self: ...
-    def shows(self, date: Column) -> Column: ...
+    def is_shown(self) -> Column: ...
     def official(self, rows: DataFrame) -> DataFrame: ...
     def labour(self) -> DataFrame: ...
     def rates(self) -> DataFrame: ...

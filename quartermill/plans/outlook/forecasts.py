@@ -93,7 +93,7 @@ def actual_and_forecast(
         "is_projection",
     )
     timeline = forecast.unionByName(history, allowMissingColumns=True)
-    return timeline.where(reports.shows(F.col("date")))
+    return timeline.where(selection.shows(F.col("date")))
 
 
 def sector_employment_forecast(

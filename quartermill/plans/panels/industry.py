@@ -21,10 +21,9 @@ def same_period_last_year(facts: Facts) -> DataFrame:
     """
     bundles = facts.over_all_time().industry_bundles()
     earlier = quarters_back("employed", QUARTERS_PER_YEAR, [*PROVINCE, UNUSUAL])
-    paired = bundles.withColumn("employed_last_year", earlier)
-    shown = paired.where(facts.shows(F.col("quarter_start")))
+    paired = bundles.withColumn("employed_last_year", earlier).where(facts.is_shown())
     change = F.col("employed") - F.col("employed_last_year")
-    return BY_SECTOR.unpack(shown, "employed", "employed_last_year").select(
+    return BY_SECTOR.unpack(paired, "employed", "employed_last_year").select(
         *SERIES_QUARTER,
         "employed",
         "employed_last_year",

@@ -16,10 +16,10 @@ def previous_quarter(facts: Facts) -> DataFrame:
     return (
         facts.over_all_time()
         .labour()
-        .select(*PROVINCE_QUARTER, "unemployment_rate")
         .withColumn("previous_rate", quarters_back("unemployment_rate", 1, PROVINCE))
         .withColumn("change_pp", F.col("unemployment_rate") - F.col("previous_rate"))
-        .where(facts.shows(F.col("quarter_start")))
+        .where(facts.is_shown())
+        .select(*PROVINCE_QUARTER, "unemployment_rate", "previous_rate", "change_pp")
     )
 
 

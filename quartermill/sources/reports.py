@@ -69,9 +69,9 @@ class Reports:
         """Lift the date slicers."""
         return replace(self, selection=self.selection.over_all_time())
 
-    def shows(self, date: Column) -> Column:
-        """Tell whether a date passes the date slicers."""
-        return self.selection.shows(date)
+    def is_shown(self) -> Column:
+        """Tell whether a row's quarter passes the date slicers."""
+        return self.selection.shows(F.col("quarter_start"))
 
     def table(self, name: str) -> DataFrame:
         """Give an input table as delivered, unfiltered."""
