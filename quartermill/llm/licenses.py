@@ -42,13 +42,13 @@ def _passages(files: DataFrame) -> DataFrame:
     """
 
     def legal(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(LEGAL_WORD))
+        return F.filter(parts, lambda part: speaks_for_file(part) & part.rlike(LEGAL_WORD))
 
     def finer(parts: str, separator: str) -> Column:
         return legal(F.flatten(F.transform(parts, lambda part: F.split(part, separator))))
 
     def speaks_for_file(passage: Column) -> Column:
-        is_large = F.length(passage) >= MIN_SHARE_OF_FILE * F.col("n_chars")
+        is_large = F.octet_length(passage) >= MIN_SHARE_OF_FILE * F.col("n_bytes")
         return (passage != "") & (~is_license_file | is_large | (passage == F.col("title")))
 
     text, is_license_file = F.col("text"), F.col("is_license_file")
@@ -58,13 +58,9 @@ def _passages(files: DataFrame) -> DataFrame:
     passages = F.concat(always, "paragraphs", "lines", finer("lines", CLAUSE_BREAK))
     return (
         files.where(is_license_file | text.rlike(HEADER_COMMENT) | text.rlike(LEGAL_WORD))
-        .withColumns(
-            {
-                "n_chars": F.length(text),
-                "title": F.when(is_license_file, F.get(paragraphs, 0)),
-                "paragraphs": legal(paragraphs),
-            }
-        )
+        .withColumn("n_bytes", F.octet_length(text))
+        .withColumn("title", F.when(is_license_file, F.get(paragraphs, 0)))
+        .withColumn("paragraphs", legal(paragraphs))
         .withColumn("tag", F.nullif(F.regexp_extract(tagged, SPDX_TAG, 1), F.lit("")))
         .withColumn("lines", finer("paragraphs", "\n"))
         .withColumn("text", F.explode(F.filter(F.array_distinct(passages), speaks_for_file)))
