@@ -164,26 +164,33 @@ class _Sweep:
     def run(self, seeds: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         for tuples in seeds:
             self._queue.push(tuples)
-        while unfolded := self._unfold():
-            generations, sources = unfolded
-            tuples, waves = generations[0], []
-            if len(generations) > 1:
-                tuples = joined(generations, tuples.dtype)
-                tuples["step"][len(generations[0]) :] = len(self._least_of_step)
-                tuples["prefix"][len(generations[0]) :] = self._text.max_prefix
-                places = _leaving_order(tuples["keys"][:, 0] ^ self._flip, sources)
-                order = np.empty_like(places)
-                order[places] = np.arange(len(places))
-                tuples, sources = tuples.take(order), np.append(places, -1)[sources[order]]
-                waves = np.split(places, offsets_of(list(map(len, generations)))[1:-1])[1:]
-            prefixes = self._carried_prefixes(tuples)
-            self._induce_prefixes(tuples, prefixes, sources, waves)
-            tuples["prefix"] = prefixes
-            self._push_longer(tuples, prefixes, sources)
-            self._least_of_step = np.append(self._least_of_step, prefixes.min())
-            self._last = tuples[-1:].copy()
+        while (tuples := self._step()) is not None:
             yield tuples
 
+    def _step(self) -> np.ndarray | None:
+        """Give the next tuples to leave, with their prefixes, and push those that they induce."""
+        if not (unfolded := self._unfold()):
+            return None
+        generations, sources = unfolded
+        borders, waves = offsets_of(list(map(len, generations)))[1:-1], []
+        tuples = joined(generations, self._text.tuple_type) if len(borders) else generations[0]
+        generations.clear()
+        if len(borders):
+            tuples["step"][borders[0] :] = len(self._least_of_step)
+            tuples["prefix"][borders[0] :] = self._text.max_prefix
+            places = _leaving_order(tuples["keys"][:, 0] ^ self._flip, sources)
+            order = np.empty_like(places)
+            order[places] = np.arange(len(places))
+            tuples, sources = tuples.take(order), np.append(places, -1)[sources[order]]
+            waves = np.split(places, borders)[1:]
+        prefixes = self._carried_prefixes(tuples)
+        self._induce_prefixes(tuples, prefixes, sources, waves)
+        tuples["prefix"] = prefixes
+        self._push_longer(tuples, prefixes, sources)
+        self._least_of_step = np.append(self._least_of_step, prefixes.min())
+        self._last = tuples[-1:].copy()
+        return tuples
+
     def _unfold(self) -> tuple[list[np.ndarray], np.ndarray] | None:
         """Pop the front, with the generations that it would push ahead of all that stays queued.
 

@@ -34,6 +34,8 @@ def sort(size):
 
 disk_queue.BLOCK, disk_queue.FAN_OUT = 2048, 8
 sort(5_000)
+# NumPy keeps seven freed buffers of each small size. Filled now, they belong to the baseline.
+[np.empty(size, np.uint8) for size in range(1024) for _ in range(7)]
 open("/proc/self/clear_refs", "w").write("5")
 before = resident("VmRSS")
 symbols, suffixes = sort(int(sys.argv[1]))
