@@ -29,6 +29,10 @@ above copyright notice, this list of conditions and the following disclaimer. Re
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
+_BSD_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
 _BSD_NO_ENDORSEMENT = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
@@ -43,29 +47,44 @@ data, or profits; or business interruption) however caused and on any theory of
 in contract, strict liability, or tort (including negligence or otherwise) arising in any way out
 of the use of this software, even if advised of the possibility of such damage.
 """
-_MIT = """
+_MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions: The above copyright notice and this
-permission notice shall be included in all copies or substantial portions of the Software. The
+furnished to do so"""
+_MIT_CONDITION = """, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software"""
+_MIT_DISCLAIMER = """. The
 Software is provided "as is", without warranty of any kind, express or implied, including but not
 limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.
 In no event shall the authors or copyright holders be liable for any claim, damages or other
 liability, whether in an action of contract, tort or otherwise, arising from, out of or in
 connection with the Software or the use or other dealings in the Software.
 """
-_ISC = """
+_ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-fee is hereby granted, provided that the above copyright notice and this permission notice appear
-in all copies. The software is provided "as is" and the author disclaims all warranties with regard
-to this software including all implied warranties of merchantability and fitness. In no event shall
-the author be liable for any special, direct, indirect, or consequential damages or any damages
-whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+fee is hereby granted"""
+_ISC_CONDITION = """, provided that the above copyright notice and this permission notice appear
+in all copies"""
+_ISC_DISCLAIMER = """. The software is provided "as is" and the author disclaims all warranties with
+regard to this software including all implied warranties of merchantability and fitness. In no event
+shall the author be liable for any special, direct, indirect, or consequential damages or any
+damages whatsoever resulting from loss of use, data or profits, whether in an action of contract,
 negligence or other tortious action, arising out of or in connection with the use or performance of
 this software.
 """
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software. Permission is granted
+to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions: The origin of this software must
+not be misrepresented; you must not claim that you wrote the original software. If you use this
+software in a product, an acknowledgment in the product documentation would be appreciated but is
+not required. Altered source versions must be plainly marked as such, and must not be misrepresented
+as being the original software. This notice may not be removed or altered from any source
+distribution.
+"""
 _UNLICENSE_NOTICE = "This is free and unencumbered software released into the public domain."
 _UNLICENSE_TERMS = """
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
@@ -136,23 +155,30 @@ def _wordings(identifier: str, name: str, keywords: tuple[str, ...], *texts: str
 def _all_wordings() -> list[list[Template]]:
     two_clauses = _BSD_TERMS + _BSD_DISCLAIMER
     three_clauses = _BSD_TERMS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+    four_clauses = _BSD_TERMS + _BSD_ADVERTISING + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+    isc, no_clauses = (_ISC_GRANT + asked + _ISC_DISCLAIMER for asked in (_ISC_CONDITION, ""))
+    mit, free_mit = (_MIT_GRANT + asked + _MIT_DISCLAIMER for asked in (_MIT_CONDITION, ""))
     affero_title = "GNU Affero General Public License Version 3, 19 November 2007"
     unlicense = _UNLICENSE_NOTICE + _UNLICENSE_TERMS, _UNLICENSE_NOTICE
     mozilla, documentation = "the Mozilla Public License", "the GNU Free Documentation License"
     return [
+        _wordings("0BSD", "the BSD Zero Clause License", ("bsd", "zero"), no_clauses),
         _wordings("Apache-1.1", "the Apache License, Version 1.1", ("apache", "1.1")),
         _wordings("Apache-2.0", "the Apache License, Version 2.0", ("apache",), _APACHE_NOTICE),
         _wordings("Artistic-1.0-Perl", "the Artistic License 1.0", ("artistic", "1.0")),
         _wordings("BSD-2-Clause", "the BSD 2-Clause License", ("bsd", "2"), two_clauses),
         _wordings("BSD-3-Clause", "the BSD 3-Clause License", ("bsd", "3"), three_clauses),
+        _wordings("BSD-4-Clause", "the BSD 4-Clause License", ("4", "advertising"), four_clauses),
         _wordings("CC0-1.0", "CC0 1.0 Universal", ("cc 0",)),
         _wordings("GFDL-1.2", f"{documentation}, Version 1.2", ("free documentation", "1.2")),
         _wordings("GFDL-1.3", f"{documentation}, Version 1.3", ("free documentation", "1.3")),
-        _wordings("ISC", "the ISC License", ("isc",), _ISC),
-        _wordings("MIT", "the MIT License", ("mit",), _MIT),
+        _wordings("ISC", "the ISC License", ("isc",), isc),
+        _wordings("MIT", "the MIT License", ("mit",), mit),
+        _wordings("MIT-0", "the MIT No Attribution License", ("mit", "no attribution"), free_mit),
         _wordings("MPL-1.1", f"{mozilla} Version 1.1", ("mozilla", "version 1.1")),
         _wordings("MPL-2.0", f"{mozilla} Version 2.0", ("mozilla", "2.0"), _MOZILLA_NOTICE),
         _wordings("Unlicense", "the Unlicense", ("unlicense", "unencumbered"), *unlicense),
+        _wordings("Zlib", "the zlib License", ("zlib",), _ZLIB),
         *(
             _wordings(
                 identifier,

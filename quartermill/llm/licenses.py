@@ -6,6 +6,7 @@ nearest directory above it that holds a licence file.
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,10 +23,20 @@ MIN_FILE_SIMILARITY = 0.8
 UNRECOGNISED = "NOASSERTION"
 # Apart from its title, a passage speaks for a licence file only if it is this share of it.
 MIN_SHARE_OF_FILE = 0.25
+# A template of this many words states terms rather than a name. The words at its ends mark them.
+MIN_WORDS_OF_TERMS = 60
+EDGE_WORDS = 5
 CHARS_PER_TASK = 2 << 20
 
-LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
+# The licences that file names commonly spell out, as in MIT-LICENSE or LICENSE.APACHE2.
+_FAMILY = r"(apache|bsd|cc0|[al]?gpl|isc|mit|mpl|psf|zlib)([-_]?v?\d+(\.\d+)*)?"
+LICENSE_FILE = (
+    rf"(?i)^({_FAMILY}[-_])?((un)?licen[sc]e|copying\d?)([-_][\w-]+(\.\d+)*|\.{_FAMILY})?"
+    r"(\.(lesser|lib))?(\.(txt|md|rst))?$"
+)
 LEGAL_WORD = r"(?i)licen[sc]|copyright|rights reserved|warrant|released (under|into)"
+WORD_GAP = r"[\W_]++"
+END_OF_TERMS = WORD_GAP.join("end of terms and conditions".split())
 PARAGRAPH_BREAK = r"\n\s*\n"
 CLAUSE_BREAK = r"(?<=\.) +(?=[A-Z])| (?=(?:licen[sc]ed|released) under)"
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
@@ -34,11 +45,35 @@ _IDENTIFIER = r"\(*+\w++(?:[.-]\w++)*+\+?\)*+"
 SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*+({_IDENTIFIER}(?: +(?:AND|OR|WITH) +{_IDENTIFIER})*+)"
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _extents(templates: Sequence[Template]) -> dict[tuple[str, str], int]:
+    """Map patterns for the first and last words of each licence's terms to their greatest size."""
+    texts = sorted((Template(*template).text.lower() for template in templates), key=len)
+    return {
+        (WORD_GAP.join(words[:EDGE_WORDS]), WORD_GAP.join(words[-EDGE_WORDS:])): len(text)
+        for text in texts
+        if len(words := re.findall(r"[a-z\d]+", text)) >= MIN_WORDS_OF_TERMS
+    }
+
+
+def _first_of_bundle(text: Column, templates: Sequence[Template]) -> Column:
+    """Cut a text where its first terms end, if another copyright follows; else give it empty."""
+    closings = sorted({END_OF_TERMS, *(last for _, last in _extents(templates))})
+    return F.regexp_extract(text, rf"(?is)\A((?>.*?\W(?:{'|'.join(closings)}))).*?copyright", 1)
+
+
+def _quoted_terms(text: Column, templates: Sequence[Template]) -> Column:
+    """Find the stretches that start and end like some terms, and are at most twice as long."""
+    extents = _extents(templates).items()
+    stretches = "|".join(f"{first}.{{0,{2 * size}}}?{last}" for (first, last), size in extents)
+    return F.regexp_extract_all(text, F.lit(rf"(?is)\b(?:{stretches or '(?!)'})"), 0)
+
+
+def _passages(files: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """Give each file's passages and its SPDX ``tag``.
 
-    A licence file as a whole and a header comment are always passages. So is every paragraph, line
-    and clause with a legal word, wherever in the text it stands.
+    A licence file as a whole, the licence that ``leads`` a bundle of several and a header comment
+    are always passages. So is every paragraph, line and clause with a legal word, wherever in the
+    text it stands, and so are terms that another file quotes with their disclaimer of warranty.
     """
 
     def legal(parts: Column) -> Column:
@@ -49,22 +84,30 @@ def _passages(files: DataFrame) -> DataFrame:
 
     def speaks_for_file(passage: Column) -> Column:
         is_large = F.octet_length(passage) >= MIN_SHARE_OF_FILE * F.col("n_bytes")
-        return (passage != "") & (~is_license_file | is_large | (passage == F.col("title")))
+        comes_first = passage.isin(F.col("title"), F.col("first_terms"))
+        return (passage != "") & (~is_license_file | is_large | comes_first)
 
     text, is_license_file = F.col("text"), F.col("is_license_file")
     paragraphs = F.filter(F.split(text, PARAGRAPH_BREAK), lambda part: part.rlike(r"\S"))
-    always = F.array(F.when(is_license_file, text), F.regexp_extract(text, HEADER_COMMENT, 1))
+    header = F.regexp_extract(text, HEADER_COMMENT, 1)
+    always = F.array(F.when(is_license_file, text), "first_terms", header)
     tagged = F.coalesce("title", text)
-    passages = F.concat(always, "paragraphs", "lines", finer("lines", CLAUSE_BREAK))
+    disclaims = ~is_license_file & F.exists("paragraphs", lambda part: part.rlike("(?i)warrant"))
+    quoted = F.when(disclaims, _quoted_terms(text, templates)).otherwise(F.array())
+    passages = F.concat(always, quoted, "paragraphs", "lines", finer("lines", CLAUSE_BREAK))
     return (
         files.where(is_license_file | text.rlike(HEADER_COMMENT) | text.rlike(LEGAL_WORD))
         .withColumn("n_bytes", F.octet_length(text))
         .withColumn("title", F.when(is_license_file, F.get(paragraphs, 0)))
+        .withColumn("first_terms", F.when(is_license_file, _first_of_bundle(text, templates)))
+        .withColumn("first_digest", fingerprint("first_terms"))
         .withColumn("paragraphs", legal(paragraphs))
         .withColumn("tag", F.nullif(F.regexp_extract(tagged, SPDX_TAG, 1), F.lit("")))
         .withColumn("lines", finer("paragraphs", "\n"))
         .withColumn("text", F.explode(F.filter(F.array_distinct(passages), speaks_for_file)))
-        .select("doc_id", "is_license_file", "tag", fingerprint("text").alias("digest"), "text")
+        .withColumn("digest", fingerprint("text"))
+        .withColumn("leads", F.equal_null("digest", "first_digest"))
+        .select("doc_id", "is_license_file", "tag", "leads", "digest", "text")
     )
 
 
@@ -161,7 +204,7 @@ def _own_licenses(
     files: DataFrame, templates: Sequence[Template], min_similarity: float
 ) -> DataFrame:
     """Give the license and similarity of each file that names a licence or reserves all rights."""
-    passages = materialise(_passages(files), "passages")
+    passages = materialise(_passages(files, templates), "passages")
     nearest = materialise(_nearest_templates(passages, templates, min_similarity), "matches")
     match, is_license_file = F.col("match"), F.col("is_license_file")
     grants = match.license != ALL_RIGHTS_RESERVED
@@ -172,8 +215,10 @@ def _own_licenses(
         salted_join(passages.drop("text"), nearest, "digest", ["doc_id"], "left")
         .withColumn("match", F.when(is_close, match))
         .where(match.isNotNull() | F.isnotnull("tag"))
+        .groupBy("doc_id", "is_license_file", "tag", match.license)
+        .agg(F.max_by(match, merit).alias("match"), F.bool_or("leads").alias("leads"))
         .groupBy("doc_id", "is_license_file", "tag")
-        .agg(F.max_by(match, merit).alias("match"))
+        .agg(F.max_by(match, F.struct(grants, "leads", merit)).alias("match"))
         .select(
             "doc_id",
             F.when(goes_by_tag, F.col("tag")).otherwise(match.license).alias("license"),
@@ -215,9 +260,10 @@ def scan_licenses(
     """Give each file (doc_id, path, text) its license, origin, similarity and license_path.
 
     A licence file has the licence that it is most similar to as a whole, by its title or by a large
-    part. Any other file has that of its SPDX tag, known or not and without a similarity; else that
-    of the notice with most matching text; else the one it inherits. "All rights reserved" counts
-    only where nothing is named or inherited. ``origin`` is ``own``, ``inherited`` or ``none``; with
+    part. If it goes on to the licences of bundled works, it has the one that it states first.
+    Any other file has that of its SPDX tag, known or not and without a similarity; else that of the
+    notice with most matching text; else the one it inherits. "All rights reserved" counts only
+    where nothing is named or inherited. ``origin`` is ``own``, ``inherited`` or ``none``; with
     ``none`` the other three are null.
 
     Of equally good templates the first wins, and of a directory's licence files the most similar,
