@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.operators.forecast import TWO_YEARS
 from quartermill.operators.selection import EVERYTHING, Selection
 from quartermill.plans.intake import boundaries, corrections, pipeline, workbooks
+from quartermill.plans.revisions.merged_model import export_history
 from quartermill.registry import GROUPS, REPORTS
 from quartermill.session import build_session
 from quartermill.sinks.csv import export_csv, read_csv
@@ -19,6 +20,7 @@ from quartermill.sources.manifest import MANIFEST_SCHEMA
 from quartermill.sources.tables import SCHEMAS, read_table
 from quartermill.storage import write_parquet
 from quartermill.streaming.arrivals import LiveArrivalMonitor
+from quartermill.streaming.merged_facts import LiveMergedFacts
 from quartermill.streaming.totals import LiveSectorTotals
 from quartermill.streaming.trends import LiveNationalTrend, LiveProvinceTrends
 from quartermill.streaming.workbooks import LiveLabourFact
@@ -100,6 +102,16 @@ def _build_merged_facts(spark: SparkSession, args: argparse.Namespace) -> DataFr
     return export.row_counts
 
 
+def _update_merged_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge only the workbooks that are new since the last run, and export the ten CSV tables."""
+    store, pace = f"{args.output}/store", (args.files_per_batch, args.expire_folded)
+    live = LiveMergedFacts(
+        spark, args.workbooks, store, *pace, horizon=args.horizon, **_form(spark, args)
+    )
+    live.catch_up()
+    return export_history(spark, [live.tables], args.output).row_counts
+
+
 def _build_outlooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a folder of workbooks into each release's two-year outlook."""
     rows = pipeline.build_outlooks(
@@ -204,13 +216,15 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     positions = ("--provinces", "--layout", "--more-quarters", "--more-years")
-    form, pace = ("--workbooks", *positions), ("--every", "--files-per-batch", "--expire-folded")
+    form, batches = ("--workbooks", *positions), ("--files-per-batch", "--expire-folded")
+    pace = ("--every", *batches)
     for build in (
         add("build-facts", _build_facts, *form, "--horizon"),
         add("build-tables", _build_tables, *form),
     ):
         build.add_argument("--maps", help="folder of GeoJSON files, if there are any")
     add("build-merged-facts", _build_merged_facts, *form, "--horizon")
+    add("update-merged-facts", _update_merged_facts, *form, "--horizon", *batches)
     add("build-dashboard", _build_dashboard, "--manifest", *positions)
     add("build-outlooks", _build_outlooks, *form)
     add("scan-workbooks", _scan_workbooks, "--workbooks")

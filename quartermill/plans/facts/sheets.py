@@ -122,16 +122,20 @@ def rate_trends(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
 
 
 def all_facts(
-    tabs: CrossTabs, provinces: DataFrame, horizon: int = TWO_YEARS
+    tabs: CrossTabs,
+    provinces: DataFrame,
+    horizon: int = TWO_YEARS,
+    keep: Callable[[DataFrame, str], DataFrame] = stage,
 ) -> list[Callable[[], dict[str, DataFrame]]]:
     """Give independent steps that together build all ten facts by name.
 
     The cells should be stored by sheet, so that each step reads only its own. Every sheet is read
-    once, those of labour and GDP for five facts. Projections reach ``horizon`` quarters ahead.
+    once; ``keep`` holds what those of labour and GDP give for five facts. Projections reach
+    ``horizon`` quarters ahead.
     """
 
     def staged(fact: Callable[[CrossTabs, DataFrame], DataFrame]) -> DataFrame:
-        return stage(fact(tabs, provinces), fact.__name__)
+        return keep(fact(tabs, provinces), fact.__name__)
 
     def from_labour_and_gdp() -> dict[str, DataFrame]:
         labour, gdp = run_each(provinces.sparkSession, staged, [labour_status, provincial_gdp])

@@ -4,7 +4,7 @@ Each period is taken from the newest release that prints it (`CrossTabs.merged`)
 built as for a single release, so changes, ranks, yearly means and forecasts span releases.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from quartermill.operators.crosstab import CrossTabs
 from quartermill.operators.forecast import TWO_YEARS
 from quartermill.operators.long_form import axis, cells
 from quartermill.plans.dashboard.model_report import store_measures
-from quartermill.plans.facts.catalog import FACTS, build_each, export_fact, fact_schema
+from quartermill.plans.facts.catalog import FACTS, Step, build_each, export_fact, fact_schema
 from quartermill.plans.facts.sheets import all_facts
 from quartermill.plans.star.refresh import store_model
 from quartermill.sinks.csv import export_csv
@@ -42,9 +42,13 @@ def export_merged_facts(
 
     The tables have no release_id. Each replaces its predecessor, and the counts are written last.
     """
-    export = partial(export_fact, output_dir=output_dir, scope=TERRITORY)
     steps = all_facts(tabs.merged(), provinces, horizon)
-    tables = build_each(provinces.sparkSession, steps, export)
+    return export_history(provinces.sparkSession, steps, output_dir)
+
+
+def export_history(spark: SparkSession, steps: Iterable[Step], output_dir: str) -> Export:
+    """Write the ten merged facts that the steps give, and then their ``row_counts``, as CSV."""
+    tables = build_each(spark, steps, partial(export_fact, output_dir=output_dir, scope=TERRITORY))
     counts = (
         tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in FACTS

@@ -45,6 +45,7 @@ def run(spark, tmp_path, capsys):
     [
         ("build-facts --workbooks @books --provinces @provinces.csv --horizon 37", " 111|"),
         ("build-merged-facts --workbooks @books --provinces @provinces.csv", " 360|"),
+        ("update-merged-facts --workbooks @books --provinces @provinces.csv", " 360|"),
         ("build-outlooks --workbooks @books --provinces @data/provinces.parquet", "Worsening"),
         ("build-tables --workbooks @books --provinces @provinces.csv", "North"),
         ("build-dashboard --manifest @manifest.csv --provinces @provinces.csv", "measure"),

@@ -23,6 +23,7 @@ from quartermill.sources.layout import (
 )
 from quartermill.sources.manifest import MANIFEST_SCHEMA
 from quartermill.sources.tables import SCHEMAS
+from quartermill.streaming.merged_facts import LiveMergedFacts
 from tests.support.bulletins import write_files
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan
@@ -186,6 +187,16 @@ def test_a_rerun_of_the_dashboard_stores_the_same_tables(spark, books, form, exp
         assert_same_rows(first[name], exported)
 
 
+def test_older_uploads_that_come_last_give_the_same_history(spark, form, export, tmp_path):
+    live = LiveMergedFacts(spark, f"{tmp_path}/landing", f"{tmp_path}/store", **form)
+    files = list(FILES.items())
+    for delivery in (files[3:], files[:3]):
+        write_files(tmp_path / "landing", dict(delivery))
+        live.catch_up()
+    for name, rows in live.tables().items():
+        assert_same_rows(rows, export.tables[name])
+
+
 def test_releases_are_merged_before_a_territory_is_brought_together(spark, sample_dir):
     merged = read_archive(spark, sample_dir).merged()
     steps = plan(sheets.national_sector_totals(merged)).splitlines()

@@ -14,6 +14,7 @@ from quartermill.sources.layout import standard_layout
 from quartermill.sources.tables import SCHEMAS
 from quartermill.storage import scratch_folder
 from quartermill.streaming.arrivals import LiveArrivalMonitor
+from quartermill.streaming.merged_facts import LiveMergedFacts
 from quartermill.streaming.totals import LiveSectorTotals
 from quartermill.streaming.trends import LiveNationalTrend, LiveProvinceTrends
 from quartermill.streaming.workbooks import LiveLabourFact
@@ -143,3 +144,44 @@ def test_the_latest_readable_workbook_replaces_its_release_wholly(spark, places,
     (_, cut_off), (_, empty) = values(live.rejected())
     assert cut_off.startswith("not a complete XLSX workbook")
     assert empty == folders.EMPTY
+
+
+def test_a_shorter_correction_brings_an_older_release_back(spark, places, tmp_path):
+    provinces = frame(spark, SCHEMAS["provinces"], [(1, 1, "a"), (2, 1, "b")])
+    live = LiveMergedFacts(spark, *places, layout=standard_layout(spark), provinces=provinces)
+
+    def send(*uploads):
+        """Deliver made-up workbooks, in which the hundreds of every figure are the file_id."""
+        for territory, release, file_id, quarters in uploads:
+            content = bulletin(spark, "labour", quarters, level=100 * file_id)
+            name = f"{territory}_{release}_labour_{file_id}.xlsx"
+            write_files(tmp_path / "landing", {name: content})
+
+    def file_of_each_quarter(territory):
+        own = live.tables()["fact_labour_status"].where(f"territory_id = {territory}")
+        return [employed // 100 for _, employed in values(own, "date", "employed")]
+
+    send((1, 10, 1, 3), (1, 11, 2, 5), (2, 10, 3, 2))
+    live.catch_up()
+    assert file_of_each_quarter(1) == [2] * 5
+    in_force = live.sheets_in_force(frame(spark, "territory_id bigint", [(1,)]))
+    assert set(values(in_force, "release_id", "file_id")) == {(11, 2)}
+
+    send((1, 11, 4, 1))
+    write_files(tmp_path / "landing", {"2_10_labour_5.xlsx": b"PK cut off"})
+    stop_before_the_checkpoint(live)
+    live.catch_up()
+    assert (file_of_each_quarter(1), file_of_each_quarter(2)) == ([4, 1, 1], [3, 3])
+    assert live.rejected().count() == 1
+    restated = spark.read.parquet(str(max((tmp_path / "store/result").glob("upserts-*"))))
+    assert set(values(restated, "territory_id")) == {(1,)}
+
+
+def test_merged_facts_are_empty_until_a_workbook_can_be_read(spark, places, tmp_path):
+    provinces = frame(spark, SCHEMAS["provinces"], PROVINCES)
+    live = LiveMergedFacts(spark, *places, layout=standard_layout(spark), provinces=provinces)
+    # The damaged and misnamed files are made up for the test.
+    write_files(tmp_path / "landing", {"1_1_gdp_1.xlsx": b"PK", "notes.txt": "Soon", "none": ""})
+    live.catch_up()
+    assert [rows.count() for rows in live.tables().values()] == [0] * 10
+    assert live.rejected().count() == 3
