@@ -12,6 +12,7 @@ from quartermill.plans.intake import pipeline
 from quartermill.plans.revisions.merged_model import stack_facts
 from quartermill.plans.star.refresh import current_model_folder
 from quartermill.session import session_settings
+from quartermill.sinks import keyed_table
 from quartermill.sources.archive import read_archive
 from quartermill.sources.layout import (
     FIRST_SECTOR_TOTAL_ROW,
@@ -187,14 +188,22 @@ def test_a_rerun_of_the_dashboard_stores_the_same_tables(spark, books, form, exp
         assert_same_rows(first[name], exported)
 
 
-def test_older_uploads_that_come_last_give_the_same_history(spark, form, export, tmp_path):
-    live = LiveMergedFacts(spark, f"{tmp_path}/landing", f"{tmp_path}/store", **form)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_older_uploads_that_come_last_give_the_same_history(
+    spark, form, export, tmp_path, monkeypatch, is_large
+):
+    if is_large:
+        monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 500)
+        monkeypatch.setattr(keyed_table, "FOLD_SEGMENTS", 2)
+    places = f"{tmp_path}/landing", f"{tmp_path}/store"
+    live = LiveMergedFacts(spark, *places, expire_folded=is_large, **form)
     files = list(FILES.items())
     for delivery in (files[3:], files[:3]):
         write_files(tmp_path / "landing", dict(delivery))
         live.catch_up()
     for name, rows in live.tables().items():
         assert_same_rows(rows, export.tables[name])
+    assert any(tmp_path.glob("store/cells/*/bucket=*")) == is_large
 
 
 def test_releases_are_merged_before_a_territory_is_brought_together(spark, sample_dir):
