@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from quartermill.model import SERIES_QUARTER
 from quartermill.operators.names import flag_official, resolve_aliases
+from quartermill.operators.skew import tasks_for
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.corrections import CORRECTION_SCHEMA, parse_corrections, read_lines
-from quartermill.sources.reports import Reports
-from quartermill.sources.tables import SCHEMAS
-from quartermill.storage import stage, write_parquet
+from quartermill.sources.reports import BY_SECTOR, Reports
+from quartermill.sources.tables import SCHEMAS, table_path
+from quartermill.storage import size_in_bytes, stage, write_parquet
 
 REJECTED_SCHEMA = (
     "file_id bigint, territory_id bigint, file_name string, line_no bigint, line string, "
@@ -59,6 +60,16 @@ def industry_table(spark: SparkSession, store_dir: str) -> KeyedTable:
     )
 
 
+def _start_from_reports(table: KeyedTable, reports: Reports) -> None:
+    reported = {"file_id": F.lit(None).cast("bigint"), "was_reported": F.lit(True)}
+    table.upsert_packed(
+        reports.industry_bundles(),
+        lambda bundles: BY_SECTOR.unpack(bundles, "employed").withColumns(reported),
+        size=size_in_bytes(reports.spark, table_path(reports.data_dir, "industry_reports")),
+        tasks=tasks_for(reports.industry_deliveries()),
+    )
+
+
 def apply_corrections(
     spark: SparkSession, correction_dir: str, data_dir: str, store_dir: str
 ) -> DataFrame:
@@ -71,8 +82,7 @@ def apply_corrections(
     """
     reports, table = Reports(spark, data_dir), industry_table(spark, store_dir)
     if not table.is_started():
-        reported = {"file_id": F.lit(None).cast("bigint"), "was_reported": F.lit(True)}
-        table.upsert(reports.industry().withColumns(reported), is_unique=True)
+        _start_from_reports(table, reports)
 
     lines = parse_corrections(read_lines(spark, correction_dir))
     named = resolve_aliases(lines, reports.table("province_aliases"))

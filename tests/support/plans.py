@@ -1,6 +1,7 @@
 """Looking at physical plans."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -17,3 +18,10 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and give the plan that adaptive execution settled on."""
     rows.toArrow()
     return plan(rows).split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query and give the number of rows in each of its shuffles."""
+    rows.toArrow()
+    stages = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(rows, "formatted"))
+    return [int(float(count)) for count in stages]

@@ -2,6 +2,7 @@
 
 from quartermill.plans.intake import corrections
 from quartermill.session import session_settings
+from quartermill.sinks import keyed_table
 from quartermill.sources import folders
 from quartermill.sources.corrections import (
     HEADER,
@@ -94,3 +95,22 @@ def test_the_latest_file_and_its_last_line_win_whenever_they_are_applied(spark,
         (earlier[-1], "the province is not official"),
         (later[-1], "the number of fields is wrong"),
     ]
+
+
+def test_large_reports_are_stored_once_and_straight_into_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 4_000)
+    sectors = ["Fishing", "Mining", "Trade"]
+    reported = [(t, sector, "North", Q1, t / 7) for t in range(2_000) for sector in sectors]
+    data = write_tables(
+        tmp_path / "data", industry_reports=reported * 2, provinces=[(1, 1, "North")]
+    )
+    folder = write_files(tmp_path / "in", {"1_1.csv": f"{HEADER}\nMining,North,2020-01-01,9"})
+    merged = corrections.apply_corrections(spark, folder, data, f"{tmp_path}/store")
+
+    reported[4] = (1, "Mining", "North", Q1, 9.0)
+    assert values(merged.drop("file_id", "action")) == reported
+    table = corrections.industry_table(spark, f"{tmp_path}/store")
+    assert table.obsolete_folders() == []
+    found = table.read_matching(frame(spark, "territory_id bigint", [(1,)]))
+    assert values(found.drop("file_id", "was_reported")) == reported[3:6]
+    assert len(found.inputFiles()) < len(merged.inputFiles())

@@ -9,14 +9,14 @@ from pathlib import Path
 import pytest
 
 from quartermill.functions.aggregates import newest
-from quartermill.operators import skew
+from quartermill.operators import bloom, skew
 from quartermill.plans.facts.handoff import fact_csv_export
 from quartermill.session import session_settings
 from quartermill.sinks import keyed_table
 from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sinks.keyed_table import KeyedTable
 from tests.support.bulletins import write_files
-from tests.support.plans import plan
+from tests.support.plans import plan, shuffled_rows
 from tests.support.tables import frame, quarter, values, write_tables
 
 
@@ -109,6 +109,21 @@ def test_a_few_changes_are_merged_without_shuffling_the_bulk(spark, tmp_path, mo
     assert values(table.read()) == expected
 
 
+def test_too_many_changes_to_broadcast_leave_the_bulk_unshuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 3)
+    bulk = [(None, 1, 0.5), *((key, 1, key / 7) for key in range(100_000))]
+    changes = [(None, 2, 1.5), *((key, 2, None) for key in range(0, 101_000, 20))]
+    table = keyed(spark, tmp_path)
+    for batch in (bulk, changes):
+        table.upsert(frame(spark, SCHEMA, batch), is_unique=True)
+    expected = list({row[0]: row for row in bulk + changes}.values())
+
+    assert max(shuffled_rows(table.read())) < 3 * len(changes)
+    assert values(table.read()) == expected
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    assert values(table.read()) == expected
+
+
 def test_matching_keys_reach_the_scan_while_they_are_few(spark, tmp_path, monkeypatch):
     table = keyed(spark, tmp_path)
     table.upsert(frame(spark, SCHEMA, [(key, 1, None) for key in range(9)]))
