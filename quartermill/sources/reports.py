@@ -21,6 +21,7 @@ from quartermill.operators.bundles import Bundling
 from quartermill.operators.names import keep_official, resolve_aliases
 from quartermill.operators.panel import youth_cohort
 from quartermill.operators.selection import EVERYTHING, Selection
+from quartermill.operators.skew import tasks_for
 from quartermill.sources.tables import read_table
 from quartermill.storage import stage
 
@@ -117,8 +118,9 @@ class Reports:
         which windows and groupings within a province need no shuffle.
         """
         bundles = self.industry_bundles(where)
-        placed = bundles.repartition(*PROVINCE) if by_province else bundles
-        return BY_SECTOR.unpack(placed, "employed").select(*SERIES_QUARTER, "employed")
+        if by_province:
+            bundles = bundles.repartition(tasks_for(self.industry_deliveries()), *PROVINCE)
+        return BY_SECTOR.unpack(bundles, "employed").select(*SERIES_QUARTER, "employed")
 
     def ages(self) -> DataFrame:
         """Give each territory's labour status by age group and quarter."""

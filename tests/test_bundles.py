@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quartermill.model import SECTORS
+from quartermill.operators import skew
 from quartermill.operators.bundles import Bundling
-from tests.support.tables import frame, values
+from quartermill.plans.panels.industry import province_sector_metrics
+from tests.support.tables import frame, quarter, values, write_tables
 
 ROWS = [
     (1, "", 4.0),
@@ -49,3 +52,13 @@ def test_aggregating_bundles_is_aggregating_their_rows(spark):
         ("b", 0, None),
         ("x", 1, 3.0),
     ]
+
+
+@pytest.mark.parametrize("provinces", [400, 1_600])
+def test_more_provinces_are_unpacked_by_more_tasks(spark, tmp_path, monkeypatch, provinces):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    rows = [(1, name, f"p{n}", quarter(2020), 1.0) for n in range(provinces) for name in SECTORS]
+    metrics = province_sector_metrics(spark, write_tables(tmp_path, industry_reports=rows))
+    sizes = [size for _, size in values(metrics.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) <= 1_000
