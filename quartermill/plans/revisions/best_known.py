@@ -27,6 +27,7 @@ def newest_figures(tabs: CrossTabs, provinces: DataFrame) -> DataFrame:
     figure = ["sheet", "province", *_SUBJECT]
     return (
         tabs.named(provinces, keep_totals=True)
+        .current()
         .readings(layout.printed_number)
         # A year that one release prints twice is averaged.
         .groupBy(*RELEASE, *figure)
