@@ -6,7 +6,7 @@ aggregate, which absorbs repeated rows on the map side. A row of any other secto
 its own, so nothing depends on the list of usual sectors except speed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,10 +45,23 @@ class Bundling:
         return [F.bit_or(FILLED).alias(FILLED), *arrays]
 
     def aggregate(
-        self, bundles: DataFrame, keys: list[str], value: str, **combine: Callable[[Column], Column]
+        self,
+        bundles: DataFrame,
+        keys: list[str],
+        value: str,
+        together: Sequence[str] = (),
+        **combine: Callable[[Column], Column],
     ) -> DataFrame:
-        """Aggregate ``value`` per ``keys`` and member while still bundled; give plain rows."""
+        """Aggregate ``value`` per ``keys`` and member while still bundled; give plain rows.
+
+        Results that agree in the keys ``together`` meet before they are unpacked, after which
+        windows and joins on those keys need no shuffle. Such a group must be of bounded size.
+        """
         merged = bundles.groupBy(*keys, UNUSUAL).agg(*self.aggregates(value, **combine))
+        if together:
+            # Naming the count keeps tasks from being merged for the small size of their bundles.
+            partitions = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            merged = merged.repartition(partitions, *together)
         return self.unpack(merged, *combine)
 
     def keep(self, bundles: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:

@@ -8,20 +8,27 @@ out per view. `SavedSelections.per_selection` then hands the results to the sele
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.concurrency import run_each
-from quartermill.model import PROVINCE, TERRITORY
+from quartermill.model import TERRITORY
 from quartermill.operators.bundles import Bundling
 from quartermill.operators.selection import SHOWN
 from quartermill.operators.skew import join_summary
 from quartermill.storage import stage
 
-# A territory that many selections pick is joined to them in this many separate lanes.
+# A territory meets its views in one task, so that its provinces are summed before any visual
+# shuffles them. One with more provinces and picks than this is crowded and is joined in pieces.
+MAX_TOGETHER = 128
+
+# So many of the most crowded are told apart; any other has under a thousandth of the load.
+MAX_CROWDED = 1_000
+
+# The pieces of a crowded territory are its provinces or, for a fact without any, this many lanes.
 LANES = 64
 
 # The slicers that only some facts have, by the fact's column. No fact has both.
@@ -50,6 +57,22 @@ def _picks(selections: DataFrame, areas: DataFrame, places: DataFrame) -> DataFr
     return named.unionByName(everywhere, allowMissingColumns=True)
 
 
+def _crowded(*tables: DataFrame) -> Column:
+    """Give the test of whether a territory has too many rows in these tables to stay together."""
+    sizes = reduce(DataFrame.union, (rows.select(TERRITORY) for rows in tables))
+    large = sizes.groupBy(TERRITORY).count().where(F.col("count") > MAX_TOGETHER).dropna()
+    largest = large.orderBy(F.desc("count")).take(MAX_CROWDED)
+    return F.col("territory_id").isin([territory for territory, _ in largest])
+
+
+def _piece(is_crowded: Column) -> Column:
+    return F.when(is_crowded, F.col("province")).otherwise("").alias("_piece")
+
+
+def _lanes(is_crowded: Column) -> Column:
+    return F.when(is_crowded, LANES).otherwise(1)
+
+
 @dataclass(frozen=True)
 class SavedSelections:
     """The distinct views, the provinces that each shows, and the selections that share each.
@@ -60,6 +83,7 @@ class SavedSelections:
     views: DataFrame
     view_provinces: DataFrame
     owners: DataFrame
+    is_crowded: Column
 
     @classmethod
     def of(cls, selections: DataFrame, areas: DataFrame, places: DataFrame) -> Self:
@@ -85,15 +109,23 @@ class SavedSelections:
         first = F.min_by(F.struct("*"), "_view").alias("first")
         distinct = wanted.groupBy("digest").agg(first).select("first.*")
         is_whole, view = F.isnull("provinces"), ["_view", "_kind", "_years", "_picked"]
-        whole = join_summary(places.dropna(), distinct.where(is_whole), TERRITORY, "province")
-        parts = areas.distinct().join(distinct.where(~is_whole), _PICK)
-        owners, lane = wanted.select(*_PICK, "digest"), F.pmod(F.hash("_view"), F.lit(LANES))
+        is_crowded = _crowded(places, areas, wanted)
+        pieces = places.dropna().select(*TERRITORY, _piece(is_crowded)).distinct()
+        whole = join_summary(pieces, distinct.where(is_whole), TERRITORY, "_piece")
+        parts = (
+            areas.distinct()
+            .join(distinct.where(~is_whole), _PICK)
+            .groupBy(*TERRITORY, _piece(is_crowded), *view)
+            .agg(F.collect_list("province").alias("_provinces"))
+        )
+        owners, lane = wanted.select(*_PICK, "digest"), F.pmod(F.hash("_view"), _lanes(is_crowded))
         tables = [
             distinct.select(*TERRITORY, lane.alias("_lane"), *view),
-            whole.unionByName(parts).select(*PROVINCE, *view),
+            whole.select(*TERRITORY, "_piece", *view).unionByName(parts, allowMissingColumns=True),
             join_summary(owners, distinct["digest", "_view"], ["digest"], "selection_id"),
         ]
-        return cls(*run_each(wanted.sparkSession, lambda rows: stage(rows, "views"), tables))
+        stored = run_each(wanted.sparkSession, lambda rows: stage(rows, "views"), tables)
+        return cls(*stored, is_crowded)
 
     def per_view(
         self,
@@ -110,11 +142,16 @@ class SavedSelections:
         columns = [*fact.columns, bundling and bundling.member]
         kind = next((column for column in _KINDS if column in columns), _PLAIN)
         if "province" in columns:
-            rows = fact.join(self.view_provinces.where(F.col("_kind") == kind), PROVINCE)
+            rows = (
+                fact.where(F.isnotnull("province"))
+                .select("*", _piece(self.is_crowded))
+                .join(self.view_provinces.where(F.col("_kind") == kind), [*TERRITORY, "_piece"])
+                .where(_passes(F.col("_provinces"), F.col("province")))
+            )
         else:
             views = self.views.where(F.col("_kind") == kind)
-            lanes = views.select(*TERRITORY, "_lane").distinct()
-            rows = fact.join(lanes, TERRITORY).join(views, [*TERRITORY, "_lane"])
+            lanes = F.explode(F.sequence(F.lit(0), _lanes(self.is_crowded) - 1))
+            rows = fact.withColumn("_lane", lanes).join(views, [*TERRITORY, "_lane"])
 
         is_picked, shows = (partial(_passes, F.col(name)) for name in ("_picked", "_years"))
         if bundling:

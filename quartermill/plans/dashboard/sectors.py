@@ -32,7 +32,7 @@ def sector_trend(facts: Facts) -> DataFrame:
     """Give each territory's employment per sector and quarter, with its share of the quarter."""
     bundles = facts.industry_bundles()
     totals = BY_SECTOR.aggregate(
-        bundles, TERRITORY_QUARTER, "employed", provinces=F.count, employed=F.sum
+        bundles, TERRITORY_QUARTER, "employed", TERRITORY, provinces=F.count, employed=F.sum
     )
     share = share_within("employed", TERRITORY_QUARTER)
     return totals.select(*SECTOR_QUARTER, "provinces", "employed", share.alias("share_pct"))

@@ -6,29 +6,52 @@ from functools import reduce
 from operator import call
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.concurrency import run_each
-from quartermill.model import PROVINCE, PROVINCE_QUARTER
+from quartermill.model import PROVINCE, PROVINCE_QUARTER, SECTOR
+from quartermill.operators.bundles import UNUSUAL
 from quartermill.operators.forecast import project_scenarios, summarise_trends
 from quartermill.operators.names import keep_official
-from quartermill.operators.saved_selections import SavedSelections
+from quartermill.operators.panel import QUARTERS_PER_YEAR
+from quartermill.operators.saved_selections import SavedSelections, YearTest
 from quartermill.operators.selection import EVERYTHING, SHOWN
 from quartermill.plans.dashboard.sectors import BASE_YEAR
 from quartermill.plans.outlook.trends import rate_models
 from quartermill.sources.reports import BY_SECTOR, Reports, bundle_industry, official_neet
 from quartermill.storage import stage
 
-# The only labour figures that any visual shows.
+# The only labour and GDP figures that any visual shows.
 _LABOUR_FIGURES = ["labour_force", "employed", "unemployed", "unemployment_rate"]
+_GDP_FIGURES = ["constant_price_rand"]
+
+_ORDER = [*PROVINCE, "sector", "gender", UNUSUAL, "quarter_start", "gdp_year"]
+
+
+def _stage_in_order(fact: DataFrame, name: str) -> DataFrame:
+    """Store a fact series by series, which makes its files and later shuffles compress better."""
+    return stage(fact.sortWithinPartitions([c for c in _ORDER if c in fact.columns]), name)
 
 
 def _staged(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    stored = dict(zip(tables, run_each(spark, lambda name: stage(tables[name], name), tables)))
+    facts = run_each(spark, lambda name: _stage_in_order(tables[name], name), tables)
+    stored = dict(zip(tables, facts))
     return stored | {"industry": BY_SECTOR.unpack(stored["industry_bundles"], "employed")}
 
 
+def _totals_per_view(totals: DataFrame, saved: SavedSelections) -> DataFrame:
+    """Give each view its sector totals, with the year and the four rows before each shown one."""
+    in_time = Window.partitionBy(*SECTOR).orderBy("quarter_start")
+    later = (F.lead("quarter_start", n + 1).over(in_time) for n in range(QUARTERS_PER_YEAR))
+
+    def needed(shows: YearTest, year: Column) -> Column:
+        return shows(year + 1) | F.exists("_later_years", shows)
+
+    marked = totals.withColumn("_later_years", F.array(*map(F.year, later)))
+    return saved.per_view(marked, needed=needed).drop("_later_years")
+
+
 @dataclass(frozen=True)
 class SettledFacts:
     """`Facts` over tables that are sliced already, except that other dates are only not `SHOWN`."""
@@ -44,7 +67,8 @@ class SettledFacts:
         always = reports.over_all_time()
 
         def with_forecasts() -> tuple[dict[str, DataFrame], DataFrame]:
-            labour = stage(always.labour().select(*PROVINCE_QUARTER, *_LABOUR_FIGURES), "labour")
+            current = always.labour().select(*PROVINCE_QUARTER, *_LABOUR_FIGURES)
+            labour = _stage_in_order(current, "labour")
             models = stage(rate_models(labour), "trends")
             projected = always.selected(project_scenarios(models, PROVINCE))
             projected = projected.withColumnRenamed("date", "quarter_start")
@@ -57,7 +81,7 @@ class SettledFacts:
                 "gender_rates": always.gender_rates(),
                 "sector_totals": always.sector_totals(),
                 "neet": always.neet(),
-                "gdp": always.gdp(),
+                "gdp": always.gdp(_GDP_FIGURES),
             }
             return _staged(reports.spark, unsettled)
 
@@ -99,16 +123,17 @@ class SettledFacts:
     def per_view(self, saved: SavedSelections) -> Self:
         """Join each fact to the views of saved selections, once however many visuals read it.
 
-        Of the two large facts a view keeps only its years and those that measures look back to.
+        Of the large facts a view keeps only its years and those that measures look back to.
         """
 
         def joined(*names: str, **options) -> dict[str, DataFrame]:
             return {name: saved.per_view(self.tables[name], **options) for name in names}
 
         read_often = (
-            joined("labour", needed=lambda shows, year: shows(year + 1))
+            joined("labour", "gdp", needed=lambda shows, year: shows(year + 1))
             | joined("industry_bundles", bundling=BY_SECTOR, needed=lambda _, at: at == BASE_YEAR)
-            | joined("youth", "gender_rates", "sector_totals", "gdp")
+            | joined("youth", "gender_rates")
+            | {"sector_totals": _totals_per_view(self.tables["sector_totals"], saved)}
         )
         tables = _staged(self.provinces.sparkSession, read_often) | joined("neet", "projections")
         return replace(self, tables=tables, trend_summary=saved.per_view(self.trend_summary))

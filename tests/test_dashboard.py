@@ -5,12 +5,16 @@ from itertools import product
 
 import pytest
 
+from quartermill.model import SECTORS
+from quartermill.operators import saved_selections
 from quartermill.operators.selection import Selection
 from quartermill.plans.dashboard import measures, overview, sectors, settled
+from quartermill.session import session_settings
+from quartermill.sources.reports import Reports
 from quartermill.sources.tables import SCHEMAS, table_path
 from quartermill.storage import stage
 from tests.support.compare import assert_same_rows
-from tests.support.plans import plan
+from tests.support.plans import plan, shuffled_rows
 from tests.support.tables import labour_report, quarter, values, write_tables
 
 # Quarter n counts from 2019, so 2020 is 4 to 7.
@@ -199,3 +203,43 @@ def test_a_given_selection_reads_its_bases_outside_the_dates_too(spark, data):
     assert values(sectors.sector_growth_consistency(spark, data, in_2020), "years_up") == [(1,)]
     cards = overview.kpi_cards(spark, data, Selection(areas=[(1, "b"), (2, None), (3, "a")]))
     assert values(cards, "territory_id", "mean_rate") == [(1, 30), (2, 55)]
+
+
+def facts_per_view(spark, data):
+    reports = Reports(spark, data)
+    facts = settled.SettledFacts.of_reports(reports)
+    picked = reports.table("dashboard_selections"), reports.table("selection_areas")
+    return facts.per_view(saved_selections.SavedSelections.of(*picked, facts.places()))
+
+
+def test_a_views_provinces_and_sectors_are_not_shuffled_one_by_one(spark, tmp_path):
+    rows = [(1, s, f"p{n}", date, 1.0) for s in SECTORS for n in range(9) for _, date in DATES]
+    data = write_tables(tmp_path, industry_reports=rows, dashboard_selections=[SELECTIONS[2]])
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_if_large):
+        trend = sectors.sector_trend.of(facts_per_view(spark, data))
+        assert max(shuffled_rows(trend)) == len(DATES)
+    assert values(trend, "employed", "share_pct") == [(9, 10)] * len(SECTORS) * len(DATES)
+
+
+def test_a_view_keeps_only_the_sector_totals_that_its_years_look_back_to(spark, tmp_path):
+    years = [2001, 2003, 2005, 2008, 2012, 2016, 2020, 2021]
+    data = write_tables(
+        tmp_path,
+        indicator_reports=[(1, "employed_thousands", "x", quarter(y), y - 2000.0) for y in years],
+        dashboard_selections=[(1, [2020], None, None)],
+    )
+    facts = facts_per_view(spark, data)
+    kept = values(facts.over_all_time().sector_totals(), "quarter_start")
+    assert kept == [(quarter(year),) for year in years[2:-1]]
+    assert values(sectors.sector_growth_ranking.of(facts), "growth_pct") == [(300,)]
+
+
+def test_a_crowded_territory_shows_what_an_ordinary_one_does(spark, data, monkeypatch):
+    expected = measures.dashboard_measures_under_selection(spark, data)
+    monkeypatch.setattr(saved_selections, "MAX_TOGETHER", 0)
+    monkeypatch.setattr(saved_selections, "MAX_CROWDED", 1)
+    assert_same_rows(measures.dashboard_measures_under_selection(spark, data), expected)
