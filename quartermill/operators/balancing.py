@@ -12,18 +12,44 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.aggregates import collect_map
 from quartermill.functions.numbers import array_sum
-from quartermill.operators.skew import by_group_size, join_summary
-from quartermill.storage import pin, stage
+from quartermill.operators.bundles import UNUSUAL, Bundling
+from quartermill.operators.skew import by_group_size, join_summary, tasks_for
+from quartermill.storage import stage
 
-# The most cells of a matrix that is balanced within one task.
+# The most cells and row targets of a matrix that is balanced within one task.
 MAX_LOCAL_CELLS = 100_000
 
+# So many of the most frequent columns are shuffled as slots of an array, without their names.
+MAX_BUNDLED_COLUMNS = 32
+
 
 def _factor(target: Column, total: Column) -> Column:
     """Give the factor that brings a total to its target; 1 without a positive target."""
     return F.when(target > 0, target / total).otherwise(1.0)
 
 
+def _by_column(cells: DataFrame) -> Bundling:
+    """Choose a bundling from the columns that the cells have most often."""
+    counts = cells.select("column").dropna().groupBy("column").count()
+    frequent = counts.orderBy(F.desc("count"), "column").take(MAX_BUNDLED_COLUMNS)
+    return Bundling("column", [column for column, _ in frequent])
+
+
+def _as_rows(pieces: DataFrame, matrix: list[str], bundling: Bundling) -> DataFrame:
+    """Gather a row's bundles and its ``target`` into one record, with a map of its ``cells``."""
+    names = F.array(F.col(UNUSUAL), *map(F.lit, bundling.usual))
+    slots = F.zip_with(names, "value", lambda name, value: F.struct(name, value.alias("value")))
+    filled = F.filter(slots, lambda slot: slot["value"].isNotNull())
+    return (
+        pieces.groupBy(*matrix, "row")
+        .agg(
+            F.map_from_entries(F.flatten(F.collect_list(filled))).alias("cells"),
+            F.max("target").alias("target"),
+        )
+        .where(F.size("cells") > 0)
+    )
+
+
 def _balance_in_place(
     rows: DataFrame, column_targets: DataFrame, matrix: list[str], sweeps: int
 ) -> DataFrame:
@@ -89,7 +115,7 @@ def _balance_across_tasks(
     rows: DataFrame, column_targets: DataFrame, matrix: list[str], sweeps: int
 ) -> DataFrame:
     """Leave the rows spread out; each sweep reads them once and shuffles only column totals."""
-    rows = pin(rows)
+    rows = stage(rows, "rows")
     cell = F.explode("cells").alias("column", "value")
     scaled_cells = F.transform_values("cells", lambda name, value: value * F.col("factors")[name])
     scaled = rows.withColumn("factor", F.lit(1.0))
@@ -127,19 +153,23 @@ def balance_matrices(
     if sweeps < 1:
         raise ValueError(f"balancing takes at least one sweep, not {sweeps}")
 
-    def as_rows(part: DataFrame) -> DataFrame:
-        rows = part.groupBy(*matrix, "row").agg(collect_map("column", "value").alias("cells"))
-        # There are as many targets as rows, however small their files make them look.
-        return rows.join(row_targets.hint("merge"), [*matrix, "row"], "left")
+    bundling, tasks, row_key = _by_column(cells), tasks_for(cells), [*matrix, "row"]
+    row_targets = stage(row_targets.select(*row_key, "target").dropna(), "targets")
+
+    def as_rows(part: DataFrame, together: list[str]) -> DataFrame:
+        bundles = bundling.pack(part.where(F.isnotnull("value")), row_key, "value")
+        targets = part.select(*row_key, "target").where(F.isnotnull("target"))
+        pieces = bundles.unionByName(targets, allowMissingColumns=True)
+        return _as_rows(pieces.repartition(tasks, *together), matrix, bundling)
+
+    def in_place(part: DataFrame) -> DataFrame:
+        targets = column_targets.repartition(tasks, *matrix)
+        return _balance_in_place(as_rows(part, matrix), targets, matrix, sweeps)
 
     def across_tasks(part: DataFrame) -> DataFrame:
         targets = column_targets.join(part.select(matrix).distinct(), matrix, "left_semi")
-        return _balance_across_tasks(as_rows(part), stage(targets, "targets"), matrix, sweeps)
-
-    return by_group_size(
-        cells,
-        matrix,
-        MAX_LOCAL_CELLS,
-        ordinary=lambda part: _balance_in_place(as_rows(part), column_targets, matrix, sweeps),
-        crowded=across_tasks,
-    )
+        rows = as_rows(part, row_key)
+        return _balance_across_tasks(rows, stage(targets, "targets"), matrix, sweeps)
+
+    entries = cells.unionByName(row_targets, allowMissingColumns=True)
+    return by_group_size(entries, matrix, MAX_LOCAL_CELLS, in_place, across_tasks)
