fact_csv_export: stage bundles, and count rows while writing

Symptom: Exporting 11 million industry rows read 55 million, nearly five times the input.
Evidence: Besides the input and the read-back, the unpacked rows were staged and scanned twice for the sort, and the finished CSV was scanned once more only to log its row count.
Fix: Stage the bundles, a tenth as many rows, and unpack them as the sort reads them. Take the row count from the write itself. The files and the strict read-back are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1355 -> 1215 s, shuffle 3.45 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 6.82 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6598 -> 6113 s, shuffle 20.59 -> 20.55 GB, spill 0.00 -> 0.00 GB, read 79.38 -> 41.64 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1213 -> 1110 s, shuffle 3.44 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 6.82 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quartermill.model import SERIES
 from quartermill.sinks.csv import export_csv
 from quartermill.sources.reports import Reports
-from quartermill.storage import scratch_folder, stage
+from quartermill.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,8 +19,11 @@ def fact_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     The files replace those in ``output_dir/industry_employment``, and their row count is logged.
     """
     folder = f"{output_dir or scratch_folder(spark, 'export')}/industry_employment"
-    rows = Reports(spark, data_dir).industry().withColumnRenamed("quarter_start", "date")
-    # A global sort reads its input twice, the first time to sample it.
-    exported = export_csv(stage(rows, "industry"), folder, order=[*SERIES, "date"])
-    log.info("wrote %d rows to %s", exported.count(), folder)
+    # A global sort reads its input twice, the first time to sample it. So the input is staged, and
+    # the rows are counted only after the sort.
+    rows = Reports(spark, data_dir).industry(staged=True).withColumnRenamed("quarter_start", "date")
+    written = Observation()
+    lines = rows.orderBy(*SERIES, "date").observe(written, F.count("*").alias("row_count"))
+    exported = export_csv(lines, folder)
+    log.info("wrote %d rows to %s", written.get["row_count"], folder)
     return exported

@@ -111,13 +111,18 @@ class Reports:
         rows = self.selection.filter(self.table("industry_reports"))
         return self.selected(bundle_industry(rows if where is None else rows.where(where)))
 
-    def industry(self, where: Column | None = None, by_province: bool = False) -> DataFrame:
+    def industry(
+        self, where: Column | None = None, by_province: bool = False, staged: bool = False
+    ) -> DataFrame:
         """Give employment by sector, province and quarter; withheld figures are null.
 
         ``by_province`` brings each province's rows together while they are still bundled, after
-        which windows and groupings within a province need no shuffle.
+        which windows and groupings within a province need no shuffle. ``staged`` stores the
+        bundles now, for a job that reads the rows more than once.
         """
         bundles = self.industry_bundles(where)
+        if staged:
+            bundles = stage(bundles, "industry")
         if by_province:
             bundles = bundles.repartition(tasks_for(self.industry_deliveries()), *PROVINCE)
         return BY_SECTOR.unpack(bundles, "employed").select(*SERIES_QUARTER, "employed")

@@ -2,9 +2,11 @@
 
 import io
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:
@@ -25,3 +27,18 @@ def shuffled_rows(rows: DataFrame) -> list[int]:
     rows.toArrow()
     stages = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(rows, "formatted"))
     return [int(float(count)) for count in stages]
+
+
+def stage_total(spark: SparkSession, metric: str, run: Callable[[], object]) -> int:
+    """Call ``run`` and add up a metric, such as ``inputRecords``, over the stages it starts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        run()
+    finally:
+        context.removeJobTag(tag)
+    jvm = context._jsc.sc()
+    jvm.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm.statusTracker().getJobIdsForTag(tag))
+    stages = map(jvm.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return sum(getattr(stage, metric)() for stage in stages)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from quartermill.functions.aggregates import newest
+from quartermill.model import SECTORS
 from quartermill.operators import bloom, skew
 from quartermill.plans.facts.handoff import fact_csv_export
 from quartermill.session import session_settings
@@ -16,7 +17,7 @@ from quartermill.sinks import keyed_table
 from quartermill.sinks.csv import export_csv, read_csv
 from quartermill.sinks.keyed_table import KeyedTable
 from tests.support.bulletins import write_files
-from tests.support.plans import plan, shuffled_rows
+from tests.support.plans import plan, shuffled_rows, stage_total
 from tests.support.tables import frame, quarter, values, write_tables
 
 
@@ -52,6 +53,32 @@ def test_the_handoff_is_sorted_across_files_and_replaces_itself(spark, tmp_path,
     assert f"wrote {len(rows)} rows" in caplog.text
 
 
+def test_the_handoff_reads_only_bundles_after_its_input(spark, tmp_path):
+    rows = [(t, s, "p", quarter(2020, q), 1.5) for t in (1, 2) for s in SECTORS for q in range(20)]
+    data = write_tables(tmp_path / "data", industry_reports=rows)
+    read = stage_total(spark, "inputRecords", lambda: fact_csv_export(spark, data, str(tmp_path)))
+    assert len(rows) <= read < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize(
+    ("sent", "expected"),
+    [
+        ([], []),
+        ([(1, None, "p", quarter(2020), 1.0)], []),
+        (
+            [(1, "Mining", None, None, 1.0), (1, "Mining", None, None, 2.0)] * 2
+            + [(None, "", "p", quarter(2020), None), (1, None, None, None, 3.0)],
+            [(None, "", "p", quarter(2020), None), (1, "Mining", None, None, 2.0)],
+        ),
+    ],
+)
+def test_the_handoff_counts_what_it_writes_of_odd_rows(spark, tmp_path, caplog, sent, expected):
+    data = write_tables(tmp_path / "data", industry_reports=sent)
+    caplog.set_level(logging.INFO, "quartermill")
+    assert values(fact_csv_export(spark, data, str(tmp_path))) == expected
+    assert f"wrote {len(expected)} rows" in caplog.text
+
+
 SCHEMA = "key int, version int, value double"
 
 
