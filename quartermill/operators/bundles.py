stream_sector_totals: sum provinces before unpacking sectors

Symptom: Keeping the totals of 23 MB of industry reports live shuffled 306 MB.
Evidence: Merging the stored figures scattered a territory's provinces over all tasks, and the bundles were unpacked before they were summed, so the sums alone shuffled 128 MB. A batch with too many groups to broadcast also shuffled every scanned figure for its join.
Fix: Merge by ranges of the key, which keeps a group together yet splits a crowded one, and sum while the sectors are bundled. With many groups, a Bloom filter of bounded size picks the figures and only the totals are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1190 -> 1052 s, shuffle 5.52 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.12 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 487 -> 271 MB; at 6 GB of input CPU 6926 -> 4568 s, shuffle 41.93 -> 23.89 GB, spill 9.19 -> 1.54 GB, read 13.17 -> 16.20 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 1174 -> 973 MB; with hot keys, at 1 GB of input CPU 1141 -> 1082 s, shuffle 5.52 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 487 -> 271 MB.

@@ -44,6 +44,10 @@ class Bundling:
         arrays = (F.array(*map(function, slots)).alias(name) for name, function in combine.items())
         return [F.bit_or(FILLED).alias(FILLED), *arrays]
 
+    def row_counts(self) -> Column:
+        """Give the aggregate that counts the bundles' rows slot by slot, null values included."""
+        return F.array(*(F.sum(F.getbit(FILLED, F.lit(n))) for n in self._slots()))
+
     def aggregate(
         self,
         bundles: DataFrame,

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.bloom import may_be_among
 from quartermill.storage import pin
 
 # The most rows of one group that a single task is asked to sort.
@@ -50,11 +51,24 @@ def join_summary(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def keep_groups(rows: DataFrame, groups: DataFrame, salt_by: str) -> DataFrame:
-    """Keep the rows of some groups, named by pinned unique keys: broadcast if few, else salted."""
-    if groups.count() <= MAX_BROADCAST_GROUPS:
-        return rows.join(F.broadcast(groups), groups.columns, "left_semi")
-    return join_summary(rows, groups, groups.columns, salt_by)
+def keep_groups(
+    rows: DataFrame, groups: DataFrame, salt_by: str, summarise: Step | None = None
+) -> DataFrame:
+    """Keep the rows of some groups, named by pinned unique keys: broadcast if few, else salted.
+
+    With ``summarise``, a step that works group by group, give its result for those rows; that must
+    have the key columns and ``salt_by``. If the groups are many, it runs on the rows that pass a
+    Bloom filter, and only its result is shuffled for the join.
+    """
+    key, count = groups.columns, groups.count()
+    if count <= MAX_BROADCAST_GROUPS:
+        kept = rows.join(F.broadcast(groups), key, "left_semi")
+        return summarise(kept) if summarise else kept
+    if summarise:
+        # Equal values hash alike only if their types are equal too.
+        typed = groups.select(*(F.col(c).cast(rows.schema[c].dataType) for c in key))
+        rows = summarise(rows.where(may_be_among(typed, key, count)))
+    return join_summary(rows, groups, key, salt_by)
 
 
 def by_group_size(

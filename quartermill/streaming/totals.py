@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quartermill.model import SECTOR_QUARTER
 from quartermill.operators.bundles import BUNDLE_COLUMNS, UNUSUAL
-from quartermill.sinks.keyed_table import KeyedTable
+from quartermill.sinks.keyed_table import KeyedTable, Summary
 from quartermill.sources.reports import BY_SECTOR, bundle_industry
 from quartermill.sources.tables import SCHEMAS
 from quartermill.streaming.live_table import RecomputedSummary
@@ -45,13 +45,18 @@ class LiveSectorTotals(RecomputedSummary):
             merge=BY_SECTOR.aggregates("employed", employed=F.max),
         )
 
+    def recompute(self, touched: DataFrame) -> DataFrame:
+        return self.figures.read_matching(touched, Summary(self.summarise, "sector"))
+
     def summarise(self, figures: DataFrame) -> DataFrame:
-        return (
-            BY_SECTOR.unpack(figures, "employed")
-            .groupBy(self.result_key)
-            .agg(
-                F.count("*").alias("provinces"),
-                F.count_if(F.isnull("employed")).alias("withheld"),
-                F.sum("employed").alias("employed"),
-            )
+        # Provinces are summed while their sectors are bundled; only the totals are unpacked.
+        totals = figures.groupBy(*self.group, UNUSUAL).agg(
+            BY_SECTOR.row_counts().alias("provinces"),
+            *BY_SECTOR.aggregates("employed", known=F.count, employed=F.sum),
+        )
+        return BY_SECTOR.unpack(totals, "provinces", "known", "employed").select(
+            *self.result_key,
+            "provinces",
+            (F.col("provinces") - F.col("known")).alias("withheld"),
+            "employed",
         )

@@ -8,7 +8,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from quartermill.model import SECTORS
+from quartermill.operators import bloom, skew
+from quartermill.session import session_settings
+from quartermill.sinks.keyed_table import Summary
 from quartermill.sources import folders
 from quartermill.sources.layout import standard_layout
 from quartermill.sources.tables import SCHEMAS
@@ -19,7 +24,7 @@ from quartermill.streaming.totals import LiveSectorTotals
 from quartermill.streaming.trends import LiveNationalTrend, LiveProvinceTrends
 from quartermill.streaming.workbooks import LiveLabourFact
 from tests.support.bulletins import PROVINCES, bulletin, write_files
-from tests.support.plans import plan
+from tests.support.plans import plan, stage_total
 from tests.support.tables import arrow_table, frame, labour_report, quarter, values
 from tests.support.xlsx import workbook
 
@@ -100,6 +105,63 @@ def test_a_row_counts_once_however_often_and_late_it_comes(spark, places):
     ]
 
 
+@pytest.fixture(params=["few groups", "many groups"])
+def sector_totals(request, spark, places, monkeypatch):
+    """Give live totals that broadcast the groups a batch touches, or have too many for that."""
+    if request.param == "many groups":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield LiveSectorTotals(spark, *places)
+
+
+def apply(live, rows, batch_id):
+    live.apply(frame(live.spark, SCHEMAS["industry_reports"], rows), batch_id)
+
+
+def test_late_rows_shuffle_the_figures_of_their_groups_once(spark, sector_totals):
+    territories, provinces = range(20), [f"p{n}" for n in range(40)]
+    rows = [(t, s, p, Q1, 1.0) for t in territories for s in SECTORS for p in provinces]
+    late = [(t, "Mining", "late", Q1, 0.5) for t in territories[:10]]
+    apply(sector_totals, rows, 0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shuffled = stage_total(spark, "shuffleWriteRecords", lambda: apply(sector_totals, late, 1))
+    bundles = len(late) * (len(provinces) + 1)
+    # Groups that are not broadcast meet their totals in a join, once for each of 16 salts.
+    joined = 0 if skew.MAX_BROADCAST_GROUPS else len(late) * (len(SECTORS) + 16)
+    assert bundles < shuffled < 1.3 * bundles + joined
+    assert (1, "Mining", Q1, 41, 0, 40.5) in values(sector_totals.read())
+
+
+def test_a_crowded_group_is_summed_by_several_tasks(spark, places, crowded):
+    live = LiveSectorTotals(spark, *places)
+    for batch_id in range(2):
+        apply(live, [(1, "Mining", f"p{n}", Q1, 1.0) for n in range(400)], batch_id)
+    by_task = Summary(lambda rows: rows.groupBy(F.spark_partition_id()).count(), "count")
+    touched = frame(spark, "quarter_start date, territory_id bigint", [(Q1, 1)])
+    assert max(values(live.figures.read_matching(touched, by_task), "count")) < (200,)
+    assert values(live.read()) == [(1, "Mining", Q1, 400, 0, 400.0)]
+
+
+def test_sector_totals_of_odd_rows(sector_totals, monkeypatch):
+    # A filter of one word lets untouched groups pass; they must not be restated.
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    plain = [(t, "Trade", "a", Q1, 1.0) for t in range(2, 200)]
+    first = [(1, "Mining", None, Q1, 1.0), (1, "", "a", Q1, None), (1, "Fishing", "a", Q1, 4.0)]
+    keyless = [(1, None, "b", Q1, 8.0), (1, "Mining", "a", None, 8.0), (None, "", "a", Q1, 8.0)]
+    second = [(1, "Mining", None, Q1, 2.0), (1, "Mining", "a", Q1, None), *first[1:]]
+    for batch_id, rows in enumerate([first + keyless + plain, [], second + keyless + plain[:99]]):
+        apply(sector_totals, rows * 2, batch_id)
+    assert values(sector_totals.read()) == [
+        (1, "", Q1, 1, 1, None),
+        (1, "Fishing", Q1, 1, 0, 4.0),
+        (1, "Mining", Q1, 2, 1, 2.0),
+        *((t, "Trade", Q1, 1, 0, 1.0) for t in range(2, 200)),
+    ]
+    touched = frame(sector_totals.spark, "quarter_start date, territory_id int", [(Q1, 2), (Q1, 3)])
+    assert values(sector_totals.recompute(touched), "territory_id") == [(2,), (3,)]
+    assert sector_totals._results.read().where("batch_id = 2").count() == 3 + 99
+
+
 def test_arrivals_are_counted_by_the_month_written_on_them(spark, places):
     def arrival(report_id, *moment):
         return labour_report(report_id, "a", Q1, 1.0, received_at=datetime.datetime(*moment))
