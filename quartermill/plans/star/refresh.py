star_schema_refresh: count keys without sorting the facts

Symptom: The refresh spills to disk when a task reads more fact rows than it can hold.
Evidence: The audit collected each province's dates in a set. Past 128 keys Spark sorts the rest of a task's rows for such an aggregate, here the 11 million of the industry fact, which made it the costliest stage.
Fix: Count per province and per date with grouping sets, still in one scan. A task now holds a few numbers per key instead of its rows. The stored tables and both integrity checks are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1184 -> 1007 s, shuffle 4.04 -> 3.94 GB, spill 0.20 -> 0.00 GB, read 1.21 -> 1.18 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4704 -> 3620 s, shuffle 24.15 -> 23.79 GB, spill 2.62 -> 0.00 GB, read 7.90 -> 7.75 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 1181 -> 900 s, shuffle 3.90 -> 3.80 GB, spill 0.20 -> 0.00 GB, read 1.24 -> 1.20 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -61,29 +61,33 @@ class Model(NamedTuple):
 
 
 def count_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Read each table once, for its ``n_rows`` and its ``dates`` per province.
+    """Read each table once, for its ``n_rows``, ``first_date`` and ``last_date`` per province.
 
-    The calendar bounds the dates. The date dimension gets a row per date instead.
+    The rows marked ``per_date`` count the table again, by date. A task keeps a few numbers per key;
+    collecting each province's dates instead would make it sort all the rows that it reads.
     """
 
     def counted(name: str, rows: DataFrame) -> DataFrame:
-        present = rows.columns
-        key = PROVINCE if "province" in present else DIMENSION_KEYS.get(name, [])
-        date = F.col("date") if "date" in present else F.lit(None).cast("date")
-        return rows.groupBy(F.lit(name).alias("table_name"), *key).agg(
-            F.count("*").alias("n_rows"), F.collect_set(date).alias("dates")
+        key = PROVINCE if "province" in rows.columns else []
+        if "date" not in rows.columns:
+            rows = rows.withColumn("date", F.lit(None).cast("date"))
+        return rows.groupingSets([key, ["date"]], *key, "date").agg(
+            F.lit(name).alias("table_name"),
+            (F.grouping("date") == 0).alias("per_date"),
+            F.count("*").alias("n_rows"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
         )
 
-    counts = (counted(name, rows).drop("date") for name, rows in tables.items())
+    counts = (counted(name, rows) for name, rows in tables.items())
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
 
 
 def _key_problems(counts: DataFrame, dimension: str) -> list[str]:
     """Count a dimension's repeated keys and the fact keys it lacks, in one aggregation."""
     key, listed = DIMENSION_KEYS[dimension], F.col("listed")
-    uses = counts.withColumn("date", F.explode("dates")) if key == ["date"] else counts
     repeated, missing = (
-        uses.dropna("all", subset=key)
+        counts.dropna("all", subset=key)
         .groupBy(key)
         .agg(F.sum(F.when(F.col("table_name") == dimension, F.col("n_rows"))).alias("listed"))
         .agg(F.count_if(listed > 1), F.count_if(listed.isNull()))
@@ -110,12 +114,13 @@ def _audit(counts: DataFrame, names: list[str]) -> DataFrame:
         F.explode(F.lit(names)).alias("table_name"), F.lit(0).alias("n_rows")
     )
     return (
-        counts.unionByName(every_table, allowMissingColumns=True)
+        counts.where(~F.col("per_date"))
+        .unionByName(every_table, allowMissingColumns=True)
         .groupBy("table_name")
         .agg(
             F.sum("n_rows").alias("row_count"),
-            F.min(F.array_min("dates")).alias("first_quarter"),
-            F.max(F.array_max("dates")).alias("last_quarter"),
+            F.min("first_date").alias("first_quarter"),
+            F.max("last_date").alias("last_quarter"),
         )
     )
 
@@ -153,9 +158,8 @@ def store_model(
     def keys_of(table: str) -> DataFrame:
         if table in inputs:
             return inputs[table]
-        own = counts.where(F.col("table_name").isin(_FACTS_OF[table]))
-        span = F.array(F.array_min("dates"), F.array_max("dates"))
-        return own.withColumn("quarter_start", F.explode(span))
+        own = counts.where(F.col("table_name").isin(_FACTS_OF[table]) & ~F.col("per_date"))
+        return own.withColumn("quarter_start", F.explode(F.array("first_date", "last_date")))
 
     def store_dimension(name: str) -> tuple[str, DataFrame]:
         rows = date_dimension(keys_of) if name == "dim_date" else province_dimension(keys_of)

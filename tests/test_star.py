@@ -12,6 +12,7 @@ from quartermill.plans.star import refresh
 from quartermill.sources.reports import Reports
 from quartermill.specs import load_specs
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import plan
 from tests.support.tables import frame, labour_report, quarter, values, write_tables
 
 
@@ -66,6 +67,34 @@ def test_repeated_and_missing_dimension_keys_are_reported(spark):
         refresh.check_integrity(refresh.count_keys(tables))
 
 
+def test_keys_are_counted_in_one_scan_without_sorting_the_rows(spark):
+    rows = [(1, "a", quarter(2020))]
+    fact = frame(spark, "territory_id bigint, province string, date date", rows)
+    steps = plan(refresh.count_keys({"fact": fact}))
+    # An object hash aggregate sorts the rest of a task's rows once it has met 128 keys.
+    assert "ObjectHashAggregate" not in steps and "Sort" not in steps
+    assert steps.count("Scan") == 1
+
+
+def test_the_audit_counts_rows_without_a_province_or_quarter_once(spark, tmp_path):
+    first, last = quarter(2019), quarter(2020)
+    keys = [(1, "a", first), (1, "a", None), (1, None, last), (2, "b", None), (None, None, last)]
+    data = write_tables(
+        tmp_path / "data",
+        industry_reports=[(t, "Mining", p, date, None) for t, p, date in keys] * 2,
+        indicator_reports=[(1, "unemployment_rate", "Men", date, 5.0) for date in (last, None)],
+    )
+    audit = refresh.star_schema_refresh(spark, data, f"{tmp_path}/star", database="odd")
+    assert [row for row in values(audit) if row[1:] != (0, None, None)] == [
+        ("dim_date", 13, first, quarter(2022)),
+        ("dim_province", 4, None, None),
+        ("fact_gender_unemployment", 2, last, last),
+        ("fact_industry_employment", 5, first, last),
+    ]
+    provinces = values(spark.table("odd.dim_province"), "territory_id", "province")
+    assert provinces == [(None, None), (1, None), (1, "a"), (2, "b")]
+
+
 def test_every_visual_has_one_value_per_point_and_measure(spark, sample_dir):
     rows = measures.dashboard_measures_under_selection(spark, sample_dir, EVERYTHING)
     everything = rows.toArrow()
